@@ -35,6 +35,7 @@ _TAG_OR_OPAQUE_TEXT = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_ENTITY = re.compile(r"&#?\w+;")
 
 
 def scan_strictly(markup: bytes, container_id: str, with_texts: bool) -> tuple[bool, bool, list[str], list[str]]:
@@ -95,7 +96,7 @@ def scan_leniently(markup: str, container_id: str) -> list[str]:
         elif tag:
             attributes = {name: "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(match["attributes"]))}
             if tag == "a" and open_divs and "href" in attributes:
-                hrefs.append(html.unescape(attributes["href"]))
+                hrefs.append(_ENTITY.sub(lambda entity: html.unescape(entity[0]), attributes["href"]))
             elif tag == "div" and not match["attributes"].endswith("/"):
                 open_divs += open_divs > 0 or attributes.get("id", "").lower() == container_id
     return hrefs

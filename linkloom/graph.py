@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.ordering import sort_with_ids
-from linkloom.plans.scratch import Measured, store
-from linkloom.plans.skew import lookup
+from linkloom.plans.scratch import FIELD_BYTES, Measured, store
+from linkloom.plans.skew import lookup, lookup_ends
 
 
 @dataclass(frozen=True)
@@ -57,45 +57,55 @@ class NumberedGraph:
 
     def with_names(self, rows: DataFrame, **id_columns: str) -> DataFrame:
         """Replace columns of ids by page names: `source="src"` turns `src` into `source`."""
+        named = rows
         for name, id_column in id_columns.items():
             names = self.pages.select(**{id_column: "id", "_name": "page"})
-            rows = lookup(rows, names, id_column).drop(id_column).withColumnRenamed("_name", name)
-        return rows
+            named = lookup(named, names, id_column, keys_like=rows).drop(id_column).withColumnRenamed("_name", name)
+        return named
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose `page` is in the graph, and add its `id`."""
         return lookup(rows, self.pages.select("page", "id"), "page")
 
 
-def number_graph(
-    pages: DataFrame, links: DataFrame, *, weighted: bool = False, keep_unknown_targets: bool = False
-) -> NumberedGraph:
+def number_graph(pages: DataFrame, links: DataFrame, weighted: bool = False) -> NumberedGraph:
     """Number distinct `pages` and translate `links`, dropping those that do not join two pages.
 
-    Repeated links collapse; with `weighted`, into an edge whose `weight` counts them. With
-    `keep_unknown_targets`, links must be distinct already, and one to an unknown name stays as an
-    edge with a null `dst`, so that ranking counts it in the out-degree.
+    Repeated links collapse; with `weighted`, into an edge whose `weight` counts them.
     """
     numbered = sort_with_ids(pages, ["page"])
-    edges = number_links(links, numbered, keep_unknown_targets)
-    if weighted:
-        edges = edges.groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    elif not keep_unknown_targets:
-        edges = edges.distinct()
+    edges = number_links(links, numbered)
+    edges = edges.groupBy("src", "dst").agg(F.count("*").alias("weight")) if weighted else edges.distinct()
     return NumberedGraph(numbered, store(edges))
 
 
-def number_links(links: DataFrame, pages: Measured, keep_unknown_targets: bool = False) -> DataFrame:
-    """Translate each link into the ids of numbered `pages`."""
-    links = lookup(links.select("src", "dst"), pages.select(src="page", src_id="id"), "src")
-    return _translate_targets(links, pages, "left" if keep_unknown_targets else "inner")
+def number_as_stored(graph: Graph) -> NumberedGraph:
+    """Number a graph for ranking. A link to an unknown name keeps counting, as an edge with a null `dst`."""
+    numbered = sort_with_ids(graph.pages, ["page"])
+    return NumberedGraph(numbered, store(number_links(graph.links, numbered, "left")))
 
 
-def number_adjacency(adjacency: DataFrame) -> NumberedGraph:
-    """Number rows of (page, links, ...), which the pages keep. Unknown targets get a null `dst`."""
-    numbered = sort_with_ids(adjacency, ["page"])
-    links = numbered.frame.selectExpr("id AS src_id", "explode(links) AS dst")
-    return NumberedGraph(numbered, store(_translate_targets(links, numbered, "left")))
+def number_with_lists(pages: DataFrame, links: DataFrame, keep_unknown_targets: bool) -> NumberedGraph:
+    """Number a graph whose snapshots are to be written: each page also gets the sorted names it `links` to.
+
+    One join and one aggregation drop unknown targets, collapse repeats and yield both names and ids.
+    """
+    numbered = sort_with_ids(pages, ["page"])
+    found = lookup(links, numbered.select(dst="page", dst_id="id"), "dst", "left" if keep_unknown_targets else "inner")
+    lists = found.groupBy(F.expr("src AS page")).agg(F.expr("sort_array(collect_set(struct(dst, dst_id))) AS targets"))
+    listed = numbered.frame.join(lists, "page", "left").selectExpr(
+        *numbered.frame.columns, "nvl(targets.dst, array()) AS links", "targets.dst_id AS target_ids"
+    )
+    table = store(listed, edges="nvl(sum(size(links)), 0)")
+    edges, count = table.frame.selectExpr("id AS src", "explode(target_ids) AS dst"), table.totals["edges"]
+    edge_bytes = dict.fromkeys(edges.columns, FIELD_BYTES * count)
+    return NumberedGraph(table.select(*numbered.frame.columns, "links"), Measured(edges, count, edge_bytes, {}))
+
+
+def number_links(links: DataFrame, pages: Measured, how: str = "inner") -> DataFrame:
+    """Translate each link into the ids of numbered `pages`."""
+    translated = lookup_ends(links.select("src", "dst"), pages.select("page", "id"), "page", how)
+    return translated.selectExpr("src_id AS src", "dst_id AS dst")
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
@@ -120,7 +130,3 @@ def with_mirror_image(edges: DataFrame) -> DataFrame:
     One loop over the result follows links forwards and backwards at the same time.
     """
     return edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)")
-
-
-def _translate_targets(links: DataFrame, pages: Measured, how: str) -> DataFrame:
-    return lookup(links, pages.select(dst="page", dst_id="id"), "dst", how).selectExpr("src_id AS src", "dst_id AS dst")

@@ -61,9 +61,7 @@ class TargetTable:
     def write_graph(self, output: str) -> DataFrame:
         """Write the graph of the current pages as a stored graph. Returns (page, links)."""
         records = store(_live(self._table).select("page", "targets")).frame
-        adjacency = store(build_adjacency(graph_of_targets(records)))
-        publish_graph(adjacency.frame, adjacency.rows, output)
-        return adjacency.frame
+        return publish_graph(build_adjacency(graph_of_targets(records)), output)
 
 
 def _live(table: UpsertTable) -> DataFrame:

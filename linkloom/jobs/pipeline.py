@@ -15,13 +15,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import NumberedGraph, number_adjacency
-from linkloom.jobs.stages import adjacency_of_dump, publish_graph, walk_with_snapshots
-from linkloom.operators.cleaning import build_adjacency
+from linkloom.graph import NumberedGraph
+from linkloom.jobs.stages import publish_graph, ready_to_rank, walk_with_snapshots
+from linkloom.operators.cleaning import number_dump_with_lists
 from linkloom.operators.pagerank import STEPS, TELEPORT, Surfer
+from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import top_pages
 from linkloom.sources import text
-from linkloom.sources.folders import is_finished, write_once
+from linkloom.sources.folders import is_finished, pin_settings, write_once
 
 # The top hundred and the first page that missed it.
 REPORTED_PAGES = 101
@@ -29,7 +30,7 @@ REPORTED_PAGES = 101
 
 @dataclass(frozen=True)
 class RankingRun:
-    """The stages in one working folder. Start a run again only with the same dump and settings.
+    """The stages in one working folder. The folder keeps the dump and settings of its first start.
 
     With `keep_missing_targets`, link targets that the dump lacks become pages without links.
     """
@@ -38,6 +39,7 @@ class RankingRun:
     folder: str
     steps: int = STEPS
     teleport: float = TELEPORT
+    k: int = REPORTED_PAGES
     keep_missing_targets: bool = False
 
     @property
@@ -60,29 +62,35 @@ class RankingRun:
         steps = range(self.steps, -1, -1)
         return next((step for step in steps if is_finished(self.spark, self.snapshot_folder(step))), None)
 
-    def rank(self) -> DataFrame:
-        """Write the graph and the snapshots that are still missing. Returns each `page`'s final `rank`."""
-        done = self.last_finished_step()
+    def rank(self, stop_after: int | None = None) -> DataFrame:
+        """Write the graph and the snapshots that are still missing, or those up to step `stop_after`.
+
+        Returns each `page` with its `rank` in the last of them.
+        """
+        settings = {name: getattr(self, name) for name in ("steps", "teleport", "k", "keep_missing_targets")}
+        pin_settings(self.spark, self.folder, **settings)
+        done, last = self.last_finished_step(), self.steps if stop_after is None else min(stop_after, self.steps)
         if done is None:
             graph, surfer = self._graph(), Surfer(teleport=self.teleport)
         else:
             snapshot = text.read_ranked_graph(self.spark, self.snapshot_folder(done))
-            if done == self.steps:
+            if done >= last:
                 return snapshot.pages
-            graph, surfer = number_adjacency(build_adjacency(snapshot)), Surfer(teleport=self.teleport, start="rank")
-        ranks = walk_with_snapshots(graph, surfer, done or 0, self.steps, self._publish_snapshot)
+            graph, surfer = ready_to_rank(snapshot), Surfer(teleport=self.teleport, start="rank")
+        ranks = walk_with_snapshots(graph, surfer, done or 0, last, self._publish_snapshot)
         return graph.pages.frame.drop("links", "rank").join(ranks.select("id", "rank"), "id").drop("id")
 
-    def report(self, ranks: DataFrame, k: int = REPORTED_PAGES) -> DataFrame:
-        """Write the report unless it is there already. Returns its rows (page, rank)."""
-        write_once(self.spark, self.report_folder, partial(text.write_top_pages, top_pages(ranks, k)))
+    def report(self, ranks: DataFrame) -> DataFrame:
+        """Write the report of the final `ranks` unless it is there already. Returns its rows (page, rank)."""
+        write_once(self.spark, self.report_folder, partial(text.write_top_pages, top_pages(ranks, self.k)))
         return text.read_top_pages(self.spark, self.report_folder)
 
     def _graph(self) -> NumberedGraph:
         if is_finished(self.spark, self.graph_folder):
-            return number_adjacency(build_adjacency(text.read_adjacency(self.spark, self.graph_folder)))
-        graph = number_adjacency(adjacency_of_dump(self.spark, self.dump_folder, self.keep_missing_targets))
-        write_once(self.spark, self.graph_folder, partial(publish_graph, graph.pages.frame, graph.pages.rows))
+            return ready_to_rank(text.read_adjacency(self.spark, self.graph_folder))
+        records = page_records(text.read_page_dump(self.spark, self.dump_folder))
+        graph = number_dump_with_lists(records, self.keep_missing_targets)
+        write_once(self.spark, self.graph_folder, partial(publish_graph, graph.pages.frame))
         return graph
 
     def _publish_snapshot(self, step: int, ranked: DataFrame) -> None:
@@ -101,5 +109,5 @@ def rank_pages(
 
     A stage that fails raises, and the report is only written after all of them have succeeded.
     """
-    run = RankingRun(spark, folder, steps, teleport, keep_missing_targets)
-    return run.report(run.rank(), k)
+    run = RankingRun(spark, folder, steps, teleport, k, keep_missing_targets)
+    return run.report(run.rank())

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import Graph, NumberedGraph, number_adjacency
+from linkloom.graph import Graph, NumberedGraph, number_with_lists
 from linkloom.operators.cleaning import build_adjacency, build_link_graph
 from linkloom.operators.pagerank import STEPS, TELEPORT, Surfer, rank_ids, rank_walk
 from linkloom.operators.records import page_records
@@ -23,9 +23,8 @@ from linkloom.sources.folders import report_figures
 
 def clean_dump(spark: SparkSession, dump: str, output: str, keep_missing_targets: bool = False) -> DataFrame:
     """Turn a page dump into a stored graph and report its page count. Returns (page, links)."""
-    adjacency = store(adjacency_of_dump(spark, dump, keep_missing_targets))
-    publish_graph(adjacency.frame, adjacency.rows, output)
-    return adjacency.frame
+    graph = build_link_graph(page_records(text.read_page_dump(spark, dump)), keep_missing_targets)
+    return publish_graph(build_adjacency(graph), output)
 
 
 def seed_ranks(spark: SparkSession, graph: str, output: str) -> DataFrame:
@@ -42,7 +41,7 @@ def rank_graph(
     spark: SparkSession, graph: str, output: str, steps: int = STEPS, teleport: float = TELEPORT
 ) -> DataFrame:
     """Rank a stored graph, writing snapshots `<output>0`, `<output>1` and so on. Returns the last ranks."""
-    numbered = number_adjacency(build_adjacency(text.read_adjacency(spark, graph)))
+    numbered = ready_to_rank(text.read_adjacency(spark, graph))
 
     def publish(step: int, ranked: DataFrame) -> None:
         text.write_ranked_graph(ranked, f"{output}{step}")
@@ -54,10 +53,10 @@ def continue_ranking(
     spark: SparkSession, snapshot: str, output: str, steps: int = STEPS, teleport: float = TELEPORT
 ) -> DataFrame:
     """Take more steps from a stored snapshot and write the last. Returns (page, links, start_rank, rank)."""
-    stored = build_adjacency(text.read_ranked_graph(spark, snapshot)).withColumnRenamed("rank", "start_rank")
-    graph = number_adjacency(stored)
-    ranks = rank_ids(graph, steps, [Surfer(teleport=teleport, start="start_rank")])
-    ranked = graph.pages.frame.join(ranks, "id").select("page", "links", "start_rank", "rank")
+    graph = ready_to_rank(text.read_ranked_graph(spark, snapshot))
+    ranks = rank_ids(graph, steps, [Surfer(teleport=teleport, start="rank")])
+    pages = graph.pages.frame.withColumnRenamed("rank", "start_rank")
+    ranked = pages.join(ranks, "id").select("page", "links", "start_rank", "rank")
     text.write_ranked_graph(ranked, output)
     return ranked
 
@@ -69,21 +68,22 @@ def report_top_pages(spark: SparkSession, snapshot: str, output: str, k: int = T
     return top
 
 
-def adjacency_of_dump(spark: SparkSession, dump: str, keep_missing_targets: bool) -> DataFrame:
-    """The cleaned adjacency lists of the dump in a folder."""
-    return build_adjacency(build_link_graph(page_records(text.read_page_dump(spark, dump)), keep_missing_targets))
+def ready_to_rank(stored: Graph) -> NumberedGraph:
+    """Number a graph that was read from text, keeping all its links for the next snapshots."""
+    return number_with_lists(stored.pages, stored.links, keep_unknown_targets=True)
 
 
-def publish_graph(adjacency: DataFrame, page_count: int, output: str) -> None:
-    """Write a stored graph and report its page count."""
-    text.write_adjacency(adjacency, output)
-    report_figures(adjacency.sparkSession, output, page_count=page_count)
+def publish_graph(adjacency: DataFrame, output: str) -> DataFrame:
+    """Write a stored graph and report its page count. Returns (page, links) as they read back."""
+    spark = adjacency.sparkSession
+    report_figures(spark, output, page_count=text.write_adjacency(adjacency, output))
+    return text.split_graph_lines(text.read_lines(spark, output)).select("page", "links")
 
 
 def walk_with_snapshots(
     graph: NumberedGraph, surfer: Surfer, first: int, last: int, publish: Callable[[int, DataFrame], None]
 ) -> DataFrame:
-    """Walk a graph from `number_adjacency`, handing snapshots `first` (the start) to `last` to `publish`.
+    """Walk a graph from `number_with_lists`, handing snapshots `first` (the start) to `last` to `publish`.
 
     Snapshots are published in order, each while the next step is computed. The link lists are
     cached beside the ranks, so no snapshot needs a shuffle. Returns the final ranks by `id`.

@@ -14,7 +14,7 @@ from linkloom.graph import NumberedGraph, reversed_edges
 from linkloom.operators.degrees import edge_counts
 from linkloom.plans.ordering import with_row_number
 from linkloom.plans.scratch import Measured, store
-from linkloom.plans.skew import lookup, top_per_group
+from linkloom.plans.skew import lookup, lookup_ends, top_per_group
 
 # A sixteenth of all pairs, the same ones in every run.
 IS_HIDDEN = "md5(concat(src_page, '~~', dst_page)) < '1'"
@@ -55,10 +55,9 @@ def evaluate_suggestions(graph: NumberedGraph, k: int = 5) -> tuple[DataFrame, f
 
 def _backlinks(edges: DataFrame, degrees: Measured) -> DataFrame:
     """Each edge turned round. It is likelier if its source tends to link and its target to be linked."""
-    pairs = lookup(reversed_edges(edges), degrees.select(src="id", src_in="in_degree", src_out="out_degree"), "src")
-    pairs = lookup(pairs, degrees.select(dst="id", dst_in="in_degree", dst_out="out_degree"), "dst")
-    strength = "(src_out + 1) / (src_in + src_out + 1) * (dst_in + 1) / (dst_in + dst_out + 1)"
-    return pairs.selectExpr("src", "dst", f"{strength} AS backlink")
+    links_out = "(src_out_degree + 1) / (src_in_degree + src_out_degree + 1)"
+    is_linked = "(dst_in_degree + 1) / (dst_in_degree + dst_out_degree + 1)"
+    return lookup_ends(reversed_edges(edges), degrees).selectExpr("src", "dst", f"{links_out} * {is_linked} AS backlink")
 
 
 def _popular_targets(degrees: Measured, k: int) -> DataFrame:

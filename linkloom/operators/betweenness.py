@@ -1,6 +1,6 @@
 """Betweenness from a sample of shortest paths.
 
-1. One bit-parallel search from a thousand random sources gives their distances to every page. That
+1. One bit-parallel search from hundreds of random sources gives their distances to every page. That
    fixes the total betweenness, since a shortest path of length d passes through d - 1 pages.
 2. Pairs are drawn evenly from all that were found connected. A backward pass over the same bitmaps
    keeps just the edges on their shortest paths.
@@ -19,7 +19,7 @@ from linkloom.operators.bit_search import Bitmap, shuffled
 from linkloom.plans.iteration import repeat, routed, with_loops
 from linkloom.plans.scratch import Measured, checkpoint
 
-SOURCE_WORDS = 16
+SOURCE_WORDS = 8
 SAMPLED_PAIRS = 20_000
 
 
@@ -47,13 +47,12 @@ def betweenness(graph: NumberedGraph, source_words: int = SOURCE_WORDS, pairs: i
 
 def _search(graph: NumberedGraph, sources: DataFrame, bitmap: Bitmap) -> list[Measured]:
     """The state at each distance from 0. Its `active` rows are those that some source has just reached."""
-    aggregates = [*bitmap.united(), F.expr(f"{bitmap.united_ones} > max(if(own, ones, 0)) AS active")]
     levels = []
     with routed(with_loops(graph.edges.frame, graph.ids), graph.size, bitmap.word_count) as routes:
-        state = bitmap.seeded(sources)
+        state, widen = bitmap.seeded(sources), bitmap.widening(routes)
         while (level := checkpoint(state, pairs="sum(ones)", active="count_if(active)")).totals["active"]:
             levels.append(level)
-            state = routes.relay(level.frame).agg(*aggregates)
+            state = widen(level.frame).selectExpr("* EXCEPT (ones_before)", "ones > ones_before AS active")
     return levels
 
 

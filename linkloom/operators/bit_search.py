@@ -6,22 +6,24 @@ along the edges inside Spark's generated code (Then and others, 2014).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.plans.iteration import Routes, Step
 from linkloom.plans.ordering import with_row_number
 
 WORD_BITS = 64
 
 
-def shuffled(ids: DataFrame) -> DataFrame:
-    """Add `draw`, which numbers the ids from 0 in a random but repeatable order.
+def shuffled(pages: DataFrame) -> DataFrame:
+    """Each `id` with its `draw`, which numbers the pages from 0 in a random but repeatable order.
 
     The order comes from the names, so it does not depend on how the pages were partitioned.
     """
-    return with_row_number(ids.select("id", "page"), [F.xxhash64("page"), "id"], "draw").drop("page")
+    return with_row_number(pages.select("id", "page"), [F.xxhash64("page"), "id"], "draw").drop("page")
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,14 @@ class Bitmap:
         return [f"if(bit DIV {WORD_BITS} = {index}, {single}, 0L) AS {word}" for index, word in enumerate(self.words)]
 
     def united(self) -> list[Column]:
-        """Aggregates for the union of a group's bitmaps, and its `ones`."""
-        return [*(F.expr(f"bit_or({word}) AS {word}") for word in self.words), F.expr(f"{self.united_ones} AS ones")]
-
-    @property
-    def united_ones(self) -> str:
-        return "(" + " + ".join(f"bit_count(bit_or({word}))" for word in self.words) + ")"
+        """Aggregates for the union of a group's bitmaps."""
+        return [F.expr(f"bit_or({word}) AS {word}") for word in self.words]
+
+    def widening(self, routes: Routes, *carried: Column, keys: Sequence[str] = ()) -> Step:
+        """One hop of the search. It also yields `ones_before` and the `carried` aggregates."""
+        aggregates = [*self.united(), F.expr("max(if(own, ones, 0)) AS ones_before"), *carried]
+        ones = " + ".join(f"bit_count({word})" for word in self.words)
+        return lambda state: routes.relay(state, *keys).agg(*aggregates).selectExpr("*", f"{ones} AS ones")
 
     def seeded(self, sources: DataFrame, *keys: str) -> DataFrame:
         """The starting state for rows of (id, bit)."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.names import is_page_name
-from linkloom.graph import Graph, NumberedGraph, number_graph
+from linkloom.graph import Graph, NumberedGraph, number_graph, number_with_lists
 from linkloom.operators.extraction import page_targets
 from linkloom.plans.scratch import Measured, store
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, lookup_ends
 
 
 def distinct_pages(rows: DataFrame) -> DataFrame:
@@ -37,6 +37,11 @@ def drop_missing_sources(links: DataFrame, pages: Measured | DataFrame) -> DataF
     return _keep_known(links, pages, "src")
 
 
+def links_between(links: DataFrame, pages: Measured) -> DataFrame:
+    """Keep the links that join two different ones of the distinct `pages`."""
+    return lookup_ends(drop_self_links(links), pages.select("page"), "page", "left_semi")
+
+
 def add_missing_targets(pages: DataFrame, links: DataFrame) -> DataFrame:
     """The pages and every other article that `links` point at, as (`page`, `is_known`)."""
     targets = links.where(is_page_name("dst")).selectExpr("dst AS page", "false AS is_known")
@@ -68,24 +73,29 @@ def number_dump(records: DataFrame) -> NumberedGraph:
     return number_graph(distinct_pages(parsed), _target_links(parsed))
 
 
+def number_dump_with_lists(records: DataFrame, keep_missing_targets: bool = False) -> NumberedGraph:
+    """The graph of `build_link_graph` in numbered form, with each page's list of `links`."""
+    parsed = _store_targets(records)
+    links = _target_links(parsed)
+    pages = add_missing_targets(parsed, links) if keep_missing_targets else distinct_pages(parsed)
+    return number_with_lists(pages, links, keep_unknown_targets=False)
+
+
 def clean_links(page_list: DataFrame, raw_links: DataFrame) -> Graph:
     """The graph of a crawl: its distinct pages and the distinct links between two different ones."""
     pages = store(distinct_pages(page_list))
-    links = drop_self_links(raw_links.select("src", "dst"))
-    return Graph(pages.frame, distinct_links(drop_missing_targets(drop_missing_sources(links, pages), pages)))
+    return Graph(pages.frame, distinct_links(links_between(raw_links.select("src", "dst"), pages)))
 
 
 def number_crawl(page_list: DataFrame, raw_links: DataFrame, weighted: bool = False) -> NumberedGraph:
     """The graph of `clean_links` in numbered form. The joins that fetch the ids also do the cleaning."""
-    return number_graph(distinct_pages(page_list), drop_self_links(raw_links), weighted=weighted)
+    return number_graph(distinct_pages(page_list), drop_self_links(raw_links), weighted)
 
 
 def build_adjacency(graph: Graph) -> DataFrame:
     """Add to each page the sorted list of its `links`, as the line formats need it."""
-    others = [column for column in graph.pages.columns if column != "page"]
-    rows = graph.pages.unionByName(graph.links.selectExpr("src AS page", "dst"), allowMissingColumns=True)
-    links = F.sort_array(F.collect_set("dst")).alias("links")
-    return rows.groupBy("page").agg(links, *(F.max(column).alias(column) for column in others))
+    lists = graph.links.groupBy(F.expr("src AS page")).agg(F.expr("sort_array(collect_set(dst)) AS links"))
+    return graph.pages.join(lists, "page", "left").withColumn("links", F.expr("nvl(links, array())"))
 
 
 def out_degrees(graph: Graph) -> DataFrame:

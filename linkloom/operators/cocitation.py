@@ -121,7 +121,7 @@ class _Lists:
     def _with_shared_lists(self, pairs: DataFrame) -> DataFrame:
         """Add the exact number of `shared_lists` to pairs of listed pages."""
         rows = lookup(pairs, self._members.select(a="id", class_a="class", longest_a="longest"), "a")
-        rows = lookup(rows, self._members.select(b="id", class_b="class", longest_b="longest"), "b")
+        rows = lookup(rows, self._members.select(b="id", class_b="class", longest_b="longest"), "b", keys_like=pairs)
         rows = lookup(rows, self._shorter_in_common, ["class_a", "class_b"], "left")
         # Of the two longest lists, only the shorter can hold the other page too.
         rows = rows.selectExpr("*", "least(longest_a, longest_b).list AS list", "if(longest_a < longest_b, b, a) AS id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.graph import NumberedGraph, both_ways, neighbour_pairs
 from linkloom.plans.iteration import routed, until_quiet, with_loops
 from linkloom.plans.scratch import store
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, lookup_ends
 
 
 def neighbour_counts(pairs: DataFrame) -> DataFrame:
@@ -24,9 +24,7 @@ def triangle_clustering(graph: NumberedGraph) -> DataFrame:
     """
     pairs = store(neighbour_pairs(graph.edges.frame)).frame
     degrees = store(neighbour_counts(pairs))
-    sized = lookup(pairs, degrees.select(src="id", src_degree="neighbours"), "src")
-    sized = lookup(sized, degrees.select(dst="id", dst_degree="neighbours"), "dst")
-    upward = sized.selectExpr(
+    upward = lookup_ends(pairs, degrees.select("id", degree="neighbours")).selectExpr(
         "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS higher"
     )
     lists = store(upward.groupBy("id").agg(F.collect_list("higher").alias("above")))
@@ -34,9 +32,10 @@ def triangle_clustering(graph: NumberedGraph) -> DataFrame:
     wedges = lists.frame.where("size(above) > 1").selectExpr("id", "above", "explode(above) AS middle")
     closed = lookup(wedges, lists.select(middle="id", above_middle="above"), "middle")
     triangles = closed.selectExpr("id", "middle", "explode(array_intersect(above, above_middle)) AS top")
-    counts = triangles.selectExpr("explode(array(id, middle, top)) AS id").groupBy("id").agg(F.expr("count(*) triangles"))
+    corners = triangles.selectExpr("explode(array(id, middle, top)) AS id")
+    counts = degrees.frame.join(corners.groupBy("id").agg(F.count("*").alias("triangles")), "id", "left")
     clustering = F.expr("if(neighbours < 2, 0D, 2D * triangles / (double(neighbours) * (neighbours - 1)))")
-    return graph.per_page(degrees.frame.join(counts, "id", "left")).drop("id").fillna(0).withColumn("clustering", clustering)
+    return graph.per_page(counts).drop("id").fillna(0).withColumn("clustering", clustering)
 
 
 def dense_core(graph: NumberedGraph, k: int = 8) -> DataFrame:

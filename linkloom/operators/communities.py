@@ -7,6 +7,8 @@ degree, which keeps a hub from swallowing the graph.
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,20 @@ from linkloom.plans.iteration import Routes, routed
 from linkloom.plans.scratch import Measured, checkpoint, store
 from linkloom.plans.skew import lookup
 
-MOVES_PER_LEVEL = 3
-MIN_GAIN = 0.01
+MOVES_PER_LEVEL = 4
+MIN_GAIN = 0.05
+# The modularity from which a grouping is commonly taken to show real structure.
+CLEAR_STRUCTURE = 0.3
+EXTRA_TRIES = 3
 
 
-def link_communities(graph: NumberedGraph, moves_per_level: int = MOVES_PER_LEVEL, min_gain: float = MIN_GAIN) -> DataFrame:
+def link_communities(
+    graph: NumberedGraph, moves_per_level: int = MOVES_PER_LEVEL, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Each page's `community` (its smallest name) and `community_size`, ignoring direction.
 
-    Merging stops after a level that adds less than `min_gain` to the modularity. More
-    `moves_per_level` take longer and find better communities.
+    Merging stops after a level that adds less than `min_gain` to the modularity, or a few such levels
+    if no clear structure has shown yet. More `moves_per_level` take longer and find better groups.
     """
     ties = store(both_ways(neighbour_pairs(graph.edges.frame)).withColumn("weight", F.lit(1.0)))
     total_volume = ties.rows
@@ -32,18 +39,18 @@ def link_communities(graph: NumberedGraph, moves_per_level: int = MOVES_PER_LEVE
     labels = graph.ids.withColumn("label", F.col("id"))
     modularity = _modularity(nodes, total_volume, total_volume) if total_volume else 0.0
 
-    while ties.rows:
-        groups = _group_nodes(nodes, ties, total_volume, moves_per_level)
+    seeds, weak_levels = count(), 0
+    while ties.rows and weak_levels <= (EXTRA_TRIES if modularity < CLEAR_STRUCTURE else 0):
+        groups = _group_nodes(nodes, ties, total_volume, list(islice(seeds, moves_per_level)))
         crossing = relabel_edges(ties.frame, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        ties = store(crossing, weight="sum(weight)")
-        nodes = _measure_nodes(groups.frame.groupBy(F.expr("label AS id")).agg(F.sum("volume").alias("volume")))
-        gain = _modularity(nodes, ties.totals["weight"] or 0.0, total_volume) - modularity
+        merged_ties = store(crossing, weight="nvl(sum(weight), 0D)")
+        merged_nodes = _measure_nodes(groups.frame.groupBy(F.expr("label AS id")).agg(F.sum("volume").alias("volume")))
+        gain = _modularity(merged_nodes, merged_ties.totals["weight"], total_volume) - modularity
+        weak_levels += gain < min_gain
         if gain > 0:
             moved = lookup(labels, groups.select(label="id", new_label="label"), "label", "left")
             labels = checkpoint(moved.selectExpr("id", "nvl(new_label, label) AS label")).frame
-            modularity += gain
-        if gain < min_gain:
-            break
+            nodes, ties, modularity = merged_nodes, merged_ties, modularity + gain
     return name_groups(graph, labels, "community")
 
 
@@ -55,32 +62,34 @@ def _modularity(nodes: Measured, crossing_weight: float, total_volume: int) -> f
     return 1 - crossing_weight / total_volume - nodes.totals["squares"] / total_volume**2
 
 
-def _group_nodes(nodes: Measured, ties: Measured, total_volume: int, moves: int) -> Measured:
-    """Start each node in a group of its own and let them move. Returns (id, volume, label)."""
+def _group_nodes(nodes: Measured, ties: Measured, total_volume: int, seeds: list[int]) -> Measured:
+    """Start each node in a group of its own and make one move per seed. Returns (id, volume, label).
+
+    All nodes move at once. So that pairs do not keep swapping places, the first move only leads to
+    larger nodes, and a random quarter of the nodes sits out each later one.
+    """
     with routed(ties.frame, nodes.rows + ties.rows) as routes:
         state = nodes.frame.selectExpr("id", "volume", "id AS label", "volume AS label_volume")
-        for moves_left in reversed(range(moves)):
-            groups = checkpoint(_move(routes, state, total_volume), ["id", "volume", "label"], moved="count_if(moved)")
-            if not moves_left or not groups.totals["moved"]:
-                return groups
+        to_larger = f"(offer_volume, xxhash64({seeds[0]}, offer)) > (label_volume, xxhash64({seeds[0]}, label))"
+        groups = _move(routes, state, total_volume, to_larger)
+        for seed in seeds[1:]:
             volumes = groups.frame.groupBy("label").agg(F.sum("volume").alias("label_volume"))
             state = lookup(groups.frame, checkpoint(volumes), "label")
+            groups = _move(routes, state, total_volume, f"offer <> label AND pmod(xxhash64({seed}, id), 4) > 0")
+    return groups
 
 
-def _move(routes: Routes, state: DataFrame, total_volume: int) -> DataFrame:
-    """All nodes move at once. They only join larger groups, so no two can swap places."""
+def _move(routes: Routes, state: DataFrame, total_volume: int, is_allowed: str) -> Measured:
+    """Move each node to the allowed `offer` that gains the most, if that beats staying."""
     offers = (
         routes.send(state.drop("volume"))
         .groupBy(F.expr("dst AS id"), F.expr("label AS offer"), F.expr("label_volume AS offer_volume"))
         .agg(F.expr("sum(weight) AS pull"))
     )
-    is_larger = "(offer_volume, xxhash64(offer)) > (label_volume, xxhash64(label))"
-    weighed = offers.join(state.hint("shuffle_hash"), "id").selectExpr(
-        "*", f"if({is_larger}, pull - volume * offer_volume / {total_volume}, NULL) AS gain"
-    )
-    staying = f"sum(if(offer = label, pull, 0)) - volume * (label_volume - volume) / {total_volume}"
-    chosen = weighed.groupBy("id", "volume", "label", "label_volume").agg(
-        F.expr(f"nvl(max(gain) > {staying}, false) AS moved"),
-        F.expr("max_by(offer, struct(gain, xxhash64(id, offer))) AS best"),
-    )
-    return chosen.selectExpr("id", "volume", "if(moved, best, label) AS label", "moved")
+    gain = f"if({is_allowed}, pull - volume * offer_volume / {total_volume}, NULL)"
+    # A last-digits nudge breaks ties, differently for each node and the same in every run.
+    nudge = "(1 + pmod(xxhash64(id, offer), 1000000) * 1e-15)"
+    staying = f"sum(if(offer = label, pull, 0)) - max(volume * (label_volume - volume)) / {total_volume}"
+    best = f"if(max({gain}) > {staying}, max_by(offer, {gain} * {nudge}), max(label))"
+    weighed = offers.join(state.hint("shuffle_hash"), "id").groupBy("id")
+    return checkpoint(weighed.agg(F.expr("max(volume) AS volume"), F.expr(f"{best} AS label")))

@@ -13,7 +13,7 @@ from linkloom.operators.pagerank import rank_ids
 from linkloom.operators.reach import breadth_first
 from linkloom.plans.iteration import advance, routed, until_quiet, with_loops
 from linkloom.plans.scratch import Measured, checkpoint, store
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, lookup_ends
 
 BEST_CONNECTED = "max_by(id, double(in_degree) * out_degree)"
 
@@ -40,9 +40,8 @@ def bow_tie_regions(graph: NumberedGraph) -> DataFrame:
     regions = _regions_around_core(graph)
     outside = store(regions.where("region IS NULL").select("id"))
     # Everything placed so far shrinks to the single id -1, so only a small graph is left to search.
-    edges = lookup(graph.edges.frame, outside.select(src="id", new_src="id"), "src", "left")
-    edges = lookup(edges, outside.select(dst="id", new_dst="id"), "dst", "left")
-    edges = neighbour_pairs(edges.selectExpr("nvl(new_src, -1) AS src", "nvl(new_dst, -1) AS dst").where("src <> dst"))
+    ends = lookup_ends(graph.edges.frame, outside.select("id", kept="id"), how="left")
+    edges = neighbour_pairs(ends.selectExpr("nvl(src_kept, -1) AS src", "nvl(dst_kept, -1) AS dst").where("src <> dst"))
     centre = graph.ids.sparkSession.range(-1, 0, numPartitions=1)
     labels = checkpoint(weak_labels(checkpoint(outside.frame.union(centre)), store(edges)), centre="min_by(label, id)")
     placed = regions.join(labels.frame, "id", "left").join(rank_ids(graph), "id")
@@ -83,8 +82,7 @@ def weak_labels(pages: Measured, edges: Measured, salt: int = 0) -> DataFrame:
 
 def relabel_edges(edges: DataFrame, labels: Measured) -> DataFrame:
     """The edges between different groups, with each end replaced by its `label`."""
-    ends = lookup(edges, labels.select(src="id", src_label="label"), "src")
-    ends = lookup(ends, labels.select(dst="id", dst_label="label"), "dst")
+    ends = lookup_ends(edges, labels.select("id", "label"))
     return ends.drop("src", "dst").withColumnsRenamed({"src_label": "src", "dst_label": "dst"}).where("src <> dst")
 
 
@@ -107,9 +105,8 @@ def strong_labels(graph: NumberedGraph) -> DataFrame:
         if not swept.totals["open"]:
             return reduce(DataFrame.union, settled)
         pages = store(swept.frame.where("label IS NULL").select("id", "upstream", "downstream"))
-        ends = lookup(edges.frame, pages.select("upstream", "downstream", src="id"), "src")
-        ends = lookup(ends, pages.select("upstream", "downstream", dst="id"), ["dst", "upstream", "downstream"])
-        edges = store(ends.select("src", "dst"))
+        alike = lookup_ends(edges.frame, pages).where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
+        edges = store(alike.select("src", "dst"))
 
 
 def _sweep(degrees: Measured, edges: Measured, priority: str) -> DataFrame:
@@ -118,7 +115,9 @@ def _sweep(degrees: Measured, edges: Measured, priority: str) -> DataFrame:
     The same loop peels off pages that no cycle feeds: a page `falls` when its last feeder has fallen,
     and a fallen page is a component of its own.
     """
-    sides = degrees.frame.selectExpr("stack(2, id, in_degree, ~id, out_degree) AS (side, feeders)", f"{priority} AS label")
+    sides = degrees.frame.selectExpr(
+        "stack(2, id, in_degree, ~id, out_degree) AS (side, feeders)", f"{priority} AS label"
+    )
     start = sides.selectExpr("side AS id", "label", "feeders", "feeders = 0 AS falls", "true AS active")
     fallen = "count_if(falls AND NOT own)"
     feeders = f"max(if(own, feeders, 0)) - {fallen}"

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
-from linkloom.operators.pagerank import STEPS, rank_walk
+from linkloom.operators.pagerank import MEASURES, STEPS, rank_walk
 from linkloom.plans.skew import lookup
 
 SAMPLE_FRACTION = 0.002
-TRACE_MEASURES = ("total_change", "max_change", "dangling_mass", "total_rank")
 
 
 def rank_deltas(previous: DataFrame, current: DataFrame, key: str = "page") -> DataFrame:
@@ -53,11 +52,11 @@ def sample_rank_deltas(graph: NumberedGraph, steps: int = STEPS, fraction: float
 
 
 def convergence_trace(graph: NumberedGraph, steps: int = STEPS) -> DataFrame:
-    """One row per `step` with the `TRACE_MEASURES`, which each step observes as it is computed."""
+    """One row per `step` with the `MEASURES`, which each step observes as it is computed."""
     trace = []
     with rank_walk(graph) as walk:
         while graph.pages.rows and walk.steps_run < steps:
-            walk.step()
-            trace.append({"step": walk.steps_run, **{measure: walk.total(measure) for measure in TRACE_MEASURES}})
-    schema = pa.schema({"step": pa.int32(), **dict.fromkeys(TRACE_MEASURES, pa.float64())})
+            walk.step(*MEASURES)
+            trace.append({"step": walk.steps_run, **{measure: walk.total(measure) for measure in MEASURES}})
+    schema = pa.schema({"step": pa.int32(), **dict.fromkeys(MEASURES, pa.float64())})
     return graph.ids.sparkSession.createDataFrame(pa.Table.from_pylist(trace, schema))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +30,16 @@ BAND_RATIO = 5
 
 @dataclass(frozen=True)
 class _Band:
-    """The first `sources` pages drawn count the part of each ball between `low` and `high` pages."""
+    """The first `sources` pages drawn count the part of each ball between `low` and `high` pages.
+
+    They are dealt out evenly over `bits` bits.
+    """
 
     sources: int
+    bits: int
     low: float
     high: float
 
-    def parts(self, pages: int, bits: int) -> np.ndarray:
-        """That part, for each possible number of set bits."""
-        per_bit, fuller_bits = divmod(self.sources, bits)
-        share = np.linspace(0, min(1.0, self.high / pages), 4 * bits)
-        empty = fuller_bits * (1 - share) ** (per_bit + 1) + (bits - fuller_bits) * (1 - share) ** per_bit
-        return np.maximum(np.interp(np.arange(bits + 1), bits - empty, share * pages) - self.low, 0)
-
 
 def distance_profile(graph: NumberedGraph, max_hops: int = 10, words: int = BITMAP_WORDS) -> DataFrame:
     """For each number of `hops`, about how many ordered `pairs` of pages lie within it, and `num_pages`."""
@@ -69,7 +65,8 @@ def harmonic_centrality(graph: NumberedGraph, words: int = BITMAP_WORDS) -> Data
     only by each other, so they get the finer bands on their own, usually much smaller, graph.
     """
     bitmap, pages = Bitmap(words), max(graph.pages.rows, 1)
-    estimates = _centralities(graph, [_Band(min(pages, bitmap.bits), 0, math.inf)], bitmap)
+    sources = min(pages, bitmap.bits)
+    estimates = _centralities(graph, [_Band(sources, sources, 0, pages)], bitmap)
     if pages > bitmap.bits:
         estimates = estimates.where(f"ones >= {bitmap.bits // 2}")
         remote = store(graph.per_page(estimates, "left_anti"))
@@ -82,45 +79,50 @@ def harmonic_centrality(graph: NumberedGraph, words: int = BITMAP_WORDS) -> Data
 
 
 def _bands(pages: int, bits: int) -> list[_Band]:
-    """Bands that cover all ball sizes, from every page being a source down to a few per bit."""
-    bands, sources, low = [], pages, 0.0
-    while sources > MAX_LOAD * bits:
-        high = MAX_LOAD * bits * pages / sources
-        bands.append(_Band(sources, low, high))
-        sources, low = max(bits, sources // BAND_RATIO), high
-    return [*bands, _Band(sources, low, math.inf)]
+    """Bands that cover all ball sizes, from every page being a source down to one or two per bit."""
+    bands, per_bit, low = [], math.ceil(pages / bits), 0.0
+    while low < pages:
+        sources = min(pages, per_bit * bits)
+        high = min(pages, pages * MAX_LOAD / per_bit)
+        bands.append(_Band(sources, math.ceil(sources / per_bit), low, high))
+        per_bit, low = math.ceil(per_bit / BAND_RATIO), high
+    return bands
+
+
+def _per_band(bands: list[_Band], field: str) -> str:
+    """SQL for a field of the row's `band`."""
+    return f"array({', '.join(f'{float(getattr(band, field))!r}D' for band in bands)})[band]"
 
 
 def _seeded(graph: NumberedGraph, bands: list[_Band], bitmap: Bitmap) -> DataFrame:
-    limits = ", ".join(f"{band.sources}L" for band in bands)
-    drawn = shuffled(graph.pages.frame).selectExpr("*", f"posexplode(array({limits})) AS (band, sources)")
-    sources = drawn.where("draw < sources").selectExpr("id", "band", f"draw % {bitmap.bits} AS bit")
-    return bitmap.seeded(sources, "band").selectExpr("*", "0 AS hops", "0D AS centrality")
+    drawn = shuffled(graph.pages.frame).selectExpr("*", f"explode(sequence(0, {len(bands) - 1})) AS band")
+    sources = drawn.where(f"draw < {_per_band(bands, 'sources')}")
+    bits = sources.selectExpr("id", "band", f"draw % bigint({_per_band(bands, 'bits')}) AS bit")
+    return bitmap.seeded(bits, "band").selectExpr("*", "0 AS hops", "0D AS centrality")
 
 
 def _grow(routes: Routes, pages: int, bands: list[_Band], bitmap: Bitmap) -> Step:
     """One more hop. A bitmap that has filled its band is sent one last time and then rests."""
-    table = "[" + ",".join(str(band.parts(pages, bitmap.bits).tolist()) for band in bands) + "]"
-    parts = f"from_json('{table}', 'array<array<double>>')[band]"
-    part, part_before = f"{parts}[ones]", f"{parts}[ones_before]"
+    sources, bits, low, high = (_per_band(bands, field) for field in ("sources", "bits", "low", "high"))
+
+    def ball(ones: str) -> str:
+        """A bit stays empty only if none of its sources lies in the ball, which gives the ball's size."""
+        return f"greatest({low}, least({high}, {pages} * (1 - pow(1 - {ones} / {bits}, {bits} / {sources}))))"
+
     # A single band needs no place in the key, which lets the state keep its partitioning.
-    keys = ["band"] if len(bands) > 1 else []
-    aggregates = [
-        *bitmap.united(),
-        *([] if keys else [F.expr("max(band) AS band")]),
-        F.expr("max(if(own, ones, 0)) AS ones_before"),
-        F.expr("max(hops) + 1 AS hops"),
-        F.expr("max(if(own, centrality, 0D)) AS centrality"),
-    ]
-    columns = [
-        F.expr(column)
-        for column in (
-            *("id", "band", *bitmap.words, "ones", "hops", f"{part} AS part"),
-            f"ones > ones_before AND {part_before} < {parts}[{bitmap.bits}] AS active",
-            f"centrality + ({part} - {part_before}) / hops AS centrality",
+    keys, kept = (["band"], []) if len(bands) > 1 else ([], [F.expr("max(band) AS band")])
+    carried = [*kept, F.expr("max(hops) + 1 AS hops"), F.expr("max(if(own, centrality, 0D)) AS centrality")]
+    widen = bitmap.widening(routes, *carried, keys=keys)
+    return lambda state: (
+        widen(state)
+        .selectExpr("*", f"{ball('ones')} AS ball", f"{ball('ones_before')} AS ball_before")
+        .selectExpr(
+            "* EXCEPT (centrality, ones_before, ball, ball_before)",
+            f"ball - {low} AS part",
+            f"ones > ones_before AND ball_before < {high} AS active",
+            "centrality + (ball - ball_before) / hops AS centrality",
         )
-    ]
-    return lambda state: routes.relay(state, *keys).agg(*aggregates).select(columns)
+    )
 
 
 def _centralities(graph: NumberedGraph, bands: list[_Band], bitmap: Bitmap) -> DataFrame:

@@ -27,6 +27,14 @@ TELEPORT = 0.15
 STEPS = 10
 MAX_SURFERS = 64
 
+# Figures that a step can observe for each surfer's column, at no further pass.
+MEASURES = {
+    "total_change": "sum(abs({0} - previous_{0}))",
+    "max_change": "max(abs({0} - previous_{0}))",
+    "dangling_mass": "sum(if(out_weight = 0, {0}, 0))",
+    "total_rank": "sum({0})",
+}
+
 
 @dataclass(frozen=True)
 class Surfer:
@@ -65,11 +73,11 @@ class RankWalk:
         return self._state.drop("homes")
 
     def total(self, measure: str, column: str = "rank") -> float:
-        """A figure of the latest step: dangling_mass, total_rank, total_change or max_change."""
+        """One of the `MEASURES` that the latest step observed."""
         return self._totals[f"{measure}_{column}"] or 0.0
 
-    def step(self) -> None:
-        """Move every surfer one step on."""
+    def step(self, *measures: str) -> None:
+        """Move every surfer one step on, observing the dangling mass and any other `measures`."""
         shares = self._state.where("out_weight > 0").selectExpr(
             "id", *(f"{name} / out_weight AS {name}" for name in self._columns)
         )
@@ -81,12 +89,11 @@ class RankWalk:
             *(f"{name} AS previous_{name}" for name in self._columns),
             *(self._update(index, surfer) for index, surfer in enumerate(self._surfers)),
         )
-        totals = {}
-        for name in self._columns:
-            totals[f"dangling_mass_{name}"] = f"sum(if(out_weight = 0, {name}, 0))"
-            totals[f"total_rank_{name}"] = f"sum({name})"
-            totals[f"total_change_{name}"] = f"sum(abs({name} - previous_{name}))"
-            totals[f"max_change_{name}"] = f"max(abs({name} - previous_{name}))"
+        totals = {
+            f"{measure}_{name}": MEASURES[measure].format(name)
+            for measure in ("dangling_mass", *measures)
+            for name in self._columns
+        }
         saved = checkpoint(moved, ["id", "out_weight", "homes", *self._columns], **totals)
         self._state, self._totals = saved.frame, saved.totals
         self.steps_run += 1
@@ -100,9 +107,9 @@ class RankWalk:
         """Stop after the first step in which each surfer's absolute changes sum to under `tolerance`."""
         if tolerance <= 0 or any(surfer.teleport == 0 for surfer in self._surfers):
             raise ValueError("Ranks are only sure to settle if tolerance and teleport are above 0")
-        self.step()
+        self.step("total_change")
         while any(self.total("total_change", name) >= tolerance for name in self._columns):
-            self.step()
+            self.step("total_change")
 
     def _begin(self, pages: DataFrame) -> None:
         """Set the starting ranks. Bit `i` of `homes` marks the pages that surfer `i` jumps to."""
@@ -117,7 +124,7 @@ class RankWalk:
         saved = checkpoint(
             state,
             **{f"homes_{name}": f"sum(getbit(homes, {index}))" for index, name in enumerate(self._columns)},
-            **{name: f"sum(if(out_weight = 0, {name}, 0))" for name in self._columns},
+            **{name: MEASURES["dangling_mass"].format(name) for name in self._columns},
         )
         self._home_counts = {name: saved.totals[f"homes_{name}"] or 1 for name in self._columns}
         scales = {surfer.column: 1 if surfer.start else self._home_counts[surfer.column] for surfer in self._surfers}

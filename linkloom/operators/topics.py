@@ -9,7 +9,7 @@ from linkloom.graph import NumberedGraph
 from linkloom.operators.pagerank import pagerank
 from linkloom.operators.snapshots import TOP_PAGES
 from linkloom.plans.scratch import store
-from linkloom.plans.skew import lookup, top_per_group
+from linkloom.plans.skew import lookup, lookup_ends, top_per_group
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -35,6 +35,5 @@ def topic_rank_flow(graph: NumberedGraph, labels: DataFrame) -> DataFrame:
     """
     labelled = pagerank(graph).join(agreed_labels(labels, "topic"), "page", "left")
     pages = store(labelled.selectExpr("id", "nvl(label, '') AS topic", "try_divide(rank, out_weight) AS share"))
-    edges = lookup(graph.edges.frame, pages.select("share", src="id", src_topic="topic"), "src")
-    edges = lookup(edges, pages.select(dst="id", dst_topic="topic"), "dst")
-    return edges.groupBy("src_topic", "dst_topic").agg(F.count("*").alias("edges"), F.sum("share").alias("flow"))
+    between_topics = lookup_ends(graph.edges.frame, pages).groupBy("src_topic", "dst_topic")
+    return between_topics.agg(F.count("*").alias("edges"), F.sum("src_share").alias("flow"))

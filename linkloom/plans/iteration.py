@@ -20,6 +20,8 @@ from linkloom.plans.skew import SLICE, HotKeys, hot_key_rows
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 STEPS_PER_CHECKPOINT = 6
+# A graph no larger than this many hot-key slices would fit in one task, so it is not searched for any.
+MIN_SLICES = 50
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -90,7 +92,7 @@ def routed(edges: DataFrame, rows: int, state_columns: int = 1) -> Iterator[Rout
     }
     with session_settings(spark, settings):
         rows_per_slice = max(hot_key_rows(spark), rows // (2 * partitions))
-        hot = HotKeys(edges, ["id"], rows_per_slice) if rows > 3 * rows_per_slice else None
+        hot = HotKeys(edges, ["id"], rows_per_slice) if rows > MIN_SLICES * hot_key_rows(spark) else None
         cached = (hot.scatter(edges).repartition("id", SLICE) if hot else edges.repartition("id")).persist()
         try:
             yield Routes(cached, hot)

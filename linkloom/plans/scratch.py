@@ -85,7 +85,13 @@ def checkpoint(frame: DataFrame, columns: Sequence[str] = (), /, **totals: str)
     If `columns` are given only those are saved, though the totals still see them all.
     """
     shared_folder(frame.sparkSession)
-    return _measure(frame, lambda rows: (rows.selectExpr(*columns) if columns else rows).checkpoint(), totals)
+
+    def write(observed: DataFrame) -> DataFrame:
+        saved = (observed.selectExpr(*columns) if columns else observed).checkpoint()
+        # Fresh column identities, so that the checkpoint can be joined to the plan it came from.
+        return saved.toDF(*saved.columns)
+
+    return _measure(frame, write, totals)
 
 
 def _measure(frame: DataFrame, write: Callable[[DataFrame], DataFrame], totals: Mapping[str, str]) -> Measured:

@@ -16,6 +16,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 100_000
 SAMPLED_ROWS_PER_SLICE = 50
 SLICE = "_slice"
+HASH_TABLE_BYTES = 64 * 2**20
 TOP_K_SLICES = 256
 
 
@@ -25,10 +26,15 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: Measured) -> bool:
-    """Whether the measured, uncompressed size is within the session's broadcast threshold."""
+    """Whether the table's measured size allows a broadcast.
+
+    The session's threshold is meant for compressed files, so below 64 MiB the uncompressed rows may
+    take eight times as much. A threshold of -1 turns broadcasts off.
+    """
     setting = table.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return table.size_bytes <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+    threshold = int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return table.size_bytes <= max(threshold, min(8 * threshold, HASH_TABLE_BYTES))
 
 
 class HotKeys:
@@ -63,21 +69,38 @@ class HotKeys:
         return tagged.selectExpr(*rows.columns, f"{choice} AS {SLICE}")
 
 
-def lookup(rows: DataFrame, table: Measured | DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: Measured | DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Equi-join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if its measured size allows; otherwise the hot keys of `rows` are salted.
-    Finding them reads the key columns once more, so materialise `rows` first if it is costly.
-    `how` is inner, left, left_semi or left_anti.
+    Finding them reads the key columns once more, from `keys_like` if that is a cheaper source of the
+    same keys. `how` is inner, left, left_semi or left_anti.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else store(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
-    hot = HotKeys(rows, keys, hot_key_rows(rows.sparkSession))
+    fits_tasks = table.size_bytes <= HASH_TABLE_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if fits_tasks else "merge"
+    hot = HotKeys(rows if keys_like is None else keys_like, keys, hot_key_rows(spark))
     if not hot:
-        return rows.join(table.frame, keys, how)
-    return hot.scatter(rows).join(hot.replicate(table.frame), [*keys, SLICE], how).drop(SLICE)
+        return rows.join(table.frame.hint(strategy), keys, how)
+    return hot.scatter(rows).join(hot.replicate(table.frame).hint(strategy), [*keys, SLICE], how).drop(SLICE)
+
+
+def lookup_ends(edges: DataFrame, table: Measured, key: str = "id", how: str = "inner") -> DataFrame:
+    """Look up both `src` and `dst` by the table's `key`. Its other columns get the prefixes src_ and dst_."""
+    joined = edges
+    for end in ("src", "dst"):
+        columns = {end if name == key else f"{end}_{name}": name for name in table.frame.columns}
+        joined = lookup(joined, table.select(**columns), end, how, keys_like=edges)
+    return joined
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.graph import Graph, NumberedGraph, number_graph
+from linkloom.graph import Graph, NumberedGraph, number_as_stored
 from linkloom.operators.cleaning import number_crawl, number_dump
 from linkloom.operators.records import page_records
 from linkloom.plans.scratch import new_folder
@@ -43,8 +43,7 @@ def stored_graph(spark: SparkSession, tables: str) -> Graph:
 
 def numbered_stored_graph(spark: SparkSession, tables: str) -> NumberedGraph:
     """That graph, ready to be ranked."""
-    graph = stored_graph(spark, tables)
-    return number_graph(graph.pages, graph.links, keep_unknown_targets=True)
+    return number_as_stored(stored_graph(spark, tables))
 
 
 def stored_snapshot(spark: SparkSession, tables: str) -> Graph:

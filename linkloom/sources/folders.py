@@ -6,12 +6,14 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's committers add this file after every part of an output is in place.
 FINISHED_MARKER = "_SUCCESS"
 FIGURES_FILE = "_figures.json"
+SETTINGS_FILE = "_settings.json"
 
 log = logging.getLogger(__name__)
 
@@ -64,14 +66,30 @@ def publish_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def report_figures(spark: SparkSession, folder: str, **figures: float | None) -> None:
     """Log a job's key figures and keep them as JSON in its output folder."""
-    text = json.dumps(figures)
-    log.info("%s: %s", folder, text)
-    files, path = _locate(spark, f"{folder}/{FIGURES_FILE}")
-    stream = files.create(path, False)
-    try:
-        stream.write(f"{text}\n".encode())
-    finally:
-        stream.close()
+    log.info("%s: %s", folder, json.dumps(figures))
+    _write_json(spark, f"{folder}/{FIGURES_FILE}", figures)
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: float | bool) -> None:
+    """Record the settings of a working folder, or make sure that they are the ones recorded."""
+    files, path = _locate(spark, f"{folder}/{SETTINGS_FILE}")
+    if not files.exists(path):
+        _write_json(spark, f"{folder}/{SETTINGS_FILE}", settings)
+        return
+    with closing(files.open(path)) as stream:
+        recorded = json.loads(bytes(stream.readAllBytes()))
+    if recorded != settings:
+        raise ValueError(f"{folder} was started with {recorded}; use a new folder for {settings}.")
+
+
+def _write_json(spark: SparkSession, target: str, values: dict) -> None:
+    """Write a small file that appears under its name only once it is whole."""
+    files, path = _locate(spark, target)
+    draft = path.suffix(f".{uuid.uuid4().hex[:8]}")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(f"{json.dumps(values)}\n".encode())
+    if not files.rename(draft, path):
+        raise OSError(f"Could not write {target}.")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -10,7 +10,7 @@ Names always stay text, so `0042` and `NaN` survive. Ranks are printed without l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.graph import Graph
@@ -34,12 +34,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return visible.selectExpr(file_name, "make_valid_utf8(value) AS line")
 
 
-def write_lines(rows: DataFrame, line: Column, folder: str, compression: str = "none") -> None:
-    """Write one text line per row to a new folder."""
+def write_lines(rows: DataFrame, line: Column, folder: str) -> int:
+    """Write one text line per row to a new folder. Returns the number of lines."""
     # Readers drop a byte-order mark at the start of a file; after an empty line it is safe.
-    shielded = F.when(F.startswith("line", F.lit(BYTE_ORDER_MARK)), F.concat(F.lit("\n"), "line"))
-    lines = rows.select(line.alias("line")).select(F.coalesce(shielded, "line"))
-    lines.write.text(folder, compression=compression)
+    shielded = f"if(startswith(line, '{BYTE_ORDER_MARK}'), concat('\\n', line), line)"
+    written = Observation()
+    rows.select(line.alias("line")).selectExpr(shielded).observe(written, F.expr("count(*) AS lines")).write.text(folder)
+    return written.get["lines"]
 
 
 def read_page_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,20 +100,20 @@ def read_ranked_graph(spark: SparkSession, folder: str) -> Graph:
     return parse_snapshot(read_lines(spark, folder))
 
 
-def write_adjacency(adjacency: DataFrame, folder: str) -> None:
-    """Write rows of (page, links) as a stored graph."""
-    write_lines(adjacency, _joined(FIELD_SEPARATOR, "page", "links"), folder)
+def write_adjacency(adjacency: DataFrame, folder: str) -> int:
+    """Write rows of (page, links) as a stored graph. Returns the number of pages."""
+    return write_lines(adjacency, _joined(FIELD_SEPARATOR, "page", "links"), folder)
 
 
 def write_ranked_graph(ranked: DataFrame, folder: str) -> None:
     """Write rows of (page, links, rank) as a snapshot."""
-    write_lines(ranked, _joined(FIELD_SEPARATOR, "page", "links", F.expr("string(rank)")), folder)
+    write_lines(ranked, _joined(FIELD_SEPARATOR, "page", "links", "string(rank)"), folder)
 
 
 def write_top_pages(top: DataFrame, folder: str) -> None:
     """Write the few rows (page, rank) of a top list as one ordered report file."""
     ordered = top.select("page", "rank").repartition(1).sortWithinPartitions(F.desc("rank"), "page")
-    write_lines(ordered, _joined(REPORT_SEPARATOR, "page", F.expr("string(rank)")), folder)
+    write_lines(ordered, _joined(REPORT_SEPARATOR, "page", "string(rank)"), folder)
 
 
 def read_top_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +132,7 @@ def _distinct_links(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("page AS src", "explode_outer(links) AS dst").where("dst <> ''").distinct()
 
 
-def _joined(separator: str, *fields: Column | str) -> Column:
+def _joined(separator: str, *fields: str) -> Column:
     """Join fields into one line. A line break, which only a decoded link can hold, is re-encoded."""
-    line = F.concat_ws(separator, *fields)
-    return F.replace(F.replace(line, F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+    line = f"concat_ws('{separator}', {', '.join(fields)})"
+    return F.expr(rf"replace(replace({line}, '\n', '%0A'), '\r', '%0D')")

@@ -14,10 +14,9 @@ from linkloom.operators.cleaning import (
     build_adjacency,
     distinct_links,
     distinct_pages,
-    drop_missing_sources,
-    drop_missing_targets,
     drop_self_links,
     graph_of_targets,
+    links_between,
 )
 from linkloom.operators.extraction import page_targets
 from linkloom.operators.pagerank import pagerank
@@ -62,7 +61,7 @@ class LinkRegistry(StreamJob):
         self._edges = UpsertTable(spark, f"{folder}/edges", self.SCHEMA, self._merge)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        links = drop_missing_targets(drop_missing_sources(drop_self_links(rows), self._pages), self._pages)
+        links = links_between(rows, self._pages)
         sightings = links.selectExpr("src", "dst", "1L AS sightings", "seen_at AS first_seen", "seen_at AS last_seen")
         self._edges.upsert(self._merge(sightings), batch)
 
@@ -126,8 +125,7 @@ class LiveRanking(StreamJob):
         self._reports = f"{folder}/reports"
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        links = drop_missing_sources(drop_self_links(rows.select("src", "dst")), self._pages)
-        self._edges.upsert(distinct_links(drop_missing_targets(links, self._pages)), batch)
+        self._edges.upsert(distinct_links(links_between(rows.select("src", "dst"), self._pages)), batch)
         write_once(self.spark, f"{self._reports}/{batch:010d}", partial(self._write_report, batch))
 
     def read(self) -> DataFrame:
