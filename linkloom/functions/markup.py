@@ -10,6 +10,7 @@ import html
 import re
 import sys
 from collections.abc import Iterator
+from itertools import product
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ SCAN_FIELDS = pa.schema(
 )
 SCAN_SCHEMA = "well_formed boolean, has_content boolean, hrefs array<string>, anchor_texts array<string>"
 
+_ANCHOR = frozenset("aA")
+_DIV = frozenset(map("".join, product("dD", "iI", "vV")))
 _TAG_OR_OPAQUE_TEXT = re.compile(
     r"""<!--.*?(?:-->|\Z) | <!\[CDATA\[.*?(?:\]\]>|\Z)
       | <(script|style)\b[^<>]*(?<!/)>.*?(?:</\1|\Z)
@@ -51,7 +54,7 @@ def scan_strictly(markup: bytes, container_id: str, with_texts: bool) -> tuple[b
 
     def start(tag: str, attributes: dict[str, str]) -> None:
         nonlocal open_divs, has_content
-        if tag == "a" or tag == "A":
+        if tag in _ANCHOR:
             counts = open_divs and "href" in attributes
             if counts:
                 hrefs.append(attributes["href"])
@@ -59,23 +62,22 @@ def scan_strictly(markup: bytes, container_id: str, with_texts: bool) -> tuple[b
                 open_anchors.append([])
                 if counts:
                     texts.append(open_anchors[-1])
-        elif tag.lower() == "div" and (open_divs or attributes.get("id", "").lower() == container_id):
+        elif tag in _DIV and (open_divs or attributes.get("id", "").lower() == container_id):
             open_divs += 1
             has_content = True
 
     def end(tag: str) -> None:
         nonlocal open_divs
-        if tag == "a" or tag == "A":
-            if with_texts:
-                open_anchors.pop()
-        elif open_divs and tag.lower() == "div":
-            open_divs -= 1
+        if tag in _DIV:
+            open_divs -= open_divs > 0
+        elif with_texts and tag in _ANCHOR:
+            open_anchors.pop()
 
     def text(data: str) -> None:
         for pieces in open_anchors:
             pieces.append(data)
 
-    parser = expat.ParserCreate("utf-8")
+    parser = expat.ParserCreate("utf-8", intern=None)
     parser.StartElementHandler, parser.EndElementHandler = start, end
     if with_texts:
         parser.CharacterDataHandler = text

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linkloom.graph import NumberedGraph
 from linkloom.plans.iteration import partitions_for
 from linkloom.plans.scratch import Measured, checkpoint, store
-from linkloom.plans.skew import lookup, top_per_group
+from linkloom.plans.skew import lookup, lookup_ends, top_per_group
 
 SHORT_SOURCE_LINKS = 128
 
@@ -38,30 +38,29 @@ def co_cited_pages(graph: NumberedGraph, k: int = 5, short_source_links: int = S
         pairs=f"sum(if({is_short}, length * (length - 1) DIV 2, 0))",
     )
     sized = lookup(edges, lengths, "src")
-    short_edges, pair_count = sized.where(is_short).select("src", "dst"), lengths.totals["pairs"] or 0
+    partitions = partitions_for(edges.sparkSession, lengths.totals["pairs"] or 0)
+    short_edges = sized.where(is_short).select("src", "dst")
+    pairs = _target_pairs(short_edges.repartition(partitions, "src"))
     if lengths.totals["lists"]:
         lists = _Lists(sized.where(f"NOT {is_short}"), k)
-        pairs = lists.add_shared_lists(_count_pairs(lists.mark_listed(short_edges), pair_count))
+        counts = lists.add_to(store(_summed(pairs.unionByName(lists.contenders()))).frame)
     else:
-        pairs = _count_pairs(short_edges.withColumn("is_listed", F.lit(False)), pair_count)
+        counts = _summed(pairs)
 
-    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared AS shared_sources")
-    best = checkpoint(top_per_group(directed, ["a"], [F.desc("shared_sources"), "b"], k)).frame
+    directed = counts.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared AS shared_sources")
+    best = store(top_per_group(directed, ["a"], [F.desc("shared_sources"), "b"], k)).frame
     return graph.with_names(best, page="a", related="b").select("page", "position", "related", "shared_sources")
 
 
-def _count_pairs(short_edges: DataFrame, pair_count: int) -> DataFrame:
-    """How many short sources each pair `a` < `b` has `shared`, and whether `both_listed`."""
-    targets = (
-        short_edges.repartition(partitions_for(short_edges.sparkSession, pair_count), "src")
-        .groupBy("src")
-        .agg(F.expr("collect_list(struct(dst, is_listed)) AS targets"))
-    )
-    pairs = targets.selectExpr("targets", "inline(targets) AS (a, a_listed)").selectExpr(
-        "a", "a_listed", "inline(targets) AS (b, b_listed)"
-    )
-    grouped = pairs.where("a < b").groupBy("a", "b", F.expr("a_listed AND b_listed AS both_listed"))
-    return grouped.agg(F.count("*").alias("shared"))
+def _target_pairs(short_edges: DataFrame) -> DataFrame:
+    """One row (`a` < `b`, `shared` = 1) for each two targets of a short source."""
+    targets = short_edges.groupBy("src").agg(F.collect_list("dst").alias("targets"))
+    pairs = targets.selectExpr("targets", "explode(targets) AS a").selectExpr("a", "explode(targets) AS b")
+    return pairs.where("a < b").withColumn("shared", F.lit(1))
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
 class _Lists:
@@ -69,61 +68,53 @@ class _Lists:
 
     def __init__(self, list_edges: DataFrame, k: int):
         self._k = k
-        self._entries = checkpoint(list_edges.selectExpr("src AS list", "length", "dst AS id"))
+        self._entries = store(list_edges.selectExpr("src AS list", "length", "dst AS id"))
         # Two independent 64-bit hashes identify a set of lists without ever collecting it.
         signed = self._entries.frame.groupBy("id").agg(
-            F.expr("bit_xor(xxhash64(0, list)) AS signature_0"),
-            F.expr("bit_xor(xxhash64(1, list)) AS signature_1"),
-            F.expr("max(struct(length, list)) AS longest"),
+            F.expr("bit_xor(xxhash64(0, list)) AS signature_0"), F.expr("bit_xor(xxhash64(1, list)) AS signature_1")
         )
-        classes = signed.groupBy("signature_0", "signature_1").agg(F.min("id").alias("class"))
-        members = lookup(signed, checkpoint(classes), ["signature_0", "signature_1"])
-        self._members = checkpoint(members.select("id", "class", "longest"))
-        self._shorter_in_common = self._count_shorter_lists()
-
-    def mark_listed(self, edges: DataFrame) -> DataFrame:
-        """Add whether each edge's target `is_listed`."""
-        found = lookup(edges, self._members.select("class", dst="id"), "dst", "left")
-        return found.selectExpr("src", "dst", "class IS NOT NULL AS is_listed")
-
-    def add_shared_lists(self, pairs: DataFrame) -> DataFrame:
-        """Add the lists to the counts, along with every pair that could win on lists alone."""
-        contenders = self._contenders().where("a <> b").selectExpr("least(a, b)", "greatest(a, b)", "0L")
-        listed = pairs.where("both_listed").drop("both_listed").union(contenders)
-        listed = store(listed.groupBy("a", "b").agg(F.max("shared").alias("shared"))).frame
-        completed = self._with_shared_lists(listed).selectExpr("a", "b", "shared + shared_lists")
-        return pairs.where("NOT both_listed").drop("both_listed").union(completed)
-
-    def _count_shorter_lists(self) -> Measured:
-        """For two classes, the number of `shorter` lists they share: those that are neither's longest."""
-        leaders = self._members.frame.where("id = class").select("id", "longest")
-        entries = lookup(self._entries.frame, checkpoint(leaders), "id").where("list <> longest.list")
-        entries = checkpoint(entries.select("list", "id"))
-        met = lookup(entries.select("list", class_a="id").frame, entries.select("list", class_b="id"), "list")
-        return checkpoint(met.groupBy("class_a", "class_b").agg(F.count("*").alias("shorter")))
-
-    def _contenders(self) -> DataFrame:
-        """Pairs (a, b) that include, for each listed `a`, its best `k` partners by shared lists."""
-        list_heads = self._first(self._entries.frame.selectExpr("list", "id AS b"), "list", ["b"])
+        classes = checkpoint(signed.groupBy("signature_0", "signature_1").agg(F.min("id").alias("class")))
+        self._members = store(lookup(signed, classes, ["signature_0", "signature_1"]).select("id", "class"))
+
+        # A class goes by the id of its first member, whose lists stand for those of all.
+        class_lists = lookup(self._entries.frame, classes.select(id="class"), "id", "left_semi")
+        self._longest = checkpoint(class_lists.groupBy("id").agg(F.expr("max(struct(length, list)) AS longest")))
+        shorter = checkpoint(lookup(class_lists, self._longest, "id").where("list <> longest.list").select("list", "id"))
+        met = lookup(shorter.select("list", src="id").frame, shorter.select("list", dst="id"), "list")
+        self._shorter_in_common = checkpoint(met.groupBy("src", "dst").agg(F.count("*").alias("shorter")))
+
+    def contenders(self) -> DataFrame:
+        """Rows (`a` < `b`, `shared` = 0) that include each listed page's best `k` partners by lists alone."""
+        list_heads = self._first(self._entries.select("list", b="id").frame, "list", ["b"])
         by_one_list = lookup(self._entries.select("list", a="id").frame, list_heads, "list")
 
-        class_heads = self._first(self._members.frame.selectExpr("class AS partner", "id AS b"), "partner", ["b"])
-        class_pairs = self._with_shared_lists(self._shorter_in_common.select(a="class_a", b="class_b").frame)
-        proposed = lookup(class_pairs.selectExpr("a AS class", "b AS partner", "shared_lists"), class_heads, "partner")
-        best = self._first(proposed, "class", [F.desc("shared_lists"), "b"])
-        by_many_lists = lookup(self._members.select("class", a="id").frame, best, "class")
-        return by_one_list.select("a", "b").union(by_many_lists.select("a", "b"))
+        class_heads = self._first(self._members.select(dst="class", b="id").frame, "dst", ["b"])
+        proposed = lookup(self._shared_lists(self._shorter_in_common.frame), class_heads, "dst")
+        best = self._first(proposed, "src", [F.desc("shared_lists"), "b"])
+        by_many_lists = lookup(self._members.select(src="class", a="id").frame, best, "src")
+
+        pairs = by_one_list.select("a", "b").union(by_many_lists.select("a", "b")).where("a <> b")
+        return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "0 AS shared")
+
+    def add_to(self, counts: DataFrame) -> DataFrame:
+        """Add to each pair's `shared` the number of lists that hold both pages."""
+        pairs = counts.withColumnsRenamed({"a": "src", "b": "dst"})
+        classed = lookup_ends(pairs, self._members, how="left")
+        class_pairs = checkpoint(classed.selectExpr("src_class AS src", "dst_class AS dst").dropna().distinct())
+        overlaps = checkpoint(self._shared_lists(class_pairs.frame)).select("shared_lists", src_class="src", dst_class="dst")
+        completed = lookup(classed, overlaps, ["src_class", "dst_class"], "left")
+        return completed.selectExpr("src AS a", "dst AS b", "shared + nvl(shared_lists, 0) AS shared")
 
     def _first(self, rows: DataFrame, key: str, order: list) -> Measured:
         """The first `b` values of each key: one more than `k`, as a page may be among its own."""
         return checkpoint(top_per_group(rows, [key], order, self._k + 1).select(key, "b"))
 
-    def _with_shared_lists(self, pairs: DataFrame) -> DataFrame:
-        """Add the exact number of `shared_lists` to pairs of listed pages."""
-        rows = lookup(pairs, self._members.select(a="id", class_a="class", longest_a="longest"), "a")
-        rows = lookup(rows, self._members.select(b="id", class_b="class", longest_b="longest"), "b", keys_like=pairs)
-        rows = lookup(rows, self._shorter_in_common, ["class_a", "class_b"], "left")
-        # Of the two longest lists, only the shorter can hold the other page too.
-        rows = rows.selectExpr("*", "least(longest_a, longest_b).list AS list", "if(longest_a < longest_b, b, a) AS id")
+    def _shared_lists(self, class_pairs: DataFrame) -> DataFrame:
+        """The exact number of `shared_lists` of each two classes, `src` and `dst`."""
+        rows = class_pairs.select("src", "dst").join(self._shorter_in_common.frame, ["src", "dst"], "left")
+        # Of the two longest lists, only the shorter can hold the other class too.
+        rows = lookup_ends(rows, self._longest).selectExpr(
+            "*", "least(src_longest, dst_longest).list AS list", "if(src_longest < dst_longest, dst, src) AS id"
+        )
         rows = lookup(rows, self._entries, ["list", "id"], "left")
-        return rows.selectExpr(*pairs.columns, "nvl(shorter, 0) + int(length IS NOT NULL) AS shared_lists")
+        return rows.selectExpr("src", "dst", "nvl(shorter, 0) + int(length IS NOT NULL) AS shared_lists")

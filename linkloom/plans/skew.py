@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,20 @@ def lookup_ends(edges: DataFrame, table: Measured, key: str = "id", how: str = "
     return joined
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without a shuffle.
+
+    A streaming de-duplication has no map-side step, so all copies of a row would reach one task.
+    """
+
+    def distinct_rows(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema.toNullable())
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, with their `position` from 1.
 

@@ -16,6 +16,7 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     # No job waits for the watermark before it emits, so a batch without input has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
 }

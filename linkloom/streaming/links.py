@@ -24,7 +24,7 @@ from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import TOP_PAGES, top_pages
 from linkloom.plans.ordering import sort_with_ids
 from linkloom.plans.scratch import store
-from linkloom.plans.skew import top_per_group
+from linkloom.plans.skew import thin_out_copies, top_per_group
 from linkloom.sources.folders import is_finished, subfolders, write_once
 from linkloom.sources.text import read_top_pages, write_top_pages
 from linkloom.sources.upserts import UpsertTable
@@ -94,7 +94,7 @@ class TrendingTargets(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         links = drop_self_links(stream).where(is_page_name("src") & is_page_name("dst") & F.isnotnull("seen_at"))
-        sightings = links.select(utc_day("seen_at").alias("seen_day"), F.expr("dst AS target"), "src")
+        sightings = thin_out_copies(links.select(utc_day("seen_at").alias("seen_day"), F.expr("dst AS target"), "src"))
         return sightings.dropDuplicates().groupBy("seen_day", "target").agg(F.count("*").alias("referrers"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:

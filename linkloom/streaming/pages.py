@@ -15,6 +15,7 @@ from linkloom.operators.updates import (
     version_targets,
 )
 from linkloom.plans.scratch import checkpoint
+from linkloom.plans.skew import thin_out_copies
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.upserts import UpsertTable
 from linkloom.streaming.job import StreamJob
@@ -67,7 +68,8 @@ class UpdateHealth(StreamJob):
         kind = "CASE WHEN is_deleted THEN 'delete' WHEN well_formed THEN 'put' ELSE 'malformed' END"
         facts = updates.selectExpr("hour_start", f"stack(2, {kind}, string(update_id), 'page', page) AS (kind, key)")
         return (
-            facts.withWatermark("hour_start", f"{2 * MAX_DELAY_HOURS + 1} hours")
+            thin_out_copies(facts)
+            .withWatermark("hour_start", f"{2 * MAX_DELAY_HOURS + 1} hours")
             .dropDuplicates()
             .groupBy("hour_start")
             .agg(
