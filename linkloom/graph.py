@@ -109,7 +109,7 @@ def number_links(links: DataFrame, pages: Measured, how: str = "inner") -> DataF
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
-    """Each edge turned round."""
+    """Each edge in the opposite direction."""
     return edges.selectExpr("dst AS src", "src AS dst")
 
 

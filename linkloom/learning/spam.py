@@ -60,7 +60,7 @@ def classify_spam(graph: NumberedGraph, labels: DataFrame) -> tuple[DataFrame, f
     if 0 < training.totals["spam"] < training.rows:
         learner = LogisticRegression(featuresCol="vector", labelCol="target", regParam=0.003, maxIter=25, tol=1e-4)
         model = learner.fit(training.frame.withColumn("vector", array_to_vector(F.col("features"))))
-        terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        terms = (f"{float(weight)!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
         score = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
     else:
         score = F.lit((training.totals["spam"] + 1) / (training.rows + 2))

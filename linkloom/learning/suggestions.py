@@ -54,10 +54,11 @@ def evaluate_suggestions(graph: NumberedGraph, k: int = 5) -> tuple[DataFrame, f
 
 
 def _backlinks(edges: DataFrame, degrees: Measured) -> DataFrame:
-    """Each edge turned round. It is likelier if its source tends to link and its target to be linked."""
+    """The reverse of each edge. It is likelier if its source tends to link and its target to be linked."""
     links_out = "(src_out_degree + 1) / (src_in_degree + src_out_degree + 1)"
     is_linked = "(dst_in_degree + 1) / (dst_in_degree + dst_out_degree + 1)"
-    return lookup_ends(reversed_edges(edges), degrees).selectExpr("src", "dst", f"{links_out} * {is_linked} AS backlink")
+    pairs = lookup_ends(reversed_edges(edges), degrees)
+    return pairs.selectExpr("src", "dst", f"{links_out} * {is_linked} AS backlink")
 
 
 def _popular_targets(degrees: Measured, k: int) -> DataFrame:
@@ -68,7 +69,9 @@ def _popular_targets(degrees: Measured, k: int) -> DataFrame:
     chart = with_row_number(degrees.frame, [F.desc("in_degree"), "id"], "place")
     needs = degrees.frame.selectExpr("id AS src", f"least(out_degree + {k}, {degrees.rows - 1}) AS last")
     chart = chart.where(F.col("place") <= needs.agg(F.max("last")).scalar())
-    stretches = needs.selectExpr("*", f"explode(sequence(0L, last, {PLACES_PER_ROW}L)) AS first").repartition("src", "first")
-    places = stretches.selectExpr("src", f"explode(sequence(first, least(last, first + {PLACES_PER_ROW - 1}))) AS place")
+    # A page with very many links needs a long head, which is spread over tasks in stretches.
+    stretches = needs.selectExpr("*", f"explode(sequence(0L, last, {PLACES_PER_ROW}L)) AS first")
+    place = f"explode(sequence(first, least(last, first + {PLACES_PER_ROW - 1}))) AS place"
+    places = stretches.repartition("src", "first").selectExpr("src", place)
     pairs = lookup(places, chart.selectExpr("place", "id AS dst", "double(in_degree) AS popularity"), "place")
     return pairs.where("src <> dst").drop("place")

@@ -36,7 +36,8 @@ GRAPH_PROBLEMS = {
 
 def dump_quality_report(lines: DataFrame) -> DataFrame:
     """Per `dump_file`, how many lines fail each check before links are extracted, and how many pass."""
-    checked = classify_lines(lines).selectExpr("dump_file", "status", "page", "if(status = 'accepted', html, '') AS html")
+    markup = "if(status = 'accepted', html, '') AS html"
+    checked = classify_lines(lines).selectExpr("dump_file", "status", "page", markup)
     return (
         parse_pages(checked)
         .groupBy("dump_file")
@@ -68,7 +69,7 @@ def link_loss_report(records: DataFrame) -> DataFrame:
         .groupBy("src")
         .agg(*(F.expr(f"sum({hrefs}) AS {fate}") for fate, hrefs in FATES.items()))
     )
-    totals = (f"struct('{fate}' AS fate, nvl(sum({fate}), 0) AS hrefs, count_if({fate} > 0) AS pages)" for fate in FATES)
+    totals = (f"struct('{fate}', nvl(sum({fate}), 0), count_if({fate} > 0))" for fate in FATES)
     summary = per_source.selectExpr(f"array({', '.join(totals)}) AS fates")
     return summary.selectExpr("inline(fates) AS (fate, hrefs, source_pages)")
 
@@ -94,7 +95,11 @@ def page_record_conflicts(records: DataFrame) -> DataFrame:
         .groupBy("page", "holders")
         .count()
         .groupBy("page")
-        .agg(F.expr("sum(count) AS in_any"), F.expr("max(holders) AS most"), F.expr("max_by(count, holders) AS in_most"))
+        .agg(
+            F.sum("count").alias("in_any"),
+            F.max("holders").alias("most"),
+            F.max_by("count", "holders").alias("in_most"),
+        )
     )
     return (
         pages.where("records > 1")

@@ -62,6 +62,6 @@ class Bitmap:
 
     def set_bits(self, rows: DataFrame, *kept: str) -> DataFrame:
         """One row per row and set `bit`."""
-        words = rows.selectExpr(*kept, f"posexplode(array({', '.join(self.words)})) AS (index, word)").where("word <> 0")
-        offsets = words.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS offset")
+        words = rows.selectExpr(*kept, f"posexplode(array({', '.join(self.words)})) AS (index, word)")
+        offsets = words.where("word <> 0").selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS offset")
         return offsets.where("getbit(word, offset) = 1").selectExpr(*kept, f"index * {WORD_BITS} + offset AS bit")

@@ -79,7 +79,7 @@ class _Lists:
         # A class goes by the id of its first member, whose lists stand for those of all.
         class_lists = lookup(self._entries.frame, classes.select(id="class"), "id", "left_semi")
         self._longest = checkpoint(class_lists.groupBy("id").agg(F.expr("max(struct(length, list)) AS longest")))
-        shorter = checkpoint(lookup(class_lists, self._longest, "id").where("list <> longest.list").select("list", "id"))
+        shorter = checkpoint(lookup(class_lists, self._longest, "id").where("list <> longest.list"), ["list", "id"])
         met = lookup(shorter.select("list", src="id").frame, shorter.select("list", dst="id"), "list")
         self._shorter_in_common = checkpoint(met.groupBy("src", "dst").agg(F.count("*").alias("shorter")))
 
@@ -101,7 +101,7 @@ class _Lists:
         pairs = counts.withColumnsRenamed({"a": "src", "b": "dst"})
         classed = lookup_ends(pairs, self._members, how="left")
         class_pairs = checkpoint(classed.selectExpr("src_class AS src", "dst_class AS dst").dropna().distinct())
-        overlaps = checkpoint(self._shared_lists(class_pairs.frame)).select("shared_lists", src_class="src", dst_class="dst")
+        overlaps = self._shared_lists(class_pairs.frame).withColumnsRenamed({"src": "src_class", "dst": "dst_class"})
         completed = lookup(classed, overlaps, ["src_class", "dst_class"], "left")
         return completed.selectExpr("src AS a", "dst AS b", "shared + nvl(shared_lists, 0) AS shared")
 

@@ -21,7 +21,8 @@ def neighbour_ties(edges: DataFrame) -> DataFrame:
     pairs = edges.groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")).agg(
         F.expr("bool_or(src < dst) AS up"), F.expr("bool_or(src > dst) AS down")
     )
-    return pairs.selectExpr("stack(2, low, high, up, down, high, low, down, up) AS (id, neighbour, links_out, links_in)")
+    from_both_ends = "stack(2, low, high, up, down, high, low, down, up)"
+    return pairs.selectExpr(f"{from_both_ends} AS (id, neighbour, links_out, links_in)")
 
 
 def page_degrees(graph: NumberedGraph) -> DataFrame:

@@ -75,7 +75,8 @@ def harmonic_centrality(graph: NumberedGraph, words: int = BITMAP_WORDS) -> Data
             wider = Bitmap(2 * words)
             estimates = estimates.union(_centralities(rest, _bands(remote.rows, wider.bits), wider))
     scored = graph.per_page(edge_counts(graph.edges.frame)).join(estimates, "id", "left").fillna(0)
-    return scored.selectExpr("page", "in_degree", "if(in_degree = 0, 0D, greatest(centrality, in_degree)) AS centrality")
+    centrality = "if(in_degree = 0, 0D, greatest(centrality, in_degree)) AS centrality"
+    return scored.selectExpr("page", "in_degree", centrality)
 
 
 def _bands(pages: int, bits: int) -> list[_Band]:

@@ -45,7 +45,8 @@ def heavy_targets(raw_links: DataFrame, share: float = 0.001) -> DataFrame:
         for batch in batches:
             rows += batch.num_rows
             counts = pa.table(pc.value_counts(batch.column(0)).flatten(), names=["target", "links"])
-            merged = pa.concat_tables([*kept, counts]).group_by("target", use_threads=False).aggregate([("links", "sum")])
+            by_target = pa.concat_tables([*kept, counts]).group_by("target", use_threads=False)
+            merged = by_target.aggregate([("links", "sum")])
             links = merged["links_sum"].to_numpy()
             if len(links) > counters:
                 links = links - np.partition(links, -counters - 1)[-counters - 1]
@@ -65,6 +66,7 @@ def heavy_targets(raw_links: DataFrame, share: float = 0.001) -> DataFrame:
 def rank_quantiles(ranks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The `rank` at each `percentile` from 1 to 99, at most N / `accuracy` positions off, and `num_pages`."""
     fractions = ", ".join(f"{percentile / 100}D" for percentile in range(1, 100))
-    summary = ranks.selectExpr(f"percentile_approx(rank, array({fractions}), {accuracy}) AS cuts", "count(*) AS num_pages")
+    quantiles = f"percentile_approx(rank, array({fractions}), {accuracy})"
+    summary = ranks.selectExpr(f"{quantiles} AS cuts", "count(*) AS num_pages")
     cuts = summary.selectExpr("posexplode(cuts) AS (index, rank)", "num_pages")
     return cuts.selectExpr("index + 1 AS percentile", "rank", "num_pages")

@@ -27,7 +27,8 @@ SNAPSHOT = r"""snapshot_rows AS (
            CASE WHEN f[1] = '' THEN 'empty_page' WHEN len(f) = 1 THEN 'no_rank'
                 WHEN regexp_full_match(f[-1], '[0-9]\.[0-9]+(E-[0-9]+)?') THEN 'ok' ELSE 'bad_rank' END AS status
     FROM (SELECT line_id, string_split(line, '~~') AS f FROM rank_lines WHERE line <> '')),
-nodes AS (SELECT page, max(try_cast(last_field AS DOUBLE)) AS rank FROM snapshot_rows WHERE status = 'ok' GROUP BY page),
+nodes AS (
+    SELECT page, max(try_cast(last_field AS DOUBLE)) AS rank FROM snapshot_rows WHERE status = 'ok' GROUP BY page),
 edges AS (SELECT DISTINCT page AS src, dst FROM snapshot_rows, unnest(links) AS l(dst) WHERE status = 'ok')"""
 
 CONTRIBUTIONS = """contributions AS (

@@ -75,7 +75,8 @@ def stream_page_store(spark: SparkSession, tables: str) -> DataFrame:
 def stream_update_health(spark: SparkSession, tables: str) -> DataFrame:
     """The live feed's volume, deletes and broken markup, hour by hour, with late updates set aside."""
     folder = new_folder(spark, "health")
-    return _replayed(tables, "page_updates", UpdateHealth(spark, f"{folder}/hourly"), LateUpdates(spark, f"{folder}/late"))
+    health, late = UpdateHealth(spark, f"{folder}/hourly"), LateUpdates(spark, f"{folder}/late")
+    return _replayed(tables, "page_updates", health, late)
 
 
 def stream_link_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +86,8 @@ def stream_link_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 STREAM_LINK_REGISTRY_SQL = f"""
 WITH {CRAWL_GRAPH}
-SELECT src, dst, count(*) AS sightings, min(seen_at) AS first_seen, max(seen_at) AS last_seen FROM sightings GROUP BY ALL"""
+SELECT src, dst, count(*) AS sightings, min(seen_at) AS first_seen, max(seen_at) AS last_seen
+FROM sightings GROUP BY ALL"""
 
 
 def stream_link_registry(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,9 +97,11 @@ def stream_link_registry(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STREAM_TRENDING_TARGETS_SQL = """
-SELECT seen_day, row_number() OVER (PARTITION BY seen_day ORDER BY referrers DESC, target) AS position, target, referrers
+SELECT seen_day, row_number() OVER (PARTITION BY seen_day ORDER BY referrers DESC, target) AS position,
+       target, referrers
 FROM (SELECT make_timestamp(epoch_us(seen_at))::DATE AS seen_day, dst AS target, count(DISTINCT src) AS referrers
-      FROM raw_links WHERE seen_at IS NOT NULL AND src <> dst AND src <> '' AND dst <> '' AND NOT contains(src || dst, '~')
+      FROM raw_links
+      WHERE seen_at IS NOT NULL AND src <> dst AND src <> '' AND dst <> '' AND NOT contains(src || dst, '~')
       GROUP BY ALL)
 QUALIFY position <= 10"""
 

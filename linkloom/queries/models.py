@@ -39,7 +39,9 @@ def suggest_missing_links(spark: SparkSession, tables: str) -> DataFrame:
 
 RANK_FROM_DEGREE_MODEL_SQL = f"""
 WITH RECURSIVE {CRAWL_GRAPH}, {DEGREES}, {walk()},
-points AS (SELECT page, in_degree, rank, ln(1 + in_degree) AS x, ln(rank) AS y FROM walk JOIN degrees USING (page) WHERE step = 10),
+points AS (
+    SELECT page, in_degree, rank, ln(1 + in_degree) AS x, ln(rank) AS y
+    FROM walk JOIN degrees USING (page) WHERE step = 10),
 fit AS (SELECT if(min(x) < max(x), regr_slope(y, x), 0) AS slope, avg(x) AS mean_x, avg(y) AS mean_y FROM points)
 SELECT page, in_degree, rank, exp(mean_y + slope * (x - mean_x)) AS expected_rank, rank / expected_rank AS ratio
 FROM points, fit"""

@@ -33,7 +33,8 @@ def pagerank_until_converged(spark: SparkSession, tables: str) -> DataFrame:
 
 
 _PER_TELEPORT = """
-    SELECT p, page, p / 100, 1 / count(*) OVER (PARTITION BY p) AS jump, jump FROM nodes, unnest([5, 15, 30, 50]) AS t(p)"""
+    SELECT p, page, p / 100, 1 / count(*) OVER (PARTITION BY p) AS jump, jump
+    FROM nodes, unnest([5, 15, 30, 50]) AS t(p)"""
 PAGERANK_TELEPORT_SWEEP_SQL = f"""
 WITH RECURSIVE {CRAWL_GRAPH}, {walk(surfers=_PER_TELEPORT)}
 SELECT surfer AS teleport_percent, page, rank, rank / max(rank) FILTER (surfer = 15) OVER (PARTITION BY page) AS ratio
@@ -102,7 +103,8 @@ def hubs_and_authorities(spark: SparkSession, tables: str) -> DataFrame:
 MISSING_TARGET_EFFECT_SQL = f"""
 WITH RECURSIVE {CRAWL_GRAPH},
 open_edges AS (
-    SELECT DISTINCT src, dst FROM raw_links WHERE src IN (FROM nodes) AND src <> dst AND dst <> '' AND NOT contains(dst, '~')),
+    SELECT DISTINCT src, dst FROM raw_links
+    WHERE src IN (FROM nodes) AND src <> dst AND dst <> '' AND NOT contains(dst, '~')),
 open_nodes AS (FROM nodes UNION SELECT dst FROM open_edges),
 {walk("c")}, {walk("o", "open_nodes", "open_edges")}
 SELECT page, c.rank AS closed_rank, o.rank / sum(o.rank) OVER () AS open_rank, open_rank / closed_rank AS ratio

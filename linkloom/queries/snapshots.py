@@ -29,7 +29,8 @@ UNION ALL SELECT line_id, status, page, NULL, NULL, NULL FROM snapshot_rows WHER
 def read_ranked_graph(spark: SparkSession, tables: str) -> DataFrame:
     """Load the snapshot's lines into a typed table, and set the unreadable ones aside."""
     rows = loading.load_snapshot(read_table(spark, tables, "rank_lines"), new_folder(spark, "snapshot"))
-    return rows.selectExpr("line_id", "status", "page", inputs.JOINED_LINKS, f"{inputs.LINK_COUNT} AS link_count", "rank")
+    link_count = f"{inputs.LINK_COUNT} AS link_count"
+    return rows.selectExpr("line_id", "status", "page", inputs.JOINED_LINKS, link_count, "rank")
 
 
 WRITE_RANKED_GRAPH_SQL = f"WITH {SNAPSHOT}, {ADJACENCY} SELECT page, links, rank FROM adjacency JOIN nodes USING (page)"

@@ -40,7 +40,8 @@ def out_degrees(spark: SparkSession, tables: str) -> DataFrame:
 VALIDATE_STORED_GRAPH_SQL = f"""
 WITH {STORED_GRAPH}, listed AS (SELECT line_id, page, unnest(links) AS name FROM graph_rows WHERE page <> '')
 SELECT line_id, 'empty_page' AS problem, '' AS name FROM graph_rows WHERE page = ''
-UNION SELECT line_id, 'repeated_page', page FROM graph_rows WHERE page <> '' QUALIFY count(*) OVER (PARTITION BY page) > 1
+UNION SELECT line_id, 'repeated_page', page FROM graph_rows WHERE page <> ''
+      QUALIFY count(*) OVER (PARTITION BY page) > 1
 UNION SELECT line_id, 'empty_link', name FROM listed WHERE name = ''
 UNION SELECT line_id, 'self_link', name FROM listed WHERE name = page
 UNION SELECT line_id, 'repeated_link', name FROM listed WHERE name <> '' GROUP BY ALL HAVING count(*) > 1
@@ -58,7 +59,8 @@ INIT_RANKS_SQL = f"WITH {STORED_GRAPH}, {ADJACENCY} SELECT page, links, 1 / coun
 def init_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """The seeding job: snapshot 0, in which every page has the same rank."""
     folder = inputs.working_folder_with(spark, tables, "graph_lines")
-    return stages.seed_ranks(spark, f"{folder}/input", f"{folder}/output0").selectExpr("page", inputs.JOINED_LINKS, "rank")
+    ranked = stages.seed_ranks(spark, f"{folder}/input", f"{folder}/output0")
+    return ranked.selectExpr("page", inputs.JOINED_LINKS, "rank")
 
 
 PAGERANK_SQL = f"WITH RECURSIVE {STORED_GRAPH}, {walk()} SELECT page, out_degree, rank FROM walk WHERE step = 10"

@@ -43,7 +43,7 @@ SELECT count(*) AS num_pages, (SELECT count(*) FROM edges) AS num_edges,
        count(*) FILTER (out_degree = 0) AS dangling_pages, count(*) FILTER (in_degree = 0) AS unlinked_pages,
        count(*) FILTER (in_degree + out_degree = 0) AS isolated_pages,
        coalesce(max(in_degree), 0) AS max_in_degree, coalesce(max(out_degree), 0) AS max_out_degree,
-       (SELECT avg((b.src IS NOT NULL)::INT) FROM edges a LEFT JOIN edges b ON a.src = b.dst AND a.dst = b.src) AS reciprocity
+       (SELECT avg(((dst, src) IN (FROM edges))::INT) FROM edges) AS reciprocity
 FROM degrees"""
 
 
@@ -61,7 +61,9 @@ FROM (SELECT *, (row_number() OVER (PARTITION BY dst ORDER BY src) - 1) // 1000
 def backlink_index(spark: SparkSession, tables: str) -> DataFrame:
     """A stored index of what links to each page, in blocks of 1,000 sources."""
     index = publish_table(indexes.backlink_index(crawl_graph(spark, tables)), new_folder(spark, "backlinks"))
-    return index.selectExpr("page", "block", "array_join(sources, '~~') AS sources", "bigint(size(sources)) AS source_count")
+    return index.selectExpr(
+        "page", "block", "array_join(sources, '~~') AS sources", "bigint(size(sources)) AS source_count"
+    )
 
 
 EXPORT_NUMBERED_GRAPH_SQL = f"""
@@ -115,7 +117,8 @@ def dense_core(spark: SparkSession, tables: str) -> DataFrame:
 
 RESOLVE_REDIRECTS_SQL = f"""
 WITH RECURSIVE {CRAWL_PAGES}, {REDIRECTS}
-SELECT page, CASE WHEN hops IS NULL THEN 'loop' WHEN e.target IN (FROM nodes) THEN 'resolved' ELSE 'broken' END AS status,
+SELECT page,
+       CASE WHEN hops IS NULL THEN 'loop' WHEN e.target IN (FROM nodes) THEN 'resolved' ELSE 'broken' END AS status,
        e.target AS final_target, hops
 FROM redirects LEFT JOIN chain_ends e USING (page)"""
 

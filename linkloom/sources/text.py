@@ -39,7 +39,8 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> int:
     # Readers drop a byte-order mark at the start of a file; after an empty line it is safe.
     shielded = f"if(startswith(line, '{BYTE_ORDER_MARK}'), concat('\\n', line), line)"
     written = Observation()
-    rows.select(line.alias("line")).selectExpr(shielded).observe(written, F.expr("count(*) AS lines")).write.text(folder)
+    lines = rows.select(line.alias("line")).selectExpr(shielded)
+    lines.observe(written, F.count("*").alias("lines")).write.text(folder)
     return written.get["lines"]
 
 

@@ -14,7 +14,7 @@ from tests.support import Tables
 
 Edge = tuple[str, str]
 Update = namedtuple("Update", "update_id page kind changed_at received_at html")
-LINE_BREAKS = "\n\r\x85  "
+LINE_BREAKS = "\n\r\x85\u2028\u2029"
 
 
 def is_name(name: str | None) -> bool:

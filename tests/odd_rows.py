@@ -93,13 +93,19 @@ HREF_TARGETS = {
     "../a%+1b.html": "a%+1b",
     "../A%2FB.html": "B",
     "../A%2520B.html": "A%20B",
-    "../%FF.html": "�",
+    "../%FF.html": "\ufffd",
     "../a/.html": "a/",
     "../B.html%0A": "B",
     "..%0A/B.html": None,
     "": None,
 }
-_WEB_HREFS = ["HTTP://u:p@x@Host.Example:80/a", "https://host.example:?q", "http://", "https://:1", "http://É.example#x"]
+_WEB_HREFS = [
+    "HTTP://u:p@x@Host.Example:80/a",
+    "https://host.example:?q",
+    "http://",
+    "https://:1",
+    "http://É.example#x",
+]
 
 _PATH = [f"path {step:02}" for step in range(14, 0, -1)]
 _CLIQUE = [f"clique {member}" for member in range(9)]
@@ -143,7 +149,10 @@ TABLES = {
     ],
     "page_updates": _numbered(_UPDATES) + _numbered(_UPDATES)[::3],
     "graph_lines": _numbered(
-        [(line,) for line in ["", "~~A", "~~", "A~~B~~~~B~~A~~Who~~Who", "A~~C", "B~~", "C", "C", "NaN~~0042x~~~C", " ~~A"]]
+        [
+            (line,)
+            for line in ["", "~~A", "~~", "A~~B~~~~B~~A~~Who~~Who", "A~~C", "B~~", "C", "C", "NaN~~0042x~~~C", " ~~A~"]
+        ]
     ),
     "rank_lines": _numbered(
         [
@@ -178,5 +187,9 @@ TABLES = {
         ("Alone", "", False),
         *[(page, "sport", True) for page in ["Nowhere", *_NOT_NAMES]],
     ],
-    "trusted_pages": [("odd", "Entry"), ("odd", "Entry"), ("odd", "Alone"), (None, "ring 1"), ("void", "Nowhere"), ("odd", None)],
+    "trusted_pages": [
+        *[("odd", page) for page in ("Entry", "Entry", "Alone", None)],
+        (None, "ring 1"),
+        ("void", "Nowhere"),
+    ],
 }

@@ -22,7 +22,8 @@ def test_rank_pages_open_world(spark, tables):
     records = brute.dump_records(tables)
     in_dump = {page for _, page, _ in records}
     ranks = brute.pagerank(*brute.record_graph(records, keep_missing=True))
-    assert_rows(dumps.rank_pages_open_world(spark, str(tables)), [(page, page in in_dump, ranks[page]) for page in ranks])
+    expected = [(page, page in in_dump, rank) for page, rank in ranks.items()]
+    assert_rows(dumps.rank_pages_open_world(spark, str(tables)), expected)
 
 
 def test_build_link_graph(spark, tables):
@@ -102,7 +103,8 @@ def test_page_record_conflicts(spark, tables):
         sound = [brute.targets(markup) for markup in markups if brute.elements(markup)]
         in_any, in_all = (set.union(*sound), set.intersection(*sound)) if sound else ((), ())
         if len(markups) > 1:
-            expected.append((page, len(markups), len(set(markups)), len(markups) - len(sound), len(in_any), len(in_all)))
+            malformed = len(markups) - len(sound)
+            expected.append((page, len(markups), len(set(markups)), malformed, len(in_any), len(in_all)))
     assert_rows(dumps.page_record_conflicts(spark, str(tables)), expected)
 
 
@@ -126,7 +128,7 @@ def test_graph_edition_diff(spark, tables):
     old_links, new_links, expected = brute.grouped(old_edges), brute.grouped(new_edges), []
     for page in old_pages | new_pages:
         old, new = set(old_links[page]), set(new_links[page])
-        applies = {"added": page not in old_pages, "removed": page not in new_pages, "changed": old != new, "same": True}
+        applies = dict(added=page not in old_pages, removed=page not in new_pages, changed=old != new, same=True)
         expected.append((page, max(applies, key=applies.get), len(new - old), len(old - new), len(old & new)))
     assert_rows(dumps.graph_edition_diff(spark, str(tables)), expected)
 
@@ -151,7 +153,8 @@ def test_pagerank_warm_start(spark, tables):
 
 def test_decode_links(spark, tables):
     expected = [
-        (src, href, href and brute.decode(href), brute.has_bad_escape(href or "")) for src, href in tables.rows("raw_hrefs")
+        (src, href, href and brute.decode(href), brute.has_bad_escape(href or ""))
+        for src, href in tables.rows("raw_hrefs")
     ]
     assert_rows(links.decode_links(spark, str(tables)), expected)
 

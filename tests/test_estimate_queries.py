@@ -53,7 +53,7 @@ def test_rank_quantiles(spark, tables):
 
 def test_local_pagerank(spark, tables):
     pages, edges = brute.crawl_graph(tables)
-    scores = {(origin, page): score for origin, page, score in rows_of(estimates.approx_local_pagerank(spark, str(tables)))}
+    scores = {row[:2]: row[2] for row in rows_of(estimates.approx_local_pagerank(spark, str(tables)))}
     exact = {
         (origin, page): score
         for origin in pages & {page for _, page in tables.rows("trusted_pages")}

@@ -42,7 +42,8 @@ def test_stream_update_health(spark, tables):
     for hour, updates in hours.items():
         puts = [update for update in updates if update.kind == "put"]
         malformed = sum(not brute.elements(put.html) for put in puts)
-        expected.append((hour, len(puts), len(updates) - len(puts), malformed, len({update.page for update in updates})))
+        pages = {update.page for update in updates}
+        expected.append((hour, len(puts), len(updates) - len(puts), malformed, len(pages)))
     assert_rows(feeds.stream_update_health(spark, str(tables)), expected)
 
 
@@ -54,5 +55,6 @@ def test_stream_link_changes(spark, tables):
         if age > last_age:
             new = brute.targets(update.html) - {update.page}
             applied[update.page] = age, new
-            expected += [(update.update_id, update.page, dst, "added" if dst in new else "removed") for dst in old ^ new]
+            expected += [(update.update_id, update.page, dst, "added") for dst in new - old]
+            expected += [(update.update_id, update.page, dst, "removed") for dst in old - new]
     assert_rows(feeds.stream_link_changes(spark, str(tables)), expected)

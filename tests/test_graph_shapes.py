@@ -84,7 +84,8 @@ def test_the_core_need_not_hold_the_best_connected_page_and_ties_go_by_name(spar
 
 def test_setting_explored_pages_aside_does_not_change_a_search(spark):
     edges = [*((0, page) for page in range(1, 40)), *pairwise(range(39, 54)), (50, 3), (47, 46)]
-    reached = breadth_first(spark.range(55), frame(spark, edges, "src bigint, dst bigint"), spark.range(1), 55, len(edges), 0)
+    links = frame(spark, edges, "src bigint, dst bigint")
+    reached = breadth_first(spark.range(55), links, spark.range(1), pages=55, rows=len(edges), prune_above=0)
     expected = [(page, max(1, page - 38), page - 1 if page > 39 else 0) for page in range(1, 54)]
     assert_rows(reached, [(0, 0, None), *expected])
 
@@ -139,5 +140,6 @@ def test_distances_are_estimated_with_fewer_bits_than_pages(spark):
 
 def test_heavy_targets_survive_a_long_tail_that_overflows_the_counters(spark):
     target = "CASE WHEN id % 50 = 0 THEN 'steady' WHEN id < 700 THEN 'early' ELSE string(id) END AS dst"
-    heavy = {row[0]: row[1:] for row in rows_of(heavy_targets(spark.range(60_000, numPartitions=2).selectExpr(target), 0.01))}
+    links = spark.range(60_000, numPartitions=2).selectExpr(target)
+    heavy = {row[0]: row[1:] for row in rows_of(heavy_targets(links, share=0.01))}
     assert heavy == {"steady": (pytest.approx(1200, abs=150), 60_000), "early": (pytest.approx(686, abs=150), 60_000)}

@@ -74,7 +74,8 @@ def test_both_scanners_agree_with_a_tree_walk(children, attribute):
 
 
 @pytest.mark.parametrize(
-    "damage", ["<br>", "this & that", "&nbsp;", "1 < 2", '<p a="1" a="2"/>', "</p>", '<img alt="open>', "<script>a<b</script>"]
+    "damage",
+    ["<br>", "this & that", "&nbsp;", "1 < 2", '<p a="1" a="2"/>', "</p>", '<img alt="open>', "<script>a<b</script>"],
 )
 def test_recovery_finds_the_links_of_the_undamaged_page(damage):
     markup = f'<html><a href="./Menu.html"/>{linking_to("A", "B")}<a href="./Footer.html"/></html>'

@@ -38,7 +38,8 @@ def skewed(spark):
 
 
 def test_stored_tables_lie_in_the_shared_folder_and_know_their_size(spark):
-    table = store(frame(spark, [("é", ["ab", "c"]), (None, None)], "name string, links array<string>"), named="count(name)")
+    rows = frame(spark, [("é", ["ab", "c"]), (None, None)], "name string, links array<string>")
+    table = store(rows, named="count(name)")
     assert (table.rows, table.totals, table.column_bytes) == (2, {"named": 1}, {"name": 18, "links": 35})
     assert table.select(page="name").size_bytes == 34
     assert all(urlparse(shared_folder(spark)).path in path for path in table.frame.inputFiles())
@@ -99,7 +100,8 @@ def test_groups_are_trimmed_before_they_meet_in_one_task(spark, skewed, plan_of,
 def test_numbers_and_running_totals_carry_across_ranges(spark, large_scale_plans, plan_of):
     rows = spark.range(500).selectExpr("id AS key", "id * 37 % 101 AS value")
     values = [key * 37 % 101 for key in range(500)]
-    assert_rows(with_row_number(rows, [F.desc("key")], "number").drop("value"), [(key, 499 - key) for key in range(500)])
+    numbered = with_row_number(rows, [F.desc("key")], "number")
+    assert_rows(numbered.drop("value"), [(key, 499 - key) for key in range(500)])
 
     ordered = sort_with_ids(rows, ["key"]).frame
     totals = ordered.select("key", running_sum(ordered, "value").alias("a"), previous_max(ordered, "value").alias("b"))
@@ -111,7 +113,7 @@ def test_more_keys_than_lanes_are_scored_in_batches(spark):
     seeds = [(f"key {index}", page) for index in range(5) for page in (index, 9)]
 
     def echo(seed_bits, lanes):
-        return seed_bits.selectExpr("id", *(f"getbit(seed_bits, {index}) AS {lane}" for index, lane in enumerate(lanes)))
+        return seed_bits.withColumns({lane: F.getbit("seed_bits", F.lit(index)) for index, lane in enumerate(lanes)})
 
     scores = score_per_key(frame(spark, seeds, "key string, id bigint"), "key", echo, batch_size=2)
     assert_rows(scores, [(*seed, 1) for seed in seeds])

@@ -116,8 +116,8 @@ def test_the_report_is_one_ordered_file_and_is_never_overwritten(spark, tmp_path
 
 
 def test_names_and_ranks_survive_the_text_format_exactly(spark, tmp_path):
-    ranks = {"﻿mark": 1 / 3, "0042": 5e-324, "NaN": 0.1 + 0.2, " é ": 1.0}
-    rows = frame(spark, [(page, ["10412E2"], rank) for page, rank in ranks.items()], "page string, links array<string>, rank double")
+    ranks = {"\ufeffmark": 1 / 3, "0042": 5e-324, "NaN": 0.1 + 0.2, " é ": 1.0}
+    rows = frame(spark, ranks.items(), "page string, rank double").selectExpr("*", "array('10412E2') AS links")
     text.write_ranked_graph(rows, str(tmp_path / "snapshot"))
     snapshot = text.read_ranked_graph(spark, str(tmp_path / "snapshot"))
     assert dict(snapshot.pages.collect()) == ranks
@@ -125,5 +125,6 @@ def test_names_and_ranks_survive_the_text_format_exactly(spark, tmp_path):
 
 
 def test_a_line_break_in_a_name_cannot_split_a_line(spark, tmp_path):
-    text.write_adjacency(frame(spark, [("A", ["two\r\nlines"])], "page string, links array<string>"), str(tmp_path / "graph"))
+    adjacency = frame(spark, [("A", ["two\r\nlines"])], "page string, links array<string>")
+    text.write_adjacency(adjacency, str(tmp_path / "graph"))
     assert lines_in(tmp_path / "graph") == ["A~~two%0D%0Alines"]

@@ -82,7 +82,8 @@ def test_an_upsert_table_survives_replays_unfinished_batches_and_compaction(spar
 
 def test_late_and_repeated_updates_do_not_undo_newer_ones(spark, tmp_path):
     table = PageTable(spark, str(tmp_path))
-    table.load_dump(frame(spark, [("A", "1"), ("A", "2"), ("B", "3"), ("C", "4"), ("C", "4")], "page string, html string"))
+    records = [("A", "1"), ("A", "2"), ("B", "3"), ("C", "4"), ("C", "4")]
+    table.load_dump(frame(spark, records, "page string, html string"))
     newer = feed(spark, put(1, "A", 5, "X"), delete(2, "B", 5))
     for batch in (newer, feed(spark, delete(3, "A", 1), put(4, "B", 1, "Y")), newer):
         table.merge_updates(batch)
@@ -135,7 +136,8 @@ def test_updates_that_do_not_count_are_quarantined_once(spark, tmp_path, deliver
     deliver(job, "page_updates", [delete(1, "A", 5), *invalid], crash=True)
     deliver(job, "page_updates", [put(5, "A", 1, delay=99), *invalid])
     assert_rows(job.read(), [("A", 1, at(5), True, None)])
-    assert_rows(job.quarantine.read().select("update_id", "reason"), [(2, "bad_page"), (3, "unknown_kind"), (4, "no_time")])
+    reasons = job.quarantine.read().select("update_id", "reason")
+    assert_rows(reasons, [(2, "bad_page"), (3, "unknown_kind"), (4, "no_time")])
 
 
 def test_the_watermark_drops_no_timely_update(spark, tmp_path, deliver):
