@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from linkloom.jobs import pipeline, stages
+from linkloom.plans.scratch import temporary_tables
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
 
@@ -54,4 +55,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
-    COMMANDS[arguments.pop("command")](spark or build_session(), **arguments)
+    spark = spark or build_session()
+    with temporary_tables(spark):
+        COMMANDS[arguments.pop("command")](spark, **arguments)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.names import ascii_lower
 
-# A relative link to an article file; the group is the article's name.
-ARTICLE_LINK = r"^\..*/([^~]+)\.html$"
+# A relative link to an article file; the group is the article's name. It matches exactly what
+# ^\..*/([^~]+)\.html$ does, but in linear time: no slash before the last usable one is tried.
+ARTICLE_LINK = r"^\.(?>.*/(?!\.html$))([^~]+)\.html$"
 BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 WEB_AUTHORITY = r"(?i)^https?://([^/?#]*)"
 PORT = r":[0-9]*\z"

@@ -26,10 +26,6 @@ class Graph:
     pages: DataFrame
     links: DataFrame
 
-    def stored(self) -> Graph:
-        """The same graph, written once, for work that reads it several times."""
-        return Graph(store(self.pages).frame, store(self.links).frame)
-
 
 @dataclass(frozen=True)
 class NumberedGraph:

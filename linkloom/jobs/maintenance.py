@@ -9,7 +9,7 @@ from linkloom.jobs.stages import publish_graph
 from linkloom.operators.cleaning import build_adjacency, graph_of_targets
 from linkloom.operators.extraction import page_targets
 from linkloom.operators.updates import counted_updates, current_records, latest_updates
-from linkloom.plans.scratch import store
+from linkloom.plans.scratch import store, temporary_tables
 from linkloom.sources.upserts import UpsertTable
 
 VERSION_SCHEMA = "page string, update_id bigint, changed_at timestamp, is_deleted boolean"
@@ -60,8 +60,9 @@ class TargetTable:
 
     def write_graph(self, output: str) -> DataFrame:
         """Write the graph of the current pages as a stored graph. Returns (page, links)."""
-        records = store(_live(self._table).select("page", "targets")).frame
-        return publish_graph(build_adjacency(graph_of_targets(records)), output)
+        with temporary_tables(self._table.spark):
+            records = store(_live(self._table).select("page", "targets")).frame
+            return publish_graph(build_adjacency(graph_of_targets(records)), output)
 
 
 def _live(table: UpsertTable) -> DataFrame:

@@ -16,11 +16,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import NumberedGraph
-from linkloom.jobs.stages import publish_graph, ready_to_rank, walk_with_snapshots
+from linkloom.jobs.stages import load_for_ranking, publish_graph, walk_with_snapshots
 from linkloom.operators.cleaning import number_dump_with_lists
 from linkloom.operators.pagerank import STEPS, TELEPORT, Surfer
 from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import top_pages
+from linkloom.plans.scratch import temporary_tables
 from linkloom.sources import text
 from linkloom.sources.folders import is_finished, pin_settings, write_once
 
@@ -72,11 +73,11 @@ class RankingRun:
         done, last = self.last_finished_step(), self.steps if stop_after is None else min(stop_after, self.steps)
         if done is None:
             graph, surfer = self._graph(), Surfer(teleport=self.teleport)
+        elif done < last:
+            graph = load_for_ranking(self.spark, self.snapshot_folder(done), text.parse_snapshot)
+            surfer = Surfer(teleport=self.teleport, start="rank")
         else:
-            snapshot = text.read_ranked_graph(self.spark, self.snapshot_folder(done))
-            if done >= last:
-                return snapshot.pages
-            graph, surfer = ready_to_rank(snapshot), Surfer(teleport=self.teleport, start="rank")
+            return text.read_ranks(self.spark, self.snapshot_folder(done))
         ranks = walk_with_snapshots(graph, surfer, done or 0, last, self._publish_snapshot)
         return graph.pages.frame.drop("links", "rank").join(ranks.select("id", "rank"), "id").drop("id")
 
@@ -87,7 +88,7 @@ class RankingRun:
 
     def _graph(self) -> NumberedGraph:
         if is_finished(self.spark, self.graph_folder):
-            return ready_to_rank(text.read_adjacency(self.spark, self.graph_folder))
+            return load_for_ranking(self.spark, self.graph_folder, text.parse_graph)
         records = page_records(text.read_page_dump(self.spark, self.dump_folder))
         graph = number_dump_with_lists(records, self.keep_missing_targets)
         write_once(self.spark, self.graph_folder, partial(publish_graph, graph.pages.frame))
@@ -110,4 +111,5 @@ def rank_pages(
     A stage that fails raises, and the report is only written after all of them have succeeded.
     """
     run = RankingRun(spark, folder, steps, teleport, k, keep_missing_targets)
-    return run.report(run.rank())
+    with temporary_tables(spark):
+        return run.report(run.rank())

@@ -16,32 +16,37 @@ from linkloom.operators.cleaning import build_adjacency, build_link_graph
 from linkloom.operators.pagerank import STEPS, TELEPORT, Surfer, rank_ids, rank_walk
 from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import TOP_PAGES, init_ranks, pagerank_step, top_pages, with_report_positions
-from linkloom.plans.scratch import checkpoint, store
+from linkloom.plans.scratch import checkpoint, temporary_tables
 from linkloom.sources import text
 from linkloom.sources.folders import report_figures
 
 
 def clean_dump(spark: SparkSession, dump: str, output: str, keep_missing_targets: bool = False) -> DataFrame:
     """Turn a page dump into a stored graph and report its page count. Returns (page, links)."""
-    graph = build_link_graph(page_records(text.read_page_dump(spark, dump)), keep_missing_targets)
-    return publish_graph(build_adjacency(graph), output)
+    with temporary_tables(spark):
+        graph = build_link_graph(page_records(text.read_page_dump(spark, dump)), keep_missing_targets)
+        return publish_graph(build_adjacency(graph), output)
 
 
 def seed_ranks(spark: SparkSession, graph: str, output: str) -> DataFrame:
     """Write a stored graph as a snapshot with equal ranks. Returns (page, links, rank)."""
-    return _publish_snapshot(init_ranks(text.read_adjacency(spark, graph)), output)
+    ranked = init_ranks(text.read_adjacency(spark, graph))
+    text.write_ranked_graph(ranked, output)
+    return ranked
 
 
 def step_snapshot(spark: SparkSession, snapshot: str, output: str, teleport: float = TELEPORT) -> DataFrame:
     """Write the snapshot that follows a stored one. Returns (page, links, rank)."""
-    return _publish_snapshot(pagerank_step(text.read_ranked_graph(spark, snapshot).stored(), teleport), output)
+    ranked = pagerank_step(text.read_ranked_graph(spark, snapshot), teleport)
+    text.write_ranked_graph(ranked, output)
+    return ranked
 
 
 def rank_graph(
     spark: SparkSession, graph: str, output: str, steps: int = STEPS, teleport: float = TELEPORT
 ) -> DataFrame:
     """Rank a stored graph, writing snapshots `<output>0`, `<output>1` and so on. Returns the last ranks."""
-    numbered = ready_to_rank(text.read_adjacency(spark, graph))
+    numbered = load_for_ranking(spark, graph, text.parse_graph)
 
     def publish(step: int, ranked: DataFrame) -> None:
         text.write_ranked_graph(ranked, f"{output}{step}")
@@ -53,7 +58,7 @@ def continue_ranking(
     spark: SparkSession, snapshot: str, output: str, steps: int = STEPS, teleport: float = TELEPORT
 ) -> DataFrame:
     """Take more steps from a stored snapshot and write the last. Returns (page, links, start_rank, rank)."""
-    graph = ready_to_rank(text.read_ranked_graph(spark, snapshot))
+    graph = load_for_ranking(spark, snapshot, text.parse_snapshot)
     ranks = rank_ids(graph, steps, [Surfer(teleport=teleport, start="rank")])
     pages = graph.pages.frame.withColumnRenamed("rank", "start_rank")
     ranked = pages.join(ranks, "id").select("page", "links", "start_rank", "rank")
@@ -63,13 +68,14 @@ def continue_ranking(
 
 def report_top_pages(spark: SparkSession, snapshot: str, output: str, k: int = TOP_PAGES) -> DataFrame:
     """Write the `k` best pages of a snapshot as one ordered file. Returns (position, page, rank)."""
-    top = checkpoint(with_report_positions(top_pages(text.read_ranked_graph(spark, snapshot).pages, k))).frame
+    top = checkpoint(with_report_positions(top_pages(text.read_ranks(spark, snapshot), k))).frame
     text.write_top_pages(top, output)
     return top
 
 
-def ready_to_rank(stored: Graph) -> NumberedGraph:
-    """Number a graph that was read from text, keeping all its links for the next snapshots."""
+def load_for_ranking(spark: SparkSession, folder: str, parse: Callable[[DataFrame], Graph]) -> NumberedGraph:
+    """Read and number a stored graph or a snapshot, keeping all its links for the next snapshots."""
+    stored = parse(text.read_lines(spark, folder))
     return number_with_lists(stored.pages, stored.links, keep_unknown_targets=True)
 
 
@@ -101,9 +107,3 @@ def walk_with_snapshots(
         finally:
             lines.unpersist()
     return walk.ranks
-
-
-def _publish_snapshot(snapshot: Graph, output: str) -> DataFrame:
-    ranked = store(build_adjacency(snapshot)).frame
-    text.write_ranked_graph(ranked, output)
-    return ranked

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
@@ -55,18 +55,8 @@ def classify_spam(graph: NumberedGraph, labels: DataFrame) -> tuple[DataFrame, f
     The area is None unless those include both classes. Without both to learn from, all pages score alike.
     """
     pages = _with_features(graph, labelled_pages(graph, labels, "is_spam"))
-    examples = pages.where("known IS NOT NULL").selectExpr("features", "double(known) AS target")
-    training = checkpoint(examples, spam="count_if(target = 1)")
-    if 0 < training.totals["spam"] < training.rows:
-        learner = LogisticRegression(featuresCol="vector", labelCol="target", regParam=0.003, maxIter=25, tol=1e-4)
-        model = learner.fit(training.frame.withColumn("vector", array_to_vector(F.col("features"))))
-        terms = (f"{float(weight)!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
-        score = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
-    else:
-        score = F.lit((training.totals["spam"] + 1) / (training.rows + 2))
-
     scored = store(
-        pages.select("page", "label", "held_out", score.alias("spam_score")),
+        pages.select("page", "label", "held_out", _fitted_score(pages).alias("spam_score")),
         rarer_class="least(count_if(held_out AND label), count_if(held_out AND NOT label))",
     )
     if not scored.totals["rarer_class"]:
@@ -75,6 +65,19 @@ def classify_spam(graph: NumberedGraph, labels: DataFrame) -> tuple[DataFrame, f
     return scored.frame, BinaryClassificationEvaluator(rawPredictionCol="spam_score").evaluate(held_out)
 
 
+def _fitted_score(pages: DataFrame) -> Column:
+    """A logistic regression on the known labels, as an expression over `features`."""
+    examples = pages.where("known IS NOT NULL").selectExpr("features", "double(known) AS label")
+    training = checkpoint(examples, spam="count_if(label = 1)")
+    if training.totals["spam"] in (0, training.rows):
+        return F.lit((training.totals["spam"] + 1) / (training.rows + 2))
+    learner = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4)
+    model = learner.fit(training.frame.withColumn("features", array_to_vector(F.col("features"))))
+    # Six decimals hide the order in which Spark summed the gradients, so scores repeat from run to run.
+    terms = (f"{weight:.6f}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray()))
+    return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")
+
+
 def _with_features(graph: NumberedGraph, pages: DataFrame) -> DataFrame:
     pages = pages.selectExpr("*", "int(known <=> true) AS spam", "int(known <=> false) AS clean")
     ties = neighbour_ties(graph.edges.frame).selectExpr(
@@ -86,5 +89,5 @@ def _with_features(graph: NumberedGraph, pages: DataFrame) -> DataFrame:
         near = checkpoint(routes.send(pages.select("id", "spam", "clean")).groupBy(receiver).agg(*sums)).frame
         means = (F.expr(f"avg({value}) AS {name}") for name, value in SECOND_HAND_MEANS.items())
         around = near.join(routes.send(near).groupBy(receiver).agg(*means), "id")
-        features = "array(" + ", ".join(f"nvl(double({feature}), 0D)" for feature in FEATURES) + ") AS features"
+        features = "array(" + ", ".join(f"nvl(float({feature}), 0D)" for feature in FEATURES) + ") AS features"
         return store(pages.join(around, "id", "left").selectExpr("page", "label", "held_out", "known", features)).frame

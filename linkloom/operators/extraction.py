@@ -25,7 +25,7 @@ def parse_pages(
     """
     schema = StructType([*records.drop("html").schema, *StructType.fromDDL(SCAN_SCHEMA)])
     scan = partial(scan_batches, container_id=container_id, with_texts=with_texts, recover=recover)
-    return _on_every_core(records).withColumn("html", F.expr("binary(html)")).mapInArrow(scan, schema)
+    return records.withColumn("html", F.expr("binary(html)")).mapInArrow(scan, schema)
 
 
 def extract_body_links(records: DataFrame, container_id: str = CONTENT_ID) -> DataFrame:
@@ -62,11 +62,3 @@ def _one_row_per_href(records: DataFrame, parsed: DataFrame) -> DataFrame:
     kept = records.drop("page", "html").columns
     anchors = parsed.selectExpr(*kept, "page AS src", "posexplode(hrefs) AS (position, href)")
     return anchors.selectExpr(*kept, "position + 1L AS position", "src", "href")
-
-
-def _on_every_core(records: DataFrame) -> DataFrame:
-    """Spread an input that has too few splits for the cluster. A large one is parsed where it is read."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or 2 * len(records.inputFiles()) > cores or 2 * records.rdd.getNumPartitions() > cores:
-        return records
-    return records.repartition(cores)

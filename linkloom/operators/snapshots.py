@@ -1,4 +1,8 @@
-"""Work on a single snapshot: a `Graph` whose pages have a `rank`."""
+"""Work on a single snapshot.
+
+What yields the next snapshot takes rows of (page, links, rank), as they are written. What only
+analyses one takes a `Graph` whose pages have a `rank`, and never assembles a page's links.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import Graph
-from linkloom.operators.cleaning import count_pages, out_degrees
+from linkloom.operators.cleaning import out_degrees
 from linkloom.operators.pagerank import TELEPORT
 from linkloom.plans.ordering import running_sum, sort_with_ids
 from linkloom.plans.scratch import checkpoint, store
@@ -15,9 +19,21 @@ from linkloom.plans.skew import lookup, top_per_group
 TOP_PAGES = 100
 
 
-def init_ranks(graph: Graph) -> Graph:
-    """Give each of the N pages the rank 1/N."""
-    return Graph(graph.pages.withColumn("rank", F.try_divide(F.lit(1.0), count_pages(graph).scalar())), graph.links)
+def init_ranks(adjacency: DataFrame) -> DataFrame:
+    """Give each of the N pages the `rank` 1/N."""
+    pages = store(adjacency)
+    return pages.frame.withColumn("rank", F.lit(1 / max(pages.rows, 1)))
+
+
+def pagerank_step(ranked: DataFrame, teleport: float = TELEPORT) -> DataFrame:
+    """The snapshot one step on. For many steps, `pagerank.rank_walk` avoids moving the links each time."""
+    pages = store(ranked, dangling_mass="nvl(sum(if(size(links) = 0, rank, 0D)), 0D)")
+    follow = 1.0 - teleport
+    landing = (teleport + follow * pages.totals["dangling_mass"]) / max(pages.rows, 1)
+    shares = pages.frame.selectExpr("links", "try_divide(rank, size(links)) AS contribution")
+    inflows = sum_contributions(shares.selectExpr("explode(links) AS dst", "contribution"))
+    rank = f"{landing!r}D + {follow!r}D * nvl(inflow, 0D) AS rank"
+    return pages.frame.join(inflows, "page", "left").selectExpr("page", "links", rank)
 
 
 def rank_contributions(snapshot: Graph, links: DataFrame | None = None) -> DataFrame:
@@ -50,15 +66,6 @@ def dangling_mass(snapshot: Graph) -> DataFrame:
     )
 
 
-def pagerank_step(snapshot: Graph, teleport: float = TELEPORT) -> Graph:
-    """The snapshot one step on. For many steps, `pagerank.rank_walk` avoids re-shuffling the links."""
-    follow = f"{1.0 - teleport!r}D"
-    landing = dangling_mass(snapshot).selectExpr(f"try_divide({teleport!r}D + {follow} * dangling_mass, num_pages)")
-    pages = snapshot.pages.join(sum_contributions(rank_contributions(snapshot)), "page", "left")
-    rank = landing.scalar() + F.expr(f"{follow} * nvl(inflow, 0D)")
-    return Graph(pages.withColumn("rank", rank).drop("inflow"), snapshot.links)
-
-
 def top_pages(ranks: DataFrame, k: int = TOP_PAGES) -> DataFrame:
     """The `k` pages of highest rank, ties by name. Each task keeps only its own best `k`."""
     return ranks.select("page", "rank").orderBy(F.desc("rank"), "page").limit(k)

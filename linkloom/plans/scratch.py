@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlparse
@@ -18,9 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FIELD_BYTES = 8
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -61,7 +67,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep what `store` writes inside the block in a new folder, and remove that folder afterwards.
+
+    For jobs that publish their results: nothing that leaves the block may still read those tables.
+    """
+    own_folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        files, path = locate(spark, own_folder)
+        files.delete(path, True)
 
 
 def store(frame: DataFrame, **totals: str) -> Measured:
@@ -70,7 +92,7 @@ def store(frame: DataFrame, **totals: str) -> Measured:
     Each keyword names a SQL aggregate to evaluate over the rows on their way out.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "table")
+    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
 
     def write(observed: DataFrame) -> DataFrame:
         observed.write.parquet(path)

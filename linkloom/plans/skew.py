@@ -104,6 +104,12 @@ def lookup_ends(edges: DataFrame, table: Measured, key: str = "id", how: str = "
     return joined
 
 
+def on_every_core(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has too few splits for the cluster, before costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def thin_out_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch, without a shuffle.
 

@@ -88,7 +88,7 @@ def recover_malformed_links(spark: SparkSession, tables: str) -> DataFrame:
 
 def dump_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per dump file, the lines lost at each check."""
-    return audits.dump_quality_report(read_table(spark, tables, "dump_lines"))
+    return audits.dump_quality_report(inputs.dump_lines(spark, tables))
 
 
 def link_loss_report(spark: SparkSession, tables: str) -> DataFrame:

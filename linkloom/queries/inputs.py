@@ -9,6 +9,7 @@ from linkloom.graph import Graph, NumberedGraph, number_as_stored
 from linkloom.operators.cleaning import number_crawl, number_dump
 from linkloom.operators.records import page_records
 from linkloom.plans.scratch import new_folder
+from linkloom.plans.skew import on_every_core
 from linkloom.sources.tables import read_table
 from linkloom.sources.text import FIELD_SEPARATOR, parse_graph, parse_snapshot, write_lines
 
@@ -16,9 +17,14 @@ JOINED_LINKS = f"array_join(links, '{FIELD_SEPARATOR}') AS links"
 LINK_COUNT = "bigint(array_size(links))"
 
 
+def dump_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of the dump, spread out for parsing."""
+    return on_every_core(read_table(spark, tables, "dump_lines"))
+
+
 def dump_records(spark: SparkSession, tables: str) -> DataFrame:
     """The page records (line_id, page, html) of the dump."""
-    return page_records(read_table(spark, tables, "dump_lines").drop("dump_file"))
+    return page_records(dump_lines(spark, tables).drop("dump_file"))
 
 
 def dump_graph(spark: SparkSession, tables: str) -> NumberedGraph:

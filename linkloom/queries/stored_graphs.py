@@ -17,7 +17,7 @@ READ_ADJACENCY_SQL = f"WITH {STORED_GRAPH}, {ADJACENCY} FROM adjacency"
 def read_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     """The stored graph, loaded from text files, with each page's lines united."""
     folder = inputs.working_folder_with(spark, tables, "graph_lines")
-    return inputs.adjacency_rows(cleaning.build_adjacency(text.read_adjacency(spark, f"{folder}/input")))
+    return inputs.adjacency_rows(text.read_adjacency(spark, f"{folder}/input"))
 
 
 COUNT_PAGES_SQL = f"WITH {STORED_GRAPH} SELECT count(*) AS num_pages FROM nodes"

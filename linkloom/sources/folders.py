@@ -1,4 +1,4 @@
-"""Output folders on any file system that Spark can write to. Nothing here deletes anything."""
+"""Output folders on any file system that Spark can write to. Nothing here deletes or overwrites."""
 
 from __future__ import annotations
 
@@ -20,13 +20,13 @@ log = logging.getLogger(__name__)
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    files, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
+    files, marker = locate(spark, f"{folder}/{FINISHED_MARKER}")
     return files.exists(marker)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside a folder; none if it does not exist."""
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     if not files.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory())
@@ -34,7 +34,7 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if need be, and return its path with the file system's scheme."""
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     files.mkdirs(path)
     return files.makeQualified(path).toString()
 
@@ -47,9 +47,9 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     """
     if is_finished(spark, folder):
         return False
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     if files.exists(path):
-        _, aside = _locate(spark, f"{path.getParent()}/_unfinished-{path.getName()}-{uuid.uuid4().hex[:8]}")
+        _, aside = locate(spark, f"{path.getParent()}/_unfinished-{path.getName()}-{uuid.uuid4().hex[:8]}")
         if not files.rename(path, aside):
             raise OSError(f"Could not set the unfinished folder {folder} aside.")
         log.warning("%s was unfinished and is kept as %s", folder, aside)
@@ -72,7 +72,7 @@ def report_figures(spark: SparkSession, folder: str, **figures: float | None) ->
 
 def pin_settings(spark: SparkSession, folder: str, **settings: float | bool) -> None:
     """Record the settings of a working folder, or make sure that they are the ones recorded."""
-    files, path = _locate(spark, f"{folder}/{SETTINGS_FILE}")
+    files, path = locate(spark, f"{folder}/{SETTINGS_FILE}")
     if not files.exists(path):
         _write_json(spark, f"{folder}/{SETTINGS_FILE}", settings)
         return
@@ -84,7 +84,7 @@ def pin_settings(spark: SparkSession, folder: str, **settings: float | bool) ->
 
 def _write_json(spark: SparkSession, target: str, values: dict) -> None:
     """Write a small file that appears under its name only once it is whole."""
-    files, path = _locate(spark, target)
+    files, path = locate(spark, target)
     draft = path.suffix(f".{uuid.uuid4().hex[:8]}")
     with closing(files.create(draft, False)) as stream:
         stream.write(f"{json.dumps(values)}\n".encode())
@@ -92,7 +92,7 @@ def _write_json(spark: SparkSession, target: str, values: dict) -> None:
         raise OSError(f"Could not write {target}.")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

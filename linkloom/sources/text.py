@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.graph import Graph
+from linkloom.plans.skew import on_every_core
 
 FIELD_SEPARATOR = "~~"
 REPORT_SEPARATOR = "   "
@@ -45,8 +46,8 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> int:
 
 
 def read_page_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines (file_name, line) of a dump as it is delivered."""
-    return read_lines(spark, folder)
+    """The lines (file_name, line) of a dump as it is delivered, even as a few unsplittable files."""
+    return on_every_core(read_lines(spark, folder))
 
 
 def split_graph_lines(lines: DataFrame) -> DataFrame:
@@ -81,24 +82,29 @@ def split_snapshot_lines(lines: DataFrame) -> DataFrame:
 
 def parse_graph(lines: DataFrame) -> Graph:
     """The graph in stored-graph lines. A page's lines unite; self-links and unknown targets stay."""
-    rows = split_graph_lines(lines).where("page <> ''")
+    rows = _graph_rows(lines)
     return Graph(rows.select("page").distinct(), _distinct_links(rows))
 
 
 def parse_snapshot(lines: DataFrame) -> Graph:
     """The graph in the readable lines of a snapshot. Each page has the highest `rank` of its lines."""
-    rows = split_snapshot_lines(lines).where("status = 'ok'")
+    rows = _snapshot_rows(lines)
     return Graph(rows.groupBy("page").agg(F.max("rank").alias("rank")), _distinct_links(rows))
 
 
-def read_adjacency(spark: SparkSession, folder: str) -> Graph:
-    """Load a stored graph."""
-    return parse_graph(read_lines(spark, folder))
+def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a stored graph as one row of (page, links) per page, by the rules of `parse_graph`."""
+    return _united(_graph_rows(read_lines(spark, folder)))
 
 
-def read_ranked_graph(spark: SparkSession, folder: str) -> Graph:
-    """Load a snapshot."""
-    return parse_snapshot(read_lines(spark, folder))
+def read_ranked_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a snapshot as one row of (page, links, rank) per page, by the rules of `parse_snapshot`."""
+    return _united(_snapshot_rows(read_lines(spark, folder)), F.max("rank").alias("rank"))
+
+
+def read_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load only each `page` and its `rank` from a snapshot."""
+    return parse_snapshot(read_lines(spark, folder)).pages
 
 
 def write_adjacency(adjacency: DataFrame, folder: str) -> int:
@@ -129,6 +135,19 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.where("line <> ''").withColumn("fields", F.explode(F.array(F.split("line", FIELD_SEPARATOR))))
 
 
+def _graph_rows(lines: DataFrame) -> DataFrame:
+    return split_graph_lines(lines).where("page <> ''")
+
+
+def _snapshot_rows(lines: DataFrame) -> DataFrame:
+    return split_snapshot_lines(lines).where("status = 'ok'")
+
+
+def _united(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    links = F.expr("sort_array(collect_set(nullif(link, ''))) AS links")
+    return rows.selectExpr("*", "explode_outer(links) AS link").groupBy("page").agg(links, *aggregates)
+
+
 def _distinct_links(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("page AS src", "explode_outer(links) AS dst").where("dst <> ''").distinct()
 

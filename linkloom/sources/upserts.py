@@ -32,7 +32,7 @@ class UpsertTable:
         if batch is None:
             batch = max((_batch_of(name) + 1 for name in self._live_parts()), default=1)
         write_once(self.spark, f"{self.folder}/{batch:010d}-batch", lambda path: rows.write.parquet(path))
-        if len(self._live_parts(before=batch + 1)) > self.compact_every:
+        if self.merge and len(self._live_parts(before=batch + 1)) > self.compact_every:
             base = self.read(before=batch + 1)
             write_once(self.spark, f"{self.folder}/{batch:010d}-merged", lambda path: base.write.parquet(path))
 

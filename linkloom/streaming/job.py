@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.plans.iteration import session_settings
-from linkloom.plans.scratch import checkpoint
+from linkloom.plans.scratch import store, temporary_tables
 
 STREAM_SETTINGS = {
     # State can outgrow the heap.
@@ -63,5 +63,6 @@ class StreamJob(ABC):
             return writer.start()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        # Spark's state only advances if the batch is computed, once and in full, even when it is a replay.
-        self.apply(checkpoint(rows).frame if self.output_mode == "update" else rows, batch)
+        with temporary_tables(self.spark):
+            # Spark's state only advances if the batch is computed, once and in full, even when it is a replay.
+            self.apply(store(rows).frame if self.output_mode == "update" else rows, batch)

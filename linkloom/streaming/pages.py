@@ -14,7 +14,7 @@ from linkloom.operators.updates import (
     rejection_reason,
     version_targets,
 )
-from linkloom.plans.scratch import checkpoint
+from linkloom.plans.scratch import store
 from linkloom.plans.skew import thin_out_copies
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.upserts import UpsertTable
@@ -122,7 +122,7 @@ class LinkChangeLog(StreamJob):
         self._current = UpsertTable(spark, f"{folder}/current_links", schema, latest_updates)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        versions = checkpoint(version_targets(counted_updates(rows))).frame
+        versions = store(version_targets(counted_updates(rows))).frame
         self._log.upsert(changes_on_arrival(versions, self._current.read(before=batch)), batch)
         self._current.upsert(latest_updates(versions.drop("received_at")), batch)
 

@@ -46,6 +46,13 @@ def test_each_kind_of_href_resolves_as_listed(spark):
     assert_rows(resolved, [(href, target) for href, target in HREF_TARGETS.items() if target])
 
 
+def test_the_linear_link_pattern_matches_what_the_plain_one_does(spark):
+    pieces = ["/", "a", "~", ".html", "\n", "\r"]
+    hrefs = ["." + "".join(parts) for length in range(7) for parts in product(pieces, repeat=length)]
+    rows = frame(spark, [(href,) for href in [*hrefs, "./" * 200_000 + "~.html"]], "href string")
+    assert_rows(resolve_link_targets(rows), [(href, target) for href in hrefs if (target := brute.target_of(href))])
+
+
 @pytest.mark.parametrize(("pages", "edges"), [("A", set()), ("ABC", set()), ("ABC", ring(list("ABC")))])
 def test_symmetric_graphs_keep_equal_ranks(spark, pages, edges):
     ranks = pagerank(graph_of(spark, edges, pages), steps=2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -15,7 +16,7 @@ from linkloom.operators.snapshots import top_pages
 from linkloom.plans.iteration import routed, session_settings
 from linkloom.plans.lanes import score_per_key
 from linkloom.plans.ordering import previous_max, running_sum, sort_with_ids, with_row_number
-from linkloom.plans.scratch import checkpoint, shared_folder, store
+from linkloom.plans.scratch import checkpoint, shared_folder, store, temporary_tables
 from linkloom.plans.skew import SLICE, HotKeys, fits_broadcast, lookup, top_per_group
 from linkloom.queries import inputs
 from tests.support import assert_rows, frame, rows_of
@@ -45,6 +46,15 @@ def test_stored_tables_lie_in_the_shared_folder_and_know_their_size(spark):
     assert all(urlparse(shared_folder(spark)).path in path for path in table.frame.inputFiles())
 
 
+def test_only_temporary_tables_are_removed(spark):
+    kept = store(spark.range(3))
+    with temporary_tables(spark):
+        files = [Path(urlparse(path).path) for path in store(kept.frame).frame.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert kept.frame.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

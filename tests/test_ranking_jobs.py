@@ -120,8 +120,7 @@ def test_names_and_ranks_survive_the_text_format_exactly(spark, tmp_path):
     rows = frame(spark, ranks.items(), "page string, rank double").selectExpr("*", "array('10412E2') AS links")
     text.write_ranked_graph(rows, str(tmp_path / "snapshot"))
     snapshot = text.read_ranked_graph(spark, str(tmp_path / "snapshot"))
-    assert dict(snapshot.pages.collect()) == ranks
-    assert_rows(snapshot.links, [(page, "10412E2") for page in ranks])
+    assert sorted(snapshot.collect()) == sorted((page, ["10412E2"], rank) for page, rank in ranks.items())
 
 
 def test_a_line_break_in_a_name_cannot_split_a_line(spark, tmp_path):
