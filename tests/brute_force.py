@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict, namedtuple
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from functools import cache
 from urllib.parse import unquote_plus
 from xml.dom import Node, expatbuilder
@@ -134,12 +134,12 @@ def pagerank(
     return ranks
 
 
-def distances(links: dict[str, list[str]], *sources: str) -> dict[str, int]:
+def distances(links: dict[str, list[str]], *sources: str, avoiding: Container[str] = ()) -> dict[str, int]:
     """The distance of all that the sources reach, nearest first."""
     found, queue = dict.fromkeys(sources, 0), list(sources)
     for page in queue:
         for target in links[page]:
-            if target not in found:
+            if target not in found and target not in avoiding:
                 found[target] = found[page] + 1
                 queue.append(target)
     return found
@@ -147,23 +147,24 @@ def distances(links: dict[str, list[str]], *sources: str) -> dict[str, int]:
 
 def strong_groups(pages: set[str], edges: set[Edge]) -> list[set[str]]:
     forward, backward = grouped(edges), grouped(flipped(edges))
-    groups, left = [], set(pages)
-    while left:
-        page = left.pop()
-        groups.append(distances(forward, page).keys() & distances(backward, page).keys())
-        left -= groups[-1]
+    groups, placed = [], set()
+    for page in pages:
+        if page not in placed:
+            reached, reaching = (distances(links, page, avoiding=placed) for links in (forward, backward))
+            groups.append(reached.keys() & reaching.keys())
+            placed |= groups[-1]
     return groups
 
 
 def weak_components(pages: set[str], edges: set[Edge]) -> list[tuple]:
-    return [(page, min(group), len(group)) for group in strong_groups(pages, edges | flipped(edges)) for page in group]
+    return [row[:3] for row in strong_components(pages, edges | flipped(edges))]
 
 
 def strong_components(pages: set[str], edges: set[Edge]) -> list[tuple]:
     links, rows = grouped(edges), []
     for group in strong_groups(pages, edges):
-        is_trap = len(group) > 1 and all(dst in group for src in group for dst in links[src])
-        rows += [(page, min(group), len(group), is_trap) for page in group]
+        name, is_trap = min(group), len(group) > 1 and all(dst in group for src in group for dst in links[src])
+        rows += [(page, name, len(group), is_trap) for page in group]
     return rows
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -77,6 +78,11 @@ def file_states(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@cache
+def _read_rows(path: Path) -> list[tuple]:
+    return rows_of(pq.read_table(path))
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder of input tables."""
@@ -94,7 +100,7 @@ class Tables:
         return str(self.folder)
 
     def rows(self, name: str) -> list[tuple]:
-        return rows_of(pq.read_table(self.folder / f"{name}.parquet"))
+        return _read_rows(self.folder / f"{name}.parquet")
 
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:
