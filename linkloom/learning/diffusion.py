@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.graph import NumberedGraph, both_ways
 from linkloom.operators.degrees import edge_counts
 from linkloom.plans.iteration import repeat, routed
-from linkloom.plans.scratch import Measured
+from linkloom.plans.scratch import Measured, store
 
 
 def diffuse(graph: NumberedGraph, values: DataFrame, columns: Sequence[str], steps: int) -> Measured:
@@ -21,8 +21,8 @@ def diffuse(graph: NumberedGraph, values: DataFrame, columns: Sequence[str], ste
     """
     edges = graph.edges.frame.select("src", "dst")
     # A page's loop weighs as much as all its other edges together.
-    loops = edge_counts(edges).selectExpr("id", "id", "double(in_degree + out_degree)")
-    weighted = both_ways(edges).withColumn("weight", F.lit(1.0)).union(loops)
+    loops = store(edge_counts(edges).selectExpr("id AS src", "id AS dst", "double(in_degree + out_degree) AS weight"))
+    weighted = both_ways(edges).withColumn("weight", F.lit(1.0)).union(loops.frame)
     receiver = F.expr("dst AS id")
     means = [F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in columns]
     with routed(weighted, graph.size + graph.edges.rows, len(columns)) as routes:

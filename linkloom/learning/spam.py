@@ -80,7 +80,7 @@ def _fitted_score(pages: DataFrame) -> Column:
 
 def _with_features(graph: NumberedGraph, pages: DataFrame) -> DataFrame:
     pages = pages.selectExpr("*", "int(known <=> true) AS spam", "int(known <=> false) AS clean")
-    ties = neighbour_ties(graph.edges.frame).selectExpr(
+    ties = store(neighbour_ties(graph.edges.frame)).frame.selectExpr(
         "neighbour AS src", "id AS dst", "links_out AS is_target", "links_in AS is_source"
     )
     receiver = F.expr("dst AS id")

@@ -80,7 +80,9 @@ class _Lists:
         class_lists = lookup(self._entries.frame, classes.select(id="class"), "id", "left_semi")
         self._longest = checkpoint(class_lists.groupBy("id").agg(F.expr("max(struct(length, list)) AS longest")))
         shorter = checkpoint(lookup(class_lists, self._longest, "id").where("list <> longest.list"), ["list", "id"])
-        met = lookup(shorter.select("list", src="id").frame, shorter.select("list", dst="id"), "list")
+        seekers = shorter.select("list", src="id").frame
+        seekers = seekers.repartition(partitions_for(seekers.sparkSession, shorter.rows * SHORT_SOURCE_LINKS), "src")
+        met = lookup(seekers, shorter.select("list", dst="id"), "list")
         self._shorter_in_common = checkpoint(met.groupBy("src", "dst").agg(F.count("*").alias("shorter")))
 
     def contenders(self) -> DataFrame:

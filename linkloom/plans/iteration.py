@@ -20,8 +20,9 @@ from linkloom.plans.skew import SLICE, HotKeys, hot_key_rows
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 STEPS_PER_CHECKPOINT = 6
-# A graph no larger than this many hot-key slices would fit in one task, so it is not searched for any.
-MIN_SLICES = 50
+SLICES_PER_PARTITION = 16
+# A graph no larger than this many slices would fit in one task, so it is not searched for hot senders.
+SLICES_IN_SMALL_GRAPH = 50
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -91,8 +92,7 @@ def routed(edges: DataFrame, rows: int, state_columns: int = 1) -> Iterator[Rout
         "spark.sql.constraintPropagation.enabled": False,
     }
     with session_settings(spark, settings):
-        rows_per_slice = max(hot_key_rows(spark), rows // (2 * partitions))
-        hot = HotKeys(edges, ["id"], rows_per_slice) if rows > MIN_SLICES * hot_key_rows(spark) else None
+        hot = _hot_senders(edges, rows, partitions)
         cached = (hot.scatter(edges).repartition("id", SLICE) if hot else edges.repartition("id")).persist()
         try:
             yield Routes(cached, hot)
@@ -129,3 +129,12 @@ def until_quiet(state: DataFrame, step: Step, pause_above: float = math.inf) ->
         if not reached.totals["active"] or reached.rows > pause_above:
             return reached
         state = reached.frame
+
+
+def _hot_senders(edges: DataFrame, rows: int, partitions: int) -> HotKeys | None:
+    """The senders that would fill half a partition. Slicing costs each step a shuffle of the state."""
+    smallest_slice = hot_key_rows(edges.sparkSession)
+    if rows <= SLICES_IN_SMALL_GRAPH * smallest_slice:
+        return None
+    rows_per_slice = max(smallest_slice, rows // (SLICES_PER_PARTITION * partitions))
+    return HotKeys(edges, ["id"], rows_per_slice, min_slices=SLICES_PER_PARTITION // 2)

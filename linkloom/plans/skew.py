@@ -44,14 +44,15 @@ class HotKeys:
     A sample only decides how rows are spread. No row is dropped, whatever the sample says.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: int):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: int, min_slices: int = 2):
         fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         slices = counts.selectExpr(
             *(f"{key} AS _hot_{key}" for key in keys), f"int(ceil(count / {fraction * rows_per_slice})) AS _slices"
         )
+        hottest_first = slices.where(f"_slices >= {min_slices}").orderBy(F.desc("_slices"))
         self._keys = keys
-        self._slices = checkpoint(slices.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS))
+        self._slices = checkpoint(hottest_first.limit(MAX_HOT_KEYS))
 
     def __bool__(self) -> bool:
         return self._slices.rows > 0
