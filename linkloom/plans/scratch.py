@@ -109,9 +109,10 @@ def checkpoint(frame: DataFrame, columns: Sequence[str] = (), /, **totals: str)
     shared_folder(frame.sparkSession)
 
     def write(observed: DataFrame) -> DataFrame:
-        saved = (observed.selectExpr(*columns) if columns else observed).checkpoint()
-        # Fresh column identities, so that the checkpoint can be joined to the plan it came from.
-        return saved.toDF(*saved.columns)
+        # Saving under other names gives the columns fresh identities, so the checkpoint can be joined
+        # to the plan it came from. A rename to the same name would also make Spark forget the partitioning.
+        names = columns or frame.columns
+        return observed.selectExpr(*(f"`{name}` AS `saved_{name}`" for name in names)).checkpoint().toDF(*names)
 
     return _measure(frame, write, totals)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.cleaning import build_adjacency
 from linkloom.operators.extraction import extract_body_links
+from linkloom.operators.pagerank import rank_walk
 from linkloom.operators.snapshots import top_pages
 from linkloom.plans.iteration import routed, session_settings
 from linkloom.plans.lanes import score_per_key
@@ -19,7 +20,7 @@ from linkloom.plans.ordering import previous_max, running_sum, sort_with_ids, wi
 from linkloom.plans.scratch import checkpoint, shared_folder, store, temporary_tables
 from linkloom.plans.skew import SLICE, HotKeys, fits_broadcast, lookup, top_per_group
 from linkloom.queries import inputs
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, graph_of, rows_of
 
 
 @pytest.fixture
@@ -139,6 +140,13 @@ def test_a_step_shuffles_only_its_messages(spark, plan_of):
     assert plan.count("ENSURE_REQUIREMENTS") == 1 and "partial_count" in plan
 
 
+def test_ranks_keep_their_partitioning_from_step_to_step(spark, plan_of):
+    with rank_walk(graph_of(spark, [("A", "B")])) as walk:
+        for _ in range(3):
+            assert "Exchange" not in plan_of(walk.ranks.groupBy("id").count())
+            walk.step()
+
+
 def test_markup_is_parsed_once_and_only_needed_columns_are_read(spark, tables, plan_of):
     plan = plan_of(extract_body_links(inputs.dump_records(spark, str(tables))))
     assert plan.count("MapInArrow") == 1 and "dump_file" not in plan
