@@ -1,8 +1,15 @@
 """Suggesting the links that a page probably lacks.
 
-The model gives every pair of pages the higher of two chances: that the source links back to a page
-that links to it, and that it links to a page because many others do. How much each kind of evidence
-is worth is fitted to how often it comes true among the visible edges.
+Four kinds of evidence speak for a link from a source to a target:
+
+    backlink     the target links to the source
+    two_step     ordinary pages that the source links to link to the target
+    listed       a long list that the source links to holds the target, and the target is popular
+    popularity   many pages link to the target
+
+What each is worth is fitted to how often it comes true among the visible edges. The first two add
+up; the last two only count where they are higher, which lets the best suggestions be found exactly
+without reading any long list to its end.
 """
 
 from __future__ import annotations
@@ -12,12 +19,18 @@ from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph, reversed_edges
 from linkloom.operators.degrees import edge_counts
+from linkloom.plans.iteration import partitions_for
 from linkloom.plans.ordering import with_row_number
 from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup, lookup_ends, top_per_group
 
 # A sixteenth of all pairs, the same ones in every run.
 IS_HIDDEN = "md5(concat(src_page, '~~', dst_page)) < '1'"
+# How the pieces of each kind of evidence for one pair combine.
+EVIDENCE = {"backlink": "max", "two_step": "sum", "listed": "max", "popularity": "max"}
+ORDINARY_PAGE_LINKS = 128
+# The id of a list that holds every page, and that every page reads.
+ALL_PAGES = -1
 PLACES_PER_ROW = 1000
 
 
@@ -25,18 +38,20 @@ def suggest_links(graph: NumberedGraph, k: int = 5) -> DataFrame:
     """For each id (`src`), the `k` likeliest ids (`dst`) that it has no edge to, with their `position`."""
     edges = graph.edges.frame
     degrees = store(graph.ids.join(edge_counts(edges), "id", "left").fillna(0))
+    combined = (F.expr(f"float({aggregate}({kind})) AS {kind}") for kind, aggregate in EVIDENCE.items())
     evidence = (
         _backlinks(edges, degrees)
-        .unionByName(_popular_targets(degrees, k), allowMissingColumns=True)
+        .unionByName(_onward_links(graph, degrees, k), allowMissingColumns=True)
         .unionByName(edges.selectExpr("src", "dst", "true AS is_edge"), allowMissingColumns=True)
         .groupBy("src", "dst")
-        .agg(*(F.max(name).alias(name) for name in ("backlink", "popularity", "is_edge")))
+        .agg(F.max("is_edge").alias("is_edge"), *combined)
     )
-    rate = "try_divide(count_if(is_edge AND {0} IS NOT NULL) + 1, sum({0}))"
-    pairs = store(evidence, backlink=rate.format("backlink"), popularity=rate.format("popularity"))
-    chance = F.greatest(*(F.col(name) * (fitted or 0.0) for name, fitted in pairs.totals.items()))
-    best = top_per_group(pairs.frame.where("is_edge IS NULL"), ["src"], [chance.desc(), "dst"], k)
-    return best.select("src", "dst", "position")
+    worth = {kind: f"try_divide(count_if(is_edge AND {kind} > 0) + 1, sum({kind}))" for kind in EVIDENCE}
+    pairs = store(evidence, **worth)
+    chances = {kind: f"nvl({kind}, 0) * {fitted or 0.0!r}D" for kind, fitted in pairs.totals.items()}
+    chance = F.expr("greatest({backlink} + {two_step}, {listed}, {popularity})".format(**chances))
+    candidates = pairs.frame.where("is_edge IS NULL").select("src", "dst", chance.alias("chance"))
+    return top_per_group(candidates, ["src"], [F.desc("chance"), "dst"], k).drop("chance")
 
 
 def evaluate_suggestions(graph: NumberedGraph, k: int = 5) -> tuple[DataFrame, float | None]:
@@ -44,7 +59,7 @@ def evaluate_suggestions(graph: NumberedGraph, k: int = 5) -> tuple[DataFrame, f
 
     The rows are `src`, `dst`, `position` and `is_hidden`. The share is None if no edge was hidden.
     """
-    named = graph.with_names(graph.edges.frame.selectExpr("*", "src AS a", "dst AS b"), src_page="a", dst_page="b")
+    named = lookup_ends(graph.edges.frame, graph.pages.select("id", "page"))
     edges = store(named.selectExpr("src", "dst", f"{IS_HIDDEN} AS is_hidden"), hidden="count_if(is_hidden)")
     visible = NumberedGraph(graph.pages, store(edges.frame.where("NOT is_hidden").drop("is_hidden")))
     checked = suggest_links(visible, k).join(edges.frame.where("is_hidden"), ["src", "dst"], "left").fillna(False)
@@ -61,17 +76,34 @@ def _backlinks(edges: DataFrame, degrees: Measured) -> DataFrame:
     return pairs.selectExpr("src", "dst", f"{links_out} * {is_linked} AS backlink")
 
 
-def _popular_targets(degrees: Measured, k: int) -> DataFrame:
-    """For each page, the head of the popularity chart, long enough to hold `k` pages that it lacks.
+def _onward_links(graph: NumberedGraph, degrees: Measured, k: int) -> DataFrame:
+    """What each source finds `via` the pages that it links to, and via the list of all pages.
 
-    No page further down can beat those on popularity, so leaving them out changes no suggestion.
+    Links are read most popular first. Once a list has shown a source `k` pages that it lacks, no
+    later entry can beat them through that list, so the rest cannot change any suggestion.
     """
-    chart = with_row_number(degrees.frame, [F.desc("in_degree"), "id"], "place")
-    needs = degrees.frame.selectExpr("id AS src", f"least(out_degree + {k}, {degrees.rows - 1}) AS last")
-    chart = chart.where(F.col("place") <= needs.agg(F.max("last")).scalar())
-    # A page with very many links needs a long head, which is spread over tasks in stretches.
-    stretches = needs.selectExpr("*", f"explode(sequence(0L, last, {PLACES_PER_ROW}L)) AS first")
-    place = f"explode(sequence(first, least(last, first + {PLACES_PER_ROW - 1}))) AS place"
-    places = stretches.repartition("src", "first").selectExpr("src", place)
-    pairs = lookup(places, chart.selectExpr("place", "id AS dst", "double(in_degree) AS popularity"), "place")
-    return pairs.where("src <> dst").drop("place")
+    edges, ids = graph.edges.frame, graph.ids
+    entries = edges.selectExpr("src AS via", "dst").union(ids.selectExpr(f"{ALL_PAGES}L", "id"))
+    entries = lookup(entries, degrees.select("in_degree", dst="id"), "dst")
+    entries = with_row_number(entries, ["via", F.desc("in_degree"), "dst"], "place")
+    spans = entries.groupBy("via").agg(F.min("place").alias("first"), F.count("*").alias("length"))
+    spans = spans.join(degrees.select(via="id", readers="in_degree").frame, "via", "left")
+
+    reads = edges.selectExpr("src", "dst AS via").union(ids.selectExpr("id", f"{ALL_PAGES}L"))
+    sized = lookup(lookup(reads, spans, "via"), degrees.select("out_degree", src="id"), "src", keys_like=reads)
+    is_ordinary = f"via <> {ALL_PAGES} AND length <= {ORDINARY_PAGE_LINKS}"
+    last = f"first + if({is_ordinary}, length - 1, least(length - 1, out_degree + {k}))"
+    # A source with very many links reads far down, so its reading is spread over tasks in stretches.
+    stretches = sized.selectExpr("*", f"explode(sequence(first, {last}, {PLACES_PER_ROW}L)) AS start")
+    stretches = stretches.repartition(partitions_for(ids.sparkSession, k * graph.size), "src", "start")
+    end = f"least({last}, start + {PLACES_PER_ROW - 1})"
+    places = stretches.selectExpr("*", f"explode(sequence(start, {end})) AS place")
+
+    found = lookup(places, entries.drop("via"), "place").where("src <> dst")
+    return found.selectExpr(
+        "src",
+        "dst",
+        f"if({is_ordinary}, 1 / sqrt(double(length + readers) * out_degree), NULL) AS two_step",
+        f"if(via <> {ALL_PAGES} AND length > {ORDINARY_PAGE_LINKS}, in_degree, NULL) AS listed",
+        f"if(via = {ALL_PAGES}, in_degree, NULL) AS popularity",
+    )

@@ -75,21 +75,25 @@ def _group_nodes(nodes: Measured, ties: Measured, total_volume: int, seeds: list
         for seed in seeds[1:]:
             volumes = groups.frame.groupBy("label").agg(F.sum("volume").alias("label_volume"))
             state = lookup(groups.frame, checkpoint(volumes), "label")
-            groups = _move(routes, state, total_volume, f"offer <> label AND pmod(xxhash64({seed}, id), 4) > 0")
+            groups = _move(routes, state, total_volume, f"pmod(xxhash64({seed}, id), 4) > 0")
     return groups
 
 
 def _move(routes: Routes, state: DataFrame, total_volume: int, is_allowed: str) -> Measured:
-    """Move each node to the allowed `offer` that gains the most, if that beats staying."""
+    """Move each node to the allowed `offer` that gains the most, if that beats staying.
+
+    Too many nodes may join a hub's group in the same move. One that would be better off alone leaves again.
+    """
     offers = (
         routes.send(state.drop("volume"))
         .groupBy(F.expr("dst AS id"), F.expr("label AS offer"), F.expr("label_volume AS offer_volume"))
         .agg(F.expr("sum(weight) AS pull"))
     )
-    gain = f"if({is_allowed}, pull - volume * offer_volume / {total_volume}, NULL)"
+    gain = f"if(offer <> label AND {is_allowed}, pull - volume * offer_volume / {total_volume}, NULL)"
     # A last-digits nudge breaks ties, differently for each node and the same in every run.
     nudge = "(1 + pmod(xxhash64(id, offer), 1000000) * 1e-15)"
     staying = f"sum(if(offer = label, pull, 0)) - max(volume * (label_volume - volume)) / {total_volume}"
-    best = f"if(max({gain}) > {staying}, max_by(offer, {gain} * {nudge}), max(label))"
-    weighed = offers.join(state.hint("shuffle_hash"), "id").groupBy("id")
+    best = f"""CASE WHEN max({gain}) > greatest({staying}, 0) THEN max_by(offer, {gain} * {nudge})
+                    WHEN {staying} < 0 AND bool_or({is_allowed}) THEN id ELSE max(label) END"""
+    weighed = routes.attach(offers, state).groupBy("id")
     return checkpoint(weighed.agg(F.expr("max(volume) AS volume"), F.expr(f"{best} AS label")))

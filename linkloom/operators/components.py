@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from linkloom.graph import NumberedGraph, both_ways, neighbour_pairs, with_mirror_image
 from linkloom.operators.degrees import edge_counts
 from linkloom.operators.pagerank import rank_ids
-from linkloom.operators.reach import breadth_first
+from linkloom.operators.reach import STEPS_BEFORE_SHORTCUTS, breadth_first, lowest_along_paths
 from linkloom.plans.iteration import advance, routed, until_quiet, with_loops
 from linkloom.plans.scratch import Measured, checkpoint, store
 from linkloom.plans.skew import lookup, lookup_ends
 
 BEST_CONNECTED = "max_by(id, double(in_degree) * out_degree)"
+LOWEST_PRIORITY = "shiftleft(1L, 63)"
 
 
 def weak_components(graph: NumberedGraph) -> DataFrame:
@@ -99,7 +100,7 @@ def strong_labels(graph: NumberedGraph) -> DataFrame:
     while True:
         counts = pages.frame.select("id").join(edge_counts(edges.frame), "id", "left").fillna(0)
         degrees = checkpoint(counts, pivot=BEST_CONNECTED)
-        priority = priority or f"xxhash64(id) ^ xxhash64({degrees.totals['pivot'] or 0}L) ^ shiftleft(1L, 63)"
+        priority = priority or f"xxhash64(id) ^ xxhash64({degrees.totals['pivot'] or 0}L) ^ {LOWEST_PRIORITY}"
         swept = checkpoint(_sweep(degrees, edges, priority), open="count_if(label IS NULL)")
         settled.append(swept.frame.where("label IS NOT NULL").select("id", "label"))
         if not swept.totals["open"]:
@@ -128,9 +129,11 @@ def _sweep(degrees: Measured, edges: Measured, priority: str) -> DataFrame:
         F.expr(f"{falls} AS falls"),
         F.expr(f"min(label) < min(if(own, label, NULL)) OR {falls} AS active"),
     ]
-    with routed(with_loops(with_mirror_image(edges.frame), start), 2 * (degrees.rows + edges.rows)) as routes:
-        spread = until_quiet(start, lambda state: routes.relay(state).agg(*aggregates))
-    both = spread.frame.groupBy(F.expr("if(id < 0, ~id, id) AS id")).agg(
+    mirrored = with_mirror_image(edges.frame)
+    with routed(with_loops(mirrored, start), 2 * (degrees.rows + edges.rows)) as routes:
+        spread = until_quiet(start, lambda state: routes.relay(state).agg(*aggregates), STEPS_BEFORE_SHORTCUTS)
+    finished = _finish_over_shortcuts(spread, mirrored) if spread.totals["active"] else spread.frame
+    both = finished.groupBy(F.expr("if(id < 0, ~id, id) AS id")).agg(
         F.expr("max_by(label, id) AS upstream"),
         F.expr("min_by(label, id) AS downstream"),
         F.expr("min(feeders) = 0 AS is_alone"),
@@ -139,6 +142,14 @@ def _sweep(degrees: Measured, edges: Measured, priority: str) -> DataFrame:
     return both.selectExpr("id", "upstream", "downstream", label)
 
 
+def _finish_over_shortcuts(spread: Measured, edges: DataFrame) -> DataFrame:
+    """Carry the labels to the ends of long paths. Peeling only saves sweeps, so it stops here."""
+    can_drop = store(spread.frame.where(f"label > {LOWEST_PRIORITY}").selectExpr("id AS dst"))
+    edges_left = store(lookup(edges, can_drop, "dst", "left_semi"))
+    lowest = lowest_along_paths(spread.select("id", "active", value="label").frame, edges_left, cost_per_edge=0)
+    return spread.frame.drop("label").join(lowest.select("id", label="value").frame, "id")
+
+
 def _regions_around_core(graph: NumberedGraph) -> DataFrame:
     """Each `id` with its `region` if that is core, in or out.
 

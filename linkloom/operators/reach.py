@@ -1,19 +1,36 @@
-"""What can be reached from given pages, and in how many clicks."""
+"""What can be reached from given pages, and in how many clicks.
+
+A search covers most of a web graph in a few steps and then trails along thin paths, such as paged
+lists and calendars, that can be thousands of pages long. So the explored part is set aside as the
+search goes on, and a tail that will not end is finished over shortcuts.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
+from linkloom.operators.degrees import edge_counts
 from linkloom.plans.iteration import Routes, routed, until_quiet, with_loops
-from linkloom.plans.scratch import checkpoint, store
-from linkloom.plans.skew import lookup
+from linkloom.plans.scratch import Measured, checkpoint, store
+from linkloom.plans.skew import lookup, lookup_ends
 
 # Below this many edges, a step is too cheap for dropping the explored part to pay off.
 MIN_EDGES_TO_PRUNE = 2_000_000
+STEPS_BEFORE_SHORTCUTS = 30
+# A page lies on a thin path if at most this many pairs of an in-edge and an out-edge meet in it.
+THIN_PAGE_PAIRS = 4
+
+
+def click_depth(graph: NumberedGraph, entry_pages: DataFrame) -> DataFrame:
+    """Each page's `depth` in clicks from the nearest entry page, and the page it is `reached_from`."""
+    sources = checkpoint(graph.with_ids(entry_pages.select("page").distinct()).select("id")).frame
+    reached = breadth_first(graph.ids, graph.edges.frame, sources, graph.pages.rows, graph.edges.rows)
+    named = lookup(reached, graph.pages.select(parent="id", reached_from="page"), "parent", "left")
+    return graph.per_page(named).select("page", "depth", "reached_from")
 
 
 def breadth_first(
@@ -21,31 +38,49 @@ def breadth_first(
 ) -> DataFrame:
     """`id`, `depth` and smallest `parent` of all that the distinct `sources` reach, at any depth.
 
-    `pages` counts the ids and `rows` the edges. A search covers most of a web graph in a few steps
-    and then trails along thin paths. So whenever half of the pages are done, they are set aside
-    with their edges, and the search goes on in what is left.
+    `pages` counts the ids and `rows` the edges.
     """
-    state = sources.selectExpr("id", "0L AS depth", "bigint(NULL) AS parent", "true AS active")
-    done = state.limit(0)
-    while True:
-        with routed(with_loops(edges, ids), pages + rows) as routes:
-            step = partial(_widen, routes)
-            reached = until_quiet(state, step, pause_above=pages // 2 if rows > prune_above else pages)
-        if not reached.totals["active"]:
-            return done.union(reached.frame).drop("active")
-        state, settled = reached.frame.where("active"), reached.frame.where("NOT active")
-        done = done.union(settled)
-        edges_left = store(lookup(edges, reached.select(dst="id"), "dst", "left_anti"))
-        ids_left = store(ids.join(settled, "id", "left_anti"))
-        ids, pages, edges, rows = ids_left.frame, ids_left.rows, edges_left.frame, edges_left.rows
+    frontier = sources.selectExpr("id", "0L AS depth", "bigint(NULL) AS parent", "true AS active")
+    return _search(ids, edges, frontier, pages, rows, prune_above)
 
 
-def click_depth(graph: NumberedGraph, entry_pages: DataFrame) -> DataFrame:
-    """Each page's `depth` in clicks from the nearest entry page, and the page it is `reached_from`."""
-    sources = checkpoint(graph.with_ids(entry_pages.select("page").distinct()).select("id")).frame
-    reached = breadth_first(graph.ids, graph.edges.frame, sources, graph.pages.rows, graph.edges.rows)
-    named = lookup(reached, graph.pages.select(parent="id", reached_from="page"), "parent", "left")
-    return graph.per_page(named).select("page", "depth", "reached_from")
+def lowest_along_paths(state: DataFrame, edges: Measured, cost_per_edge: int) -> Measured:
+    """Lower each `value` to that of any page upstream plus the cost of the way, starting from `active` rows.
+
+    Thin paths are first given shortcuts over 2, 4, 8 and more edges, so that a path of any length
+    takes only logarithmically many steps.
+    """
+    levels = [edges]
+    while levels[-1].rows and 2 ** len(levels) <= edges.rows:
+        levels.append(_two_edges_at_once(levels[-1].frame))
+    ids = state.select("id").union(edges.frame.select("dst")).distinct()
+    loops = store(ids.selectExpr("id AS src", "id AS dst", "0L AS cost"))
+    ways = (level.frame.selectExpr("src", "dst", f"{cost_per_edge << power}L") for power, level in enumerate(levels))
+
+    lowest = "min(value + cost)"
+    aggregates = [F.expr(f"{lowest} AS value"), F.expr(f"NOT {lowest} <=> min(if(own, value, NULL)) AS active")]
+    with routed(reduce(DataFrame.union, ways, loops.frame), sum(table.rows for table in [loops, *levels])) as routes:
+        return until_quiet(state, lambda rows: routes.relay(rows).agg(*aggregates))
+
+
+def _search(
+    ids: DataFrame, edges: DataFrame, frontier: DataFrame, pages: int, rows: int, prune_above: int
+) -> DataFrame:
+    half_done = pages // 2 if rows > prune_above else pages
+    with routed(with_loops(edges, ids), pages + rows) as routes:
+        reached = until_quiet(frontier, partial(_widen, routes), STEPS_BEFORE_SHORTCUTS, max_rows=half_done)
+    if not reached.totals["active"]:
+        return reached.frame.drop("active")
+
+    frontier, settled = reached.frame.where("active"), reached.frame.where("NOT active").drop("active")
+    edges_left = store(lookup(edges, reached.select(dst="id"), "dst", "left_anti"))
+    if reached.rows > half_done:
+        left = store(ids.join(settled, "id", "left_anti"))
+        return settled.union(_search(left.frame, edges_left.frame, frontier, left.rows, edges_left.rows, prune_above))
+
+    depths = lowest_along_paths(frontier.selectExpr("id", "depth AS value", "active"), edges_left, cost_per_edge=1)
+    last_edges = lookup_ends(edges_left.frame, depths.select("id", "value")).where("dst_value = src_value + 1")
+    return reached.frame.drop("active").union(last_edges.groupBy("dst", "dst_value").agg(F.min("src")))
 
 
 def _widen(routes: Routes, reached: DataFrame) -> DataFrame:
@@ -54,3 +89,11 @@ def _widen(routes: Routes, reached: DataFrame) -> DataFrame:
         F.expr("if(bool_or(own), min(if(own, parent, NULL)), min(id)) AS parent"),
         F.expr("NOT bool_or(own) AS active"),
     )
+
+
+def _two_edges_at_once(edges: DataFrame) -> Measured:
+    """An edge for each way of two edges through a thin page."""
+    thin = edge_counts(edges).where(f"double(in_degree) * out_degree BETWEEN 1 AND {THIN_PAGE_PAIRS}")
+    exits = checkpoint(lookup(edges, checkpoint(thin).select(src="id"), "src", "left_semi"))
+    through = lookup(edges, exits.select(dst="src", beyond="dst"), "dst")
+    return store(through.selectExpr("src", "beyond AS dst").where("src <> dst").distinct())

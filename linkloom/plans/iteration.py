@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,11 @@ class Routes:
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per state row and out-edge, with the columns of both."""
-        if self.hot_senders:
-            return self.edges.join(self.hot_senders.replicate(state).hint("shuffle_hash"), ["id", SLICE])
-        return self.edges.join(state.hint("shuffle_hash"), "id")
+        return self._join(self.edges, state)
+
+    def attach(self, rows: DataFrame, state: DataFrame) -> DataFrame:
+        """Join the state to other `rows` of which a page may have as many as it has out-edges."""
+        return self._join(self.hot_senders.scatter(rows) if self.hot_senders else rows, state)
 
     def relay(self, state: DataFrame, *keys: str, senders: str = "active") -> GroupedData:
         """Group by receiver the state of every sending in-neighbour and the receiver's own.
@@ -72,6 +75,11 @@ class Routes:
         messages = self.send(state).where(f"id = dst OR {senders}").selectExpr("*", "id = dst AS own")
         return messages.groupBy(F.expr("dst AS id"), *keys)
 
+    def _join(self, rows: DataFrame, state: DataFrame) -> DataFrame:
+        if self.hot_senders:
+            return rows.join(self.hot_senders.replicate(state).hint("shuffle_hash"), ["id", SLICE])
+        return rows.join(state.hint("shuffle_hash"), "id")
+
 
 @contextmanager
 def routed(edges: DataFrame, rows: int, state_columns: int = 1) -> Iterator[Routes]:
@@ -119,14 +127,15 @@ def advance(state: DataFrame, step: Step) -> Measured:
     return repeat(state, step, STEPS_PER_CHECKPOINT, active="count_if(active)")
 
 
-def until_quiet(state: DataFrame, step: Step, pause_above: float = math.inf) -> Measured:
-    """Advance until no row is `active`, or the state has more than `pause_above` rows.
+def until_quiet(state: DataFrame, step: Step, max_steps: float = math.inf, max_rows: float = math.inf) -> Measured:
+    """Advance until no row is `active`. A step must leave a quiet state as it is.
 
-    A step must leave a quiet state as it is.
+    A caller that has a better way to go on can ask for the state back early: after `max_steps`, or
+    once it has more than `max_rows` rows. The total `active` then tells it that work is left.
     """
-    while True:
+    for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         reached = advance(state, step)
-        if not reached.totals["active"] or reached.rows > pause_above:
+        if not reached.totals["active"] or steps >= max_steps or reached.rows > max_rows:
             return reached
         state = reached.frame
 

@@ -39,14 +39,14 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return files.makeQualified(path).toString()
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
-    """Call `write(folder)` unless an earlier call finished. Returns whether it was called.
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Call `write(folder)` unless an earlier call finished.
 
     What an interrupted write left behind is kept for inspection, beside the folder, under a name
     that Spark's readers skip.
     """
     if is_finished(spark, folder):
-        return False
+        return
     files, path = locate(spark, folder)
     if files.exists(path):
         _, aside = locate(spark, f"{path.getParent()}/_unfinished-{path.getName()}-{uuid.uuid4().hex[:8]}")
@@ -54,7 +54,8 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
             raise OSError(f"Could not set the unfinished folder {folder} aside.")
         log.warning("%s was unfinished and is kept as %s", folder, aside)
     write(folder)
-    return True
+    # Some clusters turn the committer's marker off.
+    files.createNewFile(path.suffix(f"/{FINISHED_MARKER}"))
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:

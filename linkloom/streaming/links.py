@@ -24,7 +24,7 @@ from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import TOP_PAGES, top_pages
 from linkloom.plans.ordering import sort_with_ids
 from linkloom.plans.scratch import store
-from linkloom.plans.skew import thin_out_copies, top_per_group
+from linkloom.plans.skew import on_every_core, thin_out_copies, top_per_group
 from linkloom.sources.folders import is_finished, subfolders, write_once
 from linkloom.sources.text import read_top_pages, write_top_pages
 from linkloom.sources.upserts import UpsertTable
@@ -43,7 +43,8 @@ class GrowingGraph(StreamJob):
         self._records = UpsertTable(spark, f"{folder}/graph", "page string, targets array<string>")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._records.upsert(page_targets(page_records(rows.select("line"))).drop("well_formed"), batch)
+        records = page_records(on_every_core(rows.select("line")))
+        self._records.upsert(page_targets(records).drop("well_formed"), batch)
 
     def read(self) -> DataFrame:
         """Each `page` with its sorted `links`."""

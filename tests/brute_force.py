@@ -145,6 +145,12 @@ def distances(links: dict[str, list[str]], *sources: str, avoiding: Container[st
     return found
 
 
+def click_depth(pages: set[str], edges: set[Edge], entries: set[str]) -> list[tuple]:
+    depth = distances(grouped(edges), *pages & entries)
+    parents = grouped((dst, src) for src, dst in edges if src in depth and depth[dst] == depth[src] + 1)
+    return [(page, depth.get(page), min(parents[page], default=None)) for page in pages]
+
+
 def strong_groups(pages: set[str], edges: set[Edge]) -> list[set[str]]:
     forward, backward = grouped(edges), grouped(flipped(edges))
     groups, placed = [], set()

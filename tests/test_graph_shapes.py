@@ -16,7 +16,7 @@ from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.operators.extraction import resolve_link_targets
 from linkloom.operators.indexes import backlink_index
 from linkloom.operators.pagerank import Surfer, pagerank
-from linkloom.operators.reach import breadth_first
+from linkloom.operators.reach import breadth_first, click_depth
 from linkloom.operators.redirects import resolve_redirects
 from linkloom.operators.sketches import heavy_targets
 from tests import brute_force as brute
@@ -97,6 +97,24 @@ def test_setting_explored_pages_aside_does_not_change_a_search(spark):
     assert_rows(reached, [(0, 0, None), *expected])
 
 
+@pytest.fixture(scope="module")
+def long_paths() -> set[brute.Edge]:
+    """A path into a ring, then a two-way path that a second, equally long way also leads into."""
+    lead, circle, pager = names("lead", 150), names("ring", 301), names("pager", 200)
+    edges = {*pairwise([*lead, circle[0]]), *ring(circle), *pairwise(pager), *pairwise(pager[::-1])}
+    return edges | {(circle[100], pager[0]), (circle[99], "detour"), ("detour", pager[0])}
+
+
+def test_click_depth_along_long_paths(spark, long_paths):
+    depths = click_depth(graph_of(spark, long_paths), frame(spark, [("lead0005",)], "page string"))
+    assert_rows(depths, brute.click_depth(ends_of(long_paths), long_paths, {"lead0005"}))
+
+
+def test_strong_components_along_long_paths(spark, long_paths):
+    expected = brute.strong_components(ends_of(long_paths), long_paths)
+    assert_rows(components.strong_components(graph_of(spark, long_paths)), expected)
+
+
 def test_long_redirect_chains_and_loops(spark):
     chain, loop = names("chain", 70), names("loop", 9)
     rows = [*pairwise([*chain, "end", None]), *ring(loop)]
@@ -121,11 +139,16 @@ def test_co_citation_is_exact_however_many_sources_are_lists(spark, short_source
     assert_rows(co_cited_pages(graph_of(spark, edges), 3, short_source_links), brute.co_cited_pages(edges, 3))
 
 
-def test_a_hub_does_not_swallow_the_cliques_around_it(spark):
-    cliques = [names(prefix, 6) for prefix in "abcd"]
+@pytest.mark.parametrize("clique_count", [4, 40])
+def test_a_hub_does_not_swallow_the_cliques_around_it(spark, clique_count):
+    cliques = [names(prefix, 6) for prefix in names("clique", clique_count)]
     edges = {edge for clique in cliques for edge in combinations([*clique, "hub"], 2)}
-    found = link_communities(graph_of(spark, edges)).where("page <> 'hub'").select("page", "community")
-    assert_rows(found, [(page, clique[0]) for clique in cliques for page in clique])
+    found = dict(rows_of(link_communities(graph_of(spark, edges)).select("page", "community")))
+    with_hub = (
+        {"hub": joining} | {page: max(index, joining) for index, clique in enumerate(cliques) for page in clique}
+        for joining in range(clique_count)
+    )
+    assert brute.modularity(edges, found) == pytest.approx(max(brute.modularity(edges, best) for best in with_hub))
 
 
 def test_betweenness_is_exact_when_everything_is_drawn(spark):

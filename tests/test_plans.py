@@ -98,6 +98,8 @@ def test_a_hot_sender_is_spread_over_partitions_and_still_reaches_everyone(spark
         sizes = routes.edges.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 2000
         assert_rows(routes.send(spark.range(1)).select("dst"), [(dst,) for dst in range(2000)])
+        attached = routes.attach(routes.edges.select("id", "dst"), spark.range(1))
+        assert attached.count() == 2000 and attached.select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("threshold", [1000, -1])

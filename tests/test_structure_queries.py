@@ -20,10 +20,7 @@ def test_bow_tie_regions(spark, tables):
 
 
 def test_click_depth(spark, tables):
-    pages, edges = brute.crawl_graph(tables)
-    depth = brute.distances(brute.grouped(edges), *pages & {page for _, page in tables.rows("trusted_pages")})
-    parents = brute.grouped((dst, src) for src, dst in edges if src in depth and depth[dst] == depth[src] + 1)
-    expected = [(page, depth.get(page), min(parents[page], default=None)) for page in pages]
+    expected = brute.click_depth(*brute.crawl_graph(tables), {page for _, page in tables.rows("trusted_pages")})
     assert_rows(structure.click_depth(spark, str(tables)), expected)
 
 
