@@ -116,8 +116,7 @@ def neighbour_pairs(edges: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, in one pass."""
-    others = [column for column in edges.columns if column not in ("src", "dst")]
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
 def with_mirror_image(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ A run that stopped can simply be started again: it goes on from its last finishe
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,8 @@ REPORTED_PAGES = 101
 class RankingRun:
     """The stages in one working folder. The folder keeps the dump and settings of its first start.
 
-    With `keep_missing_targets`, link targets that the dump lacks become pages without links.
+    With `keep_missing_targets`, link targets that the dump lacks become pages without links. A
+    snapshot repeats the whole graph, so `snapshot_every` can thin them out; the last is always written.
     """
 
     spark: SparkSession
@@ -42,6 +43,11 @@ class RankingRun:
     teleport: float = TELEPORT
     k: int = REPORTED_PAGES
     keep_missing_targets: bool = False
+    snapshot_every: int = 1
+
+    def __post_init__(self) -> None:
+        if self.steps < 0 or self.k < 1 or self.snapshot_every < 1:
+            raise ValueError("steps cannot be negative, and k and snapshot_every must be at least 1")
 
     @property
     def dump_folder(self) -> str:
@@ -68,14 +74,16 @@ class RankingRun:
 
         Returns each `page` with its `rank` in the last of them.
         """
+        surfer = Surfer(teleport=self.teleport)
         settings = {name: getattr(self, name) for name in ("steps", "teleport", "k", "keep_missing_targets")}
         pin_settings(self.spark, self.folder, **settings)
-        done, last = self.last_finished_step(), self.steps if stop_after is None else min(stop_after, self.steps)
+        done = self.last_finished_step()
+        last = self.steps if stop_after is None else min(stop_after, self.steps)
         if done is None:
-            graph, surfer = self._graph(), Surfer(teleport=self.teleport)
+            graph = self._graph()
         elif done < last:
             graph = load_for_ranking(self.spark, self.snapshot_folder(done), text.parse_snapshot)
-            surfer = Surfer(teleport=self.teleport, start="rank")
+            surfer = replace(surfer, start="rank")
         else:
             return text.read_ranks(self.spark, self.snapshot_folder(done))
         ranks = walk_with_snapshots(graph, surfer, done or 0, last, self._publish_snapshot)
@@ -95,7 +103,8 @@ class RankingRun:
         return graph
 
     def _publish_snapshot(self, step: int, ranked: DataFrame) -> None:
-        write_once(self.spark, self.snapshot_folder(step), partial(text.write_ranked_graph, ranked))
+        if step % self.snapshot_every == 0 or step == self.steps:
+            write_once(self.spark, self.snapshot_folder(step), partial(text.write_ranked_graph, ranked))
 
 
 def rank_pages(
@@ -105,11 +114,12 @@ def rank_pages(
     teleport: float = TELEPORT,
     k: int = REPORTED_PAGES,
     keep_missing_targets: bool = False,
+    snapshot_every: int = 1,
 ) -> DataFrame:
     """Rank the dump in `<folder>/input`, or finish a run that stopped. Returns the report's rows.
 
     A stage that fails raises, and the report is only written after all of them have succeeded.
     """
-    run = RankingRun(spark, folder, steps, teleport, k, keep_missing_targets)
+    run = RankingRun(spark, folder, steps, teleport, k, keep_missing_targets, snapshot_every)
     with temporary_tables(spark):
         return run.report(run.rank())

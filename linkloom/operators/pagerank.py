@@ -29,10 +29,10 @@ MAX_SURFERS = 64
 
 # Figures that a step can observe for each surfer's column, at no further pass.
 MEASURES = {
-    "total_change": "sum(abs({0} - previous_{0}))",
-    "max_change": "max(abs({0} - previous_{0}))",
-    "dangling_mass": "sum(if(out_weight = 0, {0}, 0))",
-    "total_rank": "sum({0})",
+    "total_change": "sum(abs({rank} - previous_{rank}))",
+    "max_change": "max(abs({rank} - previous_{rank}))",
+    "dangling_mass": "sum(if({out_weight} = 0, {rank}, 0))",
+    "total_rank": "sum({rank})",
 }
 
 
@@ -41,13 +41,15 @@ class Surfer:
     """One ranking. Several surfers share each pass over the edges, in a column each.
 
     `jumps_to` is a SQL condition on the pages; jumps land evenly on those that meet it. The ranks
-    start as that distribution, unless `start` names a column of the pages that holds them.
+    start as that distribution, unless `start` names a column of the pages that holds them. A page's
+    rank leaves over its edges in proportion to `weight`, a SQL expression on the edges.
     """
 
     column: str = "rank"
     teleport: float = TELEPORT
     jumps_to: str = "true"
     start: str | None = None
+    weight: str = "1"
 
     def __post_init__(self) -> None:
         if not 0 <= self.teleport <= 1:
@@ -62,15 +64,18 @@ class RankWalk:
             raise ValueError(f"A walk takes 1 to {MAX_SURFERS} surfers, not {len(surfers)}")
         self._routes, self._surfers = routes, surfers
         self._columns = [surfer.column for surfer in surfers]
-        self._weight = "weight" if "weight" in routes.edges.columns else "1"
-        self._inflows = [F.expr(f"sum({name} * {self._weight}) AS inflow_{name}") for name in self._columns]
+        self._inflows = [F.expr(f"sum({one.column} * ({one.weight})) AS inflow_{one.column}") for one in surfers]
+        # Surfers that weigh the edges alike share one column for each page's total.
+        weights = dict.fromkeys(surfer.weight for surfer in surfers)
+        self._out_weights = {weight: f"out_weight_{index}" for index, weight in enumerate(weights)}
+        self._fixed = ["id", "homes", *self._out_weights.values()]
         self.steps_run = 0
         self._begin(pages)
 
     @property
     def ranks(self) -> DataFrame:
-        """`id`, `out_weight` (the out-degree, if edges have no weight) and each surfer's column."""
-        return self._state.drop("homes")
+        """`id`, the first surfer's `out_weight` (by default the out-degree) and each surfer's column."""
+        return self._state.selectExpr("id", "out_weight_0 AS out_weight", *self._columns)
 
     def total(self, measure: str, column: str = "rank") -> float:
         """One of the `MEASURES` that the latest step observed."""
@@ -78,23 +83,14 @@ class RankWalk:
 
     def step(self, *measures: str) -> None:
         """Move every surfer one step on, observing the dangling mass and any other `measures`."""
-        shares = self._state.where("out_weight > 0").selectExpr(
-            "id", *(f"{name} / out_weight AS {name}" for name in self._columns)
-        )
+        shares = self._state.selectExpr("id", *self._each("try_divide({rank}, {out_weight}) AS {rank}"))
         inflow = self._routes.send(shares).groupBy(F.expr("dst AS id")).agg(*self._inflows)
         moved = self._state.join(inflow.hint("shuffle_hash"), "id", "left").selectExpr(
-            "id",
-            "out_weight",
-            "homes",
-            *(f"{name} AS previous_{name}" for name in self._columns),
+            *self._fixed,
+            *self._each("{rank} AS previous_{rank}"),
             *(self._update(index, surfer) for index, surfer in enumerate(self._surfers)),
         )
-        totals = {
-            f"{measure}_{name}": MEASURES[measure].format(name)
-            for measure in ("dangling_mass", *measures)
-            for name in self._columns
-        }
-        saved = checkpoint(moved, ["id", "out_weight", "homes", *self._columns], **totals)
+        saved = checkpoint(moved, [*self._fixed, *self._columns], **self._observing("dangling_mass", *measures))
         self._state, self._totals = saved.frame, saved.totals
         self.steps_run += 1
 
@@ -114,23 +110,35 @@ class RankWalk:
     def _begin(self, pages: DataFrame) -> None:
         """Set the starting ranks. Bit `i` of `homes` marks the pages that surfer `i` jumps to."""
         is_home = [f"if({surfer.jumps_to}, 1L, 0L)" for surfer in self._surfers]
-        out_weights = self._routes.edges.groupBy("id").agg(F.expr(f"sum({self._weight}) AS edge_total"))
+        sums = (F.expr(f"sum({weight}) AS {name}") for weight, name in self._out_weights.items())
+        out_weights = self._routes.edges.groupBy("id").agg(*sums)
         state = pages.join(out_weights.hint("shuffle_hash"), "id", "left").selectExpr(
             "id",
-            "nvl(edge_total, 0) AS out_weight",
             " | ".join(f"shiftleft({flag}, {index})" for index, flag in enumerate(is_home)) + " AS homes",
+            *(f"nvl({name}, 0) AS {name}" for name in self._out_weights.values()),
             *(f"double({surfer.start or flag}) AS {surfer.column}" for surfer, flag in zip(self._surfers, is_home)),
         )
-        saved = checkpoint(
-            state,
-            **{f"homes_{name}": f"sum(getbit(homes, {index}))" for index, name in enumerate(self._columns)},
-            **{name: MEASURES["dangling_mass"].format(name) for name in self._columns},
-        )
+        counts = {f"homes_{name}": f"sum(getbit(homes, {index}))" for index, name in enumerate(self._columns)}
+        saved = checkpoint(state, **counts, **self._observing("dangling_mass"))
+
+        # The number of homes is only known now, so the even starts are scaled to sum to 1 afterwards.
         self._home_counts = {name: saved.totals[f"homes_{name}"] or 1 for name in self._columns}
         scales = {surfer.column: 1 if surfer.start else self._home_counts[surfer.column] for surfer in self._surfers}
-        scaled = (f"{name} / {scale} AS {name}" for name, scale in scales.items())
-        self._state = saved.frame.selectExpr("id", "out_weight", "homes", *scaled)
-        self._totals = {f"dangling_mass_{name}": (saved.totals[name] or 0.0) / scale for name, scale in scales.items()}
+        self._state = saved.frame.selectExpr(*self._fixed, *(f"{name} / {scales[name]} AS {name}" for name in scales))
+        self._totals = {
+            f"dangling_mass_{name}": (saved.totals[f"dangling_mass_{name}"] or 0.0) / scales[name] for name in scales
+        }
+
+    def _each(self, template: str) -> list[str]:
+        """A piece of SQL about `{rank}` and `{out_weight}`, once for each surfer."""
+        return [template.format(rank=one.column, out_weight=self._out_weights[one.weight]) for one in self._surfers]
+
+    def _observing(self, *measures: str) -> dict[str, str]:
+        return {
+            f"{measure}_{name}": aggregate
+            for measure in measures
+            for name, aggregate in zip(self._columns, self._each(MEASURES[measure]))
+        }
 
     def _update(self, index: int, surfer: Surfer) -> str:
         name, follow = surfer.column, 1.0 - surfer.teleport
@@ -160,9 +168,9 @@ def rank_ids(
     return walk.ranks
 
 
-def pagerank(graph: NumberedGraph, steps: int = STEPS, teleport: float = TELEPORT) -> DataFrame:
+def pagerank(graph: NumberedGraph, steps: int = STEPS, teleport: float = TELEPORT, weight: str = "1") -> DataFrame:
     """`id`, `page`, `out_weight` and `rank` after a fixed number of steps from equal ranks."""
-    return graph.per_page(rank_ids(graph, steps, [Surfer(teleport=teleport)]), "inner")
+    return graph.per_page(rank_ids(graph, steps, [Surfer(teleport=teleport, weight=weight)]), "inner")
 
 
 def pagerank_until_converged(graph: NumberedGraph, tolerance: float = 1e-4, teleport: float = TELEPORT) -> DataFrame:

@@ -88,13 +88,12 @@ def missing_target_effect(page_list: DataFrame, raw_links: DataFrame) -> DataFra
     """
     pages = store(distinct_pages(page_list))
     links = drop_missing_sources(drop_self_links(raw_links.select("src", "dst")), pages)
-    open_graph = number_graph(add_missing_targets(pages.frame, links), links)
-    known = store(open_graph.pages.frame.where("is_known"))
-    closed_graph = NumberedGraph(known, store(lookup(open_graph.edges.frame, known.select(dst="id"), "dst")))
-
-    closed_ranks = closed_graph.per_page(rank_ids(closed_graph, surfers=[Surfer("closed_rank")]), "inner")
-    ranks = closed_ranks.join(rank_ids(open_graph).select("id", "rank"), "id").select("page", "closed_rank", "rank")
-    both = checkpoint(ranks, total="sum(rank)")
+    graph = number_graph(add_missing_targets(pages.frame, links), links)
+    edges = store(lookup(graph.edges.frame, graph.pages.select("is_known", dst="id"), "dst"))
+    # One walk serves both: the closed surfer neither jumps nor follows links to a missing page.
+    surfers = [Surfer("closed_rank", jumps_to="is_known", weight="int(is_known)"), Surfer("rank")]
+    ranks = graph.pages.frame.where("is_known").join(rank_ids(NumberedGraph(graph.pages, edges), surfers=surfers), "id")
+    both = checkpoint(ranks.select("page", "closed_rank", "rank"), total="sum(rank)")
     scaled = both.frame.selectExpr("page", "closed_rank", f"rank / {both.totals['total'] or 1.0!r}D AS open_rank")
     return scaled.withColumn("ratio", F.expr("open_rank / closed_rank"))
 

@@ -19,7 +19,7 @@ from linkloom.plans.scratch import Measured, checkpoint
 from linkloom.plans.skew import SLICE, HotKeys, hot_key_rows
 
 MIN_ROWS_PER_TASK = 40_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 5_000_000
 STEPS_PER_CHECKPOINT = 6
 SLICES_PER_PARTITION = 16
 # A graph no larger than this many slices would fit in one task, so it is not searched for hot senders.

@@ -53,7 +53,7 @@ SELECT page, out_degree AS out_weight, rank FROM walk WHERE step = 10"""
 
 def weighted_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """The ranks when repeated links count as weight."""
-    return pagerank.pagerank(number_crawl(*crawl(spark, tables), weighted=True)).drop("id")
+    return pagerank.pagerank(number_crawl(*crawl(spark, tables), weighted=True), weight="weight").drop("id")
 
 
 _PER_TOPIC = """

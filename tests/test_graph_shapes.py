@@ -15,7 +15,7 @@ from linkloom.operators.communities import link_communities
 from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.operators.extraction import resolve_link_targets
 from linkloom.operators.indexes import backlink_index
-from linkloom.operators.pagerank import Surfer, pagerank
+from linkloom.operators.pagerank import Surfer, pagerank, rank_walk
 from linkloom.operators.reach import breadth_first, click_depth
 from linkloom.operators.redirects import resolve_redirects
 from linkloom.operators.sketches import heavy_targets
@@ -71,6 +71,17 @@ def test_ranks_do_not_depend_on_how_a_hub_is_split(spark, large_scale_plans):
     assert_rows(ranks.select("page", "rank"), brute.pagerank(ends_of(edges), edges, 3).items())
 
 
+def test_a_walk_survives_the_loss_of_everything_that_executors_have_cached(spark):
+    edges = random_edges(names("page", 30), 60)
+    graph = graph_of(spark, edges)
+    with rank_walk(graph) as walk:
+        for _ in range(3):
+            walk.step()
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+    assert_rows(graph.per_page(walk.ranks).select("page", "rank"), brute.pagerank(ends_of(edges), edges, 3).items())
+
+
 def test_weak_components_of_long_paths(spark):
     edges = {*pairwise(names("a", 600)), *pairwise(names("b", 30)), ("c", "d")}
     assert_rows(components.weak_components(graph_of(spark, edges)), brute.weak_components(ends_of(edges), edges))

@@ -77,6 +77,13 @@ def test_a_finished_graph_is_ranked_without_the_dump(spark, tmp_path):
     assert_rows(rank_pages(spark, str(tmp_path), steps=1, k=2), [("C", 0.426388888889), ("A", 0.143055555556)])
 
 
+def test_snapshots_can_be_thinned_out(spark, tmp_path):
+    write_text(tmp_path / "input", SIX_PAGE_DUMP)
+    rank_pages(spark, str(tmp_path), steps=3, snapshot_every=2)
+    assert sorted(folder.name for folder in tmp_path.glob("output?")) == ["output0", "output2", "output3"]
+    assert_snapshot(tmp_path / "output3", 3)
+
+
 def test_a_failed_stage_fails_the_run_and_leaves_no_report(spark, tmp_path):
     write_text(tmp_path / "input", SIX_PAGE_DUMP)
     # A corrupt archive, made up for the test.
