@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Tables of ids and names compress so well that a megabyte of them is already much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
     # Loops checkpoint their state again and again; this lets Spark drop the superseded copies.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A graph job cycles through more generated classes than the default cache of 100 holds.
