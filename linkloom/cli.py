@@ -42,7 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if default is parameter.empty:
-                command.add_argument(parameter.name, choices=all_queries() if parameter.name == "name" else None)
+                choices = list(all_queries()) if parameter.name == "name" else None
+                command.add_argument(parameter.name, choices=choices, metavar=parameter.name)
             elif default is False:
                 command.add_argument(option, action="store_true")
             else:

@@ -20,4 +20,4 @@ def ascii_lower(text: Column | str) -> Column:
 
 def fold_name(name: Column | str) -> Column:
     """A name without the differences that slips make: ASCII case, spaces and outer underscores."""
-    return F.btrim(F.translate(ascii_lower(name), " ", "_"), F.lit("_"))
+    return F.btrim(F.translate(name, f"{ascii_uppercase} ", f"{ascii_lowercase}_"), F.lit("_"))

@@ -2,21 +2,21 @@
 
 Sources are drawn at random and share the bits of a small bitmap. How full a page's bitmap is after
 `d` steps tells how many pages lie within `d` clicks of it (linear counting). One sampling rate is
-accurate for one band of ball sizes only, so there are several, and each counts just the part of a
-ball that falls in its band. The parts add up to an estimate within a few percent at any size.
+accurate, to a few percent, for one band of ball sizes only, so both estimates use several.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
-from linkloom.operators.bit_search import Bitmap, shuffled
+from linkloom.operators.bit_search import WORD_BITS, Bitmap, shuffled
 from linkloom.operators.degrees import edge_counts
 from linkloom.plans.iteration import Routes, Step, routed, until_quiet, with_loops
 from linkloom.plans.scratch import checkpoint, store
@@ -40,9 +40,19 @@ class _Band:
     low: float
     high: float
 
+    @classmethod
+    def with_load(cls, per_bit: int, pages: int, bits: int, low: float = 0.0) -> _Band:
+        """The band that `per_bit` sources on each bit can count, or all pages if those are fewer."""
+        per_bit = min(per_bit, math.ceil(pages / bits))
+        sources = min(pages, per_bit * bits)
+        return cls(sources, math.ceil(sources / per_bit), low, min(pages, pages * MAX_LOAD / per_bit))
+
 
 def distance_profile(graph: NumberedGraph, max_hops: int = 10, words: int = BITMAP_WORDS) -> DataFrame:
-    """For each number of `hops`, about how many ordered `pairs` of pages lie within it, and `num_pages`."""
+    """For each number of `hops`, about how many ordered `pairs` of pages lie within it, and `num_pages`.
+
+    All bands run side by side, and each counts the part of every ball that falls in it.
+    """
     profile, pages = [], graph.pages.rows
     if pages:
         bitmap = Bitmap(words)
@@ -52,7 +62,9 @@ def distance_profile(graph: NumberedGraph, max_hops: int = 10, words: int = BITM
             step, pairs = _grow(routes, pages, bands, bitmap), 0.0
             for hops in range(1, max_hops + 1):
                 grown = checkpoint(step(state), pairs="sum(part)")
-                state, pairs = grown.frame, float(graph.size) if hops == 1 else max(pairs, grown.totals["pairs"])
+                # Within one hop, the pairs are just the pages and the edges.
+                pairs = float(graph.size) if hops == 1 else max(pairs, grown.totals["pairs"])
+                state = grown.frame
                 profile.append({"hops": hops, "pairs": pairs, "num_pages": pages})
     schema = pa.schema({"hops": pa.int32(), "pairs": pa.float64(), "num_pages": pa.int64()})
     return graph.ids.sparkSession.createDataFrame(pa.Table.from_pylist(profile, schema))
@@ -61,32 +73,37 @@ def distance_profile(graph: NumberedGraph, max_hops: int = 10, words: int = BITM
 def harmonic_centrality(graph: NumberedGraph, words: int = BITMAP_WORDS) -> DataFrame:
     """Each page's exact `in_degree` and its estimated `centrality`: the sum of 1 / distance to it.
 
-    One source per bit is enough for a page that most of them reach. The other pages are reached
-    only by each other, so they get the finer bands on their own, usually much smaller, graph.
+    One source per bit is enough for a page whose bitmap that fills halfway. The other pages are
+    reached only by each other, so they are searched again on their own, with more sources and bits.
     """
-    bitmap, pages = Bitmap(words), max(graph.pages.rows, 1)
-    sources = min(pages, bitmap.bits)
-    estimates = _centralities(graph, [_Band(sources, sources, 0, pages)], bitmap)
-    if pages > bitmap.bits:
-        estimates = estimates.where(f"ones >= {bitmap.bits // 2}")
-        remote = store(graph.per_page(estimates, "left_anti"))
-        if remote.rows:
-            rest = NumberedGraph(remote, store(lookup(graph.edges.frame, remote.select(dst="id"), "dst", "left_semi")))
-            wider = Bitmap(2 * words)
-            estimates = estimates.union(_centralities(rest, _bands(remote.rows, wider.bits), wider))
-    scored = graph.per_page(edge_counts(graph.edges.frame)).join(estimates, "id", "left").fillna(0)
+    estimates = [graph.ids.limit(0).selectExpr("id", "0D AS centrality")]
+    part, per_bit, bitmap = graph, 1, Bitmap(words)
+    while part.pages.rows:
+        band = _Band.with_load(per_bit, part.pages.rows, bitmap.bits)
+        searched = _search(part, band, bitmap)
+        enough_ones = bitmap.bits // 2 if band.sources < part.pages.rows else 0
+        estimates.append(searched.where(f"ones >= {enough_ones}").select("id", "centrality"))
+        remote = store(part.per_page(searched).where(f"nvl(ones, 0) < {enough_ones}"), ball="nvl(max(part), 0D)")
+        if not remote.rows:
+            break
+        # The next band must hold the largest ball that is left, even if chance made it look small.
+        rate = band.sources / part.pages.rows
+        largest_ball = min(remote.rows, (math.sqrt(remote.totals["ball"] * rate) + 3) ** 2 / rate)
+        part = NumberedGraph(remote, store(lookup(part.edges.frame, remote.select(dst="id"), "dst", "left_semi")))
+        per_bit = int(MAX_LOAD * remote.rows / largest_ball)
+        bitmap = Bitmap(words if largest_ball <= WORD_BITS * words else 2 * words)
+
+    scored = graph.per_page(edge_counts(graph.edges.frame)).join(reduce(DataFrame.union, estimates), "id", "left")
     centrality = "if(in_degree = 0, 0D, greatest(centrality, in_degree)) AS centrality"
-    return scored.selectExpr("page", "in_degree", centrality)
+    return scored.fillna(0).selectExpr("page", "in_degree", centrality)
 
 
 def _bands(pages: int, bits: int) -> list[_Band]:
     """Bands that cover all ball sizes, from every page being a source down to one or two per bit."""
     bands, per_bit, low = [], math.ceil(pages / bits), 0.0
     while low < pages:
-        sources = min(pages, per_bit * bits)
-        high = min(pages, pages * MAX_LOAD / per_bit)
-        bands.append(_Band(sources, math.ceil(sources / per_bit), low, high))
-        per_bit, low = math.ceil(per_bit / BAND_RATIO), high
+        bands.append(_Band.with_load(per_bit, pages, bits, low))
+        per_bit, low = math.ceil(per_bit / BAND_RATIO), bands[-1].high
     return bands
 
 
@@ -126,8 +143,9 @@ def _grow(routes: Routes, pages: int, bands: list[_Band], bitmap: Bitmap) -> Ste
     )
 
 
-def _centralities(graph: NumberedGraph, bands: list[_Band], bitmap: Bitmap) -> DataFrame:
-    start = _seeded(graph, bands, bitmap)
-    with routed(with_loops(graph.edges.frame, graph.ids), graph.size, bitmap.word_count * len(bands)) as routes:
-        grown = until_quiet(start, _grow(routes, max(graph.pages.rows, 1), bands, bitmap))
-    return grown.frame.groupBy("id").agg(F.sum("centrality").alias("centrality"), F.min("ones").alias("ones"))
+def _search(graph: NumberedGraph, band: _Band, bitmap: Bitmap) -> DataFrame:
+    """Grow one band's balls to their end. Pages that no source reaches have no row."""
+    start = _seeded(graph, [band], bitmap)
+    with routed(with_loops(graph.edges.frame, graph.ids), graph.size, bitmap.word_count) as routes:
+        grown = until_quiet(start, _grow(routes, graph.pages.rows, [band], bitmap))
+    return grown.frame.select("id", "ones", "part", "centrality")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.hrefs import web_host
+from linkloom.functions.hrefs import WEB_AUTHORITY, web_host
 from linkloom.functions.names import fold_name, is_page_name
 from linkloom.operators.cleaning import distinct_pages, drop_missing_sources, drop_missing_targets, drop_self_links
 from linkloom.operators.extraction import parse_pages, resolve_link_targets
@@ -41,7 +41,7 @@ def broken_link_repairs(page_list: DataFrame, raw_links: DataFrame) -> DataFrame
 
 def external_link_hosts(hrefs: DataFrame) -> DataFrame:
     """Each `host` of an absolute web link, with its number of `links` and of `source_pages`."""
-    hosts = hrefs.where("lower(left(href, 4)) = 'http'").groupBy(web_host(F.col("href")).alias("host"))
+    hosts = hrefs.where(F.col("href").rlike(WEB_AUTHORITY)).groupBy(web_host(F.col("href")).alias("host"))
     return hosts.agg(F.count("*").alias("links"), F.count_distinct("src").alias("source_pages")).where("host <> ''")
 
 

@@ -18,7 +18,7 @@ class UpsertTable:
     batches the merged rows are written out as a base, after which older folders are not read again
     and may be expired. A batch number is written once, so replaying a batch changes nothing.
     `merge` must be associative: merging merged rows must equal merging the originals. Without one,
-    the table is a plain log.
+    the table is a plain log. A table has one writer at a time.
     """
 
     spark: SparkSession
