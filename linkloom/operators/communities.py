@@ -34,14 +34,26 @@ def link_communities(
     if no clear structure has shown yet. More `moves_per_level` take longer and find better groups.
     """
     ties = store(both_ways(neighbour_pairs(graph.edges.frame)).withColumn("weight", F.lit(1.0)))
+    labels, modularity = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=True)
+    if ties.rows and modularity < CLEAR_STRUCTURE:
+        # Gathering around large nodes is fastest, but can bury a faint structure.
+        other_labels, other = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=False)
+        labels = other_labels if other > modularity else labels
+    return name_groups(graph, labels, "community")
+
+
+def _merge_levels(
+    ids: DataFrame, ties: Measured, moves_per_level: int, min_gain: float, prefer_large: bool
+) -> tuple[DataFrame, float]:
+    """Each `id` with the `label` of its community, and the modularity reached."""
     total_volume = ties.rows
     nodes = _measure_nodes(ties.frame.groupBy(F.expr("src AS id")).agg(F.sum("weight").alias("volume")))
-    labels = graph.ids.withColumn("label", F.col("id"))
+    labels = ids.withColumn("label", F.col("id"))
     modularity = _modularity(nodes, total_volume, total_volume) if total_volume else 0.0
 
     seeds, weak_levels = count(), 0
     while ties.rows and weak_levels <= (EXTRA_TRIES if modularity < CLEAR_STRUCTURE else 0):
-        groups = _group_nodes(nodes, ties, total_volume, list(islice(seeds, moves_per_level)))
+        groups = _group_nodes(nodes, ties, total_volume, list(islice(seeds, moves_per_level)), prefer_large)
         crossing = relabel_edges(ties.frame, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         merged_ties = store(crossing, weight="nvl(sum(weight), 0D)")
         merged_nodes = _measure_nodes(groups.frame.groupBy(F.expr("label AS id")).agg(F.sum("volume").alias("volume")))
@@ -51,7 +63,7 @@ def link_communities(
             moved = lookup(labels, groups.select(label="id", new_label="label"), "label", "left")
             labels = checkpoint(moved.selectExpr("id", "nvl(new_label, label) AS label")).frame
             nodes, ties, modularity = merged_nodes, merged_ties, modularity + gain
-    return name_groups(graph, labels, "community")
+    return labels, modularity
 
 
 def _measure_nodes(nodes: DataFrame) -> Measured:
@@ -62,16 +74,16 @@ def _modularity(nodes: Measured, crossing_weight: float, total_volume: int) -> f
     return 1 - crossing_weight / total_volume - nodes.totals["squares"] / total_volume**2
 
 
-def _group_nodes(nodes: Measured, ties: Measured, total_volume: int, seeds: list[int]) -> Measured:
+def _group_nodes(nodes: Measured, ties: Measured, total_volume: int, seeds: list[int], prefer_large: bool) -> Measured:
     """Start each node in a group of its own and make one move per seed. Returns (id, volume, label).
 
-    All nodes move at once. So that pairs do not keep swapping places, the first move only leads to
-    larger nodes, and a random quarter of the nodes sits out each later one.
+    All nodes move at once. So that pairs do not keep swapping places, the first move only leads up
+    in one order, by size or else random, and a random quarter of the nodes sits out each later one.
     """
     with routed(ties.frame, nodes.rows + ties.rows) as routes:
         state = nodes.frame.selectExpr("id", "volume", "id AS label", "volume AS label_volume")
-        to_larger = f"(offer_volume, xxhash64({seeds[0]}, offer)) > (label_volume, xxhash64({seeds[0]}, label))"
-        groups = _move(routes, state, total_volume, to_larger)
+        place = f"(if({prefer_large}, {{0}}_volume, 0), xxhash64({seeds[0]}, {{0}}))"
+        groups = _move(routes, state, total_volume, f"{place.format('offer')} > {place.format('label')}")
         for seed in seeds[1:]:
             volumes = groups.frame.groupBy("label").agg(F.sum("volume").alias("label_volume"))
             state = lookup(groups.frame, checkpoint(volumes), "label")

@@ -162,6 +162,12 @@ def test_a_hub_does_not_swallow_the_cliques_around_it(spark, clique_count):
     assert brute.modularity(edges, found) == pytest.approx(max(brute.modularity(edges, best) for best in with_hub))
 
 
+def test_a_faint_structure_beside_a_hub_is_found(spark):
+    edges = {("a", "b"), *product("abde", "c")}
+    found = link_communities(graph_of(spark, edges)).select("page", "community")
+    assert_rows(found, zip("abcde", "aaccc"))
+
+
 def test_betweenness_is_exact_when_everything_is_drawn(spark):
     edges = random_edges(names("page", 25), 70)
     assert_rows(betweenness(graph_of(spark, edges), source_words=1), brute.betweenness(ends_of(edges), edges).items())
