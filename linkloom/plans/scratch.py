@@ -7,7 +7,7 @@ decisions (broadcast or shuffle, stop or go on) cost no further job.
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlparse
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,14 +55,18 @@ class Measured:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder on storage that every executor can reach."""
+    """This application's own folder on storage that every executor can reach.
+
+    A session that runs in one process and names no folder uses Spark's own session folder, which
+    Spark removes when it stops.
+    """
     context = spark.sparkContext
     named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if current and (not named or urlparse(named).path.rstrip("/") in current):
         return current
-    if not named and not context.master.startswith("local"):
+    if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="linkloom-"))
+    context.setCheckpointDir(named or f"file:{SparkFiles.getRootDirectory()}")
     return context.getCheckpointDir()
 
 
@@ -118,7 +123,9 @@ def checkpoint(frame: DataFrame, columns: Sequence[str] = (), /, **totals: str)
 
 
 def _measure(frame: DataFrame, write: Callable[[DataFrame], DataFrame], totals: Mapping[str, str]) -> Measured:
-    payloads = {field.name: size for field in frame.schema if (size := _payload_bytes(field))}
+    payloads = {
+        field.name: size for field in frame.schema if (size := _payload_bytes(f"`{field.name}`", field.dataType))
+    }
     aggregates = {"_rows": "count(*)", **{f"_bytes_{name}": f"sum({size})" for name, size in payloads.items()}}
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {**aggregates, **totals}.items()]
     observation = Observation()
@@ -128,15 +135,17 @@ def _measure(frame: DataFrame, write: Callable[[DataFrame], DataFrame], totals:
     return Measured(written, seen["_rows"], sizes, {name: seen[name] for name in totals})
 
 
-def _payload_bytes(field: T.StructField) -> str | None:
+def _payload_bytes(value: str, kind: T.DataType, depth: int = 0) -> str | None:
     """SQL for the bytes that a value takes beyond its fixed-width slot."""
-    name, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return f"octet_length({name})"
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"{FIELD_BYTES}L * array_size({name})"
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
-        return f"{FIELD_BYTES}L * array_size({name}) + octet_length(array_join({name}, ''))"
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return f"octet_length(string({name}))"
+        return f"nvl(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        fields = (_payload_bytes(f"{value}.`{field.name}`", field.dataType, depth) for field in kind)
+        return " + ".join([f"{FIELD_BYTES * (len(kind) + 1)}L", *filter(None, fields)])
+    if isinstance(kind, T.ArrayType):
+        slots = f"{FIELD_BYTES}L * nvl(array_size({value}), 0)"
+        item = _payload_bytes(f"item{depth}", kind.elementType, depth + 1)
+        return f"nvl(aggregate({value}, {slots}, (bytes, item{depth}) -> bytes + {item}), 0)" if item else slots
+    if isinstance(kind, T.MapType):
+        return f"nvl(octet_length(string({value})), 0)"
     return None

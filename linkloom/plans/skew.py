@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ SAMPLED_ROWS_PER_SLICE = 50
 SLICE = "_slice"
 HASH_TABLE_BYTES = 64 * 2**20
 TOP_K_SLICES = 256
+REMEMBERED_SEARCHES = 32
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -38,12 +40,20 @@ def fits_broadcast(table: Measured) -> bool:
     return table.size_bytes <= max(threshold, min(8 * threshold, HASH_TABLE_BYTES))
 
 
+def shuffle_strategy(table: Measured) -> str:
+    """The join hint for a table too large to broadcast: hash it if each task's share fits, else sort."""
+    partitions = int(table.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if table.size_bytes <= HASH_TABLE_BYTES * partitions else "merge"
+
+
 class HotKeys:
     """The keys of a table that are too frequent for one task, each with a number of slices.
 
     A sample only decides how rows are spread. No row is dropped, whatever the sample says.
     """
 
+    _recent: deque[tuple[DataFrame, tuple, HotKeys]] = deque(maxlen=REMEMBERED_SEARCHES)
+
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: int, min_slices: int = 2):
         fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
@@ -54,6 +64,18 @@ class HotKeys:
         self._keys = keys
         self._slices = checkpoint(hottest_first.limit(MAX_HOT_KEYS))
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The hot keys of `rows`, from an earlier search if one read the same key columns."""
+        spark, source = rows.sparkSession, rows.select(*keys)
+        terms = (spark, list(keys), hot_key_rows(spark), source.semanticHash())
+        for earlier_source, earlier_terms, found in tuple(cls._recent):
+            if earlier_terms == terms and earlier_source.sameSemantics(source):
+                return found
+        found = cls(rows, keys, hot_key_rows(spark))
+        cls._recent.append((source, terms, found))
+        return found
+
     def __bool__(self) -> bool:
         return self._slices.rows > 0
 
@@ -81,16 +103,15 @@ def lookup(
     """Equi-join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if its measured size allows; otherwise the hot keys of `rows` are salted.
-    Finding them reads the key columns once more, from `keys_like` if that is a cheaper source of the
-    same keys. `how` is inner, left, left_semi or left_anti.
+    The first search for them reads the key columns once more, from `keys_like` if that is a cheaper
+    source of the same keys. `how` is inner, left, left_semi or left_anti.
     """
-    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else list(on)
+    keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else store(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
-    fits_tasks = table.size_bytes <= HASH_TABLE_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if fits_tasks else "merge"
-    hot = HotKeys(rows if keys_like is None else keys_like, keys, hot_key_rows(spark))
+    strategy = shuffle_strategy(table)
+    hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(table.frame.hint(strategy), keys, how)
     return hot.scatter(rows).join(hot.replicate(table.frame).hint(strategy), [*keys, SLICE], how).drop(SLICE)

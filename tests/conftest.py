@@ -32,6 +32,7 @@ def spark(request, tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -50,6 +51,13 @@ def large_scale_plans(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory) -> Tables:
     choice = request.config.getoption("--tables")
@@ -58,7 +66,8 @@ def tables(request, tmp_path_factory) -> Tables:
         return Tables.write(folder)
     if choice == "handmade":
         return Tables.write(folder, **odd_rows.TABLES)
+    data_folder = request.getfixturevalue("data_folder")
     if choice != "mixed":
-        return Tables(Path(os.environ["TEST_DATA_DIR"]) / choice)
-    given = Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+        return Tables(data_folder / choice)
+    given = Tables(data_folder / "sf0.001")
     return Tables.write(folder, **{name: given.rows(name) + rows for name, rows in odd_rows.TABLES.items()})
