@@ -87,6 +87,12 @@ class HotKeys:
         """Copy each row to every slice of its key."""
         return self._with_slice(rows, "explode(sequence(0, nvl(_slices, 1) - 1))")
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", strategy: str = "merge") -> DataFrame:
+        """Join on the keys, with each hot key's `rows` spread over its slices."""
+        if not self:
+            return rows.join(table.hint(strategy), list(self._keys), how)
+        return self.scatter(rows).join(self.replicate(table).hint(strategy), [*self._keys, SLICE], how).drop(SLICE)
+
     def _with_slice(self, rows: DataFrame, choice: str) -> DataFrame:
         same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self._keys))
         tagged = rows.join(F.broadcast(self._slices.frame), same_key, "left")
@@ -110,11 +116,8 @@ def lookup(
     table = table if isinstance(table, Measured) else store(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), keys, how)
-    strategy = shuffle_strategy(table)
     hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
-    if not hot:
-        return rows.join(table.frame.hint(strategy), keys, how)
-    return hot.scatter(rows).join(hot.replicate(table.frame).hint(strategy), [*keys, SLICE], how).drop(SLICE)
+    return hot.join(rows, table.frame, how, shuffle_strategy(table))
 
 
 def lookup_ends(edges: DataFrame, table: Measured, key: str = "id", how: str = "inner") -> DataFrame:
