@@ -5,8 +5,9 @@ text is that on the mixture less `prior` times that on the positives. This estim
 be driven below zero by overfitting, so it is clipped there (Kiryo et al., 2017). The prior comes from
 the top scores of a model that tells positives from the mixture (best-bin estimation; Garg et al., 2021).
 
-Spark computes the features of every text and the score histogram behind the prior. Only the few
-weights are fitted on the driver, from a sample of bounded size.
+Every unlabelled text takes part. They are dealt into random shards of bounded size; each task
+minimises the risk of its shard, and the weights are averaged (Mann et al., 2009). Only the positives,
+which every shard needs, are a sample.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.draws import uniform
 from linkloom.llm import arrays
 from linkloom.llm.columns import spare_name, valid_text
 from linkloom.llm.text_features import FEATURES, feature_batches
-from linkloom.plans.scratch import store
+from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup
 
-SAMPLE_SIZE = 20_000
+MAX_POSITIVES = 20_000
+ROWS_PER_SHARD = 20_000
 THRESHOLD = 0.7
 STEPS = 300
 LEARNING_RATE = 0.05
@@ -64,19 +68,20 @@ class QualityModel:
 def fit_quality_model(
     documents: DataFrame,
     trusted: DataFrame,
-    sample_size: int = SAMPLE_SIZE,
+    max_positives: int = MAX_POSITIVES,
+    rows_per_shard: int = ROWS_PER_SHARD,
     prior: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
     """Learn from unlabelled `documents`, of which those with an id in `trusted` are known to be good.
 
-    Only the text enters the model. The weights are fitted on at most `sample_size` positives and as
-    many unlabelled rows, chosen by hash. The prior is estimated over all rows unless it is given.
+    Only the text enters the model. The weights are fitted on all documents and at most `max_positives`
+    positives, chosen by hash. The prior is estimated over all of both, unless it is given.
 
-    Null texts count as empty and long texts are read whole. Repeated documents count once per row;
-    null, unknown and repeated trusted ids add nothing. Without any positive, nothing speaks against a
-    text, and the model gives every text with words the score 1.
+    Null texts count as empty and long texts are read whole. Copies of a text count once, so a huge
+    group of them cannot tilt the model; null, unknown and repeated trusted ids add nothing. Without any
+    positive, nothing speaks against a text, and the model gives every text with words the score 1.
     """
 
     @F.arrow_udf("array<double>")
@@ -84,19 +89,21 @@ def fit_quality_model(
         for matrix in feature_batches(batches):
             yield arrays.list_array(matrix.ravel(), len(FEATURES) * np.arange(len(matrix) + 1))
 
-    rows = store(documents.select(F.col(id_column).alias("id"), features_of(valid_text(text_column)).alias("features")))
-    positives = store(lookup(rows.frame, trusted.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi"))
-    if not positives.rows:
+    own_id, text = F.col(id_column).alias("id"), valid_text(text_column)
+    rows = store(documents.select(own_id, F.xxhash64(text).alias("key"), features_of(text).alias("features"))).frame
+    marked = lookup(rows, trusted.select(own_id, F.lit(True).alias("is_trusted")).distinct(), "id", "left")
+    distinct = marked.groupBy("key", "features").agg(F.expr("count(is_trusted) > 0 AS is_trusted"))
+    texts = store(distinct, positives="count_if(is_trusted)")
+    if not texts.totals["positives"]:
         always = np.append(np.zeros(2 * len(FEATURES)), np.inf)
         return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), always, 1.0)
 
-    good, mixed = _sample(positives.frame, sample_size), _sample(rows.frame, sample_size)
+    good = _sample_of_positives(texts, max_positives)
     model = QualityModel(good.mean(axis=0), np.maximum(good.std(axis=0), MIN_DEVIATION), np.zeros(0), 1.0)
-    good, mixed = model.inputs(good), model.inputs(mixed)
+    shards = texts.frame.selectExpr(f"pmod(key, {math.ceil(texts.rows / rows_per_shard)}) AS shard", "features")
     if prior is None:
-        discriminator = replace(model, weights=_descend(_discrimination_gradient(good, mixed), good.shape[1]))
-        prior = _estimate_prior(_histogram(positives.frame, discriminator), _histogram(rows.frame, discriminator))
-    return replace(model, weights=_descend(_risk_gradient(good, mixed, prior), good.shape[1]), prior=prior)
+        prior = _estimate_prior(*_histograms(texts.frame, _fitted(model, good, shards, _discrimination_gradient)))
+    return _fitted(replace(model, prior=prior), good, shards, partial(_risk_gradient, prior=prior))
 
 
 def score_quality(
@@ -125,22 +132,40 @@ def keep_good(
     return scored.where("predicted = 1").select(f"{row}.*")
 
 
-def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("id", "features")).limit(size).toArrow()
-    return _matrix(chosen["features"].combine_chunks())
+def _sample_of_positives(texts: Measured, size: int) -> np.ndarray:
+    """At most `size` rows. Thinning them first keeps every task from sending that many."""
+    draw = F.expr(uniform("key"))
+    thinned = texts.frame.where(F.col("is_trusted") & (draw < (size + 10 * math.sqrt(size)) / texts.totals["positives"]))
+    return _matrix(thinned.orderBy(draw).limit(size).toArrow()["features"].combine_chunks())
 
 
-def _histogram(rows: DataFrame, model: QualityModel) -> np.ndarray:
-    """How many rows fall into each bin of scores, the highest bin first."""
+def _fitted(model: QualityModel, good: np.ndarray, shards: DataFrame, objective: Callable[..., Gradient]) -> QualityModel:
+    """The model with the mean of the weights that minimise `objective(good, mixed)` on each shard."""
+    positives = shards.sparkSession.sparkContext.broadcast(model.inputs(good))
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        features = _matrix(shard["features"].combine_chunks())
+        mixed = model.inputs(features[np.lexsort(features.T)])
+        weights = _descend(objective(positives.value, mixed), mixed.shape[1])
+        return pa.table({"input": np.arange(len(weights)), "weight": weights, "size": [len(shard)] * len(weights)})
+
+    fits = shards.groupBy("shard").applyInArrow(fit_shard, "input bigint, weight double, size bigint")
+    means = fits.groupBy("input").agg(F.expr("sum(weight * size) / sum(size)")).collect()
+    return replace(model, weights=np.array([weight for _, weight in sorted(means)]))
+
+
+def _histograms(texts: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """How many positives, and how many of all texts, fall into each bin of scores, the highest bin first."""
 
     @F.arrow_udf("int")
     def bin_of(features: pa.Array) -> pa.Array:
         return pa.array(((1 - model.scores(_matrix(features))) * SCORE_BINS).astype(np.int32))
 
-    counts = np.zeros(SCORE_BINS + 1)
-    for index, count in rows.select(bin_of("features").alias("bin")).groupBy("bin").count().collect():
-        counts[index] = count
-    return counts
+    bins = texts.select(bin_of("features").alias("bin"), "is_trusted").groupBy("bin")
+    good, mixed = np.zeros((2, SCORE_BINS + 1))
+    for index, trusted, count in bins.agg(F.count_if("is_trusted"), F.count("*")).collect():
+        good[index], mixed[index] = trusted, count
+    return good, mixed
 
 
 def _estimate_prior(good_counts: np.ndarray, mixed_counts: np.ndarray) -> float:
