@@ -24,16 +24,18 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος".split(),
 }
-# Forms of address that announce a name.
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Señor", "Señora")
+# Forms of address that announce a name. Only the short ones may end in a full stop.
+SHORT_TITLES = ("Dr", "Mme", "Mr", "Mrs", "Ms", "Prof")
+TITLES = (*SHORT_TITLES, "Frau", "Herr", "Madame", "Miss", "Monsieur", "Señor", "Señora")
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 NOT_IN_NUMBER = r"(?<!\d[.,])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+ANY_TITLE = "|".join([*(rf"{title}\." for title in SHORT_TITLES), *TITLES])
 FULL_NAME = (
-    rf"(?=\p{{Lu}}){WORD_START}(?:(?:{'|'.join(TITLES)})\.? (?:{CAPITALISED} )?|({ANY_GIVEN_NAME}) (?!\1{WORD_END}))"
+    rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{ANY_TITLE}) ){{1,3}}(?:{CAPITALISED} )?|({ANY_GIVEN_NAME}) (?!\1{WORD_END}))"
     rf"{CAPITALISED}{WORD_END}"
 )
 
@@ -54,7 +56,7 @@ DETECTORS = (
         r"(?=[A-Za-z_+/-]{0,64}\d|\w{32})[\w+/-]{8,}+",
     ),
     Detector("secret", r"(?:AKIA|ASIA|gh[opsru]_|sk-|xox[abp]-)", r"[\w-]{16,}+"),
-    Detector("card", NOT_IN_NUMBER, r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
+    Detector("card", NOT_IN_NUMBER, r"\d{16}|(?:2[2-7]|[3-6]\d)\d\d(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Detector("ssn", NOT_IN_NUMBER, r"\d{3}-\d\d-\d{4}"),
     Detector("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
     Detector("phone", r"\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)[ .-]?", r"(?:\(\d{1,4}\)|\d\d)(?:[ .-]?\d){5,10}(?!\.\d)"),
