@@ -17,6 +17,7 @@ from linkloom.llm.columns import ascii_lower, text_or_empty
 from linkloom.plans.scratch import store
 from linkloom.plans.skew import fits_broadcast, shuffle_strategy
 
+# Room for some thirty billion documents. Only the words that are hit take any space.
 COUNTING_WORDS = 2**40
 
 
