@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph, both_ways, neighbour_pairs
-from linkloom.plans.iteration import routed, until_quiet, with_loops
+from linkloom.plans.frontier import spread
 from linkloom.plans.scratch import store
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -44,13 +44,12 @@ def dense_core(graph: NumberedGraph, k: int = 8) -> DataFrame:
     A page left with fewer than `k` neighbours tells them once and leaves, until no more do.
     """
     pairs = store(neighbour_pairs(graph.edges.frame))
-    degrees = graph.ids.join(neighbour_counts(pairs.frame), "id", "left").fillna(0)
-    aggregates = [
-        F.expr("max(if(own AND NOT active, neighbours, NULL)) AS neighbours"),
-        F.expr("sum(if(own, core_neighbours, -1)) AS core_neighbours"),
-        F.expr(f"sum(if(own, core_neighbours, -1)) < {k} AS active"),
-    ]
-    with routed(with_loops(both_ways(pairs.frame), graph.ids), graph.pages.rows + 2 * pairs.rows) as routes:
-        start = degrees.selectExpr("*", "neighbours AS core_neighbours", f"neighbours < {k} AS active")
-        core = until_quiet(start, lambda state: routes.relay(state).agg(*aggregates).where("neighbours IS NOT NULL"))
-    return graph.per_page(core.frame, "inner").select("page", "neighbours", "core_neighbours")
+    start = neighbour_counts(pairs.frame).selectExpr("*", "neighbours AS remaining", f"neighbours < {k} AS active")
+
+    def update(pages: DataFrame, hop: int) -> DataFrame:
+        leaves = f"remaining >= {k} AND remaining - lost < {k} AS active"
+        return pages.selectExpr("id", "neighbours", "remaining - lost AS remaining", leaves)
+
+    peeled = spread(both_ways(pairs.frame), 2 * pairs.rows, start, [F.expr("count_if(NOT own) AS lost")], update)
+    core = graph.per_page(peeled.where(f"remaining >= {k}"), "inner")
+    return core.selectExpr("page", "neighbours", "remaining AS core_neighbours")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph, number_graph
 from linkloom.operators.cleaning import add_missing_targets, distinct_pages, drop_missing_sources, drop_self_links
-from linkloom.operators.pagerank import STEPS, TELEPORT, RankWalk, Surfer, rank_ids, rank_walk
+from linkloom.operators.pagerank import STEPS, Surfer, rank_ids
 from linkloom.plans.iteration import STEPS_PER_CHECKPOINT, repeat, routed
 from linkloom.plans.lanes import score_per_key
 from linkloom.plans.scratch import checkpoint, store
@@ -39,21 +39,13 @@ def trust_rank(graph: NumberedGraph, trusted: DataFrame) -> DataFrame:
 def topic_pagerank(graph: NumberedGraph, trusted: DataFrame, steps: int = STEPS) -> DataFrame:
     """One PageRank per `topic` of `trusted`, with jumps going to that topic's pages. Zeros are left out."""
     seeds = graph.with_ids(trusted.where("topic IS NOT NULL").select("topic", "page"))
-    ranks = _personalised(graph, seeds, "topic", lambda walk: walk.run(steps))
-    return graph.with_names(ranks, page="id").selectExpr("topic", "page", "score AS rank")
-
 
-def local_pagerank(
-    graph: NumberedGraph, origins: DataFrame, error: float = 0.0005, min_score: float = 0.00125
-) -> DataFrame:
-    """The pages on which a reader who keeps returning to one `origin` spends at least `min_score`.
+    def score(seed_bits: DataFrame, lanes: list[str]) -> DataFrame:
+        surfers = [Surfer(lane, jumps_to=f"getbit(seed_bits, {index}) = 1") for index, lane in enumerate(lanes)]
+        return rank_ids(graph, steps, surfers, graph.ids.join(seed_bits, "id", "left"))
 
-    Each `score` is within `error` of the limit. A step shrinks the remaining distance by the
-    probability of following a link, and one page holds at most half of that distance.
-    """
-    seeds = graph.with_ids(origins.select("page")).withColumnRenamed("page", "origin")
-    scores = _personalised(graph, seeds, "origin", lambda walk: walk.converge(2 * error * TELEPORT / (1 - TELEPORT)))
-    return graph.with_names(scores.where(f"score >= {min_score!r}D"), page="id").select("origin", "page", "score")
+    ranks = score_per_key(checkpoint(seeds.select("topic", "id")).frame, "topic", score)
+    return graph.with_names(ranks, page="id").selectExpr("topic", "page", "score AS rank")
 
 
 def hubs_and_authorities(graph: NumberedGraph, passes: int = STEPS) -> DataFrame:
@@ -96,13 +88,3 @@ def missing_target_effect(page_list: DataFrame, raw_links: DataFrame) -> DataFra
     both = checkpoint(ranks.select("page", "closed_rank", "rank"), total="sum(rank)")
     scaled = both.frame.selectExpr("page", "closed_rank", f"rank / {both.totals['total'] or 1.0!r}D AS open_rank")
     return scaled.withColumn("ratio", F.expr("open_rank / closed_rank"))
-
-
-def _personalised(graph: NumberedGraph, seeds: DataFrame, key: str, advance: Callable[[RankWalk], None]) -> DataFrame:
-    def score(seed_bits: DataFrame, lanes: list[str]) -> DataFrame:
-        surfers = [Surfer(lane, jumps_to=f"getbit(seed_bits, {index}) = 1") for index, lane in enumerate(lanes)]
-        with rank_walk(graph, surfers, graph.ids.join(seed_bits, "id", "left")) as walk:
-            advance(walk)
-        return walk.ranks
-
-    return score_per_key(checkpoint(seeds.select(key, "id")).frame, key, score)

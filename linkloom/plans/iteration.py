@@ -82,11 +82,12 @@ class Routes:
 
 
 @contextmanager
-def routed(edges: DataFrame, rows: int, state_columns: int = 1) -> Iterator[Routes]:
+def routed(edges: DataFrame, rows: int, state_columns: int = 1, ordered: bool = False) -> Iterator[Routes]:
     """Cache about `rows` edges (src, dst, ...) for a loop. Materialise results before leaving.
 
     Adaptive execution is off inside the block: it would forget the state's partitioning at each
-    checkpoint, and the partition count and skew handling are already settled here.
+    checkpoint, and the partition count and skew handling are already settled here. With `ordered`,
+    a filter on the sender skips whole batches of the cache.
     """
     spark = edges.sparkSession
     partitions = partitions_for(spark, rows * math.ceil(state_columns / 8))
@@ -101,7 +102,8 @@ def routed(edges: DataFrame, rows: int, state_columns: int = 1) -> Iterator[Rout
     }
     with session_settings(spark, settings):
         hot = _hot_senders(edges, rows, partitions)
-        cached = (hot.scatter(edges).repartition("id", SLICE) if hot else edges.repartition("id")).persist()
+        dealt = hot.scatter(edges).repartition("id", SLICE) if hot else edges.repartition("id")
+        cached = (dealt.sortWithinPartitions("id") if ordered else dealt).persist()
         try:
             yield Routes(cached, hot)
         finally:

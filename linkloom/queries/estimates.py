@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import distances, rank_variants, sketches
+from linkloom.operators import distances, sketches
 from linkloom.operators.betweenness import betweenness
+from linkloom.operators.local_rank import local_pagerank
 from linkloom.plans.scratch import new_folder
 from linkloom.queries.inputs import crawl_graph, stored_snapshot
 from linkloom.sources.folders import publish_table
@@ -30,7 +31,7 @@ def approx_rank_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_local_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """For each trusted page alone, the pages that matter most from its point of view."""
-    return rank_variants.local_pagerank(crawl_graph(spark, tables), read_table(spark, tables, "trusted_pages"))
+    return local_pagerank(crawl_graph(spark, tables), read_table(spark, tables, "trusted_pages"))
 
 
 def approx_distance_profile(spark: SparkSession, tables: str) -> DataFrame:
