@@ -1,10 +1,12 @@
-"""Betweenness from a sample of shortest paths.
-
-1. One bit-parallel search from hundreds of random sources gives their distances to every page. That
-   fixes the total betweenness, since a shortest path of length d passes through d - 1 pages.
-2. Pairs are drawn evenly from all that were found connected. A backward pass over the same bitmaps
-   keeps just the edges on their shortest paths.
-3. Brandes' path counting, on that small graph, shares out the total.
+"""Betweenness from a weighted sample of sources, which grows until its error is small enough.
+
+1. Sketches estimate, for every page, how many pages its shortest paths pass through. Sources are drawn
+   in proportion to that weight (priority sampling; Duffield and others, 2007), so the few that may
+   carry the total are certain to be drawn, and those that carry nothing never are.
+2. One bit-parallel search gives the distances from a batch of sources, and so each source's exact
+   total. Brandes' path counting shares it out, over the shortest paths to some of the source's targets.
+3. Batches are added until the standard errors of the total and of every page are within a third of
+   what is allowed, or all sources are used.
 """
 
 from __future__ import annotations
@@ -14,107 +16,158 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.draws import uniform
 from linkloom.graph import NumberedGraph, reversed_edges
-from linkloom.operators.bit_search import Bitmap, shuffled
-from linkloom.plans.iteration import repeat, routed, with_loops
-from linkloom.plans.scratch import Measured, checkpoint
+from linkloom.operators.balls import grow_balls
+from linkloom.operators.bit_search import Bitmap, search_levels
+from linkloom.plans.frontier import Send, sending
+from linkloom.plans.ordering import with_row_number
+from linkloom.plans.scratch import Measured, checkpoint, store
+from linkloom.plans.skew import lookup
 
 SOURCE_WORDS = 8
-SAMPLED_PAIRS = 20_000
-
-
-def betweenness(graph: NumberedGraph, source_words: int = SOURCE_WORDS, pairs: int = SAMPLED_PAIRS) -> DataFrame:
+PAIRS_PER_BATCH = 20_000
+STANDARD_ERRORS = 3
+WEIGHT_PRECISION = 8
+# A sketch of that precision lists up to 24 pages exactly. In a larger ball it may overlook about a hundredth.
+EXACT_BALL, OVERLOOKED_SHARE = 24, 0.01
+
+
+def betweenness(
+    graph: NumberedGraph,
+    source_words: int = SOURCE_WORDS,
+    pairs: int = PAIRS_PER_BATCH,
+    relative_error: float = 0.1,
+    absolute_error: float = 0.02,
+) -> DataFrame:
     """Each page's estimated `betweenness`: its share of the shortest paths between two other pages.
 
-    It is exact if at most 64 * `source_words` pages have links and at most `pairs` pairs are connected.
+    The total may be off by `relative_error`, and a page by that plus `absolute_error`. A page that no
+    shortest path passes gets exactly 0. A batch has 64 * `source_words` sources and about `pairs` pairs.
     """
     bitmap, pages = Bitmap(source_words), graph.pages.rows
-    linking = graph.per_page(graph.edges.frame.selectExpr("src AS id").distinct(), "left_semi")
-    drawn = checkpoint(shuffled(linking))
-    levels = _search(graph, drawn.frame.where(f"draw < {bitmap.bits}").selectExpr("id", "draw AS bit"), bitmap)
-
-    found = [later.totals["pairs"] - earlier.totals["pairs"] for earlier, later in zip(levels, levels[1:])]
-    pages_passed = sum(passed * count for passed, count in enumerate(found))
-    if not pages_passed:
+    sources = _sources_in_drawing_order(graph)
+    if not sources.rows:
         return graph.pages.frame.selectExpr("page", "0D AS betweenness")
-    total = pages_passed * max(1.0, drawn.rows / bitmap.bits) / ((pages - 1) * (pages - 2))
 
-    targets = _draw_targets(levels, bitmap, pairs / sum(found[1:]))
-    credits = checkpoint(_credits(_path_edges(graph, levels, targets, bitmap), targets, bitmap), total="sum(credit)")
-    scale = total / credits.totals["total"]
-    return graph.per_page(credits.frame).selectExpr("page", f"nvl(credit * {scale!r}D, 0D) AS betweenness")
+    all_pairs, batches = float(max(1, (pages - 1) * (pages - 2))), []
+    for first in range(0, sources.rows, bitmap.bits):
+        drawn = min(sources.rows, first + bitmap.bits)
+        batch = sources.frame.where(f"draw >= {first} AND draw < {drawn}").selectExpr("id", f"int(draw - {first}) bit")
+        credits = _credits(graph, batch, bitmap, pairs / (drawn - first))
+        batches.append(credits.selectExpr(f"bit + {first}L AS draw", "id", "credit"))
+        known = reduce(DataFrame.union, batches)
+        estimates, is_sure = _estimate(sources, drawn, known, relative_error, absolute_error * all_pairs)
+        if is_sure:
+            break
+    return graph.per_page(estimates).selectExpr("page", f"nvl(estimate / {all_pairs!r}D, 0D) AS betweenness")
+
+
+def _sources_in_drawing_order(graph: NumberedGraph) -> Measured:
+    """Rows (id, weight, ticket, draw) for the pages that may reach another over a third, lowest ticket first."""
+    overlooked = f"if(last_hop > 1 AND ball > {EXACT_BALL}, {OVERLOOKED_SHARE}D * ball, 0D)"
+    balls = graph.per_page(grow_balls(graph, WEIGHT_PRECISION, outward=True), "inner")
+    weighed = balls.selectExpr("id", "page", f"greatest(passed, 0D) + {overlooked} AS weight").where("weight > 0")
+    tickets = weighed.selectExpr("id", "weight", f"{uniform('page')} / weight AS ticket")
+    return store(with_row_number(store(tickets).frame, ["ticket", "id"], "draw"))
+
+
+def _estimate(
+    sources: Measured, drawn: int, credits: DataFrame, relative_error: float, absolute_error: float
+) -> tuple[DataFrame, bool]:
+    """Each page's `estimate` from the credits of the first `drawn` sources, and whether all are sure enough.
+
+    A source that any ticket would have drawn stands for itself. Each of the others, scaled by its
+    weight, is an estimate of all others together; their spread gives the standard error.
+    """
+    cut = sources.frame.selectExpr(f"nvl(min(if(draw >= {drawn}, ticket, NULL)), double('inf'))").first()[0]
+    marked = sources.frame.withColumn("is_certain", F.col("weight") * cut >= 1)
+    sample = checkpoint(marked.where(f"draw < {drawn}"), ["draw", "weight", "is_certain"], lucky="count_if(NOT is_certain)")
+    rest = marked.selectExpr("sum(if(is_certain, 0D, weight))").first()[0]
+    lucky = max(1, sample.totals["lucky"])
+
+    # The total is treated as one more page, without an id.
+    with_total = credits.selectExpr("draw", "explode(array(id, NULL)) AS id", "credit")
+    summed = with_total.groupBy("draw", "id").agg(F.sum("credit").alias("credit"))
+    scaled = f"if(is_certain, 0D, credit * {rest!r}D / weight)"
+    spread = f"sum(pow({scaled}, 2)) - pow(sum({scaled}), 2) / {lucky}"
+    estimated = lookup(summed, sample, "draw").groupBy("id").agg(
+        F.expr(f"sum(if(is_certain, credit, {scaled} / {lucky})) AS estimate"),
+        F.expr(f"sqrt(greatest({spread}, 0D) / {lucky * max(1, lucky - 1)}) AS error"),
+    )
+    too_wide = f"{STANDARD_ERRORS} * error > {absolute_error!r}D + {relative_error!r}D * estimate"
+    of_total = {name: f"nvl(max(if(id IS NULL, {name}, NULL)), 0D)" for name in ("estimate", "error")}
+    table = checkpoint(estimated, unsure=f"count_if({too_wide})", **of_total)
+    # A sample that shows no spread, or nothing at all, may still have missed a source.
+    total_error = max(table.totals["error"], rest / lucky)
+    is_sure = not table.totals["unsure"] and STANDARD_ERRORS * total_error <= relative_error * table.totals["estimate"]
+    return table.frame.select("id", "estimate"), is_sure
 
 
-def _search(graph: NumberedGraph, sources: DataFrame, bitmap: Bitmap) -> list[Measured]:
-    """The state at each distance from 0. Its `active` rows are those that some source has just reached."""
-    levels = []
-    with routed(with_loops(graph.edges.frame, graph.ids), graph.size, bitmap.word_count) as routes:
-        state, widen = bitmap.seeded(sources), bitmap.widening(routes)
-        while (level := checkpoint(state, pairs="sum(ones)", active="count_if(active)")).totals["active"]:
-            levels.append(level)
-            state = widen(level.frame).selectExpr("* EXCEPT (ones_before)", "ones > ones_before AS active")
-    return levels
+def _credits(graph: NumberedGraph, sources: DataFrame, bitmap: Bitmap, targets_per_source: float) -> DataFrame:
+    """Rows (bit, id, credit): how many of a source's shortest paths pass through a page, one per target."""
+    levels = search_levels(graph, sources, bitmap)
+    targets = _draw_targets(levels, bitmap, targets_per_source)
+    with sending(reversed_edges(graph.edges.frame), graph.size, bitmap.word_count) as send_back:
+        layers = _path_edges(send_back, levels, targets, bitmap)
+        return checkpoint(_share_out(layers, _count_paths(sources, layers), targets)).frame
 
 
-def _draw_targets(levels: list[Measured], bitmap: Bitmap, rate: float) -> Measured:
-    """Rows (id, bit, distance) for connected pairs at least two clicks apart, each drawn with chance `rate`.
+def _draw_targets(levels: list[DataFrame], bitmap: Bitmap, per_source: float) -> DataFrame:
+    """Rows (id, bit, distance, worth): for each source, about so many of the pages two or more clicks away.
 
-    A page draws a run of consecutive bits at a random place, so the undrawn pairs are never listed.
+    A shortest path of length d passes d - 1 pages. The worth scales that sum over a source's drawn
+    targets up to its sum over all of them.
     """
-    chance = "pmod(xxhash64(1, id), 1000000000000) / 1e12"
-    run = f"int(least({bitmap.bits}, {rate * bitmap.bits!r}D + {chance}))"
-    history = reduce(
-        DataFrame.union,
-        (
-            level.frame.where("active").selectExpr("id", *bitmap.words, f"{distance} AS distance")
-            for distance, level in enumerate(levels)
-        ),
-    )
-    draws = history.where(f"{run} > 0").selectExpr("*", f"explode(sequence(1, {run})) AS offset")
-    draws = draws.selectExpr("*", f"int(pmod(hash(id) + bigint(offset), {bitmap.bits})) AS bit")
-    reached = draws.where(f"getbit(array({', '.join(bitmap.words)})[int(bit DIV 64)], bit % 64) = 1")
-    targets = reached.groupBy("id", "bit").agg(F.min("distance").alias("distance")).where("distance > 1")
-    return checkpoint(targets, farthest="max(distance)")
-
-
-def _path_edges(graph: NumberedGraph, levels: list[Measured], targets: Measured, bitmap: Bitmap) -> Measured:
-    """The edges of all shortest paths to the targets, between nodes numbered id * bits + bit."""
-    any_bit = " | ".join(bitmap.words)
-    layers = []
-    with routed(reversed_edges(graph.edges.frame), graph.size, bitmap.word_count) as routes:
-        for distance in range(targets.totals["farthest"], 0, -1):
-            wanted = targets.frame.where(f"distance = {distance}").selectExpr("id", *bitmap.from_bit())
-            if layers:
-                wanted = wanted.union(layers[-1].selectExpr("src", *bitmap.words))
-            asked = routes.send(wanted.groupBy("id").agg(*bitmap.united()))
-            nearer = levels[distance - 1].frame.where("active")
-            nearer = nearer.selectExpr("id AS dst", *(f"{word} AS has_{word}" for word in bitmap.words))
-            layer = asked.join(nearer.hint("shuffle_hash"), "dst").selectExpr(
-                "dst AS src", "id AS dst", *(f"{word} & has_{word} AS {word}" for word in bitmap.words)
+    rings = reduce(DataFrame.union, (level.selectExpr("*", f"{hops} distance") for hops, level in enumerate(levels)))
+    pairs = bitmap.set_bits(store(rings.where("distance > 1").hint("rebalance")).frame, "id", "distance")
+    totals = checkpoint(pairs.groupBy("bit").agg(F.expr("count(*) AS pairs"), F.expr("sum(distance - 1) AS passed")))
+    drawn = lookup(pairs, totals, "bit").where(f"{uniform('id, bit')} * pairs <= {per_source!r}D")
+    worth = "passed / sum(distance - 1) OVER (PARTITION BY bit) AS worth"
+    return checkpoint(drawn.selectExpr("id", "bit", "distance", worth)).frame
+
+
+def _path_edges(send_back: Send, levels: list[DataFrame], targets: DataFrame, bitmap: Bitmap) -> list[DataFrame]:
+    """For each distance from 1, the edges (src, dst, bit) that end there on a shortest path to a target."""
+    targets_at = dict(targets.groupBy("distance").count().collect())
+    layers: list[Measured] = []
+    for distance in range(max(targets_at, default=0), 0, -1):
+        wanted = targets.where(f"distance = {distance}").selectExpr("id", *bitmap.from_bit())
+        count = targets_at.get(distance, 0)
+        if layers:
+            wanted, count = wanted.union(layers[-1].frame.select("src", *bitmap.words)), count + layers[-1].rows
+        asked = send_back(wanted.groupBy("id").agg(*bitmap.united()), count)
+        nearer = levels[distance - 1].selectExpr("id AS dst", *bitmap.each("{word} AS has_{word}"))
+        layer = asked.join(nearer.hint("shuffle_hash"), "dst").selectExpr(
+            "dst AS src", "id AS dst", *bitmap.each("{word} & has_{word} AS {word}")
+        )
+        layers.append(checkpoint(layer.where(bitmap.any())))
+    return [bitmap.set_bits(layer.frame, "src", "dst") for layer in reversed(layers)]
+
+
+def _count_paths(sources: DataFrame, layers: list[DataFrame]) -> list[Measured]:
+    """For each distance from 0, rows (id, bit, paths): the number of shortest paths from each source."""
+    counted = [checkpoint(sources.selectExpr("id", "bit", "1D AS paths"))]
+    for layer in layers:
+        arriving = lookup(layer, counted[-1].select("bit", "paths", src="id"), ["src", "bit"])
+        counted.append(checkpoint(arriving.groupBy(F.expr("dst AS id"), "bit").agg(F.sum("paths").alias("paths"))))
+    return counted
+
+
+def _share_out(layers: list[DataFrame], counted: list[Measured], targets: DataFrame) -> DataFrame:
+    """Hand each target's worth back along its shortest paths, farthest first. Returns (bit, id, credit)."""
+    credits, beyond = [targets.limit(0).selectExpr("bit", "id", "worth AS credit")], None
+    for distance in range(len(layers), 0, -1):
+        parts = [counted[distance].frame, targets.where(f"distance = {distance}").selectExpr("*", "0D AS onward")]
+        if beyond:
+            leaving = lookup(layers[distance], beyond.select("bit", "per_path", dst="id"), ["dst", "bit"])
+            parts.append(leaving.selectExpr("src AS id", "bit", "per_path AS onward"))
+        gathered = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        beyond = checkpoint(
+            gathered.groupBy("id", "bit").agg(
+                F.expr("nvl(sum(worth), 0D) / sum(paths) + sum(onward) AS per_path"),
+                F.expr("sum(paths) * sum(onward) AS credit"),
             )
-            layers.append(checkpoint(layer.where(f"({any_bit}) <> 0")).frame)
-    edges = bitmap.set_bits(reduce(DataFrame.union, layers), "src", "dst")
-    return checkpoint(edges.selectExpr(f"src * {bitmap.bits} + bit AS src", f"dst * {bitmap.bits} + bit AS dst"))
-
-
-def _credits(edges: Measured, targets: Measured, bitmap: Bitmap) -> DataFrame:
-    """For each page, as `credit`, the summed share of the drawn pairs' shortest paths that pass through it."""
-    steps = targets.totals["farthest"]
-    ends = edges.frame.selectExpr("stack(2, src, 1D, dst, 0D) AS (id, seed)")
-    paths = _sum_along(edges.frame, ends.groupBy("id").agg(F.min("seed").alias("seed")), edges.rows, steps)
-    goals = targets.frame.selectExpr(f"id * {bitmap.bits} + bit AS id", "true AS is_target")
-    nodes = paths.join(goals, "id", "left").selectExpr(
-        "id", "total AS paths", "seed = 1 AS is_source", "if(is_target, 1 / total, 0D) AS seed"
-    )
-    onward = _sum_along(reversed_edges(edges.frame), nodes.select("id", "seed"), edges.rows, steps)
-    passing = nodes.where("NOT is_source").drop("seed").join(onward, "id")
-    return passing.groupBy(F.expr(f"id DIV {bitmap.bits} AS id")).agg(F.expr("sum(paths * (total - seed)) AS credit"))
-
-
-def _sum_along(edges: DataFrame, seeds: DataFrame, rows: int, steps: int) -> DataFrame:
-    """Each node's `total`: its `seed` plus the totals of the nodes before it, over paths of up to `steps`."""
-    seeds = checkpoint(seeds).frame
-    aggregates = [F.expr("max(if(own, seed, 0D)) AS seed"), F.expr("sum(if(own, seed, total)) AS total")]
-    with routed(with_loops(edges, seeds), 2 * rows) as routes:
-        start = seeds.selectExpr("*", "seed AS total")
-        return repeat(start, lambda state: routes.relay(state, senders="total > 0").agg(*aggregates), steps).frame
+        )
+        credits.append(beyond.frame.where("credit > 0").select("bit", "id", "credit"))
+    return reduce(DataFrame.union, credits).repartition("id")

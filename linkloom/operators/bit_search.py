@@ -1,4 +1,4 @@
-"""Breadth-first search from a thousand sources at once, with one bit per source.
+"""Breadth-first search from hundreds of sources at once, with one bit per source.
 
 A page's state is a few 64-bit words that say which sources have reached it, and a step ORs them
 along the edges inside Spark's generated code (Then and others, 2014).
@@ -6,13 +6,13 @@ along the edges inside Spark's generated code (Then and others, 2014).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.iteration import Routes, Step
+from linkloom.graph import NumberedGraph
+from linkloom.plans.frontier import spread
 from linkloom.plans.ordering import with_row_number
 
 WORD_BITS = 64
@@ -28,7 +28,7 @@ def shuffled(pages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Bitmap:
-    """The columns `word_0`, `word_1` and so on, with `ones` counting their set bits."""
+    """The columns `word_0`, `word_1` and so on."""
 
     word_count: int
 
@@ -40,6 +40,14 @@ class Bitmap:
     def words(self) -> list[str]:
         return [f"word_{index}" for index in range(self.word_count)]
 
+    def each(self, template: str) -> list[str]:
+        """A piece of SQL about `{word}`, once for each word."""
+        return [template.format(word=word) for word in self.words]
+
+    def any(self, template: str = "{word}") -> str:
+        """SQL that is true if the expression has a bit set for some word."""
+        return f"({' | '.join(self.each(f'({template})'))}) <> 0"
+
     def from_bit(self) -> list[str]:
         """SQL for the words in which only the position given by column `bit` is set."""
         single = f"shiftleft(1L, int(bit % {WORD_BITS}))"
@@ -47,21 +55,25 @@ class Bitmap:
 
     def united(self) -> list[Column]:
         """Aggregates for the union of a group's bitmaps."""
-        return [F.expr(f"bit_or({word}) AS {word}") for word in self.words]
-
-    def widening(self, routes: Routes, *carried: Column, keys: Sequence[str] = ()) -> Step:
-        """One hop of the search. It also yields `ones_before` and the `carried` aggregates."""
-        aggregates = [*self.united(), F.expr("max(if(own, ones, 0)) AS ones_before"), *carried]
-        ones = " + ".join(f"bit_count({word})" for word in self.words)
-        return lambda state: routes.relay(state, *keys).agg(*aggregates).selectExpr("*", f"{ones} AS ones")
-
-    def seeded(self, sources: DataFrame, *keys: str) -> DataFrame:
-        """The starting state for rows of (id, bit)."""
-        bitmaps = sources.selectExpr("id", *keys, *self.from_bit())
-        return bitmaps.selectExpr("*", "1 AS ones", "true AS active")
+        return [F.expr(sql) for sql in self.each("bit_or({word}) AS {word}")]
 
     def set_bits(self, rows: DataFrame, *kept: str) -> DataFrame:
         """One row per row and set `bit`."""
         words = rows.selectExpr(*kept, f"posexplode(array({', '.join(self.words)})) AS (index, word)")
         offsets = words.where("word <> 0").selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS offset")
         return offsets.where("getbit(word, offset) = 1").selectExpr(*kept, f"index * {WORD_BITS} + offset AS bit")
+
+
+def search_levels(graph: NumberedGraph, sources: DataFrame, bitmap: Bitmap) -> list[DataFrame]:
+    """For sources (id, bit) and each distance from 0, each `id` with the bits of the sources that far from it."""
+    start = sources.selectExpr("id", *bitmap.from_bit()).selectExpr("*", *bitmap.each("{word} new_{word}"), "true active")
+    gather = [F.expr(sql) for sql in bitmap.each("bit_or({word}) AS heard_{word}")]
+    new = "heard_{word} & ~nvl({word}, 0L)"
+    updated = [*bitmap.each("heard_{word} | nvl({word}, 0L) AS {word}"), *bitmap.each(new + " AS new_{word}")]
+
+    def update(pages: DataFrame, hop: int) -> DataFrame:
+        return pages.selectExpr("id", *updated, f"{bitmap.any(new)} AS active")
+
+    levels: list[DataFrame] = []
+    spread(graph.edges.frame, graph.size, start, gather, update, 2 * bitmap.word_count, on_hop=levels.append)
+    return [level.selectExpr("id", *bitmap.each("new_{word} AS {word}")) for level in levels]

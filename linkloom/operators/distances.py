@@ -1,57 +1,43 @@
-"""Estimates from the number of pages within each distance of each page (its "ball").
-
-Sources are drawn at random and share the bits of a small bitmap. How full a page's bitmap is after
-`d` steps tells how many pages lie within `d` clicks of it (linear counting). One sampling rate is
-accurate, to a few percent, for one band of ball sizes only, so both estimates use several.
-"""
+"""Estimates of how far pages lie from each other."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
-from linkloom.operators.bit_search import WORD_BITS, Bitmap, shuffled
+from linkloom.operators.balls import grow_balls
+from linkloom.operators.bit_search import Bitmap, shuffled
 from linkloom.operators.degrees import edge_counts
-from linkloom.plans.iteration import Routes, Step, routed, until_quiet, with_loops
-from linkloom.plans.scratch import checkpoint, store
-from linkloom.plans.skew import lookup
+from linkloom.plans.iteration import Routes, Step, routed, with_loops
+from linkloom.plans.scratch import checkpoint
 
+SKETCH_PRECISION = 10
 BITMAP_WORDS = 16
 # With more sources in a ball than this many per bit, too few bits stay empty to count by.
 MAX_LOAD = 2.5
 BAND_RATIO = 5
 
 
-@dataclass(frozen=True)
-class _Band:
-    """The first `sources` pages drawn count the part of each ball between `low` and `high` pages.
+def harmonic_centrality(graph: NumberedGraph, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """Each page's exact `in_degree` and its estimated `centrality`: the sum of 1 / distance to it.
 
-    They are dealt out evenly over `bits` bits.
+    Every page counts as a source. By default the standard error is at most about 3%.
     """
-
-    sources: int
-    bits: int
-    low: float
-    high: float
-
-    @classmethod
-    def with_load(cls, per_bit: int, pages: int, bits: int, low: float = 0.0) -> _Band:
-        """The band that `per_bit` sources on each bit can count, or all pages if those are fewer."""
-        per_bit = min(per_bit, math.ceil(pages / bits))
-        sources = min(pages, per_bit * bits)
-        return cls(sources, math.ceil(sources / per_bit), low, min(pages, pages * MAX_LOAD / per_bit))
+    counted = graph.per_page(edge_counts(graph.edges.frame)).fillna(0).join(grow_balls(graph, precision), "id")
+    return counted.selectExpr("page", "in_degree", "if(in_degree = 0, 0D, greatest(closeness, in_degree)) centrality")
 
 
 def distance_profile(graph: NumberedGraph, max_hops: int = 10, words: int = BITMAP_WORDS) -> DataFrame:
     """For each number of `hops`, about how many ordered `pairs` of pages lie within it, and `num_pages`.
 
-    All bands run side by side, and each counts the part of every ball that falls in it.
+    Random sources share the bits of a small bitmap. How full a page's bitmap is after some hops tells
+    how many pages lie that near (linear counting). One sampling rate suits one band of such counts
+    only, so several run side by side, and each counts the part that falls in its band.
     """
     profile, pages = [], graph.pages.rows
     if pages:
@@ -70,39 +56,25 @@ def distance_profile(graph: NumberedGraph, max_hops: int = 10, words: int = BITM
     return graph.ids.sparkSession.createDataFrame(pa.Table.from_pylist(profile, schema))
 
 
-def harmonic_centrality(graph: NumberedGraph, words: int = BITMAP_WORDS) -> DataFrame:
-    """Each page's exact `in_degree` and its estimated `centrality`: the sum of 1 / distance to it.
+@dataclass(frozen=True)
+class _Band:
+    """The first `sources` pages drawn count the part of each ball between `low` and `high` pages.
 
-    One source per bit is enough for a page whose bitmap that fills halfway. The other pages are
-    reached only by each other, so they are searched again on their own, with more sources and bits.
+    They are dealt out evenly over `bits` bits.
     """
-    estimates = [graph.ids.limit(0).selectExpr("id", "0D AS centrality")]
-    part, per_bit, bitmap = graph, 1, Bitmap(words)
-    while part.pages.rows:
-        band = _Band.with_load(per_bit, part.pages.rows, bitmap.bits)
-        searched = _search(part, band, bitmap)
-        enough_ones = bitmap.bits // 2 if band.sources < part.pages.rows else 0
-        estimates.append(searched.where(f"ones >= {enough_ones}").select("id", "centrality"))
-        remote = store(part.per_page(searched).where(f"nvl(ones, 0) < {enough_ones}"), ball="nvl(max(part), 0D)")
-        if not remote.rows:
-            break
-        # The next band must hold the largest ball that is left, even if chance made it look small.
-        rate = band.sources / part.pages.rows
-        largest_ball = min(remote.rows, (math.sqrt(remote.totals["ball"] * rate) + 3) ** 2 / rate)
-        part = NumberedGraph(remote, store(lookup(part.edges.frame, remote.select(dst="id"), "dst", "left_semi")))
-        per_bit = int(MAX_LOAD * remote.rows / largest_ball)
-        bitmap = Bitmap(words if largest_ball <= WORD_BITS * words else 2 * words)
-
-    scored = graph.per_page(edge_counts(graph.edges.frame)).join(reduce(DataFrame.union, estimates), "id", "left")
-    centrality = "if(in_degree = 0, 0D, greatest(centrality, in_degree)) AS centrality"
-    return scored.fillna(0).selectExpr("page", "in_degree", centrality)
+
+    sources: int
+    bits: int
+    low: float
+    high: float
 
 
 def _bands(pages: int, bits: int) -> list[_Band]:
     """Bands that cover all ball sizes, from every page being a source down to one or two per bit."""
     bands, per_bit, low = [], math.ceil(pages / bits), 0.0
     while low < pages:
-        bands.append(_Band.with_load(per_bit, pages, bits, low))
+        sources = min(pages, per_bit * bits)
+        bands.append(_Band(sources, math.ceil(sources / per_bit), low, min(pages, pages * MAX_LOAD / per_bit)))
         per_bit, low = math.ceil(per_bit / BAND_RATIO), bands[-1].high
     return bands
 
@@ -116,7 +88,7 @@ def _seeded(graph: NumberedGraph, bands: list[_Band], bitmap: Bitmap) -> DataFra
     drawn = shuffled(graph.pages.frame).selectExpr("*", f"explode(sequence(0, {len(bands) - 1})) AS band")
     sources = drawn.where(f"draw < {_per_band(bands, 'sources')}")
     bits = sources.selectExpr("id", "band", f"draw % bigint({_per_band(bands, 'bits')}) AS bit")
-    return bitmap.seeded(bits, "band").selectExpr("*", "0 AS hops", "0D AS centrality")
+    return bits.selectExpr("id", "band", *bitmap.from_bit(), "1 AS ones", "true AS active")
 
 
 def _grow(routes: Routes, pages: int, bands: list[_Band], bitmap: Bitmap) -> Step:
@@ -129,23 +101,15 @@ def _grow(routes: Routes, pages: int, bands: list[_Band], bitmap: Bitmap) -> Ste
 
     # A single band needs no place in the key, which lets the state keep its partitioning.
     keys, kept = (["band"], []) if len(bands) > 1 else ([], [F.expr("max(band) AS band")])
-    carried = [*kept, F.expr("max(hops) + 1 AS hops"), F.expr("max(if(own, centrality, 0D)) AS centrality")]
-    widen = bitmap.widening(routes, *carried, keys=keys)
+    aggregates = [*bitmap.united(), F.expr("max(if(own, ones, 0)) AS ones_before"), *kept]
+    ones = " + ".join(f"bit_count({word})" for word in bitmap.words)
     return lambda state: (
-        widen(state)
-        .selectExpr("*", f"{ball('ones')} AS ball", f"{ball('ones_before')} AS ball_before")
+        routes.relay(state, *keys)
+        .agg(*aggregates)
+        .selectExpr("*", f"{ones} AS ones")
         .selectExpr(
-            "* EXCEPT (centrality, ones_before, ball, ball_before)",
-            f"ball - {low} AS part",
-            f"ones > ones_before AND ball_before < {high} AS active",
-            "centrality + (ball - ball_before) / hops AS centrality",
+            "* EXCEPT (ones_before)",
+            f"{ball('ones')} - {low} AS part",
+            f"ones > ones_before AND {ball('ones_before')} < {high} AS active",
         )
     )
-
-
-def _search(graph: NumberedGraph, band: _Band, bitmap: Bitmap) -> DataFrame:
-    """Grow one band's balls to their end. Pages that no source reaches have no row."""
-    start = _seeded(graph, [band], bitmap)
-    with routed(with_loops(graph.edges.frame, graph.ids), graph.size, bitmap.word_count) as routes:
-        grown = until_quiet(start, _grow(routes, graph.pages.rows, [band], bitmap))
-    return grown.frame.select("id", "ones", "part", "centrality")
