@@ -1,15 +1,11 @@
-"""Related pages: those that are most often linked from the same sources.
-
-Counting every pair of targets would cost the square of a source's out-degree, which a list page
-with a million links makes impossible. So pairs are only formed for short sources. Long ones
-("lists") still count in full, through three facts:
-
-* Of the pages that share only one given list with a page, the alphabetically first win the tie.
-  Each list therefore has to propose only its first k + 1 members.
-* Pages that stand on exactly the same lists are interchangeable. They form one class, compared
-  through one member, and again only its first k + 1 can win.
-* Two classes that share two lists share one that is the longest of neither. Each class's longest
-  list can thus be left out of the search for partners, and be checked with one lookup afterwards.
+"""Related pages: those that are most often linked from the same sources. The result is exact.
+
+No table of pairs is ever stored or shuffled. Pages are cut into blocks, the pairs of two blocks are
+counted inside one task, and only each page's best few leave it.
+
+The longest sources ("lists") are not paired at all. Each page carries a bit for each list that it is
+on, so one AND counts the lists that two pages share. Pages that share nothing but lists are found by
+a search with a bound, among the first few pages of each combination of lists.
 """
 
 from __future__ import annotations
@@ -19,104 +15,101 @@ from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
 from linkloom.plans.iteration import partitions_for
-from linkloom.plans.scratch import Measured, checkpoint, store
-from linkloom.plans.skew import lookup, lookup_ends, top_per_group
+from linkloom.plans.scratch import checkpoint, store
+from linkloom.plans.skew import HotKeys, lookup, top_per_group
+
+MAX_LISTS = 64
+PAGES_PER_BLOCK = 512
+SEGMENTS_PER_TASK = 256
+# Each page is first held against so many members of each of its lists, to get its bound.
+TRIAL_MEMBERS = 32
 
-SHORT_SOURCE_LINKS = 128
+COMMON_LISTS = "(a.lists & b.lists)"
+# Two pages meet on every list that they share, and are counted on the shortest.
+IS_FIRST_MEETING = f"shiftleft(shiftrightunsigned({COMMON_LISTS}, int(src)), int(src)) = {COMMON_LISTS}"
 
 
-def co_cited_pages(graph: NumberedGraph, k: int = 5, short_source_links: int = SHORT_SOURCE_LINKS) -> DataFrame:
+def co_cited_pages(graph: NumberedGraph, k: int = 5, lists: int = MAX_LISTS) -> DataFrame:
     """For each `page`, the `k` `related` pages with the most `shared_sources`, ties by name.
 
-    The result is exact; `short_source_links` only chooses between two ways to count.
+    Every source counts in full. How many are kept as `lists` only chooses between two ways to count.
     """
+    if not 0 <= lists <= MAX_LISTS:
+        raise ValueError(f"A page has room for 0 to {MAX_LISTS} lists, not {lists}")
     edges = graph.edges.frame
-    is_short = f"length <= {short_source_links}"
-    lengths = store(
-        edges.groupBy("src").agg(F.count("*").alias("length")),
-        lists=f"count_if(NOT {is_short})",
-        pairs=f"sum(if({is_short}, length * (length - 1) DIV 2, 0))",
-    )
-    sized = lookup(edges, lengths, "src")
-    partitions = partitions_for(edges.sparkSession, lengths.totals["pairs"] or 0)
-    short_edges = sized.where(is_short).select("src", "dst")
-    pairs = _target_pairs(short_edges.repartition(partitions, "src"))
-    if lengths.totals["lists"]:
-        lists = _Lists(sized.where(f"NOT {is_short}"), k)
-        counts = lists.add_to(store(_summed(pairs.unionByName(lists.contenders()))).frame)
-    else:
-        counts = _summed(pairs)
-
-    directed = counts.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared AS shared_sources")
-    best = store(top_per_group(directed, ["a"], [F.desc("shared_sources"), "b"], k)).frame
-    return graph.with_names(best, page="a", related="b").select("page", "position", "related", "shared_sources")
-
-
-def _target_pairs(short_edges: DataFrame) -> DataFrame:
-    """One row (`a` < `b`, `shared` = 1) for each two targets of a short source."""
-    targets = short_edges.groupBy("src").agg(F.collect_list("dst").alias("targets"))
-    pairs = targets.selectExpr("targets", "explode(targets) AS a").selectExpr("a", "explode(targets) AS b")
-    return pairs.where("a < b").withColumn("shared", F.lit(1))
-
-
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-
-
-class _Lists:
-    """The long sources, and the classes of pages that stand on the same ones."""
-
-    def __init__(self, list_edges: DataFrame, k: int):
-        self._k = k
-        self._entries = store(list_edges.selectExpr("src AS list", "length", "dst AS id"))
-        # Two independent 64-bit hashes identify a set of lists without ever collecting it.
-        signed = self._entries.frame.groupBy("id").agg(
-            F.expr("bit_xor(xxhash64(0, list)) AS signature_0"), F.expr("bit_xor(xxhash64(1, list)) AS signature_1")
-        )
-        classes = checkpoint(signed.groupBy("signature_0", "signature_1").agg(F.min("id").alias("class")))
-        self._members = store(lookup(signed, classes, ["signature_0", "signature_1"]).select("id", "class"))
-
-        # A class goes by the id of its first member, whose lists stand for those of all.
-        class_lists = lookup(self._entries.frame, classes.select(id="class"), "id", "left_semi")
-        self._longest = checkpoint(class_lists.groupBy("id").agg(F.expr("max(struct(length, list)) AS longest")))
-        shorter = checkpoint(lookup(class_lists, self._longest, "id").where("list <> longest.list"), ["list", "id"])
-        seekers = shorter.select("list", src="id").frame
-        seekers = seekers.repartition(partitions_for(seekers.sparkSession, shorter.rows * SHORT_SOURCE_LINKS), "src")
-        met = lookup(seekers, shorter.select("list", dst="id"), "list")
-        self._shorter_in_common = checkpoint(met.groupBy("src", "dst").agg(F.count("*").alias("shorter")))
-
-    def contenders(self) -> DataFrame:
-        """Rows (`a` < `b`, `shared` = 0) that include each listed page's best `k` partners by lists alone."""
-        list_heads = self._first(self._entries.select("list", b="id").frame, "list", ["b"])
-        by_one_list = lookup(self._entries.select("list", a="id").frame, list_heads, "list")
-
-        class_heads = self._first(self._members.select(dst="class", b="id").frame, "dst", ["b"])
-        proposed = lookup(self._shared_lists(self._shorter_in_common.frame), class_heads, "dst")
-        best = self._first(proposed, "src", [F.desc("shared_lists"), "b"])
-        by_many_lists = lookup(self._members.select(src="class", a="id").frame, best, "src")
-
-        pairs = by_one_list.select("a", "b").union(by_many_lists.select("a", "b")).where("a <> b")
-        return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "0 AS shared")
-
-    def add_to(self, counts: DataFrame) -> DataFrame:
-        """Add to each pair's `shared` the number of lists that hold both pages."""
-        pairs = counts.withColumnsRenamed({"a": "src", "b": "dst"})
-        classed = lookup_ends(pairs, self._members, how="left")
-        class_pairs = checkpoint(classed.selectExpr("src_class AS src", "dst_class AS dst").dropna().distinct())
-        overlaps = self._shared_lists(class_pairs.frame).withColumnsRenamed({"src": "src_class", "dst": "dst_class"})
-        completed = lookup(classed, overlaps, ["src_class", "dst_class"], "left")
-        return completed.selectExpr("src AS a", "dst AS b", "shared + nvl(shared_lists, 0) AS shared")
-
-    def _first(self, rows: DataFrame, key: str, order: list) -> Measured:
-        """The first `b` values of each key: one more than `k`, as a page may be among its own."""
-        return checkpoint(top_per_group(rows, [key], order, self._k + 1).select(key, "b"))
-
-    def _shared_lists(self, class_pairs: DataFrame) -> DataFrame:
-        """The exact number of `shared_lists` of each two classes, `src` and `dst`."""
-        rows = class_pairs.select("src", "dst").join(self._shorter_in_common.frame, ["src", "dst"], "left")
-        # Of the two longest lists, only the shorter can hold the other class too.
-        rows = lookup_ends(rows, self._longest).selectExpr(
-            "*", "least(src_longest, dst_longest).list AS list", "if(src_longest < dst_longest, dst, src) AS id"
-        )
-        rows = lookup(rows, self._entries, ["list", "id"], "left")
-        return rows.selectExpr("src", "dst", "nvl(shorter, 0) + int(length IS NOT NULL) AS shared_lists")
+    longest = edges.groupBy("src").count().orderBy(F.desc("count"), "src").limit(lists)
+    bits = checkpoint(longest.selectExpr("src", "row_number() OVER (ORDER BY count, src) - 1 AS bit"))
+    marked = edges.join(F.broadcast(bits.frame), "src", "left")
+    listed = store(marked.where("bit >= 0").groupBy("dst").agg(F.expr("bit_or(shiftleft(1L, bit)) AS lists")))
+
+    others = lookup(marked.where("bit IS NULL"), listed, "dst", "left", keys_like=edges).fillna(0)
+    found = _best_by_any_source(others, k).union(_best_by_lists_alone(listed.frame, k))
+    best = store(_best(found.groupBy("a", "b").agg(F.max("shared").alias("shared")), k)).frame
+    named = graph.with_names(best, page="a", related="b")
+    return named.selectExpr("page", "position", "related", "shared AS shared_sources")
+
+
+def _best_by_any_source(entries: DataFrame, k: int) -> DataFrame:
+    """Each page's best partners among those with which it shares a source that is no list."""
+    segments = _segments(entries)
+    # Repeats are merged before a tile's rows meet, as two hubs may share most sources.
+    meetings = _segment_pairs(segments, segments).groupBy("block_a", "block_b", "pages_a", "pages_b").count()
+    pairs = _page_pairs(meetings, entries).groupBy("block_a", "block_b", F.expr("a.id AS a"), F.expr("b.id AS b"))
+    counted = pairs.agg(F.expr(f"sum(count) + max(bit_count({COMMON_LISTS})) AS shared"))
+    return _best(counted.select("a", "b", "shared"), k).drop("position")
+
+
+def _best_by_lists_alone(listed: DataFrame, k: int) -> DataFrame:
+    """Each page's best partners if only the lists are counted.
+
+    Pages on the same lists are interchangeable: only the first k + 1 of them can be anyone's partner,
+    and the last of those has the same partners as all later ones.
+    """
+    heads = store(top_per_group(listed, ["lists"], ["dst"], k + 1)).frame
+    on_lists = heads.selectExpr("dst", "lists", f"explode(sequence(0, {MAX_LISTS - 1})) AS src")
+    members = on_lists.where("getbit(lists, src) = 1")
+
+    busiest = top_per_group(members, ["src"], [F.desc(F.bit_count("lists")), "dst"], TRIAL_MEMBERS)
+    trials = checkpoint(busiest.selectExpr("src", "struct(dst AS id, lists) AS b"))
+    tried = members.selectExpr("src", "struct(dst AS id, lists) AS a").join(F.broadcast(trials.frame), "src")
+    last_places = _best(_shared_lists(tried.where("a.id <> b.id")), k).where(f"position = {k}")
+    bounds = store(last_places.selectExpr("a AS dst", "shared AS bound", "b AS holder")).frame
+
+    # Lists are probed shortest first, as long as those that are left could still reach the bound.
+    bounded = members.join(bounds, "dst", "left").fillna(0)
+    probes = bounded.where("bit_count(shiftrightunsigned(lists, src)) >= bound")
+    pairs = _page_pairs(_segment_pairs(_segments(probes, "bound", "holder"), _segments(members)), members)
+    good_enough = pairs.where(f"bit_count({COMMON_LISTS}) + int(b.id <= a.holder) > a.bound")
+    best = _best(_shared_lists(good_enough), k).selectExpr("a AS stand_in", "b", "shared")
+
+    last_heads = heads.groupBy("lists").agg(F.max("dst").alias("last_head"))
+    pages = lookup(listed, last_heads, "lists").selectExpr("dst AS a", "least(dst, last_head) AS stand_in")
+    return lookup(pages, best, "stand_in").select("a", "b", "shared")
+
+
+def _segments(entries: DataFrame, *carried: str) -> DataFrame:
+    """For each `src` and `block`, the `pages` of that block that it links to."""
+    pages = F.sort_array(F.collect_list(F.struct(F.expr("dst AS id"), "lists", *carried))).alias("pages")
+    return store(entries.groupBy("src", F.expr(f"dst DIV {PAGES_PER_BLOCK} AS block")).agg(pages)).frame
+
+
+def _segment_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each two segments of one source. A source with many segments is spread over several tasks."""
+    long_sources = HotKeys(left, ["src"], SEGMENTS_PER_TASK)
+    left, right = left.toDF("src", "block_a", "pages_a"), right.toDF("src", "block_b", "pages_b")
+    return long_sources.join(left, right)
+
+
+def _page_pairs(segment_pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Unfold the segments into pages `a` and `b`, in enough tasks that each has a bounded share of them."""
+    work = entries.groupBy("src").count().selectExpr("bigint(nvl(sum(pow(count, 2)), 0))").first()[0]
+    tiles = segment_pairs.repartition(partitions_for(entries.sparkSession, work), "block_a", "block_b")
+    return tiles.selectExpr("*", "explode(pages_a) AS a").selectExpr("*", "explode(pages_b) AS b").where("a.id <> b.id")
+
+
+def _shared_lists(pairs: DataFrame) -> DataFrame:
+    return pairs.where(IS_FIRST_MEETING).selectExpr("a.id a", "b.id b", f"bigint(bit_count({COMMON_LISTS})) shared")
+
+
+def _best(counts: DataFrame, k: int) -> DataFrame:
+    return top_per_group(counts, ["a"], [F.desc("shared"), "b"], k)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import random
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph import NumberedGraph
 from linkloom.operators.cleaning import number_crawl
+from linkloom.plans.scratch import shared_folder
 from linkloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -37,6 +41,19 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def names(prefix: str, count: int) -> list[str]:
+    return [f"{prefix}{index:04}" for index in range(count)]
+
+
+def random_edges(pages: list[str], count: int) -> set[tuple[str, str]]:
+    draw = random.Random(0)
+    return {tuple(draw.sample(pages, 2)) for _ in range(count)}
+
+
+def ends_of(edges: set[tuple[str, str]]) -> set[str]:
+    return {page for edge in edges for page in edge}
+
+
 def graph_of(spark: SparkSession, edges: Iterable[tuple[str, str]], more_pages: Iterable[str] = ()) -> NumberedGraph:
     edges = list(edges)
     pages = [(page,) for page in {*more_pages, *(end for edge in edges for end in edge)}]
@@ -67,6 +84,15 @@ def lines_in(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
+def figures_in(folder: Path) -> dict:
+    return json.loads((folder / "_figures.json").read_text())
+
+
+def newest_folder(spark: SparkSession, label: str) -> Path:
+    """The folder that the latest query with this label made for itself."""
+    return max(Path(urlparse(shared_folder(spark)).path).glob(f"{label}-*"), key=lambda path: path.stat().st_mtime_ns)
+
+
 def write_text(folder: Path, lines: Iterable[str]) -> str:
     folder.mkdir(parents=True)
     (folder / "lines.txt").write_bytes("\n".join(lines).encode())

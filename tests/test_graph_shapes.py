@@ -8,7 +8,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from linkloom.operators import components
+from linkloom.operators import cocitation, components
 from linkloom.operators.betweenness import betweenness
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.communities import link_communities
@@ -21,26 +21,13 @@ from linkloom.operators.redirects import resolve_redirects
 from linkloom.operators.sketches import heavy_targets
 from tests import brute_force as brute
 from tests.odd_rows import HREF_TARGETS
-from tests.support import assert_rows, frame, graph_of, rows_of
-
-
-def names(prefix: str, count: int) -> list[str]:
-    return [f"{prefix}{index:04}" for index in range(count)]
+from tests.support import assert_rows, ends_of, frame, graph_of, names, random_edges, rows_of
 
 
 def ring(pages: list[str]) -> set[brute.Edge]:
     return set(pairwise([*pages, pages[0]]))
 
 
-def random_edges(pages: list[str], count: int) -> set[brute.Edge]:
-    draw = random.Random(0)
-    return {tuple(draw.sample(pages, 2)) for _ in range(count)}
-
-
-def ends_of(edges: set[brute.Edge]) -> set[str]:
-    return {page for edge in edges for page in edge}
-
-
 def test_each_kind_of_href_resolves_as_listed(spark):
     resolved = resolve_link_targets(frame(spark, [(href,) for href in HREF_TARGETS], "href string"))
     assert_rows(resolved, [(href, target) for href, target in HREF_TARGETS.items() if target])
@@ -141,13 +128,15 @@ def test_backlink_blocks_run_across_partitions(spark, large_scale_plans):
     assert_rows(index, [*blocks, ("a", 0, ["hub"]), ("z", 0, ["hub"])])
 
 
-@pytest.mark.parametrize("short_source_links", [0, 6])
-def test_co_citation_is_exact_however_many_sources_are_lists(spark, short_source_links):
+@pytest.mark.parametrize("lists", [0, 6, 64])
+def test_co_citation_is_exact_however_many_sources_are_lists(spark, monkeypatch, lists):
+    for size in ("PAGES_PER_BLOCK", "SEGMENTS_PER_TASK", "TRIAL_MEMBERS"):
+        monkeypatch.setattr(cocitation, size, 4)
     draw, pages = random.Random(1), names("page", 80)
-    lengths = [70, 40, 40, 25, 12, 12, 9, 7, *[1, 2, 3, 4, 5, 6] * 5]
+    lengths = [70, 40, 40, 25, 12, 12, 9, 7, *[1, 2, 3, 4, 5, 6] * 12]
     edges = {(f"source{index}", dst) for index, length in enumerate(lengths) for dst in draw.sample(pages, length)}
     edges |= set(product(names("copy", 3), names("twin", 9) + pages[:2]))
-    assert_rows(co_cited_pages(graph_of(spark, edges), 3, short_source_links), brute.co_cited_pages(edges, 3))
+    assert_rows(co_cited_pages(graph_of(spark, edges), 3, lists), brute.co_cited_pages(edges, 3))
 
 
 @pytest.mark.parametrize("clique_count", [4, 40])
@@ -181,7 +170,7 @@ def test_distances_are_estimated_with_fewer_bits_than_pages(spark):
     for hops, estimate, _ in rows_of(distance_profile(graph, max_hops=6, words=4)):
         assert estimate == pytest.approx(sum(pairs[distance] for distance in range(hops + 1)), rel=0.1)
     exact = {page: sum(count / distance for distance, count in rings[page].items() if distance) for page in rings}
-    close = [value == pytest.approx(exact[page], rel=0.1) for page, _, value in rows_of(harmonic_centrality(graph, 4))]
+    close = [value == pytest.approx(exact[page], rel=0.1) for page, _, value in rows_of(harmonic_centrality(graph))]
     assert sum(close) >= 0.95 * len(exact)
 
 
