@@ -1,15 +1,15 @@
 """Suggesting the links that a page probably lacks.
 
-Four kinds of evidence speak for a link from a source to a target:
+Three kinds of evidence speak for a link from a source to a target:
 
     backlink     the target links to the source
-    two_step     ordinary pages that the source links to link to the target
-    listed       a long list that the source links to holds the target, and the target is popular
+    two_step     random walks of two steps lead from the source to the target
     popularity   many pages link to the target
 
-What each is worth is fitted to how often it comes true among the visible edges. The first two add
-up; the last two only count where they are higher, which lets the best suggestions be found exactly
-without reading any long list to its end.
+Every edge starts the same number of seeded walks, and each goes on over an evenly drawn link, however
+many there are to choose from. So one rule holds for pages of any size, and the work is linear in the
+edges. Pairs are graded by their evidence, and a grade's chance is the share of its pairs that are
+visible edges. No pair's chance is lower than its target's popularity.
 """
 
 from __future__ import annotations
@@ -17,41 +17,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.draws import uniform
 from linkloom.graph import NumberedGraph, reversed_edges
 from linkloom.operators.degrees import edge_counts
-from linkloom.plans.iteration import partitions_for
 from linkloom.plans.ordering import with_row_number
 from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup, lookup_ends, top_per_group
 
 # A sixteenth of all pairs, the same ones in every run.
 IS_HIDDEN = "md5(concat(src_page, '~~', dst_page)) < '1'"
-# How the pieces of each kind of evidence for one pair combine.
-EVIDENCE = {"backlink": "max", "two_step": "sum", "listed": "max", "popularity": "max"}
-ORDINARY_PAGE_LINKS = 128
-# The id of a list that holds every page, and that every page reads.
-ALL_PAGES = -1
-PLACES_PER_ROW = 1000
+WALKS_PER_EDGE = 8
+# A grade counts as having so many more pairs that are no edges, which keeps a rare one from looking sure.
+DOUBT = 20
 
+# A backlink is likelier if its source tends to link and its target to be linked.
+_LINKS_OUT = "(src_out_degree + 1) / (src_in_degree + src_out_degree + 1)"
+_IS_LINKED = "(dst_in_degree + 1) / (dst_in_degree + dst_out_degree + 1)"
+GRADES = {
+    "backlink_grade": f"ceil(8 * backlink * {_LINKS_OUT} * {_IS_LINKED})",
+    "two_step_grade": "ceil(log2(1 + 64 * two_step / sqrt(src_out_degree + 1)))",
+    "popularity_grade": "floor(log2(1 + dst_in_degree))",
+}
 
-def suggest_links(graph: NumberedGraph, k: int = 5) -> DataFrame:
+
+def suggest_links(graph: NumberedGraph, k: int = 5, walks_per_edge: int = WALKS_PER_EDGE) -> DataFrame:
     """For each id (`src`), the `k` likeliest ids (`dst`) that it has no edge to, with their `position`."""
-    edges = graph.edges.frame
-    degrees = store(graph.ids.join(edge_counts(edges), "id", "left").fillna(0))
-    combined = (F.expr(f"float({aggregate}({kind})) AS {kind}") for kind, aggregate in EVIDENCE.items())
-    evidence = (
-        _backlinks(edges, degrees)
-        .unionByName(_onward_links(graph, degrees, k), allowMissingColumns=True)
-        .unionByName(edges.selectExpr("src", "dst", "true AS is_edge"), allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.max("is_edge").alias("is_edge"), *combined)
-    )
-    worth = {kind: f"try_divide(count_if(is_edge AND {kind} > 0) + 1, sum({kind}))" for kind in EVIDENCE}
-    pairs = store(evidence, **worth)
-    chances = {kind: f"nvl({kind}, 0) * {fitted or 0.0!r}D" for kind, fitted in pairs.totals.items()}
-    chance = F.expr("greatest({backlink} + {two_step}, {listed}, {popularity})".format(**chances))
-    candidates = pairs.frame.where("is_edge IS NULL").select("src", "dst", chance.alias("chance"))
-    return top_per_group(candidates, ["src"], [F.desc("chance"), "dst"], k).drop("chance")
+    model = LinkModel(graph, walks_per_edge)
+    candidates = model.chances_from_evidence().union(model.most_popular_targets(k))
+    chances = candidates.groupBy("src", "dst").agg(F.max("chance").alias("chance"))
+    lacking = chances.join(graph.edges.frame, ["src", "dst"], "left_anti").where("src <> dst")
+    return top_per_group(lacking, ["src"], [F.desc("chance"), "dst"], k).drop("chance")
 
 
 def evaluate_suggestions(graph: NumberedGraph, k: int = 5) -> tuple[DataFrame, float | None]:
@@ -68,42 +63,55 @@ def evaluate_suggestions(graph: NumberedGraph, k: int = 5) -> tuple[DataFrame, f
     return rows, suggestions.totals["found"] / edges.totals["hidden"] if edges.totals["hidden"] else None
 
 
-def _backlinks(edges: DataFrame, degrees: Measured) -> DataFrame:
-    """The reverse of each edge. It is likelier if its source tends to link and its target to be linked."""
-    links_out = "(src_out_degree + 1) / (src_in_degree + src_out_degree + 1)"
-    is_linked = "(dst_in_degree + 1) / (dst_in_degree + dst_out_degree + 1)"
-    pairs = lookup_ends(reversed_edges(edges), degrees)
-    return pairs.selectExpr("src", "dst", f"{links_out} * {is_linked} AS backlink")
-
-
-def _onward_links(graph: NumberedGraph, degrees: Measured, k: int) -> DataFrame:
-    """What each source finds `via` the pages that it links to, and via the list of all pages.
-
-    Links are read most popular first. Once a list has shown a source `k` pages that it lacks, no
-    later entry can beat them through that list, so the rest cannot change any suggestion.
-    """
-    edges, ids = graph.edges.frame, graph.ids
-    entries = edges.selectExpr("src AS via", "dst").union(ids.selectExpr(f"{ALL_PAGES}L", "id"))
-    entries = lookup(entries, degrees.select("in_degree", dst="id"), "dst")
-    entries = with_row_number(entries, ["via", F.desc("in_degree"), "dst"], "place")
-    spans = entries.groupBy("via").agg(F.min("place").alias("first"), F.count("*").alias("length"))
-    spans = spans.join(degrees.select(via="id", readers="in_degree").frame, "via", "left")
-
-    reads = edges.selectExpr("src", "dst AS via").union(ids.selectExpr("id", f"{ALL_PAGES}L"))
-    sized = lookup(lookup(reads, spans, "via"), degrees.select("out_degree", src="id"), "src", keys_like=reads)
-    is_ordinary = f"via <> {ALL_PAGES} AND length <= {ORDINARY_PAGE_LINKS}"
-    last = f"first + if({is_ordinary}, length - 1, least(length - 1, out_degree + {k}))"
-    # A source with very many links reads far down, so its reading is spread over tasks in stretches.
-    stretches = sized.selectExpr("*", f"explode(sequence(first, {last}, {PLACES_PER_ROW}L)) AS start")
-    stretches = stretches.repartition(partitions_for(ids.sparkSession, k * graph.size), "src", "start")
-    end = f"least({last}, start + {PLACES_PER_ROW - 1})"
-    places = stretches.selectExpr("*", f"explode(sequence(start, {end})) AS place")
-
-    found = lookup(places, entries.drop("via"), "place").where("src <> dst")
-    return found.selectExpr(
-        "src",
-        "dst",
-        f"if({is_ordinary}, 1 / sqrt(double(length + readers) * out_degree), NULL) AS two_step",
-        f"if(via <> {ALL_PAGES} AND length > {ORDINARY_PAGE_LINKS}, in_degree, NULL) AS listed",
-        f"if(via = {ALL_PAGES}, in_degree, NULL) AS popularity",
-    )
+class LinkModel:
+    """Chances for pairs (src, dst). That of a pair is the highest that either method gives it."""
+
+    def __init__(self, graph: NumberedGraph, walks_per_edge: int = WALKS_PER_EDGE):
+        self._graph, self._walks_per_edge = graph, walks_per_edge
+        # Each page's links have consecutive places, so a walk picks one by arithmetic.
+        self._links = with_row_number(graph.edges.frame, ["src", "dst"], "place")
+        firsts = self._links.groupBy(F.expr("src AS id")).agg(F.min("place").alias("first"))
+        pages = graph.per_page(edge_counts(graph.edges.frame)).join(firsts, "id", "left").fillna(0)
+        self._pages = store(pages.withColumn("seed", F.xxhash64("page")).drop("page"))
+
+    def chances_from_evidence(self) -> DataFrame:
+        """The fitted `chance` of each pair that a backlink or a walk speaks for."""
+        edges = self._graph.edges.frame
+        evidence = (
+            self._walks()
+            .selectExpr("src", "dst", "two_step", "0 AS backlink", "0 AS is_edge")
+            .union(reversed_edges(edges).selectExpr("src", "dst", "0D", "1", "0"))
+            .union(edges.selectExpr("src", "dst", "0D", "0", "1"))
+            .groupBy("src", "dst")
+            .agg(*(F.expr(f"float(sum({name})) AS {name}") for name in ("two_step", "backlink", "is_edge")))
+        )
+        pairs = store(evidence.where("src <> dst AND two_step + backlink > 0")).frame
+        graded = lookup_ends(pairs, self._pages.select("id", "in_degree", "out_degree")).withColumns(
+            {name: F.expr(sql) for name, sql in GRADES.items()}
+        )
+        graded = store(graded.select("src", "dst", "is_edge", *GRADES)).frame
+        chances = graded.groupBy(*GRADES).agg(F.expr(f"sum(is_edge) / (count(*) + {DOUBT}) AS chance"))
+        return lookup(graded, chances, list(GRADES)).select("src", "dst", "chance")
+
+    def most_popular_targets(self, k: int) -> DataFrame:
+        """For each source, enough of the most linked pages to include `k` that it lacks, with their `chance`.
+
+        Nothing is fitted on these pairs, and a less popular page could not win by its popularity.
+        """
+        chart = with_row_number(self._pages.frame.select("id", "in_degree"), [F.desc("in_degree"), "id"], "rank")
+        chart = chart.selectExpr("rank", "id AS dst", f"in_degree / {max(1, self._pages.rows)} AS chance")
+        # A source needs k ranks, one for itself and one for each of its links.
+        for_itself = self._graph.ids.selectExpr("id AS src", f"explode(sequence(0L, {k})) AS rank")
+        for_links = lookup(self._links, self._pages.select("first", src="id"), "src")
+        ranks = for_itself.union(for_links.selectExpr("src", f"place - first + {k + 1}"))
+        return lookup(ranks, chart, "rank").select("src", "dst", "chance")
+
+    def _walks(self) -> DataFrame:
+        """Where the walks of each edge end. They are evenly spaced over the next page's links, from a random start."""
+        ends = lookup_ends(self._graph.edges.frame, self._pages).where("dst_out_degree > 0")
+        walks = f"least(dst_out_degree, {self._walks_per_edge})"
+        place = f"dst_first + floor((walk + {uniform('src_seed, dst_seed')}) * dst_out_degree / {walks}) AS place"
+        steps = ends.selectExpr("*", f"explode(sequence(0, {walks} - 1)) AS walk").selectExpr(
+            "src", place, "1 / sqrt(dst_in_degree + dst_out_degree) AS two_step"
+        )
+        return lookup(store(steps).frame, self._links.select("place", "dst"), "place")
