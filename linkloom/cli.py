@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from linkloom.jobs import pipeline, stages
+from linkloom.jobs import journal, pipeline, stages
 from linkloom.plans.scratch import temporary_tables
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
@@ -27,6 +27,7 @@ COMMANDS: dict[str, Callable] = {
     "step": stages.step_snapshot,
     "rank": stages.rank_graph,
     "continue": stages.continue_ranking,
+    "journal": journal.continue_with_journal,
     "report": stages.report_top_pages,
     "query": run_query,
 }

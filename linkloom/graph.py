@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.ordering import sort_with_ids
-from linkloom.plans.scratch import FIELD_BYTES, Measured, store
+from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup, lookup_ends
 
 
@@ -64,6 +64,19 @@ class NumberedGraph:
         return lookup(rows, self.pages.select("page", "id"), "page")
 
 
+@dataclass(frozen=True)
+class ListedGraph(NumberedGraph):
+    """A numbered graph whose snapshots are to be written. `targets` has the name of each edge's target."""
+
+    targets: DataFrame
+
+    @property
+    def adjacency(self) -> DataFrame:
+        """The pages with the sorted names that each `links` to. Only writers need it; ranking uses the edges."""
+        lists = self.targets.groupBy(F.expr("src AS id")).agg(F.expr("sort_array(collect_list(target)) AS links"))
+        return self.pages.frame.join(lists, "id", "left").withColumn("links", F.expr("nvl(links, array())"))
+
+
 def number_graph(pages: DataFrame, links: DataFrame, weighted: bool = False) -> NumberedGraph:
     """Number distinct `pages` and translate `links`, dropping those that do not join two pages.
 
@@ -81,21 +94,13 @@ def number_as_stored(graph: Graph) -> NumberedGraph:
     return NumberedGraph(numbered, store(number_links(graph.links, numbered, "left")))
 
 
-def number_with_lists(pages: DataFrame, links: DataFrame, keep_unknown_targets: bool) -> NumberedGraph:
-    """Number a graph whose snapshots are to be written: each page also gets the sorted names it `links` to.
-
-    One join and one aggregation drop unknown targets, collapse repeats and yield both names and ids.
-    """
+def number_with_lists(pages: DataFrame, links: DataFrame, keep_unknown_targets: bool) -> ListedGraph:
+    """Like `number_graph` or, with `keep_unknown_targets`, `number_as_stored`, but keeping the targets' names."""
     numbered = sort_with_ids(pages, ["page"])
-    found = lookup(links, numbered.select(dst="page", dst_id="id"), "dst", "left" if keep_unknown_targets else "inner")
-    lists = found.groupBy(F.expr("src AS page")).agg(F.expr("sort_array(collect_set(struct(dst, dst_id))) AS targets"))
-    listed = numbered.frame.join(lists, "page", "left").selectExpr(
-        *numbered.frame.columns, "nvl(targets.dst, array()) AS links", "targets.dst_id AS target_ids"
-    )
-    table = store(listed, edges="nvl(sum(size(links)), 0)")
-    edges, count = table.frame.selectExpr("id AS src", "explode(target_ids) AS dst"), table.totals["edges"]
-    edge_bytes = dict.fromkeys(edges.columns, FIELD_BYTES * count)
-    return NumberedGraph(table.select(*numbered.frame.columns, "links"), Measured(edges, count, edge_bytes, {}))
+    how = "left" if keep_unknown_targets else "inner"
+    found = lookup_ends(links.select("src", "dst"), numbered.select("page", "id"), "page", how)
+    edges = store(found.selectExpr("src_id AS src", "dst_id AS dst", "dst AS target").distinct())
+    return ListedGraph(numbered, edges.select("src", "dst"), edges.frame.select("src", "target"))
 
 
 def number_links(links: DataFrame, pages: Measured, how: str = "inner") -> DataFrame:

@@ -2,7 +2,8 @@
 
     input/          the dump, plain or compressed
     output/         the stored graph
-    output0/ ...    one snapshot per step
+    added_pages/    the link targets that the dump lacks, if they are kept
+    output0/ ...    one snapshot per step, with the sum of its absolute changes in `_figures.json`
     top100_Pages/   the report
 
 A run that stopped can simply be started again: it goes on from its last finished stage.
@@ -10,24 +11,27 @@ A run that stopped can simply be started again: it goes on from its last finishe
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import NumberedGraph
-from linkloom.jobs.stages import load_for_ranking, publish_graph, walk_with_snapshots
+from linkloom.graph import ListedGraph
+from linkloom.jobs.stages import load_for_ranking, walk_with_snapshots
 from linkloom.operators.cleaning import number_dump_with_lists
 from linkloom.operators.pagerank import STEPS, TELEPORT, Surfer
 from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import top_pages
 from linkloom.plans.scratch import temporary_tables
 from linkloom.sources import text
-from linkloom.sources.folders import is_finished, pin_settings, write_once
+from linkloom.sources.folders import is_finished, pin_settings, publish_table, write_once
 
 # The top hundred and the first page that missed it.
 REPORTED_PAGES = 101
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RankingRun:
@@ -57,6 +61,10 @@ class RankingRun:
     def graph_folder(self) -> str:
         return f"{self.folder}/output"
 
+    @property
+    def added_pages_folder(self) -> str:
+        return f"{self.folder}/added_pages"
+
     @property
     def report_folder(self) -> str:
         return f"{self.folder}/top100_Pages"
@@ -72,39 +80,49 @@ class RankingRun:
     def rank(self, stop_after: int | None = None) -> DataFrame:
         """Write the graph and the snapshots that are still missing, or those up to step `stop_after`.
 
-        Returns each `page` with its `rank` in the last of them.
+        Returns each `page` with its `rank` in the last of them and, if missing targets are kept,
+        whether it `is_known` from the dump.
         """
-        surfer = Surfer(teleport=self.teleport)
         settings = {name: getattr(self, name) for name in ("steps", "teleport", "k", "keep_missing_targets")}
         pin_settings(self.spark, self.folder, **settings)
-        done = self.last_finished_step()
-        last = self.steps if stop_after is None else min(stop_after, self.steps)
+        ranks = self._ranks_after(self.steps if stop_after is None else min(stop_after, self.steps))
+        if not self.keep_missing_targets:
+            return ranks
+        added = self.spark.read.schema("page string").parquet(self.added_pages_folder)
+        return ranks.join(added.selectExpr("page", "false AS is_known"), "page", "left").fillna(True)
+
+    def report(self, ranks: DataFrame) -> DataFrame:
+        """Write the report of the final `ranks` unless it is there already. Returns its rows (page, rank)."""
+        write_once(self.spark, self.report_folder, partial(text.write_top_pages, top_pages(ranks, self.k)))
+        return text.read_top_pages(self.spark, self.report_folder)
+
+    def _ranks_after(self, last: int) -> DataFrame:
+        surfer, done = Surfer(teleport=self.teleport), self.last_finished_step()
         if done is None:
             graph = self._graph()
         elif done < last:
-            graph = load_for_ranking(self.spark, self.snapshot_folder(done), text.parse_snapshot)
+            graph = load_for_ranking(text.read_snapshot_rows(self.spark, self.snapshot_folder(done)))
             surfer = replace(surfer, start="rank")
         else:
             return text.read_ranks(self.spark, self.snapshot_folder(done))
         ranks = walk_with_snapshots(graph, surfer, done or 0, last, self._publish_snapshot)
-        return graph.pages.frame.drop("links", "rank").join(ranks.select("id", "rank"), "id").drop("id")
+        return graph.per_page(ranks, "inner").select("page", "rank")
 
-    def report(self, ranks: DataFrame) -> DataFrame:
-        """Write the report of the final `ranks` unless it is there already. Returns its rows (page, rank)."""
-        write_once(self.spark, self.report_folder, partial(text.write_top_pages, top_pages(ranks, self.k)))
-        return text.read_top_pages(self.spark, self.report_folder)
-
-    def _graph(self) -> NumberedGraph:
+    def _graph(self) -> ListedGraph:
         if is_finished(self.spark, self.graph_folder):
-            return load_for_ranking(self.spark, self.graph_folder, text.parse_graph)
+            return load_for_ranking(text.read_graph_rows(self.spark, self.graph_folder))
         records = page_records(text.read_page_dump(self.spark, self.dump_folder))
         graph = number_dump_with_lists(records, self.keep_missing_targets)
-        write_once(self.spark, self.graph_folder, partial(publish_graph, graph.pages.frame))
+        if self.keep_missing_targets:
+            publish_table(graph.pages.frame.where("NOT is_known").select("page"), self.added_pages_folder)
+        write_once(self.spark, self.graph_folder, partial(text.write_adjacency, graph.adjacency))
         return graph
 
-    def _publish_snapshot(self, step: int, ranked: DataFrame) -> None:
+    def _publish_snapshot(self, step: int, ranked: DataFrame, **figures: float) -> None:
         if step % self.snapshot_every == 0 or step == self.steps:
-            write_once(self.spark, self.snapshot_folder(step), partial(text.write_ranked_graph, ranked))
+            write_once(self.spark, self.snapshot_folder(step), partial(text.write_ranked_graph, ranked, **figures))
+        else:
+            log.info("Step %d: %s", step, figures)
 
 
 def rank_pages(

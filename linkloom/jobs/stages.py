@@ -5,20 +5,23 @@ An output folder must not exist yet. `pipeline` chains the stages and adds resta
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.graph import Graph, NumberedGraph, number_with_lists
+from linkloom.graph import ListedGraph, number_with_lists
 from linkloom.operators.cleaning import build_adjacency, build_link_graph
 from linkloom.operators.pagerank import STEPS, TELEPORT, Surfer, rank_ids, rank_walk
 from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import TOP_PAGES, init_ranks, pagerank_step, top_pages, with_report_positions
 from linkloom.plans.scratch import checkpoint, temporary_tables
 from linkloom.sources import text
-from linkloom.sources.folders import report_figures
+
+# Takes a step's number, its rows for `text.write_ranked_graph` and, as keywords, its figures.
+Publish = Callable[..., None]
 
 
 def clean_dump(spark: SparkSession, dump: str, output: str, keep_missing_targets: bool = False) -> DataFrame:
@@ -37,7 +40,7 @@ def seed_ranks(spark: SparkSession, graph: str, output: str) -> DataFrame:
 
 def step_snapshot(spark: SparkSession, snapshot: str, output: str, teleport: float = TELEPORT) -> DataFrame:
     """Write the snapshot that follows a stored one. Returns (page, links, rank)."""
-    ranked = pagerank_step(text.read_ranked_graph(spark, snapshot), teleport)
+    ranked = pagerank_step(text.read_snapshot_rows(spark, snapshot, text.RANK_OF_ANY_SIZE), teleport)
     text.write_ranked_graph(ranked, output)
     return ranked
 
@@ -46,10 +49,10 @@ def rank_graph(
     spark: SparkSession, graph: str, output: str, steps: int = STEPS, teleport: float = TELEPORT
 ) -> DataFrame:
     """Rank a stored graph, writing snapshots `<output>0`, `<output>1` and so on. Returns the last ranks."""
-    numbered = load_for_ranking(spark, graph, text.parse_graph)
+    numbered = load_for_ranking(text.read_graph_rows(spark, graph))
 
-    def publish(step: int, ranked: DataFrame) -> None:
-        text.write_ranked_graph(ranked, f"{output}{step}")
+    def publish(step: int, ranked: DataFrame, **figures: float) -> None:
+        text.write_ranked_graph(ranked, f"{output}{step}", **figures)
 
     return numbered.per_page(walk_with_snapshots(numbered, Surfer(teleport=teleport), 0, steps, publish), "inner")
 
@@ -58,9 +61,9 @@ def continue_ranking(
     spark: SparkSession, snapshot: str, output: str, steps: int = STEPS, teleport: float = TELEPORT
 ) -> DataFrame:
     """Take more steps from a stored snapshot and write the last. Returns (page, links, start_rank, rank)."""
-    graph = load_for_ranking(spark, snapshot, text.parse_snapshot)
+    graph = load_for_ranking(text.read_snapshot_rows(spark, snapshot))
     ranks = rank_ids(graph, steps, [Surfer(teleport=teleport, start="rank")])
-    pages = graph.pages.frame.withColumnRenamed("rank", "start_rank")
+    pages = graph.adjacency.withColumnRenamed("rank", "start_rank")
     ranked = pages.join(ranks, "id").select("page", "links", "start_rank", "rank")
     text.write_ranked_graph(ranked, output)
     return ranked
@@ -73,37 +76,40 @@ def report_top_pages(spark: SparkSession, snapshot: str, output: str, k: int = T
     return top
 
 
-def load_for_ranking(spark: SparkSession, folder: str, parse: Callable[[DataFrame], Graph]) -> NumberedGraph:
-    """Read and number a stored graph or a snapshot, keeping all its links for the next snapshots."""
-    stored = parse(text.read_lines(spark, folder))
+def load_for_ranking(rows: DataFrame) -> ListedGraph:
+    """Number the rows of a stored graph or a snapshot, keeping all its links for the next snapshots."""
+    stored = text.as_graph(rows)
     return number_with_lists(stored.pages, stored.links, keep_unknown_targets=True)
 
 
 def publish_graph(adjacency: DataFrame, output: str) -> DataFrame:
     """Write a stored graph and report its page count. Returns (page, links) as they read back."""
-    spark = adjacency.sparkSession
-    report_figures(spark, output, page_count=text.write_adjacency(adjacency, output))
-    return text.split_graph_lines(text.read_lines(spark, output)).select("page", "links")
+    text.write_adjacency(adjacency, output)
+    return text.read_graph_rows(adjacency.sparkSession, output)
 
 
-def walk_with_snapshots(
-    graph: NumberedGraph, surfer: Surfer, first: int, last: int, publish: Callable[[int, DataFrame], None]
-) -> DataFrame:
-    """Walk a graph from `number_with_lists`, handing snapshots `first` (the start) to `last` to `publish`.
+def walk_with_snapshots(graph: ListedGraph, surfer: Surfer, first: int, last: int, publish: Publish) -> DataFrame:
+    """Walk a graph, handing snapshots `first` (the start) to `last` to `publish`. Returns the final ranks by `id`.
 
-    Snapshots are published in order, each while the next step is computed. The link lists are
-    cached beside the ranks, so no snapshot needs a shuffle. Returns the final ranks by `id`.
+    Snapshots are published in order, each while the next step is computed, and with the `total_change`
+    that their step observed.
     """
-    publish = inheritable_thread_target(graph.ids.sparkSession)(publish)
-    links = f"nullif(array_join(links, '{text.FIELD_SEPARATOR}'), '') AS links"
-    with rank_walk(graph, [surfer]) as walk, ThreadPoolExecutor(max_workers=1) as writer:
-        lines = graph.pages.frame.selectExpr("id", "page", links).repartition("id").persist()
-        try:
-            for step in range(first, last + 1):
-                published = writer.submit(publish, step, lines.join(walk.ranks.hint("shuffle_hash"), "id"))
-                if step < last:
-                    walk.step()
-                published.result()
-        finally:
-            lines.unpersist()
+    publish, figures = inheritable_thread_target(graph.ids.sparkSession)(publish), {}
+    with rank_walk(graph, [surfer]) as walk, cached_lines(graph) as lines, ThreadPoolExecutor(max_workers=1) as writer:
+        for step in range(first, last + 1):
+            published = writer.submit(publish, step, lines.join(walk.ranks.hint("shuffle_hash"), "id"), **figures)
+            if step < last:
+                walk.step("total_change")
+                figures = {"total_change": walk.total("total_change")}
+            published.result()
     return walk.ranks
+
+
+@contextmanager
+def cached_lines(graph: ListedGraph, *kept: str) -> Iterator[DataFrame]:
+    """Each `id` with its `graph_line`. Cached inside a walk, they lie beside the ranks, so no snapshot shuffles."""
+    lines = text.with_graph_line(graph.adjacency).select("id", "graph_line", *kept).repartition("id").persist()
+    try:
+        yield lines
+    finally:
+        lines.unpersist()

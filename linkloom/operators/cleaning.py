@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.names import is_page_name
-from linkloom.graph import Graph, NumberedGraph, number_graph, number_with_lists
+from linkloom.graph import Graph, ListedGraph, NumberedGraph, number_graph, number_with_lists
 from linkloom.operators.extraction import page_targets
 from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup, lookup_ends
@@ -42,6 +42,11 @@ def links_between(links: DataFrame, pages: Measured) -> DataFrame:
     return lookup_ends(drop_self_links(links), pages.select("page"), "page", "left_semi")
 
 
+def target_links(records: DataFrame) -> DataFrame:
+    """The links of records (`page`, `targets`) to other names, whether those are pages or not."""
+    return drop_self_links(records.selectExpr("page AS src", "explode(targets) AS dst"))
+
+
 def add_missing_targets(pages: DataFrame, links: DataFrame) -> DataFrame:
     """The pages and every other article that `links` point at, as (`page`, `is_known`)."""
     targets = links.where(is_page_name("dst")).selectExpr("dst AS page", "false AS is_known")
@@ -55,7 +60,7 @@ def graph_of_targets(records: DataFrame, keep_missing_targets: bool = False) ->
     Links to names without a record are dropped, unless `keep_missing_targets` turns those names
     into pages without links, with `is_known` false.
     """
-    links = _target_links(records)
+    links = target_links(records)
     if keep_missing_targets:
         return Graph(add_missing_targets(records, links), distinct_links(links))
     pages = store(distinct_pages(records))
@@ -69,14 +74,18 @@ def build_link_graph(records: DataFrame, keep_missing_targets: bool = False) ->
 
 def number_dump(records: DataFrame) -> NumberedGraph:
     """The graph of `build_link_graph` in numbered form."""
-    parsed = _store_targets(records)
-    return number_graph(distinct_pages(parsed), _target_links(parsed))
+    return number_targets(_store_targets(records))
+
 
+def number_targets(records: DataFrame) -> NumberedGraph:
+    """The graph of `graph_of_targets` in numbered form."""
+    return number_graph(distinct_pages(records), target_links(records))
 
-def number_dump_with_lists(records: DataFrame, keep_missing_targets: bool = False) -> NumberedGraph:
-    """The graph of `build_link_graph` in numbered form, with each page's list of `links`."""
+
+def number_dump_with_lists(records: DataFrame, keep_missing_targets: bool = False) -> ListedGraph:
+    """The graph of `build_link_graph` in numbered form, ready for its snapshots to be written."""
     parsed = _store_targets(records)
-    links = _target_links(parsed)
+    links = target_links(parsed)
     pages = add_missing_targets(parsed, links) if keep_missing_targets else distinct_pages(parsed)
     return number_with_lists(pages, links, keep_unknown_targets=False)
 
@@ -114,10 +123,6 @@ def _store_targets(records: DataFrame) -> DataFrame:
     return store(page_targets(records.select("page", "html")).select("page", "targets")).frame
 
 
-def _target_links(records: DataFrame) -> DataFrame:
-    return drop_self_links(records.selectExpr("page AS src", "explode(targets) AS dst"))
-
-
 def _keep_known(links: DataFrame, pages: Measured | DataFrame, end: str) -> DataFrame:
     pages = pages if isinstance(pages, Measured) else store(pages.select("page"))
     return lookup(links, pages.select(**{end: "page"}), end, "left_semi").select(*links.columns)

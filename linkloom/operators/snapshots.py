@@ -1,7 +1,7 @@
 """Work on a single snapshot.
 
-What yields the next snapshot takes rows of (page, links, rank), as they are written. What only
-analyses one takes a `Graph` whose pages have a `rank`, and never assembles a page's links.
+Operators take either the snapshot's rows of (page, links, rank), of which a page may have several, or
+a `Graph` whose pages have a `rank`. A page's links are only assembled where they are to be written.
 """
 
 from __future__ import annotations
@@ -25,15 +25,19 @@ def init_ranks(adjacency: DataFrame) -> DataFrame:
     return pages.frame.withColumn("rank", F.lit(1 / max(pages.rows, 1)))
 
 
-def pagerank_step(ranked: DataFrame, teleport: float = TELEPORT) -> DataFrame:
+def pagerank_step(rows: DataFrame, teleport: float = TELEPORT) -> DataFrame:
     """The snapshot one step on. For many steps, `pagerank.rank_walk` avoids moving the links each time."""
-    pages = store(ranked, dangling_mass="nvl(sum(if(size(links) = 0, rank, 0D)), 0D)")
+    mentions = rows.selectExpr("page AS src", "rank", "explode_outer(links) AS dst")
+    links = store(mentions.groupBy("src", "dst").agg(F.max("rank").alias("rank"))).frame
+    united = links.groupBy("src").agg(F.max("rank").alias("rank"), F.count("dst").alias("out_degree"))
+    pages = checkpoint(united, dangling_mass="nvl(sum(if(out_degree = 0, rank, 0D)), 0D)")
+    shares = lookup(links.select("src", "dst").dropna(), pages, "src").selectExpr("dst", "rank / out_degree contribution")
+
     follow = 1.0 - teleport
     landing = (teleport + follow * pages.totals["dangling_mass"]) / max(pages.rows, 1)
-    shares = pages.frame.selectExpr("links", "try_divide(rank, size(links)) AS contribution")
-    inflows = sum_contributions(shares.selectExpr("explode(links) AS dst", "contribution"))
-    rank = f"{landing!r}D + {follow!r}D * nvl(inflow, 0D) AS rank"
-    return pages.frame.join(inflows, "page", "left").selectExpr("page", "links", rank)
+    rank = (landing + follow * F.expr("nvl(inflow, 0D)")).alias("rank")
+    lists = links.groupBy(F.expr("src AS page")).agg(F.expr("sort_array(collect_list(dst)) AS links"))
+    return lists.join(sum_contributions(shares), "page", "left").select("page", "links", rank)
 
 
 def rank_contributions(snapshot: Graph, links: DataFrame | None = None) -> DataFrame:
@@ -50,15 +54,16 @@ def sum_contributions(contributions: DataFrame) -> DataFrame:
 
 def contribution_shares(snapshot: Graph) -> DataFrame:
     """Each link's `contribution`, its target's `inflow`, and the `share` of the one in the other."""
-    contributions = rank_contributions(snapshot)
+    contributions = store(rank_contributions(snapshot)).frame
     inflows = sum_contributions(contributions).withColumnRenamed("page", "dst")
     shares = lookup(contributions, inflows, "dst")
     return shares.selectExpr("src", "dst", "contribution", "inflow", "try_divide(contribution, inflow) AS share")
 
 
-def dangling_mass(snapshot: Graph) -> DataFrame:
-    """One row: `num_pages`, `dangling_pages`, `total_rank` and the `dangling_mass` that those hold."""
-    return out_degrees(snapshot).selectExpr(
+def dangling_mass(rows: DataFrame) -> DataFrame:
+    """One row, from one scan: `num_pages`, `dangling_pages`, `total_rank` and the `dangling_mass` that those hold."""
+    pages = rows.groupBy("page").agg(F.max("rank").alias("rank"), F.expr("max(size(links)) = 0 AS is_dangling"))
+    return pages.selectExpr(
         "count(*) AS num_pages",
         "count_if(is_dangling) AS dangling_pages",
         "nvl(sum(rank), 0D) AS total_rank",

@@ -22,14 +22,16 @@ STORED_GRAPH = """graph_rows AS (
 nodes AS (SELECT DISTINCT page FROM graph_rows WHERE page <> ''),
 edges AS (SELECT DISTINCT page AS src, dst FROM graph_rows, unnest(links) AS l(dst) WHERE page <> '' AND dst <> '')"""
 
-SNAPSHOT = r"""snapshot_rows AS (
+_SNAPSHOT = r"""snapshot_rows AS (
     SELECT line_id, f[1] AS page, [link FOR link IN f[2:-2] IF link <> ''] AS links, f[-1] AS last_field,
            CASE WHEN f[1] = '' THEN 'empty_page' WHEN len(f) = 1 THEN 'no_rank'
-                WHEN regexp_full_match(f[-1], '[0-9]\.[0-9]+(E-[0-9]+)?') THEN 'ok' ELSE 'bad_rank' END AS status
+                WHEN regexp_full_match(f[-1], '[0-9]\.[0-9]+(E{sign}[0-9]+)?') AND isfinite(try_cast(f[-1] AS DOUBLE))
+                THEN 'ok' ELSE 'bad_rank' END AS status
     FROM (SELECT line_id, string_split(line, '~~') AS f FROM rank_lines WHERE line <> '')),
 nodes AS (
     SELECT page, max(try_cast(last_field AS DOUBLE)) AS rank FROM snapshot_rows WHERE status = 'ok' GROUP BY page),
 edges AS (SELECT DISTINCT page AS src, dst FROM snapshot_rows, unnest(links) AS l(dst) WHERE status = 'ok')"""
+SNAPSHOT, SNAPSHOT_OF_ANY_RANKS = _SNAPSHOT.format(sign="-"), _SNAPSHOT.format(sign="-?")
 
 CONTRIBUTIONS = """contributions AS (
     SELECT src, dst, rank / count(*) OVER (PARTITION BY src) AS contribution FROM edges JOIN nodes ON page = src)"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.graph import Graph, NumberedGraph, number_as_stored
 from linkloom.operators.cleaning import number_crawl, number_dump
@@ -11,7 +10,7 @@ from linkloom.operators.records import page_records
 from linkloom.plans.scratch import new_folder
 from linkloom.plans.skew import on_every_core
 from linkloom.sources.tables import read_table
-from linkloom.sources.text import FIELD_SEPARATOR, parse_graph, parse_snapshot, write_lines
+from linkloom.sources.text import FIELD_SEPARATOR, as_graph, graph_rows, snapshot_rows, write_lines
 
 JOINED_LINKS = f"array_join(links, '{FIELD_SEPARATOR}') AS links"
 LINK_COUNT = "bigint(array_size(links))"
@@ -44,7 +43,7 @@ def crawl_graph(spark: SparkSession, tables: str) -> NumberedGraph:
 
 def stored_graph(spark: SparkSession, tables: str) -> Graph:
     """The graph kept from an earlier edition."""
-    return parse_graph(read_table(spark, tables, "graph_lines"))
+    return as_graph(graph_rows(read_table(spark, tables, "graph_lines")))
 
 
 def numbered_stored_graph(spark: SparkSession, tables: str) -> NumberedGraph:
@@ -54,13 +53,13 @@ def numbered_stored_graph(spark: SparkSession, tables: str) -> NumberedGraph:
 
 def stored_snapshot(spark: SparkSession, tables: str) -> Graph:
     """The snapshot kept from an earlier edition."""
-    return parse_snapshot(read_table(spark, tables, "rank_lines"))
+    return as_graph(snapshot_rows(read_table(spark, tables, "rank_lines")))
 
 
 def working_folder_with(spark: SparkSession, tables: str, name: str) -> str:
     """A fresh working folder whose `input` holds the lines of a table as text files."""
     folder = new_folder(spark, "run")
-    write_lines(read_table(spark, tables, name), F.col("line"), f"{folder}/input")
+    write_lines(read_table(spark, tables, name).select("line"), "line", f"{folder}/input")
     return folder
 
 

@@ -10,7 +10,7 @@ from linkloom.operators import snapshots
 from linkloom.operators.cleaning import build_adjacency
 from linkloom.plans.scratch import new_folder
 from linkloom.queries import inputs
-from linkloom.queries.common_sql import ADJACENCY, CONTRIBUTIONS, SNAPSHOT, walk
+from linkloom.queries.common_sql import ADJACENCY, CONTRIBUTIONS, SNAPSHOT, SNAPSHOT_OF_ANY_RANKS, walk
 from linkloom.sources import text
 from linkloom.sources.tables import read_table
 
@@ -40,11 +40,11 @@ def write_ranked_graph(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite the snapshot with one clean line per page, and show those lines as they read back."""
     folder = new_folder(spark, "snapshot")
     text.write_ranked_graph(build_adjacency(inputs.stored_snapshot(spark, tables)), folder)
-    return text.split_snapshot_lines(text.read_lines(spark, folder)).selectExpr("page", inputs.JOINED_LINKS, "rank")
+    return text.read_snapshot_rows(spark, folder).selectExpr("page", inputs.JOINED_LINKS, "rank")
 
 
 PAGERANK_STEP_SQL = f"""
-WITH RECURSIVE {SNAPSHOT}, {ADJACENCY}, {walk(surfers=_FROM_STORED_RANKS, goes_on="step < 1")}
+WITH RECURSIVE {SNAPSHOT_OF_ANY_RANKS}, {ADJACENCY}, {walk(surfers=_FROM_STORED_RANKS, goes_on="step < 1")}
 SELECT page, links, rank FROM walk JOIN adjacency USING (page) WHERE step = 1"""
 
 
@@ -116,7 +116,7 @@ FROM (SELECT rank, page NOT IN (SELECT src FROM edges) AS is_dangling FROM nodes
 
 def dangling_mass(spark: SparkSession, tables: str) -> DataFrame:
     """The snapshot's page count, its total rank and the rank held by pages without links."""
-    return snapshots.dangling_mass(inputs.stored_snapshot(spark, tables))
+    return snapshots.dangling_mass(text.snapshot_rows(read_table(spark, tables, "rank_lines")))
 
 
 RANK_POSITIONS_SQL = f"""

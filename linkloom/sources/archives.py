@@ -7,17 +7,21 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.sources.folders import make_folder
+from linkloom.sources.text import read_page_dump, unescaped
+
+# Hadoop may take any other suffix for that of a codec or of an unfinished copy.
+SAFE_SUFFIXES = ("gz", "bz2", "html", "txt")
 
 
 def unpack_archives(archives: DataFrame, folder: str) -> int:
-    """Write each row's `file_bytes` to `folder/file_name`, byte for byte. Returns the file count.
+    """Write each row's `file_bytes` to a file in `folder`, byte for byte. Returns the file count.
 
     The executors write the files. Each appears under its name only once it is whole, so retried
-    and speculative tasks are harmless.
+    and speculative tasks are harmless. A `file_name` that Hadoop would misread is percent-escaped.
     """
     location = make_folder(archives.sparkSession, folder).replace("s3a://", "s3://", 1)
     uri = quote(location, safe=":/@")
@@ -34,5 +38,16 @@ def unpack_archives(archives: DataFrame, folder: str) -> int:
                 files.move(partial, f"{root}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = archives.select("file_name", "file_bytes").mapInArrow(write_files, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    named = archives.select(_escaped(F.col("file_name")).alias("file_name"), "file_bytes")
+    return named.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines (file_name, line) of what `unpack_archives` wrote, under the names that were delivered."""
+    return read_page_dump(spark, folder).withColumn("file_name", unescaped("file_name"))
+
+
+def _escaped(name: Column) -> Column:
+    """Escape colons, which a path cannot hold, and the dot of any suffix that is not known to be safe."""
+    unsafe_dot = rf"(?<!\A)\.(?!(?:{'|'.join(SAFE_SUFFIXES)})\z)(?=[^.]*\z)"
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(name, "%", "%25"), ":", "%3A"), unsafe_dot, "%2E")

@@ -20,10 +20,21 @@ log = logging.getLogger(__name__)
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    files, marker = locate(spark, f"{folder}/{FINISHED_MARKER}")
+    return has_marker(spark, folder, FINISHED_MARKER)
+
+
+def has_marker(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds a file of this name."""
+    files, marker = locate(spark, f"{folder}/{name}")
     return files.exists(marker)
 
 
+def set_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file of this name into the folder, unless it is there."""
+    files, marker = locate(spark, f"{folder}/{name}")
+    files.createNewFile(marker)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside a folder; none if it does not exist."""
     files, path = locate(spark, folder)
@@ -55,13 +66,13 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
         log.warning("%s was unfinished and is kept as %s", folder, aside)
     write(folder)
     # Some clusters turn the committer's marker off.
-    files.createNewFile(path.suffix(f"/{FINISHED_MARKER}"))
+    set_marker(spark, folder, FINISHED_MARKER)
 
 
-def publish_table(rows: DataFrame, folder: str) -> DataFrame:
+def publish_table(rows: DataFrame, folder: str, *partitioned_by: str) -> DataFrame:
     """Write a Parquet table unless it is there already, and read it back."""
     spark = rows.sparkSession
-    write_once(spark, folder, lambda path: rows.write.parquet(path))
+    write_once(spark, folder, lambda path: rows.write.parquet(path, partitionBy=partitioned_by or None))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,20 +6,36 @@
     report         page, three spaces, rank  (highest rank first)
 
 Names always stay text, so `0042` and `NaN` survive. Ranks are printed without loss.
+
+A few values do not fit these lines, and are respelled: a line break in a name as `~%0A` or `~%0D`, a
+tilde that could be misread as `~%7E`, and a rank of 10 or more with an exponent. A folder that holds
+any such spelling says so with a marker file. Folders without one are read literally.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.graph import Graph
 from linkloom.plans.skew import on_every_core
+from linkloom.sources.folders import FINISHED_MARKER, has_marker, report_figures, set_marker
 
 FIELD_SEPARATOR = "~~"
 REPORT_SEPARATOR = "   "
-STORED_RANK = r"\A[0-9]\.[0-9]+(E-[0-9]+)?\z"
+RANK_BELOW_TEN = r"\A[0-9]\.[0-9]+(E-[0-9]+)?\z"
+RANK_OF_ANY_SIZE = r"\A[0-9]\.[0-9]+(E-?[0-9]+)?\z"
 BYTE_ORDER_MARK = "\ufeff"
+RESPELLED_MARKER = "_RESPELLED"
+
+_HAS_RESPELLED_NAME = "contains(line, '~%')"
+_HAS_RESPELLED_VALUE = f"{_HAS_RESPELLED_NAME} OR rank >= 10"
+# Spark itself prints an exponent only from ten million.
+_SPELLED_RANK = r"""if(rank >= 10 AND rank < 1e7, concat(
+    regexp_replace(replace(string(rank), '.'), '^(.)(.+?)0*$', '$1.$2E'), instr(string(rank), '.') - 2
+), string(rank))"""
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,20 +45,35 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     underscore or a dot, such as unfinished uploads, are left out.
     """
     lines = spark.read.schema("value string").text(folder).where("value <> ''")
-    # Spark reports file names URL-encoded, but with plus signs as they are.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
     visible = lines.where("left(_metadata.file_name, 1) NOT IN ('_', '.')")
-    return visible.selectExpr(file_name, "make_valid_utf8(value) AS line")
+    return visible.select(unescaped("_metadata.file_name").alias("file_name"), F.expr("make_valid_utf8(value) AS line"))
+
+
+def unescaped(file_name: str) -> Column:
+    """A file name without its percent escapes. Plus signs stay."""
+    return F.expr(f"url_decode(replace({file_name}, '+', '%2B'))")
 
 
-def write_lines(rows: DataFrame, line: Column, folder: str) -> int:
-    """Write one text line per row to a new folder. Returns the number of lines."""
+def write_lines(
+    rows: DataFrame, line: str, folder: str, respelled: str = "false", figures: Mapping[str, str] | None = None
+) -> None:
+    """Write the SQL expression `line` of each row to a new folder.
+
+    `respelled` is the condition on a row and its `line` that calls for the marker. `figures` are
+    aggregates to report unless they are null. The folder only counts as finished once both are in it.
+    """
+    spark, written = rows.sparkSession, Observation()
+    aggregates = {"respelled": f"bool_or({respelled})", **(figures or {})}
+    lines = rows.withColumn("line", F.expr(line))
+    lines = lines.observe(written, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     # Readers drop a byte-order mark at the start of a file; after an empty line it is safe.
-    shielded = f"if(startswith(line, '{BYTE_ORDER_MARK}'), concat('\\n', line), line)"
-    written = Observation()
-    lines = rows.select(line.alias("line")).selectExpr(shielded)
-    lines.observe(written, F.count("*").alias("lines")).write.text(folder)
-    return written.get["lines"]
+    shielded = lines.selectExpr(f"if(startswith(line, '{BYTE_ORDER_MARK}'), concat('\\n', line), line)")
+    shielded.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(folder)
+    if written.get["respelled"]:
+        set_marker(spark, folder, RESPELLED_MARKER)
+    if reported := {name: value for name in figures or () if (value := written.get[name]) is not None}:
+        report_figures(spark, folder, **reported)
+    set_marker(spark, folder, FINISHED_MARKER)
 
 
 def read_page_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,15 +87,16 @@ def split_graph_lines(lines: DataFrame) -> DataFrame:
     return fields.selectExpr(*lines.columns, "fields[0] AS page", "slice(fields, 2, size(fields) - 1) AS links")
 
 
-def split_snapshot_lines(lines: DataFrame) -> DataFrame:
+def split_snapshot_lines(lines: DataFrame, rank_pattern: str = RANK_BELOW_TEN) -> DataFrame:
     """Add `status`, `page`, `links` and `rank` to each non-empty `line`.
 
     The status is empty_page, no_rank, bad_rank or ok. Only ok lines have links and a rank.
     """
+    last = F.element_at("fields", -1)
     status = (
         F.when(F.expr("fields[0] = ''"), "empty_page")
         .when(F.expr("size(fields) = 1"), "no_rank")
-        .when(F.element_at("fields", -1).rlike(STORED_RANK), "ok")
+        .when(last.rlike(rank_pattern) & (last.try_cast("double") < float("inf")), "ok")
         .otherwise("bad_rank")
     )
     return (
@@ -80,54 +112,87 @@ def split_snapshot_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_graph(lines: DataFrame) -> Graph:
-    """The graph in stored-graph lines. A page's lines unite; self-links and unknown targets stay."""
-    rows = _graph_rows(lines)
-    return Graph(rows.select("page").distinct(), _distinct_links(rows))
+def graph_rows(lines: DataFrame) -> DataFrame:
+    """The stored-graph lines that name a page, as (page, links). A page may have several."""
+    return split_graph_lines(lines).where("page <> ''").select("page", "links")
+
+
+def snapshot_rows(lines: DataFrame, rank_pattern: str = RANK_BELOW_TEN) -> DataFrame:
+    """The readable lines of a snapshot, as (page, links, rank). A page may have several."""
+    return split_snapshot_lines(lines, rank_pattern).where("status = 'ok'").select("page", "links", "rank")
 
 
-def parse_snapshot(lines: DataFrame) -> Graph:
-    """The graph in the readable lines of a snapshot. Each page has the highest `rank` of its lines."""
-    rows = _snapshot_rows(lines)
-    return Graph(rows.groupBy("page").agg(F.max("rank").alias("rank")), _distinct_links(rows))
+def read_graph_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The `graph_rows` of a folder."""
+    rows = graph_rows(read_lines(spark, folder))
+    return _with_real_names(rows) if has_marker(spark, folder, RESPELLED_MARKER) else rows
+
+
+def read_snapshot_rows(spark: SparkSession, folder: str, rank_pattern: str = RANK_BELOW_TEN) -> DataFrame:
+    """The `snapshot_rows` of a folder."""
+    if has_marker(spark, folder, RESPELLED_MARKER):
+        return _with_real_names(snapshot_rows(read_lines(spark, folder), RANK_OF_ANY_SIZE))
+    return snapshot_rows(read_lines(spark, folder), rank_pattern)
+
+
+def as_graph(rows: DataFrame) -> Graph:
+    """The graph in such rows. A page's rows unite, under their highest rank; self-links and unknown targets stay."""
+    pages = rows.groupBy("page").agg(F.max("rank").alias("rank")) if "rank" in rows.columns else rows[["page"]].distinct()
+    return Graph(pages, rows.selectExpr("page AS src", "explode_outer(links) AS dst").where("dst <> ''").distinct())
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a stored graph as one row of (page, links) per page, by the rules of `parse_graph`."""
-    return _united(_graph_rows(read_lines(spark, folder)))
+    """Load a stored graph as one row of (page, links) per page, by the rules of `as_graph`."""
+    return _united(read_graph_rows(spark, folder))
 
 
 def read_ranked_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a snapshot as one row of (page, links, rank) per page, by the rules of `parse_snapshot`."""
-    return _united(_snapshot_rows(read_lines(spark, folder)), F.max("rank").alias("rank"))
+    """Load a snapshot as one row of (page, links, rank) per page, by the rules of `as_graph`."""
+    return _united(read_snapshot_rows(spark, folder), F.max("rank").alias("rank"))
 
 
 def read_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Load only each `page` and its `rank` from a snapshot."""
-    return parse_snapshot(read_lines(spark, folder)).pages
+    return as_graph(read_snapshot_rows(spark, folder)).pages
 
 
-def write_adjacency(adjacency: DataFrame, folder: str) -> int:
-    """Write rows of (page, links) as a stored graph. Returns the number of pages."""
-    return write_lines(adjacency, _joined(FIELD_SEPARATOR, "page", "links"), folder)
+def read_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a report as rows of (page, rank)."""
+    lines = read_lines(spark, folder).selectExpr("line", "substring_index(line, ' ', -1) AS rank")
+    page = f"left(line, length(line) - length(rank) - {len(REPORT_SEPARATOR)})"
+    page = _real_name(page) if has_marker(spark, folder, RESPELLED_MARKER) else page
+    return lines.selectExpr(f"{page} AS page", "double(rank) AS rank")
+
 
+def with_graph_line(adjacency: DataFrame) -> DataFrame:
+    """Add to rows of (page, links) their `graph_line`, unless they have it: it is the same in every snapshot."""
+    if "graph_line" in adjacency.columns:
+        return adjacency
+    fields = f"{_spelled('page')}, transform(links, link -> {_spelled('link')})"
+    return adjacency.withColumn("graph_line", F.expr(f"concat_ws('{FIELD_SEPARATOR}', {fields})"))
 
-def write_ranked_graph(ranked: DataFrame, folder: str) -> None:
-    """Write rows of (page, links, rank) as a snapshot."""
-    write_lines(ranked, _joined(FIELD_SEPARATOR, "page", "links", "string(rank)"), folder)
+
+def write_adjacency(adjacency: DataFrame, folder: str) -> None:
+    """Write rows of (page, links) as a stored graph, and report its `page_count`."""
+    write_lines(with_graph_line(adjacency), "graph_line", folder, _HAS_RESPELLED_NAME, {"page_count": "count(*)"})
+
+
+def write_ranked_graph(ranked: DataFrame, folder: str, **figures: float) -> None:
+    """Write rows of (page, links, rank) as a snapshot, and report the given figures with it.
+
+    No reader accepts a rank that is null, negative or not finite; such `unreadable_lines` are reported too.
+    """
+    reported = {name: f"double('{value!r}')" for name, value in figures.items()}
+    reported["unreadable_lines"] = "nullif(count(*) - count_if(rank >= 0 AND rank < double('inf')), 0)"
+    line = f"concat_ws('{FIELD_SEPARATOR}', graph_line, {_SPELLED_RANK})"
+    write_lines(with_graph_line(ranked), line, folder, _HAS_RESPELLED_VALUE, reported)
 
 
 def write_top_pages(top: DataFrame, folder: str) -> None:
     """Write the few rows (page, rank) of a top list as one ordered report file."""
     ordered = top.select("page", "rank").repartition(1).sortWithinPartitions(F.desc("rank"), "page")
-    write_lines(ordered, _joined(REPORT_SEPARATOR, "page", "string(rank)"), folder)
-
-
-def read_top_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a report as rows of (page, rank)."""
-    lines = read_lines(spark, folder).selectExpr("line", "substring_index(line, ' ', -1) AS rank")
-    page = f"left(line, length(line) - length(rank) - {len(REPORT_SEPARATOR)}) AS page"
-    return lines.selectExpr(page, "double(rank) AS rank")
+    line = f"concat_ws('{REPORT_SEPARATOR}', {_spelled('page')}, string(rank))"
+    write_lines(ordered, line, folder, _HAS_RESPELLED_NAME)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -135,24 +200,21 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.where("line <> ''").withColumn("fields", F.explode(F.array(F.split("line", FIELD_SEPARATOR))))
 
 
-def _graph_rows(lines: DataFrame) -> DataFrame:
-    return split_graph_lines(lines).where("page <> ''")
-
-
-def _snapshot_rows(lines: DataFrame) -> DataFrame:
-    return split_snapshot_lines(lines).where("status = 'ok'")
-
-
 def _united(rows: DataFrame, *aggregates: Column) -> DataFrame:
     links = F.expr("sort_array(collect_set(nullif(link, ''))) AS links")
     return rows.selectExpr("*", "explode_outer(links) AS link").groupBy("page").agg(links, *aggregates)
 
 
-def _distinct_links(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("page AS src", "explode_outer(links) AS dst").where("dst <> ''").distinct()
+def _spelled(name: str) -> str:
+    """A tilde is only escaped where it would run into a separator or be taken for an escape."""
+    tildes = rf"if(contains({name}, '~'), regexp_replace({name}, '~(?=[~%\r\n]|\\z)', '~%7E'), {name})"
+    return rf"replace(replace({tildes}, '\n', '~%0A'), '\r', '~%0D')"
+
+
+def _real_name(spelling: str) -> str:
+    return rf"replace(replace(replace({spelling}, '~%0A', '\n'), '~%0D', '\r'), '~%7E', '~')"
 
 
-def _joined(separator: str, *fields: str) -> Column:
-    """Join fields into one line. A line break, which only a decoded link can hold, is re-encoded."""
-    line = f"concat_ws('{separator}', {', '.join(fields)})"
-    return F.expr(rf"replace(replace({line}, '\n', '%0A'), '\r', '%0D')")
+def _with_real_names(rows: DataFrame) -> DataFrame:
+    links = f"transform(links, link -> {_real_name('link')})"
+    return rows.withColumns({"page": F.expr(_real_name("page")), "links": F.expr(links)})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict, namedtuple
 from collections.abc import Container, Iterable
@@ -217,3 +218,8 @@ def modularity(edges: set[Edge], community: dict[str, object]) -> float:
     volumes = Counter(community[src] for src, _ in ties)
     inner = sum(community[src] == community[dst] for src, dst in ties)
     return inner / len(ties) - sum((volume / len(ties)) ** 2 for volume in volumes.values())
+
+
+def sampling_ticket(page: str, step: int) -> int:
+    """A page is sampled at a step if this is below the share to sample, in thousandths."""
+    return int(hashlib.md5(f"{page}{step}".encode()).hexdigest()[:8], 16) % 1000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import bz2
 import gzip
-import json
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,11 +12,12 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from linkloom import cli
 from linkloom.jobs import stages
+from linkloom.jobs.journal import JournalledRun
 from linkloom.jobs.pipeline import RankingRun, rank_pages
 from linkloom.sources import text
 from tests import brute_force as brute
-from tests.odd_rows import SIX_PAGE_DUMP
-from tests.support import assert_rows, file_states, frame, lines_in, write_text
+from tests.odd_rows import SIX_PAGE_DUMP, linking_to
+from tests.support import assert_rows, figures_in, file_states, frame, lines_in, write_text
 
 GRAPH_LINES = ["A~~B~~C", "B~~C", "C~~A~~D", "D", "E~~C", "F"]
 EDGES = {(line[0], link) for line in GRAPH_LINES for link in line.split("~~")[1:]}
@@ -38,6 +39,15 @@ def assert_snapshot(folder, step: int) -> None:
     assert ranks == pytest.approx(brute.pagerank(set("ABCDEF"), EDGES, step), rel=1e-12)
 
 
+def changes_in(step: int) -> dict[str, float]:
+    before, after = (brute.pagerank(set("ABCDEF"), EDGES, steps) for steps in (step - 1, step))
+    return {page: after[page] - before[page] for page in after}
+
+
+def assert_total_change(folder, step: int) -> None:
+    assert figures_in(folder) == {"total_change": pytest.approx(sum(map(abs, changes_in(step).values())))}
+
+
 def test_the_whole_run_writes_every_stage(spark, tmp_path):
     write_text(tmp_path / "input", SIX_PAGE_DUMP[:2])
     (tmp_path / "input/more.bz2").write_bytes(bz2.compress("\r\n".join(SIX_PAGE_DUMP[2:5]).encode()))
@@ -45,9 +55,11 @@ def test_the_whole_run_writes_every_stage(spark, tmp_path):
 
     assert_rows(rank_pages(spark, str(tmp_path)), RANKS_AFTER_TEN_STEPS.items())
     assert sorted(lines_in(tmp_path / "output")) == GRAPH_LINES
-    assert json.loads((tmp_path / "output/_figures.json").read_text()) == {"page_count": 6}
+    assert figures_in(tmp_path / "output") == {"page_count": 6}
     for step in range(11):
         assert_snapshot(tmp_path / f"output{step}", step)
+    for step in range(1, 11):
+        assert_total_change(tmp_path / f"output{step}", step)
     assert [line.split("   ")[0] for line in lines_in(tmp_path / "top100_Pages")] == list(RANKS_AFTER_TEN_STEPS)
 
 
@@ -133,4 +145,84 @@ def test_names_and_ranks_survive_the_text_format_exactly(spark, tmp_path):
 def test_a_line_break_in_a_name_cannot_split_a_line(spark, tmp_path):
     adjacency = frame(spark, [("A", ["two\r\nlines"])], "page string, links array<string>")
     text.write_adjacency(adjacency, str(tmp_path / "graph"))
-    assert lines_in(tmp_path / "graph") == ["A~~two%0D%0Alines"]
+    assert lines_in(tmp_path / "graph") == ["A~~two~%0D~%0Alines"]
+
+
+def test_every_awkward_name_and_large_rank_reads_back(spark, tmp_path):
+    pieces = ["~", "\n", "\r", "%", "%0A", "%7E", "a"]
+    pages = sorted({"".join(parts) for length in range(1, 5) for parts in product(pieces, repeat=length)})
+    ranks = [10.0, 15.35, 100.0, 1234567.875, 1e7, 1.5e300, 0.25]
+    expected = [(page, sorted({page, "z~"}), ranks[index % len(ranks)]) for index, page in enumerate(pages)]
+    text.write_ranked_graph(frame(spark, expected, "page string, links array<string>, rank double"), str(tmp_path / "s"))
+    assert sorted(text.read_ranked_graph(spark, str(tmp_path / "s")).collect()) == expected
+
+
+def test_names_that_others_wrote_are_read_literally(spark, tmp_path):
+    graph = write_text(tmp_path / "graph", ["A~~B~", "x~%0Ay~~Talk~A"])
+    stages.seed_ranks(spark, graph, str(tmp_path / "seeded"))
+    assert sorted(lines_in(tmp_path / "seeded")) == ["A~~B~%7E~~0.5", "x~%7E%0Ay~~Talk~A~~0.5"]
+    seeded = text.read_ranked_graph(spark, str(tmp_path / "seeded"))
+    assert_rows(seeded, [("A", ["B~"], 0.5), ("x~%0Ay", ["Talk~A"], 0.5)])
+
+
+def test_a_rank_above_ten_survives_the_next_step(spark, tmp_path):
+    first = write_text(tmp_path / "first", ["A~~C~~9.0", "B~~C~~9.0", "C~~A~~1.0", "D~~1.0E999"])
+    ranks = dict(stages.step_snapshot(spark, first, str(tmp_path / "second")).select("page", "rank").collect())
+    assert ranks["C"] == pytest.approx(15.35) and max(lines_in(tmp_path / "second")).endswith("E1")
+    copied = write_text(tmp_path / "copied", lines_in(tmp_path / "second"))
+    expected = brute.pagerank(set("ABC"), {("A", "C"), ("B", "C"), ("C", "A")}, 1, ranks)
+    assert_rows(stages.step_snapshot(spark, copied, str(tmp_path / "third")).drop("links"), expected.items())
+
+
+def test_lines_that_no_reader_accepts_are_reported(spark, tmp_path):
+    rows = [("A", [], float("inf")), ("B", [], None), ("C", [], -1.0), ("D", [], 0.0)]
+    text.write_ranked_graph(frame(spark, rows, "page string, links array<string>, rank double"), str(tmp_path / "s"))
+    assert figures_in(tmp_path / "s") == {"unreadable_lines": 3}
+
+
+def test_a_graph_is_not_finished_before_its_page_count_is_reported(spark, tmp_path, monkeypatch):
+    def crash(*arguments, **figures):
+        raise RuntimeError("staged crash")
+
+    write_text(tmp_path / "input", SIX_PAGE_DUMP)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged crash"):
+        patch.setattr(text, "report_figures", crash)
+        rank_pages(spark, str(tmp_path), steps=0)
+    rank_pages(spark, str(tmp_path), steps=0)
+    assert figures_in(tmp_path / "output") == {"page_count": 6}
+
+
+def test_a_resumed_open_world_run_equals_an_unbroken_one(spark, tmp_path):
+    write_text(tmp_path / "input", [f"A:{linking_to('x%0Ay', 'x%250Ay')}"])
+    added = ["x\ny", "x%0Ay"]
+    ranks = brute.pagerank({"A", *added}, set(product("A", added)), 3)
+    run = RankingRun(spark, str(tmp_path), steps=3, keep_missing_targets=True)
+    run.rank(stop_after=1)
+    for _ in range(2):
+        assert_rows(run.rank(), [(page, rank, page == "A") for page, rank in ranks.items()])
+    assert_rows(run.report(run.rank()), ranks.items())
+    assert sorted(lines_in(tmp_path / "output")) == ["A~~x~%0Ay~~x%0Ay", "x%0Ay", "x~%0Ay"]
+    assert_rows(text.read_adjacency(spark, run.graph_folder), [("A", added), *((page, []) for page in added)])
+
+
+def test_a_journalled_run_records_each_step_once(spark, tmp_path):
+    write_text(tmp_path / "input", [f"{line}~~{1 / 6!r}" for line in GRAPH_LINES])
+    run = JournalledRun(spark, str(tmp_path), last_step=3, logged_share=0.5)
+    run.advance(stop_after=1)
+    finished = file_states(tmp_path)
+    # A half-written snapshot, made up for the test.
+    write_text(tmp_path / "output2", ["A~~B~~C~~0.9", "B~"])
+    run.advance()
+    assert finished.items() <= file_states(tmp_path).items()
+
+    history, log = [], []
+    for step in (1, 2, 3):
+        assert_snapshot(tmp_path / f"output{step}", step)
+        assert_total_change(tmp_path / f"output{step}", step)
+        ranks = brute.pagerank(set("ABCDEF"), EDGES, step)
+        for page, *links in (line.split("~~") for line in GRAPH_LINES):
+            is_logged = brute.sampling_ticket(page, step) < 500
+            history.append((step, page, ranks[page], changes_in(step)[page], is_logged))
+            log += [(step, page, links, ranks[page], changes_in(step)[page])] * is_logged
+    assert_rows(run.history(), history)
+    assert_rows(run.log(), log)
