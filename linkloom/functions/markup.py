@@ -1,4 +1,4 @@
-"""Finding the anchors in the main content of one page.
+"""Finding the anchors and the text in the main content of one page.
 
 This is the one step that Spark's built-in functions cannot do: `xpath` fails the job on malformed
 markup and fetches DTDs. It runs on the executors, over Arrow batches.
@@ -25,9 +25,9 @@ SCAN_FIELDS = pa.schema(
         "has_content": pa.bool_(),
         "hrefs": pa.list_(pa.string()),
         "anchor_texts": pa.list_(pa.string()),
+        "content": pa.string(),
     }
 )
-SCAN_SCHEMA = "well_formed boolean, has_content boolean, hrefs array<string>, anchor_texts array<string>"
 
 _ANCHOR = frozenset("aA")
 _DIV = frozenset(map("".join, product("dD", "iI", "vV")))
@@ -41,19 +41,24 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))
 _ENTITY = re.compile(r"&#?\w+;")
 
 
-def scan_strictly(markup: bytes, container_id: str, with_texts: bool) -> tuple[bool, bool, list[str], list[str]]:
-    """Parse one XML document into the values of `SCAN_FIELDS`. An error anywhere discards all anchors.
+def scan_strictly(
+    markup: bytes, container_id: str, with_texts: bool, with_content: bool = False
+) -> tuple[bool, bool, list[str], list[str], str]:
+    """Parse one XML document into the values of `SCAN_FIELDS`. An error anywhere discards all that was found.
 
     No handler for external entities is installed, so nothing that the markup names is ever opened.
     """
     hrefs: list[str] = []
     texts: list[list[str]] = []
     open_anchors: list[list[str]] = []
+    content: list[str] = []
     open_divs = 0
     has_content = False
 
     def start(tag: str, attributes: dict[str, str]) -> None:
         nonlocal open_divs, has_content
+        if with_content:
+            separate()
         if tag in _ANCHOR:
             counts = open_divs and "href" in attributes
             if counts:
@@ -68,6 +73,8 @@ def scan_strictly(markup: bytes, container_id: str, with_texts: bool) -> tuple[b
 
     def end(tag: str) -> None:
         nonlocal open_divs
+        if with_content:
+            separate()
         if tag in _DIV:
             open_divs -= open_divs > 0
         elif with_texts and tag in _ANCHOR:
@@ -76,16 +83,24 @@ def scan_strictly(markup: bytes, container_id: str, with_texts: bool) -> tuple[b
     def text(data: str) -> None:
         for pieces in open_anchors:
             pieces.append(data)
+        if with_content and open_divs:
+            content.append(data)
+
+    def separate(*_: object) -> None:
+        if open_divs:
+            content.append(" ")
 
     parser = expat.ParserCreate("utf-8", intern=None)
     parser.StartElementHandler, parser.EndElementHandler = start, end
-    if with_texts:
+    if with_texts or with_content:
         parser.CharacterDataHandler = text
+    if with_content:
+        parser.CommentHandler = parser.ProcessingInstructionHandler = parser.SkippedEntityHandler = separate
     try:
         parser.Parse(markup, True)
     except expat.ExpatError:
-        return False, False, [], []
-    return True, has_content, hrefs, ["".join(pieces) for pieces in texts]
+        return False, False, [], [], ""
+    return True, has_content, hrefs, ["".join(pieces) for pieces in texts], "".join(content)
 
 
 def scan_leniently(markup: str, container_id: str) -> list[str]:
@@ -105,7 +120,7 @@ def scan_leniently(markup: str, container_id: str) -> list[str]:
 
 
 def scan_batches(
-    batches: Iterator[pa.RecordBatch], container_id: str, with_texts: bool, recover: bool
+    batches: Iterator[pa.RecordBatch], container_id: str, with_texts: bool, with_content: bool, recover: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace the binary `html` column of each batch by `SCAN_FIELDS`."""
     container_id = container_id.lower()
@@ -113,10 +128,10 @@ def scan_batches(
         scans = []
         for cell in batch.column("html"):
             markup = cell.as_py() or b""
-            well_formed, has_content, hrefs, texts = scan_strictly(markup, container_id, with_texts)
+            well_formed, has_content, hrefs, *texts = scan_strictly(markup, container_id, with_texts, with_content)
             if recover and not well_formed:
                 hrefs = scan_leniently(markup.decode(errors="replace"), container_id)
-            scans.append((well_formed, has_content, hrefs, texts))
+            scans.append((well_formed, has_content, hrefs, *texts))
         for index, field in enumerate(SCAN_FIELDS):
             batch = batch.append_column(field, pa.array([scan[index] for scan in scans], field.type))
         yield batch.drop_columns("html")

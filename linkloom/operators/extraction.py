@@ -6,25 +6,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.functions.hrefs import decode_href, has_bad_escape, link_target, link_targets
-from linkloom.functions.markup import SCAN_SCHEMA, scan_batches
+from linkloom.functions.markup import SCAN_FIELDS, scan_batches
 
 CONTENT_ID = "bodyContent"
 
 
 def parse_pages(
-    records: DataFrame, container_id: str = CONTENT_ID, *, with_texts: bool = False, recover: bool = False
+    records: DataFrame,
+    container_id: str = CONTENT_ID,
+    *,
+    with_texts: bool = False,
+    with_content: bool = False,
+    recover: bool = False,
 ) -> DataFrame:
     """Parse each record's `html` as strict XML, and replace it by what was found.
 
     `hrefs` lists, in document order, the anchors inside any `div` whose id is `container_id`, and
     `has_content` says whether there is such a `div`. A record that is not `well_formed` stays, with
-    no hrefs unless `recover` asks for a lenient second reading. `with_texts` fills `anchor_texts`.
+    no hrefs unless `recover` asks for a lenient second reading. `with_texts` fills `anchor_texts`, and
+    `with_content` fills `content`: the text of those `div`s, with a space for all that is not text.
     """
-    schema = StructType([*records.drop("html").schema, *StructType.fromDDL(SCAN_SCHEMA)])
-    scan = partial(scan_batches, container_id=container_id, with_texts=with_texts, recover=recover)
+    schema = StructType([*records.drop("html").schema, *from_arrow_schema(SCAN_FIELDS)])
+    wanted = {"with_texts": with_texts, "with_content": with_content, "recover": recover}
+    scan = partial(scan_batches, container_id=container_id, **wanted)
     return records.withColumn("html", F.expr("binary(html)")).mapInArrow(scan, schema)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import loading, pipeline, stages
-from linkloom.operators import audits, cleaning, editions, extraction, link_reports, records
+from linkloom.operators import agreement, audits, cleaning, editions, extraction, link_reports, records, search
+from linkloom.operators.pagerank import pagerank
 from linkloom.plans.scratch import new_folder
 from linkloom.queries import inputs
-from linkloom.sources import text
-from linkloom.sources.archives import unpack_archives
+from linkloom.sources.archives import read_unpacked, unpack_archives
+from linkloom.sources.folders import publish_table
 from linkloom.sources.tables import read_table
 
 
@@ -36,7 +37,7 @@ def read_page_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The lines of a dump that was delivered as plain and compressed files."""
     folder = new_folder(spark, "dump")
     unpack_archives(read_table(spark, tables, "dump_archives"), folder)
-    return text.read_page_dump(spark, folder)
+    return read_unpacked(spark, folder)
 
 
 SPLIT_PAGE_RECORDS_SQL = """
@@ -120,3 +121,15 @@ def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
 def pagerank_warm_start(spark: SparkSession, tables: str) -> DataFrame:
     """The dump's ranks when an earlier edition's snapshot is the starting point."""
     return editions.pagerank_warm_start(inputs.dump_graph(spark, tables), inputs.stored_snapshot(spark, tables).pages)
+
+
+def ranking_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the dump's ranking agrees in order with the stored snapshot that it is to replace."""
+    stored = inputs.stored_snapshot(spark, tables).pages
+    return agreement.ranking_agreement(stored, pagerank(inputs.dump_graph(spark, tables)))
+
+
+def ranked_search_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Store an index of the words in the pages' main content, and show each word's ten highest-ranked pages."""
+    index = search.search_index(inputs.dump_records(spark, tables))
+    return search.best_pages_per_word(publish_table(index, new_folder(spark, "search-index")))

@@ -9,7 +9,7 @@ from collections import Counter
 
 from linkloom.queries import dumps, links
 from tests import brute_force as brute
-from tests.support import assert_rows, rows_of
+from tests.support import Tables, assert_rows, rows_of
 
 
 def test_rank_pages(spark, tables):
@@ -40,6 +40,18 @@ def test_read_page_dump(spark, tables):
     assert_rows(dumps.read_page_dump(spark, str(tables)), expected)
 
 
+def test_any_bare_file_name_is_read_as_delivered(spark, tmp_path):
+    names = ["a:b.html", "a%3Ab.html", "x.html._COPYING_", "x.deflate", "X.GZ", "x.zstd", "[a]*{b}+ c?", "no suffix"]
+    archives = [*((name, name.encode()) for name in [*names, "_a:b", ".x.deflate"]), ("c:d.gz", gzip.compress(b"c:d.gz"))]
+    tables = Tables.write(tmp_path, dump_archives=archives)
+    assert_rows(dumps.read_page_dump(spark, str(tables)), [(name, name) for name in [*names, "c:d.gz"]])
+
+
+def test_the_whole_run_under_the_plans_for_large_tables(spark, tables, large_scale_plans):
+    test_rank_pages(spark, tables)
+    test_build_link_graph(spark, tables)
+
+
 def test_parse_pages(spark, tables):
     expected = [
         (line_id, page, brute.elements(markup) is not None, len(brute.anchors(markup)))

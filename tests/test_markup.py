@@ -12,7 +12,7 @@ from tests.odd_rows import DTD, linking_to
 
 
 def scan(markup: str):
-    return scan_strictly(markup.encode(), "bodycontent", True)
+    return scan_strictly(markup.encode(), "bodycontent", True, True)
 
 
 @pytest.mark.parametrize(
@@ -37,7 +37,7 @@ def test_well_formedness(markup, well_formed):
 
 
 def test_an_error_after_the_links_discards_them():
-    assert scan(f"<p>{linking_to('A')}<br></p>") == (False, False, [], [])
+    assert scan(f"<p>{linking_to('A')}<br></p>") == (False, False, [], [], "")
 
 
 def test_declared_entities_are_replaced_in_hrefs():
@@ -49,7 +49,7 @@ def test_files_named_in_the_markup_are_not_opened(tmp_path):
     outside = tmp_path / "outside.xml"
     outside.write_text('<a href="./Leaked.html"/>')
     markup = f'<!DOCTYPE p [<!ENTITY outside SYSTEM "{outside.as_uri()}">]><div id="bodyContent">&outside;</div>'
-    assert scan(markup) == (True, True, [], [])
+    assert scan(markup) == (True, True, [], [], " ")
 
 
 def _element(tag: str, attribute: str, children: list[str]) -> str:
@@ -68,7 +68,7 @@ DOCUMENTS = st.recursive(LEAVES, lambda inner: st.builds(_element, TAGS, ATTRIBU
 @given(st.lists(DOCUMENTS, max_size=3), ATTRIBUTES)
 def test_both_scanners_agree_with_a_tree_walk(children, attribute):
     markup = _element("div", attribute, children)
-    _, _, hrefs, texts = scan(markup)
+    _, _, hrefs, texts, _ = scan(markup)
     assert list(zip(hrefs, texts, strict=True)) == brute.anchors(markup)
     assert scan_leniently(markup, "bodycontent") == hrefs
 
