@@ -5,7 +5,7 @@ A folder holds one load. Running a job again only completes what is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.records import classify_lines
 from linkloom.sources.folders import publish_table
@@ -13,12 +13,29 @@ from linkloom.sources.text import split_snapshot_lines
 
 
 def ingest_page_records(lines: DataFrame, folder: str) -> DataFrame:
-    """Write `<folder>/pages` and `<folder>/quarantine` from dump lines. Returns what became of each line."""
-    classified = classify_lines(lines)
-    rejected = classified.where("status NOT IN ('accepted', 'empty')")
-    publish_table(classified.where("status = 'accepted'").select("line_id", "page", "html"), f"{folder}/pages")
-    publish_table(rejected.select("line_id", "status", "line"), f"{folder}/quarantine")
-    return classified.selectExpr("line_id", "status", "page", "bigint(length(html)) AS markup_chars")
+    """Sort dump lines by their status, in one pass. Returns what became of each line.
+
+    `accepted_records` and `quarantined_lines` read the two tables that this leaves in the folder.
+    """
+    parts = classify_lines(lines).selectExpr(
+        "line_id",
+        "page",
+        "bigint(length(html)) AS markup_chars",
+        "if(status = 'accepted', html, line) AS text",
+        "status",
+    )
+    return publish_table(parts, f"{folder}/lines", "status").select("line_id", "status", "page", "markup_chars")
+
+
+def accepted_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of ingested records: (line_id, page, html)."""
+    return _ingested(spark, folder).where("status = 'accepted'").selectExpr("line_id", "page", "text AS html")
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of rejected, non-empty lines: (line_id, status, line)."""
+    rejected = _ingested(spark, folder).where("status NOT IN ('accepted', 'empty')")
+    return rejected.selectExpr("line_id", "status", "text AS line")
 
 
 def load_snapshot(lines: DataFrame, folder: str) -> DataFrame:
@@ -29,3 +46,8 @@ def load_snapshot(lines: DataFrame, folder: str) -> DataFrame:
     table = publish_table(readable, f"{folder}/ranked_graph").selectExpr("*", "'ok' AS status")
     quarantine = publish_table(unreadable, f"{folder}/quarantine")
     return quarantine.drop("line").unionByName(table, allowMissingColumns=True)
+
+
+def _ingested(spark: SparkSession, folder: str) -> DataFrame:
+    schema = "line_id bigint, page string, text string, status string"
+    return spark.read.schema(schema).parquet(f"{folder}/lines")

@@ -10,6 +10,7 @@ from linkloom.operators.cleaning import build_adjacency, graph_of_targets
 from linkloom.operators.extraction import page_targets
 from linkloom.operators.updates import counted_updates, current_records, latest_updates
 from linkloom.plans.scratch import store, temporary_tables
+from linkloom.plans.skew import lookup
 from linkloom.sources.upserts import UpsertTable
 
 VERSION_SCHEMA = "page string, update_id bigint, changed_at timestamp, is_deleted boolean"
@@ -20,11 +21,14 @@ class PageTable:
     """The current markup of every page. Updates may come in any order and any number of times."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = UpsertTable(spark, folder, f"{VERSION_SCHEMA}, html string, html_md5 string", self._merge)
+        self._table = UpsertTable(spark, folder, f"{VERSION_SCHEMA}, html string, html_md5 string", current_records)
 
     def load_dump(self, records: DataFrame) -> None:
-        """Start the table with the records of a dump."""
-        self._table.upsert(records.select("page", "html", F.md5("html").alias("html_md5")), DUMP_BATCH)
+        """Start the table with the distinct records of a dump. Only the markup of repeated ones is shuffled."""
+        rows, keys = records.select("page", "html", F.md5("html").alias("html_md5")), ["page", "html_md5"]
+        repeated = store(rows.groupBy(*keys).count().where("count > 1").drop("count"))
+        once_each = lookup(rows, repeated, keys, "left_semi").dropDuplicates(keys)
+        self._table.upsert(lookup(rows, repeated, keys, "left_anti").unionByName(once_each), DUMP_BATCH)
 
     def merge_updates(self, feed: DataFrame) -> None:
         """Apply a batch of the feed: a put replaces all of a page's records, a delete removes them."""
@@ -35,10 +39,6 @@ class PageTable:
         """The distinct records: `page`, `html`, `html_md5`, and the `update_id` of a put."""
         return _live(self._table).select("page", "html", "html_md5", "update_id")
 
-    @staticmethod
-    def _merge(records: DataFrame) -> DataFrame:
-        return current_records(records).dropDuplicates(["page", "html_md5"])
-
 
 class TargetTable:
     """The link targets of every page, missing ones included, so the graph can follow the feed.

@@ -1,58 +1,126 @@
-"""A Parquet table that takes upserts in numbered batches."""
+"""Parquet tables that take their rows in numbered batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.sources.folders import is_finished, subfolders, write_once
 
+COMPACT_EVERY = 32
+
+
+class _Part(NamedTuple):
+    """A folder that holds the batches from `first` to `last`."""
+
+    name: str
+    first: int
+    last: int
+
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        """Names are `<last>-batch`, `<last>-merged` for all batches so far, or `<last>-merged-<first>`."""
+        last, kind, *first = name.split("-")
+        return cls(name, int(last) if kind == "batch" else int(*first), int(last))
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch is one folder, and `merge` combines the rows of one key when the table is read.
 
-    An upsert therefore costs as much as its batch, not as much as the table. Every `compact_every`
-    batches the merged rows are written out as a base, after which older folders are not read again
-    and may be expired. A batch number is written once, so replaying a batch changes nothing.
-    `merge` must be associative: merging merged rows must equal merging the originals. Without one,
-    the table is a plain log. A table has one writer at a time.
+    An upsert therefore costs as much as its batch, not as much as the table. When more than
+    `compact_every` folders are in use, the newest are merged into one; an older one joins only once
+    they cover half as many batches as it does, so a row is rewritten logarithmically often. Replaced
+    folders are not read again and may be expired. A batch number is written once, so replaying a batch
+    changes nothing. `merge` must be associative: merging merged rows must equal merging the originals.
+    Without one, the table is a plain log. A table has one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 32
+    compact_every: int = COMPACT_EVERY
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add a batch under the given number, or else under the next free one from 1."""
         if batch is None:
-            batch = max((_batch_of(name) + 1 for name in self._live_parts()), default=1)
-        write_once(self.spark, f"{self.folder}/{batch:010d}-batch", lambda path: rows.write.parquet(path))
-        if self.merge and len(self._live_parts(before=batch + 1)) > self.compact_every:
-            base = self.read(before=batch + 1)
-            write_once(self.spark, f"{self.folder}/{batch:010d}-merged", lambda path: base.write.parquet(path))
+            batch = max((part.last + 1 for part in self._live_parts()), default=1)
+        write_once(self.spark, f"{self.folder}/{batch:010d}-batch", rows.write.parquet)
+        if len(parts := self._live_parts(before=batch + 1)) > self.compact_every:
+            self._compact(parts)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The merged table, or the table as it was before the given batch."""
-        paths = [f"{self.folder}/{name}" for name in self._live_parts(before)]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return self.merge(rows) if self.merge else rows
-
-    def _live_parts(self, before: int | None = None) -> list[str]:
-        """The newest finished base and the finished batches after it."""
-        parts = []
-        for name in reversed(subfolders(self.spark, self.folder)):
-            is_wanted = name[0].isdigit() and (before is None or _batch_of(name) < before)
-            if is_wanted and is_finished(self.spark, f"{self.folder}/{name}"):
-                parts.append(name)
-                if name.endswith("-merged"):
-                    break
-        return parts
-
-
-def _batch_of(name: str) -> int:
-    return int(name.split("-")[0])
+        return self._merged(self._live_parts(before))
+
+    def scan(self, before: float = math.inf) -> DataFrame:
+        """Like `read`, but without merging, for readers that do not mind several rows of one key."""
+        return self._rows(self._live_parts(before))
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{part.name}" for part in parts))
+
+    def _merged(self, parts: list[_Part]) -> DataFrame:
+        return self.merge(self._rows(parts)) if self.merge else self._rows(parts)
+
+    def _compact(self, parts: list[_Part]) -> None:
+        last, chosen = parts[0].last, parts[:2]
+        for part in parts[2:]:
+            if part.last - part.first + 1 > 2 * (last - part.last):
+                break
+            chosen.append(part)
+        name = f"{last:010d}-merged" if chosen == parts else f"{last:010d}-merged-{chosen[-1].first:010d}"
+        write_once(self.spark, f"{self.folder}/{name}", lambda path: self._merged(chosen).write.parquet(path))
+
+    def _live_parts(self, before: float = math.inf) -> list[_Part]:
+        return _newest_parts(self.spark, self.folder, before, lambda path: is_finished(self.spark, path))
+
+
+@dataclass(frozen=True)
+class DailySets:
+    """A set of rows for each `day`, a number. A batch reads and writes only the folders of its own days.
+
+    A day with more than `compact_every` folders is merged into one along with the batch. Batches must
+    be added in order, each until it succeeds. A replay may store rows twice, which a set does not mind.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    compact_every: int = COMPACT_EVERY
+
+    def add(self, rows: DataFrame, days: Collection[int], batch: int) -> None:
+        """Add a batch, all of whose rows fall on these days."""
+        crowded = [day for day in days if len(self._paths(day, batch)) >= self.compact_every]
+        if crowded:
+            rows = rows.unionByName(self.scan(crowded, batch)).distinct()
+        part = F.when(F.col("day").isin(crowded), f"{batch:010d}-merged").otherwise(f"{batch:010d}-batch")
+        rows.withColumn("part", part).write.parquet(self.folder, "append", ["day", "part"])
+
+    def scan(self, days: Collection[int], before: int) -> DataFrame:
+        """The rows of these days from the batches before the given one, some perhaps several times."""
+        reader = self.spark.read.schema(f"{self.schema}, day int, part string")
+        if paths := [path for day in days for path in self._paths(day, before)]:
+            reader = reader.option("basePath", self.folder)
+        return reader.parquet(*paths).drop("part")
+
+    def _paths(self, day: int, before: int) -> list[str]:
+        folder = f"{self.folder}/day={day}"
+        return [f"{folder}/part={part.name}" for part in _newest_parts(self.spark, folder, before, lambda path: True)]
+
+
+def _newest_parts(spark: SparkSession, folder: str, before: float, is_whole: Callable[[str], bool]) -> list[_Part]:
+    """The fewest whole parts that hold all batches before the given one, newest first."""
+    names = (name.removeprefix("part=") for name in reversed(subfolders(spark, folder)))
+    parts = []
+    for part in (_Part.named(name) for name in names if name[0].isdigit()):
+        if part.last < before and is_whole(f"{folder}/{part.name}"):
+            parts.append(part)
+            before = part.first
+    return parts

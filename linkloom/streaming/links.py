@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.names import is_page_name
 from linkloom.functions.times import utc_day
-from linkloom.graph import NumberedGraph, number_links
+from linkloom.graph import Graph, NumberedGraph, number_links
 from linkloom.operators.cleaning import (
     build_adjacency,
     distinct_links,
     distinct_pages,
     drop_self_links,
-    graph_of_targets,
     links_between,
+    target_links,
 )
 from linkloom.operators.extraction import page_targets
 from linkloom.operators.pagerank import pagerank
@@ -24,31 +24,48 @@ from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import TOP_PAGES, top_pages
 from linkloom.plans.ordering import sort_with_ids
 from linkloom.plans.scratch import store
-from linkloom.plans.skew import on_every_core, thin_out_copies, top_per_group
+from linkloom.plans.skew import lookup, on_every_core, top_per_group
 from linkloom.sources.folders import is_finished, subfolders, write_once
 from linkloom.sources.text import read_top_pages, write_top_pages
-from linkloom.sources.upserts import UpsertTable
+from linkloom.sources.upserts import COMPACT_EVERY, DailySets, UpsertTable
 from linkloom.streaming.job import StreamJob
 
 
 class GrowingGraph(StreamJob):
     """The link graph of a dump that is still arriving.
 
-    Each line is parsed once and stored with all its targets. A link shows in the graph as soon as
-    its target has a record, whichever of the two came first.
+    Each line is parsed once. Its links become edges at once if their target has a record, and else
+    wait in a table of their own until it arrives. A batch scans the stored names and the waiting
+    links, and never reads the edges.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY):
         super().__init__(spark, folder)
-        self._records = UpsertTable(spark, f"{folder}/graph", "page string, targets array<string>")
+        links = "src string, dst string"
+        self._pages = UpsertTable(spark, f"{folder}/pages", "page string", None, compact_every)
+        self._edges = UpsertTable(spark, f"{folder}/edges", links, distinct_links, compact_every)
+        self._waiting = UpsertTable(spark, f"{folder}/waiting", links, self._still_waiting, compact_every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        records = page_records(on_every_core(rows.select("line")))
-        self._records.upsert(page_targets(records).drop("well_formed"), batch)
+        records = store(page_targets(page_records(on_every_core(rows.select("line"))))).frame
+        links = target_links(records)
+        names = store(records.selectExpr("page", "true AS has_record").union(links.selectExpr("dst", "false")).distinct())
+        known_before = lookup(self._pages.scan(before=batch), names.select("page"), "page", "left_semi")
+        mentions = names.frame.where("has_record").union(known_before.selectExpr("page", "false"))
+        known = store(mentions.groupBy(F.expr("page AS dst")).agg(F.bool_and("has_record").alias("is_new")))
+
+        judged = store(lookup(links, known, "dst", "left").distinct()).frame
+        released = lookup(self._waiting.scan(before=batch), known, "dst").where("is_new")
+        self._edges.upsert(judged.where("is_new IS NOT NULL").unionByName(released).select("src", "dst"), batch)
+        self._pages.upsert(known.frame.where("is_new").selectExpr("dst AS page"), batch)
+        self._waiting.upsert(judged.where("is_new IS NULL").select("src", "dst"), batch)
 
     def read(self) -> DataFrame:
-        """Each `page` with its sorted `links`."""
-        return build_adjacency(graph_of_targets(self._records.read()))
+        """Each `page` with its sorted `links`, straight from the stored pages and edges."""
+        return build_adjacency(Graph(self._pages.scan(), self._edges.scan()))
+
+    def _still_waiting(self, links: DataFrame) -> DataFrame:
+        return distinct_links(lookup(links, self._pages.scan().selectExpr("page AS dst"), "dst", "left_anti"))
 
 
 class LinkRegistry(StreamJob):
@@ -81,25 +98,29 @@ class LinkRegistry(StreamJob):
 class TrendingTargets(StreamJob):
     """For each UTC day, the `k` targets with the most distinct `referrers`.
 
-    No row is too late, so there is no watermark and Spark's state keeps every day. Counts only
-    grow: a day's list is always the best `k` of its old list and of the counts that a batch changed.
+    No row is too late, so the sightings lie in a table by day rather than in Spark's state, and a
+    batch touches only its own days. Counts only grow: a day's list is always the best `k` of its old
+    list and of the counts that a batch changed.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10, compact_every: int = COMPACT_EVERY):
         super().__init__(spark, folder)
         self._k = k
+        self._sightings = DailySets(spark, f"{folder}/sightings", "target string, src string", compact_every)
         schema = "seen_day date, target string, referrers bigint"
-        self._lists = UpsertTable(spark, f"{folder}/daily_lists", schema, self._merge)
+        self._lists = UpsertTable(spark, f"{folder}/daily_lists", schema, self._merge, compact_every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         links = drop_self_links(stream).where(is_page_name("src") & is_page_name("dst") & F.isnotnull("seen_at"))
-        sightings = thin_out_copies(links.select(utc_day("seen_at").alias("seen_day"), F.expr("dst AS target"), "src"))
-        return sightings.dropDuplicates().groupBy("seen_day", "target").agg(F.count("*").alias("referrers"))
+        return links.select(F.unix_date(utc_day("seen_at")).alias("day"), F.expr("dst AS target"), "src")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._lists.upsert(self._best(rows), batch)
+        fresh, keys = store(rows.distinct(), days="collect_set(day)"), ["day", "target"]
+        same_days = self._sightings.scan(fresh.totals["days"], before=batch)
+        earlier = lookup(same_days, fresh.frame.select(*keys).distinct(), keys, "left_semi")
+        counts = fresh.frame.unionByName(earlier).groupBy(*keys).agg(F.count_distinct("src").alias("referrers"))
+        self._lists.upsert(self._best(counts.selectExpr("date_from_unix_date(day) seen_day", "* EXCEPT (day)")), batch)
+        self._sightings.add(fresh.frame, fresh.totals["days"], batch)
 
     def read(self) -> DataFrame:
         return self._lists.read().select("seen_day", "position", "target", "referrers")

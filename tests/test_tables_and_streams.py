@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs import loading
 from linkloom.jobs.maintenance import PageTable, TargetTable
 from linkloom.sources.tables import SCHEMAS
-from linkloom.sources.upserts import UpsertTable
+from linkloom.sources.upserts import DailySets, UpsertTable
 from linkloom.streaming.links import GrowingGraph, LinkRegistry, LiveRanking, TrendingTargets
 from linkloom.streaming.pages import LateUpdates, LinkChangeLog, PageStore, UpdateHealth
 from tests import brute_force as brute
@@ -62,9 +62,9 @@ def test_ingesting_again_adds_nothing(spark, tmp_path):
     written = file_states(tmp_path)
     loading.ingest_page_records(lines, str(tmp_path))
     assert file_states(tmp_path) == written
-    assert_rows(pq.read_table(tmp_path / "pages"), [(0, "A", "B:x")])
+    assert_rows(loading.accepted_records(spark, str(tmp_path)), [(0, "A", "B:x")])
     rejected = [(2, "no_colon", " "), (3, "empty_name", ":x"), (4, "tilde_name", "A~:x")]
-    assert_rows(pq.read_table(tmp_path / "quarantine"), rejected)
+    assert_rows(loading.quarantined_lines(spark, str(tmp_path)), rejected)
 
 
 def test_an_upsert_table_survives_replays_unfinished_batches_and_compaction(spark, tmp_path):
@@ -80,6 +80,26 @@ def test_an_upsert_table_survives_replays_unfinished_batches_and_compaction(spar
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0000000002-merged", "0000000003-batch"}
 
 
+def test_a_log_is_compacted_without_rewriting_its_old_part_each_time(spark, tmp_path):
+    log = UpsertTable(spark, str(tmp_path), "id bigint", compact_every=3)
+    for batch in range(10):
+        log.upsert(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_rows(log.read(), [(batch,) for batch in range(10)])
+    assert_rows(log.read(before=9), [(batch,) for batch in range(9)])
+    parts = {path.split("/")[-2] for path in log.read().inputFiles()}
+    assert parts == {"0000000006-merged", "0000000009-merged-0000000007"}
+
+
+def test_a_batch_reads_only_the_folders_of_its_days(spark, tmp_path):
+    sets = DailySets(spark, str(tmp_path), "id bigint", compact_every=2)
+    for batch, day in [(0, 1), (1, 2), (1, 2), (2, 2), (3, 2), (4, 2)]:
+        sets.add(spark.range(batch, batch + 1, numPartitions=1).withColumn("day", F.lit(day)), [day], batch)
+    assert_rows(sets.scan([1, 2, 3], before=2).distinct(), [(0, 1), (1, 2)])
+    assert_rows(sets.scan([2], before=5), [(batch, 2) for batch in range(1, 5)])
+    folders = {tuple(path.split("/")[-3:-1]) for path in sets.scan([2], before=5).inputFiles()}
+    assert folders == {("day=2", "part=0000000003-merged"), ("day=2", "part=0000000004-batch")}
+
+
 def test_late_and_repeated_updates_do_not_undo_newer_ones(spark, tmp_path):
     table = PageTable(spark, str(tmp_path))
     records = [("A", "1"), ("A", "2"), ("B", "3"), ("C", "4"), ("C", "4")]
@@ -107,6 +127,37 @@ def test_a_link_appears_when_its_target_arrives(spark, tmp_path, deliver):
     assert_rows(job.read(), [("A", ["B"]), ("B", ["A"])])
 
 
+def test_long_running_streams_are_compacted_and_restart(spark, tmp_path):
+    batches, links = 34, set()
+    for first, stop in [(0, 33), (33, batches)]:
+        for batch in range(first, stop):
+            targets = [f"P{(batch + step) % batches}" for step in (5, 33)]
+            links |= {(f"P{batch}", target) for target in targets}
+            deliveries = {
+                "dump_lines": [(batch, "file", f"P{batch}:{linking_to(*targets, 'Missing')}")],
+                "raw_links": [(f"P{batch % 30}", "X", at(1)), ("A", f"P{batch}", at(24 * (batch + 1)))],
+            }
+            for table, rows in deliveries.items():
+                (tmp_path / table).mkdir(exist_ok=True)
+                pq.write_table(arrow_table(rows, SCHEMAS[table]), tmp_path / table / f"{batch:02}.parquet")
+        graph, trends = GrowingGraph(spark, str(tmp_path / "graph")), TrendingTargets(spark, str(tmp_path / "trends"))
+        reader = spark.readStream.option("maxFilesPerTrigger", 1)
+        running = [
+            job.start(reader.schema(SCHEMAS[table]).parquet(str(tmp_path / table)), partitions=1)
+            for job, table in [(graph, "dump_lines"), (trends, "raw_links")]
+        ]
+        for query in running:
+            query.awaitTermination()
+            assert query.lastProgress["batchId"] == stop - 1 and not query.lastProgress["stateOperators"]
+
+    assert_rows(graph.read(), [(page, sorted(targets)) for page, targets in brute.grouped(links).items()])
+    assert {path.split("/")[-2] for path in graph.read().inputFiles()} == {"0000000032-merged", "0000000033-batch"}
+    assert set(pq.read_table(tmp_path / "graph/waiting/0000000032-merged")["dst"].to_pylist()) == {"Missing", "P33"}
+    later_days = [(at(24 * (batch + 1)).date(), 1, f"P{batch}", 1) for batch in range(batches)]
+    assert_rows(trends.read(), [(at(1).date(), 1, "X", 30), *later_days])
+    assert len(list(tmp_path.glob("trends/sightings/day=*/part=*-merged"))) == 1
+
+
 def test_sightings_are_not_counted_twice_after_a_crash(spark, tmp_path, deliver):
     job = LinkRegistry(spark, str(tmp_path / "job"), frame(spark, [("A",), ("B",)], "page string"))
     deliver(job, "raw_links", [("A", "B", at(5)), ("A", "B", at(5)), ("A", "C", at(5))], crash=True)
