@@ -19,10 +19,9 @@ from linkloom.plans.scratch import Measured, checkpoint, store
 from linkloom.plans.skew import lookup
 
 MOVES_PER_LEVEL = 4
-MIN_GAIN = 0.05
-# The modularity from which a grouping is commonly taken to show real structure.
-CLEAR_STRUCTURE = 0.3
-EXTRA_TRIES = 3
+MIN_GAIN = 0.1
+# Moves are random, so a level that gains nothing is tried again before the grouping counts as settled.
+RETRIES = 3
 
 
 def link_communities(
@@ -30,44 +29,45 @@ def link_communities(
 ) -> DataFrame:
     """Each page's `community` (its smallest name) and `community_size`, ignoring direction.
 
-    Merging stops after a level that adds less than `min_gain` to the modularity, or a few such levels
-    if no clear structure has shown yet. More `moves_per_level` take longer and find better groups.
+    Merging has converged when a level raises the modularity by less than the share `min_gain`.
+    More `moves_per_level` take longer and find better groups.
     """
     ties = store(both_ways(neighbour_pairs(graph.edges.frame)).withColumn("weight", F.lit(1.0)))
-    labels, modularity = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=True)
-    if ties.rows and modularity < CLEAR_STRUCTURE:
-        # Gathering around large nodes is fastest, but can bury a faint structure.
-        other_labels, other = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=False)
+    labels, modularity, largest = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=True)
+    if largest > ties.rows / 2:
+        # Gathering around large nodes is fastest, but one of them has drawn in most of the graph.
+        other_labels, other, _ = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=False)
         labels = other_labels if other > modularity else labels
     return name_groups(graph, labels, "community")
 
 
 def _merge_levels(
     ids: DataFrame, ties: Measured, moves_per_level: int, min_gain: float, prefer_large: bool
-) -> tuple[DataFrame, float]:
-    """Each `id` with the `label` of its community, and the modularity reached."""
+) -> tuple[DataFrame, float, float]:
+    """Each `id` with the `label` of its community, the modularity reached and the largest community's volume."""
     total_volume = ties.rows
     nodes = _measure_nodes(ties.frame.groupBy(F.expr("src AS id")).agg(F.sum("weight").alias("volume")))
     labels = ids.withColumn("label", F.col("id"))
     modularity = _modularity(nodes, total_volume, total_volume) if total_volume else 0.0
 
-    seeds, weak_levels = count(), 0
-    while ties.rows and weak_levels <= (EXTRA_TRIES if modularity < CLEAR_STRUCTURE else 0):
+    seeds, failures, has_converged = count(), 0, False
+    while ties.rows and not has_converged:
         groups = _group_nodes(nodes, ties, total_volume, list(islice(seeds, moves_per_level)), prefer_large)
         crossing = relabel_edges(ties.frame, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         merged_ties = store(crossing, weight="nvl(sum(weight), 0D)")
         merged_nodes = _measure_nodes(groups.frame.groupBy(F.expr("label AS id")).agg(F.sum("volume").alias("volume")))
         gain = _modularity(merged_nodes, merged_ties.totals["weight"], total_volume) - modularity
-        weak_levels += gain < min_gain
+        failures += gain <= 0
+        has_converged = failures > RETRIES or 0 < gain < min_gain * modularity
         if gain > 0:
             moved = lookup(labels, groups.select(label="id", new_label="label"), "label", "left")
             labels = checkpoint(moved.selectExpr("id", "nvl(new_label, label) AS label")).frame
             nodes, ties, modularity = merged_nodes, merged_ties, modularity + gain
-    return labels, modularity
+    return labels, modularity, nodes.totals["largest"]
 
 
 def _measure_nodes(nodes: DataFrame) -> Measured:
-    return store(nodes, squares="sum(volume * volume)")
+    return store(nodes, squares="sum(volume * volume)", largest="nvl(max(volume), 0D)")
 
 
 def _modularity(nodes: Measured, crossing_weight: float, total_volume: int) -> float:
