@@ -52,7 +52,7 @@ class HotKeys:
     A sample only decides how rows are spread. No row is dropped, whatever the sample says.
     """
 
-    _recent: deque[tuple[DataFrame, tuple, HotKeys]] = deque(maxlen=REMEMBERED_SEARCHES)
+    _recent: deque[tuple[tuple, HotKeys]] = deque(maxlen=REMEMBERED_SEARCHES)
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: int, min_slices: int = 2):
         fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / rows_per_slice)
@@ -67,13 +67,15 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The hot keys of `rows`, from an earlier search if one read the same key columns."""
-        spark, source = rows.sparkSession, rows.select(*keys)
-        terms = (spark, list(keys), hot_key_rows(spark), source.semanticHash())
-        for earlier_source, earlier_terms, found in tuple(cls._recent):
-            if earlier_terms == terms and earlier_source.sameSemantics(source):
+        spark = rows.sparkSession
+        # The optimised plan of the keys alone is the same whatever other columns the rows have.
+        source = rows.select(*keys)._jdf.queryExecution().optimizedPlan().canonicalized()
+        terms = (source.hashCode(), spark, list(keys), hot_key_rows(spark), source)
+        for earlier_terms, found in tuple(cls._recent):
+            if earlier_terms == terms:
                 return found
         found = cls(rows, keys, hot_key_rows(spark))
-        cls._recent.append((source, terms, found))
+        cls._recent.append((terms, found))
         return found
 
     def __bool__(self) -> bool:

@@ -9,7 +9,7 @@ import pytest
 
 from linkloom.queries import estimates
 from tests import brute_force as brute
-from tests.support import rows_of
+from tests.support import assert_rows, newest_folder, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,14 @@ def test_referrer_counts(spark, tables):
         assert mentions == len(sources[target])
         assert referrers == pytest.approx(len(set(sources[target])), rel=0.03)
 
+    seen = brute.grouped(
+        ((dst, at and at.date()), src) for src, dst, at in tables.rows("raw_links") if None not in (src, dst) and src != dst
+    )
+    daily = spark.read.parquet(str(newest_folder(spark, "referrer-sketches")))
+    assert_rows(daily.drop("sketch"), [(*key, len(found)) for key, found in seen.items()])
+    for target, day, referrers in rows_of(daily.selectExpr("target", "seen_day", "hll_sketch_estimate(sketch)")):
+        assert referrers == pytest.approx(len(set(seen[target, day])), rel=0.03)
+
 
 def test_heavy_targets(spark, tables):
     counts = Counter(dst for _, dst, _ in tables.rows("raw_links") if dst is not None)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 from collections import Counter
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +16,7 @@ from linkloom.queries import models
 from linkloom.queries.inputs import crawl_graph
 from linkloom.sources.tables import SCHEMAS
 from tests import brute_force as brute
-from tests.support import Tables, assert_rows, frame, rows_of
+from tests.support import Tables, assert_rows, figures_in, frame, newest_folder, rows_of
 
 # With fewer examples than this, a measured quality says little.
 ENOUGH = 100
@@ -28,7 +26,7 @@ ENOUGH = 100
 def tables(request, tables) -> Tables:
     """By default, tables that are large enough to measure on."""
     is_default = request.config.getoption("--tables") == "mixed"
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01") if is_default else tables
+    return Tables(request.getfixturevalue("data_folder") / "sf0.01") if is_default else tables
 
 
 def first_digit(text: str) -> str:
@@ -58,7 +56,9 @@ def test_spam_scores_separate_held_out_pages_without_seeing_them(spark, tables):
     assert all(0 <= row[3] <= 1 for row in rows)
     scores = brute.grouped((label, score) for _, label, held_out, score in rows if held_out)
     if len(scores[False]) >= ENOUGH:
-        assert chance_higher(scores[True], scores[False]) >= 0.85
+        area = chance_higher(scores[True], scores[False])
+        assert area >= 0.85
+        assert figures_in(newest_folder(spark, "spam-model")) == {"held_out_area_under_roc": pytest.approx(area)}
 
     blind, area = classify_spam(*without_held_out_labels(spark, tables))
     assert area is None
@@ -73,6 +73,8 @@ def test_topics_of_held_out_pages_are_predicted_without_seeing_them(spark, table
     assert {row[3] for row in rows} <= (known or {None})
     hits = [label == topic for _, label, held_out, topic in rows if held_out and label is not None]
     assert len(hits) < ENOUGH or np.mean(hits) >= 0.75
+    reported = figures_in(newest_folder(spark, "topic-model"))
+    assert reported == {"held_out_accuracy": pytest.approx(np.mean(hits)) if hits else None}
 
     blind, accuracy = classify_topics(*without_held_out_labels(spark, tables))
     assert accuracy is None
@@ -98,6 +100,16 @@ def test_suggestions_find_more_hidden_edges_than_popularity(spark, tables):
         allowed = ((src, dst) for dst in chart if dst != src and (src, dst) not in visible)
         by_popularity += len(hidden.intersection(islice(allowed, 5)))
     assert len(hidden) < ENOUGH or sum(row[3] for row in rows) >= 1.7 * by_popularity
+    share_found = pytest.approx(sum(row[3] for row in rows) / len(hidden)) if hidden else None
+    assert figures_in(newest_folder(spark, "link-model")) == {"hidden_edges_found": share_found}
+
+
+def test_the_degree_model_reports_its_least_squares_line(spark, tables):
+    points = rows_of(models.rank_from_degree_model(spark, str(tables)).select("in_degree", "rank"))
+    if len(points) >= ENOUGH:
+        degrees, ranks = zip(*points)
+        slope, intercept = np.polyfit(np.log1p(degrees), np.log(ranks), 1)
+        assert figures_in(newest_folder(spark, "degree-model")) == pytest.approx({"intercept": intercept, "slope": slope})
 
 
 def test_embeddings_put_linked_pages_closer_than_random_ones(spark, tables):

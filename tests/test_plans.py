@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators.cleaning import build_adjacency
+from linkloom.operators.cleaning import build_adjacency, number_dump_with_lists
 from linkloom.operators.extraction import extract_body_links
 from linkloom.operators.pagerank import rank_walk
 from linkloom.operators.snapshots import top_pages
@@ -19,7 +19,7 @@ from linkloom.plans.lanes import score_per_key
 from linkloom.plans.ordering import previous_max, running_sum, sort_with_ids, with_row_number
 from linkloom.plans.scratch import checkpoint, shared_folder, store, temporary_tables
 from linkloom.plans.skew import SLICE, HotKeys, fits_broadcast, lookup, top_per_group
-from linkloom.queries import inputs
+from linkloom.queries import inputs, snapshots
 from tests.support import assert_rows, frame, graph_of, rows_of
 
 
@@ -162,3 +162,18 @@ def test_top_pages_need_no_full_sort(spark, tables, plan_of):
 def test_adjacency_lists_take_one_shuffle_of_the_links(spark, tables, plan_of):
     plan = plan_of(build_adjacency(inputs.stored_graph(spark, str(tables))))
     assert plan.count("Exchange hashpartitioning(src") == 1
+
+
+def test_the_dangling_mass_takes_one_scan_and_shuffles_no_link(spark, tables, plan_of):
+    plan = plan_of(snapshots.dangling_mass(spark, str(tables)))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning(page") == plan.count("hashpartitioning")
+
+
+def test_ranking_edges_do_not_come_out_of_link_lists(spark, tables, plan_of):
+    plan = plan_of(number_dump_with_lists(inputs.dump_records(spark, str(tables))).edges.frame)
+    assert "Generate" not in plan and "array" not in plan
+
+
+def test_hot_keys_are_sought_once_for_the_same_key_columns(skewed):
+    assert HotKeys.of(skewed, ["key"]) is HotKeys.of(skewed.withColumn("other", F.lit(1)), ["key"])
+    assert HotKeys.of(skewed, ["key"]) is not HotKeys.of(skewed.where("value > 5"), ["key"])

@@ -14,6 +14,17 @@ STATED = [
     for name, query in all_queries().items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
+CORE_QUERIES = (
+    "build_adjacency",
+    "co_cited_pages",
+    "dangling_mass",
+    "init_ranks",
+    "pagerank",
+    "pagerank_step",
+    "rank_contributions",
+    "rank_deltas",
+    "top_pages",
+)
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
@@ -21,3 +32,8 @@ def test_query_matches_sql(spark, tables, query, statement):
     result, expected = query(spark, str(tables)), tables.sql(statement)
     assert result.columns == expected.column_names
     assert_rows(result, rows_of(expected))
+
+
+@pytest.mark.parametrize(("query", "statement"), [case for case in STATED if case.id in CORE_QUERIES])
+def test_core_query_matches_sql_under_the_plans_for_large_tables(spark, tables, large_scale_plans, query, statement):
+    test_query_matches_sql(spark, tables, query, statement)
