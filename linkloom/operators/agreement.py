@@ -14,7 +14,9 @@ from linkloom.plans.ordering import with_row_number
 from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup
 
-SCHEMA = pa.schema({"common_pages": pa.int64(), "top_overlap": pa.int64(), "spearman": pa.float64(), "kendall": pa.float64()})
+SCHEMA = pa.schema(
+    {"common_pages": pa.int64(), "top_overlap": pa.int64(), "spearman": pa.float64(), "kendall": pa.float64()}
+)
 TIED_PAIRS = "nvl(sum(cast(tied AS decimal(19)) * (tied - 1)), 0) / 2"
 
 
@@ -46,7 +48,8 @@ def _correlations(common: Measured) -> dict[str, float]:
 
     positioned = lookup(placed, old_ties.select("old", old_position="position"), "old")
     positioned = lookup(positioned, new_ties.select("new", new_position="position"), "new", keys_like=placed)
-    tied_in_both = int(common.frame.groupBy("old", "new").agg(F.expr("count(*) tied")).selectExpr(TIED_PAIRS).first()[0])
+    double_ties = common.frame.groupBy("old", "new").agg(F.count("*").alias("tied"))
+    tied_in_both = int(double_ties.selectExpr(TIED_PAIRS).first()[0])
     untied = old_pairs + new_pairs - pairs + tied_in_both
     discordant = count_inversions(placed, "old_place", "new_place", common.rows)
     return {

@@ -82,7 +82,7 @@ def _estimate(
     """
     cut = sources.frame.selectExpr(f"nvl(min(if(draw >= {drawn}, ticket, NULL)), double('inf'))").first()[0]
     marked = sources.frame.withColumn("is_certain", F.col("weight") * cut >= 1)
-    sample = checkpoint(marked.where(f"draw < {drawn}"), ["draw", "weight", "is_certain"], lucky="count_if(NOT is_certain)")
+    sample = checkpoint(marked.where(f"draw < {drawn}").drop("id"), lucky="count_if(NOT is_certain)")
     rest = marked.selectExpr("sum(if(is_certain, 0D, weight))").first()[0]
     lucky = max(1, sample.totals["lucky"])
 

@@ -66,7 +66,8 @@ class Bitmap:
 
 def search_levels(graph: NumberedGraph, sources: DataFrame, bitmap: Bitmap) -> list[DataFrame]:
     """For sources (id, bit) and each distance from 0, each `id` with the bits of the sources that far from it."""
-    start = sources.selectExpr("id", *bitmap.from_bit()).selectExpr("*", *bitmap.each("{word} new_{word}"), "true active")
+    seeded = sources.selectExpr("id", *bitmap.from_bit())
+    start = seeded.selectExpr("*", *bitmap.each("{word} AS new_{word}"), "true AS active")
     gather = [F.expr(sql) for sql in bitmap.each("bit_or({word}) AS heard_{word}")]
     new = "heard_{word} & ~nvl({word}, 0L)"
     updated = [*bitmap.each("heard_{word} | nvl({word}, 0L) AS {word}"), *bitmap.each(new + " AS new_{word}")]

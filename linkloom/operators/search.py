@@ -21,7 +21,8 @@ def search_index(records: DataFrame) -> DataFrame:
     One parse of the markup yields both the links and the words. A malformed record has neither.
     """
     scanned = parse_pages(records.select("page", "html"), with_content=True)
-    parsed = store(scanned.select("page", link_targets("hrefs").alias("targets"), distinct_words("content").alias("words")))
+    found = [link_targets("hrefs").alias("targets"), distinct_words("content").alias("words")]
+    parsed = store(scanned.select("page", *found))
     ranks = pagerank(number_targets(parsed.frame)).select("page", "rank")
     ranked = lookup(parsed.frame.select("page", "words"), ranks, "page")
     return ranked.selectExpr("explode(words) AS word", "page", "rank").distinct().sortWithinPartitions("word")

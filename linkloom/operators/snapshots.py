@@ -31,7 +31,8 @@ def pagerank_step(rows: DataFrame, teleport: float = TELEPORT) -> DataFrame:
     links = store(mentions.groupBy("src", "dst").agg(F.max("rank").alias("rank"))).frame
     united = links.groupBy("src").agg(F.max("rank").alias("rank"), F.count("dst").alias("out_degree"))
     pages = checkpoint(united, dangling_mass="nvl(sum(if(out_degree = 0, rank, 0D)), 0D)")
-    shares = lookup(links.select("src", "dst").dropna(), pages, "src").selectExpr("dst", "rank / out_degree contribution")
+    sent = lookup(links.select("src", "dst").dropna(), pages, "src")
+    shares = sent.selectExpr("dst", "rank / out_degree AS contribution")
 
     follow = 1.0 - teleport
     landing = (teleport + follow * pages.totals["dangling_mass"]) / max(pages.rows, 1)

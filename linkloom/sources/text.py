@@ -137,7 +137,10 @@ def read_snapshot_rows(spark: SparkSession, folder: str, rank_pattern: str = RAN
 
 def as_graph(rows: DataFrame) -> Graph:
     """The graph in such rows. A page's rows unite, under their highest rank; self-links and unknown targets stay."""
-    pages = rows.groupBy("page").agg(F.max("rank").alias("rank")) if "rank" in rows.columns else rows[["page"]].distinct()
+    if "rank" in rows.columns:
+        pages = rows.groupBy("page").agg(F.max("rank").alias("rank"))
+    else:
+        pages = rows.select("page").distinct()
     return Graph(pages, rows.selectExpr("page AS src", "explode_outer(links) AS dst").where("dst <> ''").distinct())
 
 

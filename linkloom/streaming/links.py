@@ -49,7 +49,8 @@ class GrowingGraph(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         records = store(page_targets(page_records(on_every_core(rows.select("line"))))).frame
         links = target_links(records)
-        names = store(records.selectExpr("page", "true AS has_record").union(links.selectExpr("dst", "false")).distinct())
+        named = records.selectExpr("page", "true AS has_record").union(links.selectExpr("dst", "false"))
+        names = store(named.distinct())
         known_before = lookup(self._pages.scan(before=batch), names.select("page"), "page", "left_semi")
         mentions = names.frame.where("has_record").union(known_before.selectExpr("page", "false"))
         known = store(mentions.groupBy(F.expr("page AS dst")).agg(F.bool_and("has_record").alias("is_new")))

@@ -42,7 +42,8 @@ def test_read_page_dump(spark, tables):
 
 def test_any_bare_file_name_is_read_as_delivered(spark, tmp_path):
     names = ["a:b.html", "a%3Ab.html", "x.html._COPYING_", "x.deflate", "X.GZ", "x.zstd", "[a]*{b}+ c?", "no suffix"]
-    archives = [*((name, name.encode()) for name in [*names, "_a:b", ".x.deflate"]), ("c:d.gz", gzip.compress(b"c:d.gz"))]
+    archives = [(name, name.encode()) for name in [*names, "_a:b", ".x.deflate"]]
+    archives.append(("c:d.gz", gzip.compress(b"c:d.gz")))
     tables = Tables.write(tmp_path, dump_archives=archives)
     assert_rows(dumps.read_page_dump(spark, str(tables)), [(name, name) for name in [*names, "c:d.gz"]])
 

@@ -29,9 +29,8 @@ def test_referrer_counts(spark, tables):
         assert mentions == len(sources[target])
         assert referrers == pytest.approx(len(set(sources[target])), rel=0.03)
 
-    seen = brute.grouped(
-        ((dst, at and at.date()), src) for src, dst, at in tables.rows("raw_links") if None not in (src, dst) and src != dst
-    )
+    sightings = (row for row in tables.rows("raw_links") if None not in row[:2] and row[0] != row[1])
+    seen = brute.grouped(((dst, at and at.date()), src) for src, dst, at in sightings)
     daily = spark.read.parquet(str(newest_folder(spark, "referrer-sketches")))
     assert_rows(daily.drop("sketch"), [(*key, len(found)) for key, found in seen.items()])
     for target, day, referrers in rows_of(daily.selectExpr("target", "seen_day", "hll_sketch_estimate(sketch)")):

@@ -109,7 +109,8 @@ def test_the_degree_model_reports_its_least_squares_line(spark, tables):
     if len(points) >= ENOUGH:
         degrees, ranks = zip(*points)
         slope, intercept = np.polyfit(np.log1p(degrees), np.log(ranks), 1)
-        assert figures_in(newest_folder(spark, "degree-model")) == pytest.approx({"intercept": intercept, "slope": slope})
+        reported = figures_in(newest_folder(spark, "degree-model"))
+        assert reported == pytest.approx({"intercept": intercept, "slope": slope})
 
 
 def test_embeddings_put_linked_pages_closer_than_random_ones(spark, tables):

@@ -166,7 +166,7 @@ def test_adjacency_lists_take_one_shuffle_of_the_links(spark, tables, plan_of):
 
 def test_the_dangling_mass_takes_one_scan_and_shuffles_no_link(spark, tables, plan_of):
     plan = plan_of(snapshots.dangling_mass(spark, str(tables)))
-    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning(page") == plan.count("hashpartitioning")
+    assert plan.count("FileScan") == plan.count("hashpartitioning") == plan.count("hashpartitioning(page") == 1
 
 
 def test_ranking_edges_do_not_come_out_of_link_lists(spark, tables, plan_of):

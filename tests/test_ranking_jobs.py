@@ -153,7 +153,8 @@ def test_every_awkward_name_and_large_rank_reads_back(spark, tmp_path):
     pages = sorted({"".join(parts) for length in range(1, 5) for parts in product(pieces, repeat=length)})
     ranks = [10.0, 15.35, 100.0, 1234567.875, 1e7, 1.5e300, 0.25]
     expected = [(page, sorted({page, "z~"}), ranks[index % len(ranks)]) for index, page in enumerate(pages)]
-    text.write_ranked_graph(frame(spark, expected, "page string, links array<string>, rank double"), str(tmp_path / "s"))
+    rows = frame(spark, expected, "page string, links array<string>, rank double")
+    text.write_ranked_graph(rows, str(tmp_path / "s"))
     assert sorted(text.read_ranked_graph(spark, str(tmp_path / "s")).collect()) == expected
 
 

@@ -63,9 +63,10 @@ def test_ranked_search_index(spark, tables):
 
 def test_only_text_joins_words(spark):
     body = "a<b>c</b>d e<!-- no -->f g&nbsp;h i<![CDATA[j]]>&#107; ΟΔΟΣ.Α é_42 a"
-    records = [("A", f'{DTD}<p>menu<div id="bodyContent">{body}</div>footer</p>'), ("B", '<div id="bodyContent">broken')]
+    whole, broken = f'{DTD}<p>menu<div id="bodyContent">{body}</div>footer</p>', '<div id="bodyContent">broken'
     words = ["a", "c", "d", "e", "f", "g", "h", "ijk", "οδος", "α", "é", "42"]
-    assert_rows(search_index(frame(spark, records * 2, "page string, html string")), [(word, "A", 0.5) for word in words])
+    records = frame(spark, [("A", whole), ("B", broken)] * 2, "page string, html string")
+    assert_rows(search_index(records), [(word, "A", 0.5) for word in words])
 
 
 def test_ranking_agreement(spark, tables):

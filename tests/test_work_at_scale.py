@@ -153,6 +153,7 @@ def test_reading_only_the_most_popular_targets_changes_no_suggestion(spark, larg
     chances = rows_of(every_pair.groupBy("src", "dst").agg(F.max("chance")))
     assert len(chances) == graph.pages.rows**2
 
-    allowed = brute.grouped((src, (-chance, dst)) for src, dst, chance in chances if src != dst and (src, dst) not in edges)
+    lacking = (row for row in chances if row[0] != row[1] and row[:2] not in edges)
+    allowed = brute.grouped((src, (-chance, dst)) for src, dst, chance in lacking)
     best = [(src, dst, place) for src in allowed for place, (_, dst) in enumerate(sorted(allowed[src])[:5], 1)]
     assert_rows(suggest_links(graph), best)
