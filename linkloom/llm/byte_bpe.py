@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import string
 from collections.abc import Iterator, Mapping
 from functools import cache
 from itertools import chain
@@ -24,11 +25,16 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from linkloom.llm import arrays
 from linkloom.llm.columns import spare_name, valid_text
 
-ASCII_SPACES = b"\t\n\v\f\r "
-# The other characters that Unicode counts as white space.
+ALPHANUMERIC, PUNCTUATION, SPACE = 1, 2, 3
+ASCII_KINDS = {
+    ALPHANUMERIC: string.ascii_letters + string.digits,
+    PUNCTUATION: string.punctuation,
+    SPACE: string.whitespace,
+}
+# The characters beyond ASCII that Unicode counts as white space.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-ENCODED_SLICE_BYTES = 3 * 2**20
+ENCODED_SLICE_BYTES = 4 * 2**20
 MAX_REMEMBERED_BYTES = 32 * 2**20
 WORDS_PER_PHRASE = 200
 
@@ -95,8 +101,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes the texts of one task, sending each distinct word to the tokenizer only once.
 
-    No match of the byte-level split pattern runs from other characters on into white space. A text
-    can thus be cut wherever white space begins, and its ids are those of the words in a row.
+    Every match of the byte-level split pattern ends where white space begins, between a letter or digit
+    and punctuation, and after a lone line break. A text can thus be cut into words at those places,
+    and its ids are those of the words in a row.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -106,10 +113,11 @@ class Encoder:
         self.token_widths = pc.binary_length(tokens).to_numpy()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._is_ascii_space = np.zeros(256, bool)
-        self._is_ascii_space[list(ASCII_SPACES)] = True
+        self._kind_of_byte = np.zeros(256, np.uint8)
+        for kind, characters in ASCII_KINDS.items():
+            self._kind_of_byte[list(characters.encode())] = kind
         # Indexed by a character's last two bytes. A false alarm only forgoes a cut.
-        self._may_be_space = np.tile(self._is_ascii_space, (256, 1))
+        self._may_be_space = np.tile(self._kind_of_byte == SPACE, (256, 1))
         for space in WIDE_SPACES:
             self._may_be_space[tuple(chr(space).encode()[-2:])] = True
         self._forget()
@@ -119,7 +127,7 @@ class Encoder:
         if self._known_words.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         data, text_offsets = arrays.bytes_and_offsets(texts)
-        is_cut = self._where_space_begins(data)
+        is_cut = self._safe_cuts(data)
         is_cut[text_offsets] = True
         cuts, known = np.flatnonzero(is_cut), len(self._known_words)
 
@@ -129,16 +137,19 @@ class Encoder:
         ids, word_offsets = arrays.bytes_and_offsets(self._known_ids.take(words.indices[known:]))
         return ids.view(np.int32), word_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _where_space_begins(self, data: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero(self._is_ascii_space[data[2:]]) + 2
-        begins = np.zeros(len(data) + 1, bool)
-        begins[spaces[~self._may_be_space[data[spaces - 2], data[spaces - 1]]]] = True
-        return begins
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Before which bytes a word begins."""
+        kinds, is_cut = self._kind_of_byte[data], np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == PUNCTUATION)
+        spaces = np.flatnonzero(kinds[2:] == SPACE) + 2
+        is_cut[spaces] = ~self._may_be_space[data[spaces - 2], data[spaces - 1]]
+        is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (kinds[1:] == ALPHANUMERIC)
+        return is_cut
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """For each word, the bytes of its 32-bit ids. Words that stay apart when joined share a call."""
         data, offsets = arrays.bytes_and_offsets(words)
-        starts_phrase = ~self._where_space_begins(data)[offsets]
+        starts_phrase = ~self._safe_cuts(data)[offsets]
         starts_phrase[::WORDS_PER_PHRASE] = True
         phrases = arrays.binary_array(data, offsets[starts_phrase]).cast(pa.large_string()).to_pylist()
         encodings = (self._tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0] for phrase in phrases)

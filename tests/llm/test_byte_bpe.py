@@ -54,7 +54,7 @@ def test_documents_encode_like_tiktoken_and_decode_to_themselves(spark, corpus,
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
-def test_cutting_at_white_space_changes_no_id(encoder, ids_of, texts):
+def test_cutting_texts_into_words_changes_no_id(encoder, ids_of, texts):
     assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
 
