@@ -43,7 +43,11 @@ Vocabulary = tuple[str, pa.Array]
 
 
 def encode_texts(
-    documents: DataFrame, tokenizer_path: str, text_column: str = "text", with_offsets: bool = True
+    documents: DataFrame,
+    tokenizer_path: str,
+    text_column: str = "text",
+    with_offsets: bool = True,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Add the `token_ids` of each whole text, and each token's `token_starts` and `token_ends`.
 
@@ -51,18 +55,24 @@ def encode_texts(
     a token that holds part of a character covers that whole character. Strings of special tokens are
     ordinary text. A null or empty text has no tokens, broken UTF-8 is read as U+FFFD, and no text is
     cut short. Rows are encoded independently, so repeated rows stay and an empty table stays empty.
+
+    `with_decoded` also adds the `decoded_bytes` of `decode_tokens`, without a second trip to Python.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
-    names = ["token_ids", "token_starts", "token_ends"] if with_offsets else ["token_ids"]
+    names = ["token_ids", *["token_starts", "token_ends"] * with_offsets, *["decoded_bytes"] * with_decoded]
+    fields = (f"{name}: {'binary' if name == 'decoded_bytes' else 'array<int>'}" for name in names)
 
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: array<int>' for name in names)}>")
+    @F.arrow_udf(f"struct<{', '.join(fields)}>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary.value)
         for texts in batches:
             for span in arrays.text_spans(texts, ENCODED_SLICE_BYTES):
                 ids, offsets = encoder.encode(texts[span])
-                columns = [ids, *_character_spans(texts[span], encoder.token_widths[ids])] if with_offsets else [ids]
-                yield pa.StructArray.from_arrays([arrays.list_array(column, offsets) for column in columns], names)
+                per_token = [ids, *_character_spans(encoder.token_bytes, ids, offsets)] if with_offsets else [ids]
+                columns = [arrays.list_array(values, offsets) for values in per_token]
+                if with_decoded:
+                    columns.append(_decode(encoder.token_bytes, columns[0]))
+                yield pa.StructArray.from_arrays(columns, names)
 
     encoded = spare_name(documents, "encoded")
     widened = documents.withColumn(encoded, encode(valid_text(text_column)))
@@ -80,14 +90,9 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, ids_column: str = "token
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(vocabulary.value) - 1
         for lists in batches:
             for span in arrays.spans(lists.value_lengths().fill_null(0).to_numpy(), arrays.SLICE_BYTES):
-                ids, offsets = arrays.values_and_offsets(lists[span])
-                ids = ids.fill_null(-1).to_numpy()
-                tokens = vocabulary.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-                data, token_offsets = arrays.bytes_and_offsets(tokens)
-                yield arrays.binary_array(data, token_offsets[offsets]).cast(pa.binary())
+                yield _decode(vocabulary.value, lists[span])
 
     decoded = rows.withColumn("decoded_bytes", decode(ids_column))
     return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
@@ -109,8 +114,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        definition, tokens = vocabulary
-        self.token_widths = pc.binary_length(tokens).to_numpy()
+        definition, self.token_bytes = vocabulary
+        self._token_widths = pc.binary_length(self.token_bytes).to_numpy()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._kind_of_byte = np.zeros(256, np.uint8)
@@ -154,7 +159,7 @@ class Encoder:
         phrases = arrays.binary_array(data, offsets[starts_phrase]).cast(pa.large_string()).to_pylist()
         encodings = (self._tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0] for phrase in phrases)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        token_offsets = np.searchsorted(arrays.offsets_of(self.token_widths[ids]), offsets)
+        token_offsets = np.searchsorted(arrays.offsets_of(self._token_widths[ids]), offsets)
         return arrays.binary_array(ids.view(np.uint8), 4 * token_offsets)
 
     def _forget(self) -> None:
@@ -225,10 +230,20 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _character_spans(texts: pa.Array, token_widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For tokens of these byte widths that cover the texts, their first character and the one after their last."""
-    data, text_offsets = arrays.bytes_and_offsets(texts)
-    begun = arrays.offsets_of(data & 0xC0 != 0x80)
-    begun_in_text = (begun[1:] - np.repeat(begun[text_offsets[:-1]], np.diff(text_offsets))).astype(np.int32)
-    token_offsets = arrays.offsets_of(token_widths)
-    return begun_in_text[token_offsets[:-1]] - 1, begun_in_text[token_offsets[1:] - 1]
+def _decode(token_bytes: pa.Array, lists: pa.Array) -> pa.Array:
+    """The bytes of each list of ids."""
+    ids, offsets = arrays.values_and_offsets(lists)
+    ids, unknown = ids.fill_null(-1).to_numpy(), len(token_bytes) - 1
+    tokens = token_bytes.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    data, token_offsets = arrays.bytes_and_offsets(tokens)
+    return arrays.binary_array(data, token_offsets[offsets]).cast(pa.binary())
+
+
+def _character_spans(token_bytes: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the place in its text of its first character and of the one after its last."""
+    data, token_offsets = arrays.bytes_and_offsets(token_bytes)
+    is_continuation = data & 0xC0 == 0x80
+    begun = np.diff(arrays.offsets_of(~is_continuation)[token_offsets]).astype(np.int32)[ids]
+    begun_before = arrays.offsets_of(begun).astype(np.int32)
+    ends = begun_before[1:] - np.repeat(begun_before[offsets[:-1]], np.diff(offsets))
+    return ends - begun - is_continuation[token_offsets[:-1]][ids], ends

@@ -92,7 +92,7 @@ WINDOW copies AS (PARTITION BY text_sha256)
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document. Reports digests of both, and the offset at which the last token ends."""
     ranks = byte_bpe.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(_texts(spark, tables), ranks), ranks)
+    decoded = byte_bpe.encode_texts(_texts(spark, tables), ranks, with_decoded=True)
     return decoded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
