@@ -19,6 +19,7 @@ from linkloom.plans.scratch import store
 
 TURNS_PER_PART = 1024
 PART = ["conv_id", "span"]
+HASH = ["high", "low"]
 IN_PART = "OVER (PARTITION BY conv_id, span ORDER BY turn, digest ROWS UNBOUNDED PRECEDING)"
 EARLIER_PARTS = "OVER (PARTITION BY conv_id ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -101,9 +102,10 @@ def _maximal_parts(rows: DataFrame) -> DataFrame:
     ).frame
     prefixes = store(_prefix_hashes(hashed.join(parts, PART))).frame
 
-    wholes = prefixes.where("is_whole").groupBy("high", "low").agg(F.expr("min(conv_id) conv_id"), F.expr("count(*) n_copies"))
-    shorter = prefixes.where("NOT is_whole").select("high", "low").distinct()
-    maximal = wholes.join(shorter, ["high", "low"], "left_anti")
+    equal = prefixes.where("is_whole").groupBy(*HASH)
+    wholes = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    shorter = prefixes.where("NOT is_whole").select(*HASH).distinct()
+    maximal = wholes.join(shorter, HASH, "left_anti")
     return parts.join(maximal, "conv_id").select(*PART, "part", "n_copies")
 
 
@@ -113,15 +115,16 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash rolls by XOR of one term per turn, which covers the turn's content and its position.
     """
     numbered = turns.withColumn("position", F.expr(f"turns_before + row_number() {IN_PART}"))
-    terms = numbered.selectExpr("*", "xxhash64(position, digest) AS high_term", "xxhash64(digest, position) AS low_term")
+    terms = numbered.selectExpr("*", "xxhash64(position, digest) high_term", "xxhash64(digest, position) low_term")
     rolled = store(
         terms.selectExpr(
             *PART,
             "position",
             "position = all_turns AS is_whole",
-            *(f"bit_xor({half}_term) {IN_PART} AS {half}" for half in ("high", "low")),
+            *(f"bit_xor({half}_term) {IN_PART} AS {half}" for half in HASH),
         )
     ).frame
-    ends = rolled.groupBy(*PART).agg(*(F.max_by(half, "position").alias(half) for half in ("high", "low")))
-    carried = ends.selectExpr(*PART, *(f"nvl(bit_xor({half}) {EARLIER_PARTS}, 0) {half}_before" for half in ("high", "low")))
-    return rolled.join(carried, PART).selectExpr("conv_id", "is_whole", "high ^ high_before high", "low ^ low_before low")
+    ends = rolled.groupBy(*PART).agg(*(F.max_by(half, "position").alias(half) for half in HASH))
+    carried = ends.selectExpr(*PART, *(f"nvl(bit_xor({half}) {EARLIER_PARTS}, 0) {half}_before" for half in HASH))
+    continued = (f"{half} ^ {half}_before AS {half}" for half in HASH)
+    return rolled.join(carried, PART).selectExpr("conv_id", "is_whole", *continued)

@@ -135,7 +135,8 @@ def _shared_entries(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     frequency_class = np.minimum(frequencies, 64) + np.log2(frequencies).astype(np.int64)
     column = np.cumsum(frequencies > 1) % 2**COLUMN_BITS
     items = np.empty(len(hashes), np.uint32)
-    items[tagged.astype(np.uint32)] = np.repeat((frequency_class << COLUMN_BITS | column) * (frequencies > 1), frequencies)
+    counted = (frequency_class << COLUMN_BITS | column) * (frequencies > 1)
+    items[tagged.astype(np.uint32)] = np.repeat(counted, frequencies)
     return nodes[items > 0], items[items > 0]
 
 
@@ -160,7 +161,8 @@ def _prefixes(packets: pa.Table, threshold: Fraction) -> pa.Table:
     tokens = items >> COLUMN_BITS << 56 | (origins - HEADER) << COLUMN_BITS | items % 2**COLUMN_BITS
     row_starts = arrays.offsets_of(np.bincount(rows, minlength=len(nodes)))[:-1]
     first_tokens = tokens[np.lexsort((tokens, rows))][arrays.ranges(row_starts, wanted)]
-    return pa.table({"node": nodes, "size": sizes, "prefix": arrays.list_array(first_tokens, arrays.offsets_of(wanted))})
+    prefixes = arrays.list_array(first_tokens, arrays.offsets_of(wanted))
+    return pa.table({"node": nodes, "size": sizes, "prefix": prefixes})
 
 
 def _block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:

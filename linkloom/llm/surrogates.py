@@ -38,7 +38,9 @@ class Sounds(NamedTuple):
 
 
 NAME_SOUNDS = {
-    "Cyrillic": Sounds("бвгдзклмнпрст", "аеиоу", ("лина мила слава", "дим мир слав"), ("кова нина рева", "ков нин рев")),
+    "Cyrillic": Sounds(
+        "бвгдзклмнпрст", "аеиоу", ("лина мила слава", "дим мир слав"), ("кова нина рева", "ков нин рев")
+    ),
     "Greek": Sounds("βγδκλμνπρστ", "αεηιο", ("λία νίκη ρίνα", "κλής νδρος τιος"), ("κίδου πούλου", "κίδης πουλος")),
     "Latin": Sounds("bcdfghklmnprstv", "aeiou", ("lia na rina", "mon ric rio"), ("ler man son ton",) * 2),
 }
@@ -47,7 +49,9 @@ NAME_SOUNDS = {
 def keyed_seed(key: str | bytes, message: Column) -> Column:
     """HMAC-SHA-256 of a message, in hex."""
     secret = key.encode() if isinstance(key, str) else key
-    block = (hashlib.sha256(secret).digest() if len(secret) > HMAC_BLOCK_BYTES else secret).ljust(HMAC_BLOCK_BYTES, b"\0")
+    if len(secret) > HMAC_BLOCK_BYTES:
+        secret = hashlib.sha256(secret).digest()
+    block = secret.ljust(HMAC_BLOCK_BYTES, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
@@ -122,13 +126,15 @@ def _number(kind: Column, digits: Column, seed: Column) -> Column:
     """A card keeps its network's digit and gets a valid check digit. A phone number keeps a leading 0."""
     first, rest = F.substring(digits, 1, 1), F.sequence(F.lit(2), F.length(digits) - (kind == "card").cast("int"))
     leading = F.when(kind == "ssn", "1234578").when((kind == "card") | (first == "0"), first).otherwise("23456789")
-    body = F.concat_ws("", _letter(leading, seed, 1), F.transform(rest, lambda index: _letter(string.digits, seed, index)))
+    following = F.transform(rest, lambda index: _letter(string.digits, seed, index))
+    body = F.concat_ws("", _letter(leading, seed, 1), following)
 
     def luhn_term(digit: Column, index: Column) -> Column:
         weighted = digit.cast("int") * (2 - index % 2)
         return weighted - 9 * (weighted > 9).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), luhn_term), F.lit(0), lambda so_far, term: so_far + term)
+    terms = F.transform(F.split(F.reverse(body), ""), luhn_term)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.when(kind == "card", F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))).otherwise(body)
 
 
@@ -153,7 +159,8 @@ def _name(word: Column, seed: Column, attempt: int) -> Column:
     choices = []
     for (script, gender), names in GIVEN_NAMES.items():
         endings = NAME_SOUNDS[script].given_endings[gender == "male"]
-        choices.append(F.when(word.isin(names), invented(NAME_SOUNDS[script], endings) if attempt else _word(names, seed)))
+        another = invented(NAME_SOUNDS[script], endings) if attempt else _word(names, seed)
+        choices.append(F.when(word.isin(names), another))
     for script, sounds in NAME_SOUNDS.items():
         female, male = (invented(sounds, endings) for endings in sounds.surname_endings)
         in_script = word.rlike(rf"^\p{{Is{script}}}") | F.lit(script == "Latin")

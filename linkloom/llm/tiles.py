@@ -65,7 +65,8 @@ def summarise_links(tile: pa.Table, links: Iterable[tuple[np.ndarray, np.ndarray
         roots = _unite(roots, left, right)
     smallest, linked = nodes.copy(), counts > 0
     np.minimum.at(smallest, roots, nodes)
-    return pa.table({"node": nodes[linked], "root": smallest[roots[linked]], "n_links": counts[linked].astype(np.int64)})
+    summary = {"node": nodes, "root": smallest[roots], "n_links": counts.astype(np.int64)}
+    return pa.table(summary).filter(linked)
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

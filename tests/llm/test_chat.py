@@ -61,7 +61,8 @@ def test_conversations_in_many_parts_with_any_turn_numbers(spark, large_scale_pl
 
 def test_odd_turns(spark):
     turns = [(1, 0, "bot", None), (1, None, None, "first"), (None, 0, "bot", "lost"), (2, 0, "bot", LONG_TEXT)]
-    turns += [(3, 0, "a", "bc"), (4, 0, "ab", "c"), (5, 0, "me", "x"), (5, 0, "me", "y"), (6, 7, "me", "y"), (6, 7, "me", "x")]
+    turns += [(3, 0, "a", "bc"), (4, 0, "ab", "c")]
+    turns += [(5, 0, "me", "x"), (5, 0, "me", "y"), (6, 7, "me", "y"), (6, 7, "me", "x")]
     rows = with_extra_columns(frame_of(spark, turns, TURNS), "digest", "span", "part", "turns")
     result = joined_parts(format_conversations(rows, Template("[", "]", ";", trained_role="bot")))
     assert result.pop(5) in [(2, 2, "[me]x;[me]y;", []), (2, 2, "[me]y;[me]x;", [])]

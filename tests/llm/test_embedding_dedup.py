@@ -34,7 +34,8 @@ def test_deep_trees_find_pairs_at_the_threshold_beside_a_dense_cluster(spark, la
     cluster = 1 + 0.01 * draw.standard_normal((100, 32))
     rows = [(key, vector, 0) for key, vector in enumerate(np.vstack([cluster, planes[:, :, 0], partners]).tolist())]
 
-    found, exact = sorted(rows_of(embedding_components(frame_of(spark, rows, VECTORS), leaf_size=32))), by_all_pairs(rows)
+    found = sorted(rows_of(embedding_components(frame_of(spark, rows, VECTORS), leaf_size=32)))
+    exact = by_all_pairs(rows)
     assert found[:100] == exact[:100]
     assert all(own[1] <= true[1] and own[2] in (own[0], true[2]) for own, true in zip(found, exact, strict=True))
     assert sum(row[1] for row in found[100:]) >= 0.99 * sum(row[1] for row in exact[100:])

@@ -60,7 +60,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, documents):
     scored = score_quality(rows, model)
     scores = dict(rows_of(scored.select("text", "score")))
     assert_rows(scored.select("doc_id", "score"), [(key, scores[text]) for key, text in documents])
-    assert [scores[text] for _, text in ODD_TEXTS[:3]] == [0, 0, 0] and all(0 <= score <= 1 for score in scores.values())
+    assert [scores[text] for _, text in ODD_TEXTS[:3]] == [0, 0, 0]
+    assert all(0 <= score <= 1 for score in scores.values())
     assert_extra_columns(keep_good(rows, model), *extras, "score")
 
 
