@@ -6,10 +6,10 @@ Three kinds of evidence speak for a link from a source to a target:
     two_step     random walks of two steps lead from the source to the target
     popularity   many pages link to the target
 
-Every edge starts the same number of seeded walks, and each goes on over an evenly drawn link, however
-many there are to choose from. So one rule holds for pages of any size, and the work is linear in the
-edges. Pairs are graded by their evidence, and a grade's chance is the share of its pairs that are
-visible edges. No pair's chance is lower than its target's popularity.
+From every edge, eight seeded walks go on over different links of its target, as far as it has that
+many. Each link is equally likely to be drawn, so one rule holds for pages of any size, and the work is
+linear in the edges. Pairs are graded by their evidence, and a grade's chance is the share of its pairs
+that are visible edges. No pair's chance is lower than its target's popularity.
 """
 
 from __future__ import annotations

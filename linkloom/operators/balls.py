@@ -32,14 +32,16 @@ def grow_balls(graph: NumberedGraph, precision: int, outward: bool = False) -> D
 
     def update(pages: DataFrame, hop: int) -> DataFrame:
         merged = pages.withColumn("sketch", F.expr("if(has_mail, hll_union(sketch, heard, true), sketch)"))
-        grown = merged.selectExpr("*", "if(has_mail, hll_sketch_estimate(sketch) - ball, 0) AS growth")
+        # Generated code reads an array literal as data, so it is compiled once for all hops.
+        distance = f"array(1, {hop})[int(has_mail)] AS distance"
+        grown = merged.selectExpr("*", "if(has_mail, hll_sketch_estimate(sketch) - ball, 0) AS growth", distance)
         return grown.selectExpr(
             "id",
             "sketch",
             "ball + growth AS ball",
-            f"closeness + growth / {hop} AS closeness",
-            f"passed + growth * {hop - 1} AS passed",
-            f"if(has_mail, {hop}, last_hop) AS last_hop",
+            "closeness + growth / distance AS closeness",
+            "passed + growth * (distance - 1) AS passed",
+            "if(has_mail, distance, last_hop) AS last_hop",
             "growth <> 0 AS active",
         )
 
