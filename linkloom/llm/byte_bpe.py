@@ -18,11 +18,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from linkloom.llm import arrays
+from linkloom.llm.batches import limit_arrow_batches
 from linkloom.llm.columns import spare_name, valid_text
 
 ALPHANUMERIC, PUNCTUATION, SPACE = 1, 2, 3
@@ -58,7 +60,7 @@ def encode_texts(
 
     `with_decoded` also adds the `decoded_bytes` of `decode_tokens`, without a second trip to Python.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
+    vocabulary = share_vocabulary(documents.sparkSession, tokenizer_path)
     names = ["token_ids", *["token_starts", "token_ends"] * with_offsets, *["decoded_bytes"] * with_decoded]
     fields = (f"{name}: {'binary' if name == 'decoded_bytes' else 'array<int>'}" for name in names)
 
@@ -85,19 +87,25 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, ids_column: str = "token
     In the text, a character that the list holds only part of is U+FFFD. So is, in both columns, a
     null or unknown id. A null list decodes like an empty one.
     """
-    _, token_bytes = load_vocabulary(tokenizer_path)
-    vocabulary = rows.sparkSession.sparkContext.broadcast(token_bytes)
+    vocabulary = share_vocabulary(rows.sparkSession, tokenizer_path)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _, token_bytes = vocabulary.value
         for lists in batches:
             for span in arrays.spans(lists.value_lengths().fill_null(0).to_numpy(), arrays.SLICE_BYTES):
-                yield _decode(vocabulary.value, lists[span])
+                yield _decode(token_bytes, lists[span])
 
     decoded = rows.withColumn("decoded_bytes", decode(ids_column))
     return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
 
 
+def share_vocabulary(spark: SparkSession, tokenizer_path: str) -> Broadcast[Vocabulary]:
+    """Get a session ready for tasks that encode or decode. The tokenizer's file bounds the broadcast."""
+    limit_arrow_batches(spark)
+    return spark.sparkContext.broadcast(load_vocabulary(tokenizer_path))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import arrays, tiles
+from linkloom.llm.batches import limit_arrow_batches
 from linkloom.llm.bloom import attach
 from linkloom.llm.classes import Classes, merge_copies, name_components
 from linkloom.llm.columns import digest, text_or_empty, valid_text
@@ -86,6 +87,7 @@ def _join(
     if shingle_size < 1 or not 0 < threshold <= 1:
         raise ValueError("The shingle size must be at least 1, and the threshold above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator(10**6)
+    limit_arrow_batches(documents.sparkSession)
     text = text_or_empty(text_column)
     classes = merge_copies(
         documents.select(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import arrays
+from linkloom.llm.batches import limit_arrow_batches
 from linkloom.llm.bloom import attach
 from linkloom.llm.columns import spare_name, text_or_empty, valid_text
 from linkloom.plans.scratch import store
@@ -61,6 +62,7 @@ def keep_bitmaps(
 
     `version` is a hash of the text. `keep_runs` lists the runs (first, stop) of lines that stay.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(*_identity(id_column, text_column), valid_text(text_column).alias("text"))
     # Range partitioning reads its input twice, first for a sample.
     occurrences = store(texts.mapInArrow(lambda batches: _hash_lines(batches, min_length), OCCURRENCE_SCHEMA)).frame

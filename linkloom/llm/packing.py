@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import arrays
-from linkloom.llm.byte_bpe import ENCODED_SLICE_BYTES, Encoder, load_vocabulary
+from linkloom.llm.byte_bpe import ENCODED_SLICE_BYTES, Encoder, share_vocabulary
 from linkloom.llm.columns import valid_text
 
 PIECE_FIELDS = ("example_id", "start", "length", "example_tokens", "loss_tokens", "offset")
@@ -105,7 +105,7 @@ def pack_texts(
     A null text or prompt is empty, and strings of special tokens are ordinary text. The result and all
     other cases are as for `pack_examples`.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
+    vocabulary = share_vocabulary(documents.sparkSession, tokenizer_path)
     rows = documents.select(
         F.col(id_column).cast("bigint").alias("id"),
         (valid_text(prompt_column) if prompt_column else F.lit("")).alias("prompt"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.draws import uniform
 from linkloom.llm import arrays
+from linkloom.llm.batches import limit_arrow_batches
 from linkloom.llm.columns import spare_name, valid_text
 from linkloom.llm.text_features import FEATURES, feature_batches
 from linkloom.plans.scratch import Measured, store
@@ -44,6 +45,7 @@ FEW_WORDS = 50
 PRIOR_ERROR_RATE = 0.1
 
 Gradient = Callable[[np.ndarray], np.ndarray]
+Objective = Callable[[np.ndarray, np.ndarray], Gradient]
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ def fit_quality_model(
         for matrix in feature_batches(batches):
             yield arrays.list_array(matrix.ravel(), len(FEATURES) * np.arange(len(matrix) + 1))
 
+    limit_arrow_batches(documents.sparkSession)
     own_id, text = F.col(id_column).alias("id"), valid_text(text_column)
     rows = store(documents.select(own_id, F.xxhash64(text).alias("key"), features_of(text).alias("features"))).frame
     marked = lookup(rows, trusted.select(own_id, F.lit(True).alias("is_trusted")).distinct(), "id", "left")
@@ -118,6 +121,7 @@ def score_quality(
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(model.scores(matrix)) for matrix in feature_batches(batches))
 
+    limit_arrow_batches(documents.sparkSession)
     # Marked like this, the function is not evaluated a second time for a filter on its result.
     scored = documents.withColumn("score", score.asNondeterministic()(valid_text(text_column)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -134,12 +138,12 @@ def keep_good(
 
 def _sample_of_positives(texts: Measured, size: int) -> np.ndarray:
     """At most `size` rows. Thinning them first keeps every task from sending that many."""
-    draw = F.expr(uniform("key"))
-    thinned = texts.frame.where(F.col("is_trusted") & (draw < (size + 10 * math.sqrt(size)) / texts.totals["positives"]))
+    draw, ample_share = F.expr(uniform("key")), (size + 10 * math.sqrt(size)) / texts.totals["positives"]
+    thinned = texts.frame.where(F.col("is_trusted") & (draw < ample_share))
     return _matrix(thinned.orderBy(draw).limit(size).toArrow()["features"].combine_chunks())
 
 
-def _fitted(model: QualityModel, good: np.ndarray, shards: DataFrame, objective: Callable[..., Gradient]) -> QualityModel:
+def _fitted(model: QualityModel, good: np.ndarray, shards: DataFrame, objective: Objective) -> QualityModel:
     """The model with the mean of the weights that minimise `objective(good, mixed)` on each shard."""
     positives = shards.sparkSession.sparkContext.broadcast(model.inputs(good))
 
@@ -172,7 +176,8 @@ def _estimate_prior(good_counts: np.ndarray, mixed_counts: np.ndarray) -> float:
     """The ratio of the two shares above a score, at the score where its upper confidence bound is lowest."""
     good, mixed = (np.cumsum(counts) / counts.sum() for counts in (good_counts, mixed_counts))
     good, mixed = good[good > 0], mixed[good > 0]
-    slack = sum(math.sqrt(math.log(4 / PRIOR_ERROR_RATE) / (2 * counts.sum())) for counts in (good_counts, mixed_counts))
+    sizes = (good_counts.sum(), mixed_counts.sum())
+    slack = sum(math.sqrt(math.log(4 / PRIOR_ERROR_RATE) / (2 * size)) for size in sizes)
     best = np.argmin((mixed + slack) / good)
     return float(min(1.0, mixed[best] / good[best]))
 
