@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.graph import both_ways
 from linkloom.llm.bloom import filter_of_keys, size_for
 from linkloom.operators.components import weak_labels
-from linkloom.plans.scratch import Measured, store
+from linkloom.plans.scratch import Measured, checkpoint, store
 from linkloom.plans.skew import lookup
 
 
@@ -33,7 +34,7 @@ class Classes:
 def merge_copies(rows: DataFrame) -> Classes:
     """Group rows (id, digest, size, content) by digest. Only contents that may repeat are shuffled."""
     members = store(rows.select("id", "digest", "size")).frame
-    groups = members.groupBy("digest").agg(F.expr("min(id) first_id"), F.expr("count(*) copies"), F.expr("max(size) size"))
+    groups = members.groupBy("digest").agg(*map(F.expr, ["min(id) first_id", "count(*) copies", "max(size) size"]))
     # A node goes by its first id, which a row knows without a join, unless that id is null or ambiguous.
     ambiguous = groups.groupBy("first_id").agg(F.expr("count(*) AS uses")).where("uses > 1")
     node = "if(first_id IS NULL OR uses IS NOT NULL, xxhash64(digest), first_id) AS node"
@@ -49,18 +50,30 @@ def merge_copies(rows: DataFrame) -> Classes:
     return Classes(members.drop("size"), table.select("digest", "node", "first_id", "copies"), contents)
 
 
+def label_nodes(summaries: DataFrame) -> DataFrame:
+    """From the tiles' rows (node, root, n_links), each linked `node` with its `outside_links` and a `label`.
+
+    Nodes have the same label if links connect them. Only the roots that several tiles' results join
+    up enter the search for components, so the size of a group of near copies does not show in it.
+    """
+    roots = F.expr("sort_array(collect_set(root)) AS roots")
+    nodes = store(summaries.groupBy("node").agg(F.sum("n_links").alias("outside_links"), roots)).frame
+    labelled = nodes.selectExpr("node", "outside_links", "roots[0] AS label")
+    bridges = store(nodes.selectExpr("roots[0] AS src", "explode(roots) AS dst").where("src <> dst").distinct())
+    if not bridges.rows:
+        return labelled
+    bridged = checkpoint(both_ways(bridges.frame).selectExpr("src AS id").distinct())
+    leaders = checkpoint(weak_labels(bridged, bridges)).select(label="id", leader="label")
+    return lookup(labelled, leaders, "label", "left").selectExpr("node", "outside_links", "nvl(leader, label) AS label")
+
+
 def name_components(classes: Classes, summaries: DataFrame) -> DataFrame:
-    """From the tiles' rows (node, root, n_links), add to each class its `n_links` and its component.
+    """From the tiles' rows, add to each class its `n_links` and its component.
 
     `n_links` counts the other rows that one of its rows links to. `component_id` is the smallest id in
     the component and `first_node` the node that holds this id.
     """
-    summaries = store(summaries).frame
-    linked = store(summaries.groupBy("node").agg(F.sum("n_links").alias("outside_links")))
-    edges = store(summaries.where("node <> root").selectExpr("node AS src", "root AS dst").distinct())
-    labels = weak_labels(linked.select(id="node"), edges).withColumnRenamed("id", "node")
-    labelled = store(classes.table.frame.join(linked.frame, "node", "left").join(labels, "node", "left")).frame
-
+    labelled = store(classes.table.frame.join(label_nodes(summaries), "node", "left")).frame
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "node")).alias("first")
     in_component, alone = labelled.where("label IS NOT NULL"), labelled.where("label IS NULL")
     named = lookup(in_component, in_component.groupBy("label").agg(first), "label")
