@@ -6,8 +6,9 @@ similar sizes and share one of their rarest n-grams. The documents that are left
 blocks, near copies together. Each pair of blocks that passes the bounds is multiplied in a tile of
 bounded size, and pairs below the overlap that their sizes call for are discarded there.
 
-A tile returns a row per linked document, never the pairs. Exact copies are compared once. The work
-within a group of distinct near copies is quadratic, but is spread over as many tiles as it needs.
+A tile returns a row per linked document, never the pairs. Exact copies are compared once. A huge group
+of near copies is first joined up through two tiles per document. Tiles inside a component that is
+known by then could add nothing, so they are left out, unless every link is to be counted.
 """
 
 from __future__ import annotations
@@ -23,42 +24,47 @@ from pyspark.sql import functions as F
 from linkloom.llm import arrays, tiles
 from linkloom.llm.batches import limit_arrow_batches
 from linkloom.llm.bloom import attach
-from linkloom.llm.classes import Classes, merge_copies, name_components
+from linkloom.llm.classes import label_nodes, merge_copies, name_components
 from linkloom.llm.columns import digest, text_or_empty, valid_text
 from linkloom.llm.prefixes import rare_prefixes, shingle_hashes
-from linkloom.plans.scratch import store
+from linkloom.plans.scratch import Measured, store
 from linkloom.plans.skew import lookup
 
 # A row weighs its n-grams plus this much, so that a block's weight bounds its rows too.
 ROW_WEIGHT = 128
 MIN_BLOCK_WEIGHT = 2**15
 MAX_BLOCK_WEIGHT = 2**19
+# A group is huge if it would fill more than so many of the largest blocks.
+BLOCKS_OF_HUGE_GROUP = 8
 
 
 def jaccard_components(
     documents: DataFrame,
     shingle_size: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     max_block_weight: int = MAX_BLOCK_WEIGHT,
 ) -> DataFrame:
-    """For every row its id, `n_shingles`, `n_links` and `component_id`, the smallest id that links reach.
+    """For every row its id, `n_shingles` and `component_id`, the smallest id that links reach.
 
     Words are parted by ASCII white space, with A to Z lower-cased. A text's set holds its distinct runs
     of `shingle_size` words, or all its words as one if it has fewer. Two rows link if their sets have a
     Jaccard similarity of at least `threshold`, ties included. Texts of any length are read whole.
+    `count_links` adds `n_links`, at a cost that grows with the number of links between different texts.
 
     A null or wordless text has an empty set and links with nothing. Every row is compared by its own
     text, so repeated rows link with each other, and rows that share an id need not. A null id names a
     component only if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    classes, facts = _join(documents, shingle_size, threshold, id_column, text_column, max_block_weight)
-    return lookup(classes.members, facts.select("digest", "size", "n_links", "component_id"), "digest").select(
+    join = _SelfJoin(documents, shingle_size, threshold, id_column, text_column)
+    facts = join.components(count_links, max_block_weight).select("digest", "size", "n_links", "component_id")
+    return lookup(join.classes.members, facts, "digest").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
-        F.expr("if(size > 0, n_links, 0) AS n_links"),
         F.expr("if(size > 0, component_id, id) AS component_id"),
+        *([F.expr("if(size > 0, n_links, 0) AS n_links")] if count_links else []),
     )
 
 
@@ -70,7 +76,7 @@ def drop_near_copies(
     text_column: str = "text",
 ) -> DataFrame:
     """Exactly one whole row of each component of `jaccard_components`: one with its smallest id."""
-    _, facts = _join(documents, shingle_size, threshold, id_column, text_column, MAX_BLOCK_WEIGHT)
+    facts = _SelfJoin(documents, shingle_size, threshold, id_column, text_column).components()
     linked = store(facts.where("size > 0 AND n_links > 0").selectExpr("digest AS key", "node = first_node AS value"))
     rows = documents.select(
         F.struct("*").alias("row"), F.col(id_column).alias("id"), digest(text_or_empty(text_column)).alias("digest")
@@ -80,72 +86,107 @@ def drop_near_copies(
     return marked.where("stays IS NULL").select("row.*").union(firsts.select("row.*"))
 
 
-def _join(
-    documents: DataFrame, shingle_size: int, threshold: float, id_column: str, text_column: str, max_block_weight: int
-) -> tuple[Classes, DataFrame]:
-    """The classes of equal texts, and for each its `size` in n-grams, its links and its component."""
-    if shingle_size < 1 or not 0 < threshold <= 1:
-        raise ValueError("The shingle size must be at least 1, and the threshold above 0 and at most 1.")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    limit_arrow_batches(documents.sparkSession)
-    text = text_or_empty(text_column)
-    classes = merge_copies(
-        documents.select(
-            F.col(id_column).cast("bigint").alias("id"),
-            digest(text).alias("digest"),
-            F.octet_length(text).alias("size"),
-            valid_text(text_column).alias("content"),
+class _SelfJoin:
+    """The join of the `classes` of equal texts with each other."""
+
+    def __init__(self, documents: DataFrame, shingle_size: int, threshold: float, id_column: str, text_column: str):
+        if shingle_size < 1 or not 0 < threshold <= 1:
+            raise ValueError("The shingle size must be at least 1, and the threshold above 0 and at most 1.")
+        self._shingle_size, self._threshold = shingle_size, Fraction(threshold).limit_denominator(10**6)
+        limit_arrow_batches(documents.sparkSession)
+        text = text_or_empty(text_column)
+        self.classes = merge_copies(
+            documents.select(
+                F.col(id_column).cast("bigint").alias("id"),
+                digest(text).alias("digest"),
+                F.octet_length(text).alias("size"),
+                valid_text(text_column).alias("content"),
+            )
         )
-    )
-    prefixes = store(rare_prefixes(classes, shingle_size, ratio)).frame
-    placed, capacity = _row_blocks(prefixes, max_block_weight)
-    visits = placed.join(_tiles_of_blocks(placed, capacity, ratio), "block").selectExpr("node AS key", "tiles AS value")
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return tiles.summarise_links(tile, _links(tile, ratio))
+    def components(self, count_links: bool = False, max_block_weight: int = MAX_BLOCK_WEIGHT) -> DataFrame:
+        """Each class with its `size` in n-grams and its component. Uncounted, `n_links` only tells none from some."""
+        prefixes = store(rare_prefixes(self.classes, self._shingle_size, self._threshold)).frame
+        candidates = _grouped_candidates(prefixes)
+        fair_share = candidates.totals["weight"] // int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        capacity = min(max_block_weight, max(MIN_BLOCK_WEIGHT, fair_share))
+        placed, summaries = _row_blocks(candidates.frame, capacity), None
+
+        huge = BLOCKS_OF_HUGE_GROUP * max_block_weight
+        if placed.totals["heaviest_group"] > huge and not count_links:
+            summaries = store(self._multiply(_two_tiles_each(placed.frame.where(f"group_weight > {huge}")))).frame
+            labelled = candidates.frame.join(label_nodes(summaries), "node", "left")
+            by_component = {"group": F.expr("nvl2(label, xxhash64(label), group)"), "is_joined": F.isnotnull("label")}
+            placed = _row_blocks(store(labelled.withColumns(by_component)).frame, capacity)
+
+        rest = self._multiply(placed.frame.join(_tiles_of_blocks(placed.frame, capacity, self._threshold), "block"))
+        components = name_components(self.classes, rest if summaries is None else rest.union(summaries))
+        return components.join(prefixes.select("node", "size"), "node")
 
-    candidates = attach(classes.contents, F.col("node"), store(visits), "tiles").where("tiles IS NOT NULL")
-    matrix = candidates.select("node", "copies", "tiles", shingle_hashes("content", shingle_size).alias("shingles"))
-    by_tile = matrix.select("node", "copies", "shingles", F.inline("tiles")).groupBy("host", "part")
-    components = name_components(classes, by_tile.applyInArrow(multiply, tiles.SUMMARY_SCHEMA))
-    return classes, components.join(prefixes.select("node", "size"), "node")
+    def _multiply(self, visits: DataFrame) -> DataFrame:
+        """Send each `node`'s row of the matrix to its `tiles`, and summarise the links found in each."""
+        threshold = self._threshold
 
+        def multiply(tile: pa.Table) -> pa.Table:
+            return tiles.summarise_links(tile, _links(tile, threshold))
 
-def _row_blocks(prefixes: DataFrame, max_block_weight: int) -> tuple[DataFrame, int]:
-    """Rows (node, size, tokens, block, block_weight) for nodes whose prefixes meet, and the blocks' capacity.
+        table = store(visits.selectExpr("node AS key", "tiles AS value"))
+        visitors = attach(self.classes.contents, F.col("node"), table, "tiles").where("tiles IS NOT NULL")
+        matrix = visitors.withColumn("shingles", shingle_hashes("content", self._shingle_size))
+        by_tile = matrix.select("node", "copies", "shingles", F.inline("tiles")).groupBy("host", "part")
+        return by_tile.applyInArrow(multiply, tiles.SUMMARY_SCHEMA)
 
-    Each node goes with its most widely shared token, which brings near copies together. A block weighs
-    at most about a task's fair share.
+
+def _grouped_candidates(prefixes: DataFrame) -> Measured:
+    """Rows (node, size, tokens, group, is_joined) for the nodes whose prefix meets another, and their `weight`.
+
+    Each node's group is its most widely shared token, which brings near copies together.
     """
     entries = prefixes.select("node", "size", F.explode("prefix").alias("token"))
     shared = lookup(entries, entries.groupBy("token").agg(F.expr("count(*) holders")).where("holders > 1"), "token")
     nodes = shared.groupBy("node", "size").agg(
-        F.expr("max_by(token, struct(holders, token)) AS anchor"), F.expr("collect_list(token) AS tokens")
+        F.expr("collect_list(token) AS tokens"), F.expr("max_by(token, struct(holders, token)) AS group")
     )
+    return store(nodes.withColumn("is_joined", F.lit(False)), weight=f"nvl(sum(size + {ROW_WEIGHT}), 0)")
+
+
+def _row_blocks(candidates: DataFrame, capacity: int) -> Measured:
+    """Deal each group's nodes into `blocks` that weigh about `capacity` at most."""
     weight = f"sum(size + {ROW_WEIGHT})"
-    anchored = store(nodes, weight=f"nvl({weight}, 0)")
-    fair_share = anchored.totals["weight"] // int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    capacity = min(max_block_weight, max(MIN_BLOCK_WEIGHT, fair_share))
+    sizes = [F.expr(f"{weight} AS group_weight"), F.expr(f"ceil({weight} / {capacity}) AS blocks")]
+    groups = candidates.groupBy("group").agg(*sizes)
+    placed = lookup(candidates, groups, "group").selectExpr("*", f"{_block_in_deal(0)} AS block")
+    return store(placed, heaviest_group="nvl(max(group_weight), 0)")
 
-    groups = anchored.frame.groupBy("anchor").agg(F.expr(f"{weight} weight"), F.expr(f"ceil({weight} / {capacity}) parts"))
-    placed = lookup(anchored.frame, groups, "anchor").selectExpr(
-        "node", "size", "tokens", "xxhash64(anchor, pmod(xxhash64(node), parts)) block", "weight div parts block_weight"
-    )
-    return store(placed).frame, capacity
+
+def _block_in_deal(deal: int) -> str:
+    return f"xxhash64(group, pmod(xxhash64({deal}, node), blocks))"
+
+
+def _two_tiles_each(placed: DataFrame) -> DataFrame:
+    """Multiply each block only by itself, in two independent deals. Their overlaps connect the blocks."""
+    own = (f"struct({_block_in_deal(deal)} host, {deal}L part, true is_host, true is_guest)" for deal in range(2))
+    return placed.selectExpr("node", f"array({', '.join(own)}) AS tiles")
 
 
 def _tiles_of_blocks(placed: DataFrame, capacity: int, threshold: Fraction) -> DataFrame:
     """For each `block`, the `tiles` (host, part, is_host, is_guest) that it takes part in.
 
     Of two blocks that share a prefix token at compatible sizes, the heavier hosts the lighter. A tile
-    is one host with as many guests as the capacity allows; a block is also its own guest.
+    is one host with as many guests as the capacity allows; a block is also its own guest. The blocks of
+    a group that `is_joined` never meet each other.
     """
-    touching = placed.selectExpr("explode(tokens) AS token", "struct(block_weight AS weight, block) AS side", "size")
-    touches = store(touching.groupBy("token", "side").agg(F.expr("min(size) least"), F.expr("max(size) most")))
-    guests = touches.select("token", guest="side", guest_least="least", guest_most="most")
+    side = "struct(group_weight div blocks AS weight, block) AS side"
+    touching = placed.selectExpr("explode(tokens) AS token", "group", "is_joined", side, "size")
+    by_block = touching.groupBy("token", "group", "is_joined", "side")
+    touches = store(by_block.agg(F.min("size").alias("least"), F.max("size").alias("most")))
+    guests = touches.select("token", guest_group="group", guest="side", guest_least="least", guest_most="most")
+
+    nearby = lookup(touches.frame, guests.frame.select("token", "guest_group").distinct(), "token")
+    invited = nearby.where("group <> guest_group OR NOT is_joined").join(guests.frame, ["token", "guest_group"])
     above, below = threshold.numerator, threshold.denominator
     compatible = f"{above} * least <= {below} * guest_most AND {above} * guest_least <= {below} * most"
-    meetings = lookup(touches.frame, guests, "token").where(f"guest <= side AND {compatible}")
+    meetings = invited.where(f"guest <= side AND {compatible}")
     pairs = meetings.selectExpr("side.block AS host", "guest.block AS guest", "guest.weight").distinct()
 
     part = f"(sum(weight) OVER (PARTITION BY host ORDER BY guest) - weight) div {capacity} AS part"

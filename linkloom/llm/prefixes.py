@@ -5,8 +5,9 @@ members of each, in any order common to all sets. Putting rare n-grams first kee
 these prefixes, and an n-gram that only one document holds can be left out altogether.
 
 The document by n-gram matrix is transposed twice for this: into blocks of columns, which are counted,
-and back into blocks of rows. It travels as packets in compressed sparse row form, at about five bytes
-per entry. Shortened hashes may confuse two n-grams here, which only adds a candidate.
+and back into blocks of rows. It travels as packets in compressed sparse row form: about five bytes per
+entry while blocks are few, and at worst one row per entry. Shortened hashes may confuse two n-grams
+here, which only adds a candidate.
 """
 
 from __future__ import annotations

@@ -141,8 +141,7 @@ FROM judged GROUP BY row_id, doc_id
 
 def similar_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Group the documents whose sets of word trigrams have a Jaccard similarity of 0.9 or more."""
-    joined = jaccard_components(_texts(spark, tables), shingle_size=3, threshold=0.9)
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_components(_texts(spark, tables), shingle_size=3, threshold=0.9)
 
 
 def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
