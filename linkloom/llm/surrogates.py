@@ -42,8 +42,10 @@ NAME_SOUNDS = {
         "бвгдзклмнпрст", "аеиоу", ("лина мила слава", "дим мир слав"), ("кова нина рева", "ков нин рев")
     ),
     "Greek": Sounds("βγδκλμνπρστ", "αεηιο", ("λία νίκη ρίνα", "κλής νδρος τιος"), ("κίδου πούλου", "κίδης πουλος")),
-    "Latin": Sounds("bcdfghklmnprstv", "aeiou", ("lia na rina", "mon ric rio"), ("ler man son ton",) * 2),
+    "Latin": Sounds("bcdfghklmnprstv", "aeiou", ("lia na rina", "mon ric rio"), ("da la ra ta", "ler man son ton")),
 }
+# The last letters by which a name that is not listed is taken for a woman's: Latin, Cyrillic, Greek.
+FEMININE_ENDING = "(?:a|[ая]|[αάηήυύ])$"
 
 
 def keyed_seed(key: str | bytes, message: Column) -> Column:
@@ -164,5 +166,5 @@ def _name(word: Column, seed: Column, attempt: int) -> Column:
     for script, sounds in NAME_SOUNDS.items():
         female, male = (invented(sounds, endings) for endings in sounds.surname_endings)
         in_script = word.rlike(rf"^\p{{Is{script}}}") | F.lit(script == "Latin")
-        choices.append(F.when(in_script, F.when(word.rlike("[аяαάηήυύ]$"), female).otherwise(male)))
+        choices.append(F.when(in_script, F.when(word.rlike(FEMININE_ENDING), female).otherwise(male)))
     return F.coalesce(*choices)
