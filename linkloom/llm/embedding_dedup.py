@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from linkloom.llm.classes import merge_copies, name_components
 from linkloom.plans.scratch import store
 from linkloom.plans.skew import lookup
 
+MIN_TREES = 4
 LEVELS_PER_PASS = 4
 # Cuts are sought between these quantiles of a cell's projections.
 QUANTILES = (0.15, 0.25, 0.35, 0.45, 0.55, 0.65, 0.75, 0.85)
@@ -32,8 +34,8 @@ USABLE = "forall(vector, x -> nvl(abs(x) < double('inf'), false)) AND exists(vec
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.98,
-    trees: int = 8,
-    leaf_size: int = 256,
+    miss_rate: float = 0.001,
+    leaf_size: int = 1024,
     spill: float = 0.4,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -44,8 +46,8 @@ def embedding_components(
 
     Vectors with equal labels link if their cosine, in double precision, is at least `threshold`, ties
     included. No pair below it links. `spill` is the margin on each side of a cut, as a share of the
-    largest distance between linked unit vectors. With the defaults, a pair at the threshold among
-    well-spread vectors is parted by about one cut in 50, and must be parted in every tree to be missed.
+    largest distance between linked unit vectors. A pair is missed only if every tree parts it. The
+    forest has as many trees as keep that below `miss_rate` for well-spread vectors at the threshold.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link with
     nothing; nor do vectors of different lengths. Repeated rows link with each other. A null id names a
@@ -58,13 +60,15 @@ def embedding_components(
     )
     usable = F.coalesce(F.expr(USABLE), F.lit(False))
     digest = "struct(xxhash64(label, vector) AS high, xxhash64(size(vector), vector, label) AS low) AS digest"
-    classes = merge_copies(rows.where(usable).selectExpr("id", digest, "size(vector) size", "struct(label, vector) content"))
+    contents = rows.where(usable).selectExpr("id", digest, "size(vector) AS size", "struct(label, vector) AS content")
+    classes = merge_copies(contents)
     vectors = classes.contents.select("node", "copies", "content.label", "content.vector")
 
+    halvings, distance = math.log2(max(2, classes.table.rows / leaf_size)), math.sqrt(2 - 2 * threshold)
     # Cuts are seldom even, so a tree may need more levels than halving would.
-    passes = math.ceil(1.5 * math.log2(max(2, classes.table.rows / leaf_size)) / LEVELS_PER_PASS)
-    margin = spill * math.sqrt(2 - 2 * threshold)
-    leaves = _grow_forest(_roots(vectors, trees, passes * LEVELS_PER_PASS, seed), leaf_size, margin)
+    depth = LEVELS_PER_PASS * math.ceil(1.5 * halvings / LEVELS_PER_PASS)
+    roots = _roots(vectors, _tree_count(miss_rate, halvings, distance, spill), depth, seed)
+    leaves = _grow_forest(roots, leaf_size, margin=spill * distance)
 
     def compare(tile: pa.Table) -> pa.Table:
         return tiles.summarise_links(tile, _links(tile, threshold))
@@ -76,6 +80,17 @@ def embedding_components(
     return every_row.withColumn("kept", F.expr("id <=> component_id")).withColumnRenamed("id", id_column)
 
 
+def _tree_count(miss_rate: float, cuts: float, distance: float, spill: float) -> int:
+    """Unit vectors project to standard normal numbers, and two of them to numbers about `distance` apart.
+
+    A cut parts the pair if it falls into what two margins leave of that gap.
+    """
+    normal = NormalDist()
+    open_gap = 2 * distance * (normal.pdf(2 * spill) - 2 * spill * normal.cdf(-2 * spill))
+    parted_in_tree = 1 - (1 - normal.pdf(0) * open_gap) ** cuts
+    return max(MIN_TREES, math.ceil(math.log(miss_rate, parted_in_tree))) if parted_in_tree else MIN_TREES
+
+
 def _roots(vectors: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
     """Rows (node, cell, projections): each unit vector in the root of each tree, with one direction per level."""
 
@@ -97,9 +112,10 @@ def _roots(vectors: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
 
 def _grow_forest(roots: DataFrame, leaf_size: int, margin: float) -> DataFrame:
     """Rows (node, leaf, members). Each pass measures all open cells and splits them by several levels."""
-    levels = range(LEVELS_PER_PASS)
-    quantiles = [F.percentile_approx(F.get("projections", level), QUANTILES, 200).alias(f"q{level}") for level in levels]
-    cuts = [f"if(members > {leaf_size * 2**level}, {_best_cut(f'q{level}', margin)}, NULL) cut{level}" for level in levels]
+    levels, quantiles, cuts = range(LEVELS_PER_PASS), [], []
+    for level in levels:
+        quantiles.append(F.percentile_approx(F.get("projections", level), QUANTILES, 200).alias(f"q{level}"))
+        cuts.append(f"if(members > {leaf_size * 2**level}, {_best_cut(f'q{level}', margin)}, NULL) AS cut{level}")
     is_leaf = " AND ".join(f"cut{level} IS NULL" for level in levels)
 
     open_rows, leaves = store(roots).frame, []
