@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a long line that five or more ids hold only under the largest. Every row stays; null stays null."""
-    return _with_new_text(docs, dedup_lines(_wrapped(docs)))
+    return _with_new_text(docs, dedup_lines(_wrapped(docs)), "n_dropped")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates. Every row stays; a text without any, or null, is unchanged."""
-    return _with_new_text(docs, replace_pii(_wrapped(docs), queries.surrogate_key(spark)))
+    return _with_new_text(docs, replace_pii(_wrapped(docs), queries.surrogate_key(spark)), "n_replaced")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +70,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole row, which an operator's own result columns then cannot touch."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Id and text beside the rest of the row, which an operator's own result columns then cannot touch."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
-def _with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
+def _with_new_text(docs: DataFrame, edited: DataFrame, edit_count: str) -> DataFrame:
+    """Unwrap the rows, with their new text and, where there were edits, its length."""
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.expr("text <=> row.text"), F.col("row.n_chars")).otherwise(length))
-    return changed.select(row.alias("row")).select("row.*")
+        row = row.withField("n_chars", F.when(F.col(edit_count) > 0, length).otherwise(F.col("row.n_chars")))
+    return edited.select(row.alias("row")).select("row.*")
