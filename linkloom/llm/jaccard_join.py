@@ -32,7 +32,7 @@ from linkloom.plans.skew import lookup
 
 # A row weighs its n-grams plus this much, so that a block's weight bounds its rows too.
 ROW_WEIGHT = 128
-MIN_BLOCK_WEIGHT = 2**15
+MIN_BLOCK_WEIGHT = 2**13
 MAX_BLOCK_WEIGHT = 2**19
 # A group is huge if it would fill more than so many of the largest blocks.
 BLOCKS_OF_HUGE_GROUP = 8
