@@ -126,13 +126,20 @@ def _grow_forest(roots: DataFrame, leaf_size: int, margin: float) -> DataFrame:
         leaves.append(placed.where(is_leaf).selectExpr("node", "cell AS leaf", "members"))
         if not cells.totals["to_split"]:
             return reduce(DataFrame.union, leaves)
-        children = placed.where(f"NOT ({is_leaf})")
-        for level in levels:
-            distance = f"nvl(projections[{level}] - cut{level}, double('inf'))"
-            sides = F.expr(f"explode(if(abs({distance}) <= {margin!r}D, array(false, true), array({distance} > 0)))")
-            children = children.withColumn("side", sides).withColumn("cell", F.xxhash64("cell", "side"))
-        unused = f"slice(projections, {LEVELS_PER_PASS + 1}, size(projections)) AS projections"
-        open_rows = store(children.selectExpr("node", "cell", unused)).frame
+        open_rows = store(_children(placed.where(f"NOT ({is_leaf})"), margin)).frame
+
+
+def _children(rows: DataFrame, margin: float) -> DataFrame:
+    """Move rows below their cell's cuts. A child has a bit for each level, and near a cut either value fits."""
+
+    def bits(condition: str) -> str:
+        holds = (condition.format(f"projections[{level}] - cut{level}") for level in range(LEVELS_PER_PASS))
+        return " + ".join(f"if({test}, {2**level}, 0)" for level, test in enumerate(holds))
+
+    sided = rows.withColumns({"sides": F.expr(bits("{} > 0")), "spills": F.expr(bits(f"abs({{}}) <= {margin!r}D"))})
+    fitting = F.expr(f"explode(filter(sequence(0, {2**LEVELS_PER_PASS - 1}), child -> (child ^ sides) & ~spills = 0))")
+    unused = f"slice(projections, {LEVELS_PER_PASS + 1}, size(projections)) AS projections"
+    return sided.withColumn("child", fitting).selectExpr("node", "xxhash64(cell, child) AS cell", unused)
 
 
 def _best_cut(quantiles: str, margin: float) -> str:
