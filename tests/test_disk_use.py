@@ -8,9 +8,11 @@ from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.learning.diffusion import diffuse
 from linkloom.operators.distances import harmonic_centrality
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
@@ -79,3 +81,21 @@ def test_centrality_of_a_large_graph_sends_no_sketches_through_its_core(spark, l
     for page in [*random.Random(0).sample(sorted(found), 30), "core0000", "in0000", "in0003", "out0002"]:
         exact = sum(1 / hops for hops in brute.distances(backlinks, page).values() if hops)
         assert found[page] == pytest.approx(exact, rel=0.1)
+
+
+def test_diffusion_of_many_columns_leaves_no_messages_on_disk(spark):
+    graph, columns = graph_of(spark, random_edges(PAGES, 20_000)), [f"value_{index}" for index in range(12)]
+    values = graph.ids.selectExpr("id", *(f"sin(id * {index + 1}) AS {name}" for index, name in enumerate(columns)))
+    local = [Path(path) for path in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()]
+    results = []
+    left = files_added(local, "shuffle_*.data", lambda: results.append(diffuse(graph, values, columns, 5)))
+
+    start = np.array(sorted(rows_of(values)))
+    ties = np.zeros((len(PAGES), len(PAGES)))
+    ties[tuple(np.searchsorted(start[:, 0], rows_of(graph.edges.frame)).T)] = 1
+    ties, expected = ties + ties.T, start[:, 1:]
+    for _ in range(5):
+        expected = (expected + ties @ expected / ties.sum(axis=1, keepdims=True)) / 2
+    assert np.array(sorted(rows_of(results[0].frame)))[:, 1:] == pytest.approx(expected, abs=1e-12)
+    assert [results[0].totals[name] for name in columns] == pytest.approx(expected.mean(axis=0), abs=1e-12)
+    assert sum(path.stat().st_size for path in left if path.exists()) < 5 * expected.nbytes
