@@ -20,7 +20,7 @@ from linkloom.plans.iteration import routed, with_loops
 from linkloom.plans.scratch import checkpoint
 
 BATCH = Bitmap(8)
-MAX_SOURCES = 4 * BATCH.bits
+MAX_SOURCES = 8 * BATCH.bits
 STANDARD_ERRORS = 3
 
 

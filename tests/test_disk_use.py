@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.learning.diffusion import diffuse
-from linkloom.operators.distances import harmonic_centrality
+from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
 from linkloom.plans.scratch import shared_folder
@@ -99,3 +101,15 @@ def test_diffusion_of_many_columns_leaves_no_messages_on_disk(spark):
     assert np.array(sorted(rows_of(results[0].frame)))[:, 1:] == pytest.approx(expected, abs=1e-12)
     assert [results[0].totals[name] for name in columns] == pytest.approx(expected.mean(axis=0), abs=1e-12)
     assert sum(path.stat().st_size for path in left if path.exists()) < 5 * expected.nbytes
+
+
+def test_the_distance_profile_of_a_large_graph_needs_no_bands_of_bitmaps(spark, large_web, shuffled):
+    # Few as they are, the pages that link to the site map hold most pairs at two clicks.
+    pages = sorted(ends_of(large_web))
+    edges = large_web | {("site map", page) for page in pages[::2]} | {(page, "site map") for page in pages[::100]}
+    profile = sorted(rows_of(distance_profile(graph_of(spark, edges), max_hops=6)))
+    assert shuffled()[0] < 420 * len(edges) and len(profile) == 6
+    links, balls = brute.grouped(edges), {page: 1 << index for index, page in enumerate(ends_of(edges))}
+    for _, pairs, _ in profile:
+        balls = {page: reduce(or_, map(balls.get, links.get(page, ())), ball) for page, ball in balls.items()}
+        assert pairs == pytest.approx(sum(ball.bit_count() for ball in balls.values()), rel=0.1)
