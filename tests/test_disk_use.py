@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
 from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.plans.frontier import spread
@@ -113,3 +114,22 @@ def test_the_distance_profile_of_a_large_graph_needs_no_bands_of_bitmaps(spark,
     for _, pairs, _ in profile:
         balls = {page: reduce(or_, map(balls.get, links.get(page, ())), ball) for page, ball in balls.items()}
         assert pairs == pytest.approx(sum(ball.bit_count() for ball in balls.values()), rel=0.1)
+
+
+def test_suggestions_shuffle_no_row_per_walk(spark, shuffled):
+    graph = graph_of(spark, random_edges(PAGES, 20_000))
+    shuffled()
+    assert suggestions.suggest_links(graph).count() == 5 * len(PAGES)
+    assert shuffled()[1] < 12 * graph.edges.rows
+
+
+def test_suggestions_do_not_depend_on_how_link_lists_are_cut(spark, monkeypatch):
+    graph = graph_of(spark, random_edges(PAGES[:100], 900) | {("hub", page) for page in PAGES[:80]})
+    whole = rows_of(suggestions.suggest_links(graph))
+    monkeypatch.setattr(suggestions, "LINKS_PER_BLOCK", 4)
+    assert_rows(suggestions.suggest_links(graph), whole)
+
+
+def test_page_ids_have_no_gaps(spark, large_scale_plans):
+    graph = graph_of(spark, pairwise(PAGES))
+    assert_rows(graph.pages.frame.select("id", "page"), enumerate(PAGES))
