@@ -1,7 +1,7 @@
 """Related pages: those that are most often linked from the same sources. The result is exact.
 
-No table of pairs is ever stored or shuffled. Pages are cut into blocks, the pairs of two blocks are
-counted inside one task, and only each page's best few leave it.
+No table of pairs is ever stored or shuffled. Each page is sent the links of its sources as lists, its
+partners are counted inside one task (a hub's in several), and only its best few leave that task.
 
 The longest sources ("lists") are not paired at all. Each page carries a bit for each list that it is
 on, so one AND counts the lists that two pages share. Pages that share nothing but lists are found by
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
 from linkloom.plans.iteration import partitions_for
-from linkloom.plans.scratch import checkpoint, store
-from linkloom.plans.skew import HotKeys, lookup, top_per_group
+from linkloom.plans.lists import unfold_by_key
+from linkloom.plans.scratch import Measured, checkpoint, store
+from linkloom.plans.skew import SLICE, HotKeys, lookup, top_per_group
 
 MAX_LISTS = 64
 PAGES_PER_BLOCK = 512
@@ -37,26 +38,40 @@ def co_cited_pages(graph: NumberedGraph, k: int = 5, lists: int = MAX_LISTS) ->
     if not 0 <= lists <= MAX_LISTS:
         raise ValueError(f"A page has room for 0 to {MAX_LISTS} lists, not {lists}")
     edges = graph.edges.frame
-    longest = edges.groupBy("src").count().orderBy(F.desc("count"), "src").limit(lists)
+    lengths = store(edges.groupBy("src").count(), links="nvl(sum(count), 0)")
+    longest = lengths.frame.orderBy(F.desc("count"), "src").limit(lists)
     bits = checkpoint(longest.selectExpr("src", "row_number() OVER (ORDER BY count, src) - 1 AS bit"))
     marked = edges.join(F.broadcast(bits.frame), "src", "left")
     listed = store(marked.where("bit >= 0").groupBy("dst").agg(F.expr("bit_or(shiftleft(1L, bit)) AS lists")))
 
     others = lookup(marked.where("bit IS NULL"), listed, "dst", "left", keys_like=edges).fillna(0)
-    found = _best_by_any_source(others, k).union(_best_by_lists_alone(listed.frame, k))
-    best = store(_best(found.groupBy("a", "b").agg(F.max("shared").alias("shared")), k)).frame
+    others = others.withColumn("dst", F.col("dst").cast(graph.narrowest_id_type()))
+    found = _best_by_any_source(others, lengths, k).union(_best_by_lists_alone(listed.frame, k))
+    best = store(_best(found.repartition("a").groupBy("a", "b").agg(F.max("shared").alias("shared")), k)).frame
     named = graph.with_names(best, page="a", related="b")
     return named.selectExpr("page", "position", "related", "shared AS shared_sources")
 
 
-def _best_by_any_source(entries: DataFrame, k: int) -> DataFrame:
+def _best_by_any_source(entries: DataFrame, lengths: Measured, k: int) -> DataFrame:
     """Each page's best partners among those with which it shares a source that is no list."""
-    segments = _segments(entries)
-    # Repeats are merged before a tile's rows meet, as two hubs may share most sources.
-    meetings = _segment_pairs(segments, segments).groupBy("block_a", "block_b", "pages_a", "pages_b").count()
-    pairs = _page_pairs(meetings, entries).groupBy("block_a", "block_b", F.expr("a.id AS a"), F.expr("b.id AS b"))
-    counted = pairs.agg(F.expr(f"sum(count) + max(bit_count({COMMON_LISTS})) AS shared"))
-    return _best(counted.select("a", "b", "shared"), k).drop("position")
+    long_sources = lengths.frame.selectExpr("src", f"ceil(count / {PAGES_PER_BLOCK}) AS blocks").where("blocks > 1")
+    segments = store(
+        lookup(entries, long_sources, "src", "left")
+        .withColumn("block", F.expr("pmod(hash(dst), blocks)"))
+        .repartition(partitions_for(entries.sparkSession, 2 * lengths.totals["links"]), "src", "block")
+        .groupBy("src", "block")
+        .agg(F.expr("sort_array(collect_list(struct(dst AS id, lists))) AS pages"))
+    ).frame
+    # A source that is not cut has one segment, without a block, which only meets itself.
+    whole, cut = segments.where("block IS NULL"), segments.where("block IS NOT NULL")
+    meetings = _segment_pairs(cut, cut).select("pages_a", "pages_b").union(whole.select("pages", "pages"))
+    visits = meetings.selectExpr("pages_b.id AS b", "pages_b.lists AS b_lists", "inline(pages_a) AS (a, a_lists)")
+    visits = visits.withColumn("b_lists", F.expr("if(a_lists = 0, NULL, b_lists)"))
+
+    loads = visits.groupBy("a").agg(F.expr("sum(size(b)) AS load"))
+    pairs = unfold_by_key(visits, "a", ["b", "b_lists"], loads).where("a <> b").groupBy("a", SLICE, "b")
+    counted = pairs.agg(F.expr("count(*) + max(bit_count(a_lists & nvl(b_lists, 0L))) AS shared"))
+    return top_per_group(counted, ["a", SLICE], [F.desc("shared"), "b"], k).select("a", "b", "shared")
 
 
 def _best_by_lists_alone(listed: DataFrame, k: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
+from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
@@ -133,3 +134,12 @@ def test_suggestions_do_not_depend_on_how_link_lists_are_cut(spark, monkeypatch)
 def test_page_ids_have_no_gaps(spark, large_scale_plans):
     graph = graph_of(spark, pairwise(PAGES))
     assert_rows(graph.pages.frame.select("id", "page"), enumerate(PAGES))
+
+
+def test_co_citation_shuffles_no_row_per_pair_of_scattered_targets(spark, shuffled):
+    draw, targets = random.Random(0), names("target", 30_000)
+    edges = {(source, target) for source in PAGES[:1000] for target in draw.sample(targets, 20)}
+    graph = graph_of(spark, edges)
+    shuffled()
+    assert sorted(rows_of(co_cited_pages(graph, k=1))) == sorted(brute.co_cited_pages(edges, 1))
+    assert shuffled()[1] < 12 * len(edges)
