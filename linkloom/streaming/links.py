@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.names import is_page_name
 from linkloom.functions.times import utc_day
-from linkloom.graph import Graph, NumberedGraph, number_links
+from linkloom.graph import Graph, NumberedGraph, number_links, number_pages
 from linkloom.operators.cleaning import (
     build_adjacency,
     distinct_links,
@@ -22,9 +23,8 @@ from linkloom.operators.extraction import page_targets
 from linkloom.operators.pagerank import pagerank
 from linkloom.operators.records import page_records
 from linkloom.operators.snapshots import TOP_PAGES, top_pages
-from linkloom.plans.ordering import sort_with_ids
 from linkloom.plans.scratch import store
-from linkloom.plans.skew import lookup, on_every_core, top_per_group
+from linkloom.plans.skew import lookup, merge_between, on_every_core, top_per_group
 from linkloom.sources.folders import is_finished, subfolders, write_once
 from linkloom.sources.text import read_top_pages, write_top_pages
 from linkloom.sources.upserts import COMPACT_EVERY, DailySets, UpsertTable
@@ -139,16 +139,20 @@ class LiveRanking(StreamJob):
     Every report is ranked from equal ranks, so it does not depend on how the links were batched.
     """
 
+    SCHEMA = "src string, dst string, src_id bigint, dst_id bigint, numbering string"
+
     def __init__(self, spark: SparkSession, folder: str, page_list: DataFrame, k: int = TOP_PAGES):
         super().__init__(spark, folder)
         self._k = k
-        self._pages = sort_with_ids(distinct_pages(page_list), ["page"])
-        # Edges are stored by name: ids last only as long as this object.
-        self._edges = UpsertTable(spark, f"{folder}/edges", "src string, dst string", distinct_links)
+        self._pages = number_pages(distinct_pages(page_list))
+        # Ids last only as long as this object, so edges are stored with their names and say whose ids they have.
+        self._numbering = uuid.uuid4().hex
+        self._edges = UpsertTable(spark, f"{folder}/edges", self.SCHEMA, lambda edges: edges.distinct())
         self._reports = f"{folder}/reports"
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._edges.upsert(distinct_links(links_between(rows.select("src", "dst"), self._pages)), batch)
+        edges = merge_between(drop_self_links(rows), self._pages, "page", ["src", "dst", "src_id", "dst_id"])
+        self._edges.upsert(edges.withColumn("numbering", F.lit(self._numbering)), batch)
         write_once(self.spark, f"{self._reports}/{batch:010d}", partial(self._write_report, batch))
 
     def read(self) -> DataFrame:
@@ -160,5 +164,9 @@ class LiveRanking(StreamJob):
         return read_top_pages(self.spark, latest)
 
     def _write_report(self, batch: int, folder: str) -> None:
-        graph = NumberedGraph(self._pages, store(number_links(self._edges.read(before=batch + 1), self._pages)))
+        stored, is_current = self._edges.scan(before=batch + 1), F.col("numbering").eqNullSafe(self._numbering)
+        edges, inherited = stored.where(is_current).selectExpr("src_id src", "dst_id dst"), stored.where(~is_current)
+        if not inherited.isEmpty():
+            edges = edges.union(number_links(inherited, self._pages))
+        graph = NumberedGraph(self._pages, store(edges.distinct()))
         write_top_pages(top_pages(pagerank(graph), self._k), folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Callable
 from functools import reduce
@@ -21,10 +22,15 @@ from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
 from linkloom.plans.scratch import shared_folder
+from linkloom.plans.skew import merge_between
+from linkloom.streaming.links import LiveRanking
 from tests import brute_force as brute
-from tests.support import assert_rows, ends_of, graph_of, names, random_edges, rows_of
+from tests.support import assert_rows, ends_of, frame, graph_of, names, random_edges, rows_of
 
 PAGES = names("page", 2000)
+# Made-up names that do not compress, so that every shuffle of them shows.
+LONG_NAMES = [hashlib.sha512(page.encode()).hexdigest() for page in PAGES]
+LINKS = "src string, dst string"
 
 
 @pytest.fixture
@@ -143,3 +149,26 @@ def test_co_citation_shuffles_no_row_per_pair_of_scattered_targets(spark, shuffl
     shuffled()
     assert sorted(rows_of(co_cited_pages(graph, k=1))) == sorted(brute.co_cited_pages(edges, 1))
     assert shuffled()[1] < 12 * len(edges)
+
+
+def test_a_new_report_does_not_shuffle_the_names_of_earlier_links(spark, tmp_path, shuffled):
+    edges, page_list = sorted(random_edges(LONG_NAMES, 30_000)), frame(spark, zip(LONG_NAMES), "page string")
+    job = LiveRanking(spark, str(tmp_path), page_list, k=len(PAGES))
+    job.apply(frame(spark, edges[1:], LINKS), 0)
+    shuffled()
+    job.apply(frame(spark, edges[:2], LINKS), 1)
+    assert shuffled()[0] < 128 * len(edges)
+    assert dict(rows_of(job.read())) == pytest.approx(brute.pagerank(set(LONG_NAMES), set(edges)))
+
+    # One more page at the front shifts every id.
+    job = LiveRanking(spark, str(tmp_path), page_list.union(frame(spark, [("!",)], "page string")), k=len(PAGES) + 1)
+    job.apply(frame(spark, edges[:2], LINKS), 2)
+    assert dict(rows_of(job.read())) == pytest.approx(brute.pagerank({"!", *LONG_NAMES}, set(edges)))
+
+
+def test_copies_of_a_link_between_hubs_merge_into_one_row(spark, large_scale_plans):
+    links = [("a", "b")] * 300 + [("a", page) for page in PAGES[:50]] * 2 + [(page, "b") for page in PAGES[:50]] * 3
+    rows = frame(spark, [*links, ("a", None), (None, "b"), ("a", "gone")], LINKS).repartition(5)
+    pages = graph_of(spark, links).pages
+    merged = merge_between(rows.withColumn("copies", F.lit(1)), pages, "page", ["src", "dst"], copies="sum")
+    assert_rows(merged, [(*link, links.count(link)) for link in set(links)])
