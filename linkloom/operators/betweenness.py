@@ -1,8 +1,9 @@
 """Betweenness from a weighted sample of sources, which grows until its error is small enough.
 
-1. Sketches estimate, for every page, how many pages its shortest paths pass through. Sources are drawn
-   in proportion to that weight (priority sampling; Duffield and others, 2007), so the few that may
-   carry the total are certain to be drawn, and those that carry nothing never are.
+1. Sketches estimate, for every page, how many pages its shortest paths pass through; for a page that
+   reaches much of a large graph, random targets do. Sources are drawn in proportion to that weight
+   (priority sampling; Duffield and others, 2007), so the few that may carry the total are certain to
+   be drawn, and those known to carry nothing never are.
 2. One bit-parallel search gives the distances from a batch of sources, and so each source's exact
    total. Brandes' path counting shares it out, over the shortest paths to some of the source's targets.
 3. Batches are added until the standard errors of the total and of every page are within a third of
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.draws import uniform
 from linkloom.graph import NumberedGraph, reversed_edges
-from linkloom.operators.balls import grow_balls
+from linkloom.operators.balls import MIN_PAGES_TO_SAMPLE, MIN_SAMPLED_SHARE, grow_balls, sample_balls, without_large_balls
 from linkloom.operators.bit_search import Bitmap, search_levels
 from linkloom.plans.frontier import Send, sending
 from linkloom.plans.ordering import with_row_number
@@ -29,6 +30,7 @@ SOURCE_WORDS = 8
 PAIRS_PER_BATCH = 20_000
 STANDARD_ERRORS = 3
 WEIGHT_PRECISION = 8
+WEIGHT_TARGETS = Bitmap(2)
 # A sketch of that precision lists up to 24 pages exactly. In a larger ball it may overlook about a hundredth.
 EXACT_BALL, OVERLOOKED_SHARE = 24, 0.01
 
@@ -65,13 +67,27 @@ def betweenness(
 
 def _sources_in_drawing_order(graph: NumberedGraph) -> Measured:
     """Rows (id, weight, ticket, draw) for the pages that may reach another over a third, lowest ticket first."""
-    overlooked = f"if(last_hop > 1 AND ball > {EXACT_BALL}, {OVERLOOKED_SHARE}D * ball, 0D)"
-    balls = graph.per_page(grow_balls(graph, WEIGHT_PRECISION, outward=True), "inner")
-    weighed = balls.selectExpr("id", "page", f"greatest(passed, 0D) + {overlooked} AS weight").where("weight > 0")
+    weighed = graph.per_page(_weights(graph), "inner").where("weight > 0")
     tickets = weighed.selectExpr("id", "weight", f"{uniform('page')} / weight AS ticket")
     return store(with_row_number(store(tickets).frame, ["ticket", "id"], "draw"))
 
 
+def _weights(graph: NumberedGraph) -> DataFrame:
+    """Rows (id, weight): about how many pages the shortest paths from each page pass, and above 0 if any."""
+
+    def sketched(part: NumberedGraph) -> DataFrame:
+        overlooked = f"if(last_hop > 1 AND ball > {EXACT_BALL}, {OVERLOOKED_SHARE}D * ball, 0D)"
+        balls = grow_balls(part, WEIGHT_PRECISION, outward=True)
+        return balls.selectExpr("id", f"greatest(passed, 0D) + {overlooked} AS weight")
+
+    if graph.pages.rows < MIN_PAGES_TO_SAMPLE:
+        return sketched(graph)
+    sampled = sample_balls(graph, WEIGHT_TARGETS, outward=True)
+    large = sampled.where(f"hits >= {MIN_SAMPLED_SHARE * WEIGHT_TARGETS.bits}")
+    large = store(large.selectExpr("id", f"passed + {OVERLOOKED_SHARE}D * ball AS weight")).frame
+    return large.union(sketched(without_large_balls(graph, large, outward=True)))
+
+
 def _estimate(
     sources: Measured, drawn: int, credits: DataFrame, relative_error: float, absolute_error: float
 ) -> tuple[DataFrame, bool]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
+from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.plans.frontier import spread
@@ -172,3 +173,15 @@ def test_copies_of_a_link_between_hubs_merge_into_one_row(spark, large_scale_pla
     pages = graph_of(spark, links).pages
     merged = merge_between(rows.withColumn("copies", F.lit(1)), pages, "page", ["src", "dst"], copies="sum")
     assert_rows(merged, [(*link, links.count(link)) for link in set(links)])
+
+
+def test_sources_of_a_large_graph_are_weighed_without_sketches_of_its_core(spark, large_web, shuffled):
+    graph = graph_of(spark, large_web)
+    shuffled()
+    sources = _sources_in_drawing_order(graph)
+    assert shuffled()[0] < 140 * len(large_web)
+    weights = dict(rows_of(graph.per_page(sources.frame, "inner").select("page", "weight")))
+    links = brute.grouped(large_web)
+    for page in [*random.Random(0).sample(sorted(links), 20), "in0000", "out0000", "out0001"]:
+        exact = sum(hops - 1 for hops in brute.distances(links, page).values() if hops)
+        assert weights.get(page, 0) == pytest.approx(exact, rel=0.2)
