@@ -11,7 +11,7 @@ from linkloom.graph import NumberedGraph, both_ways, neighbour_pairs, with_mirro
 from linkloom.operators.degrees import edge_counts
 from linkloom.operators.pagerank import rank_ids
 from linkloom.operators.reach import STEPS_BEFORE_SHORTCUTS, breadth_first, lowest_along_paths
-from linkloom.plans.iteration import advance, routed, until_quiet, with_loops
+from linkloom.plans.iteration import STEPS_PER_CHECKPOINT, advance, routed, until_quiet, with_loops
 from linkloom.plans.scratch import Measured, checkpoint, store
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -26,9 +26,11 @@ def weak_components(graph: NumberedGraph) -> DataFrame:
 
 def strong_components(graph: NumberedGraph) -> DataFrame:
     """Each page's strong `component` and its size. One of several pages that no edge leaves `is_trap`."""
-    labels = store(strong_labels(graph))
-    leaking = relabel_edges(graph.edges.frame, labels).selectExpr("src AS label", "true AS leaks").distinct()
-    components = name_groups(graph, labels.frame, "component", leaking)
+    pivot = _best_connected(graph)
+    shrunk = _merge_core(graph, pivot)
+    labels = store(strong_labels(shrunk))
+    leaking = relabel_edges(shrunk.edges.frame, labels).selectExpr("src AS label", "true AS leaks").distinct()
+    components = name_groups(graph, _unmerged(graph, labels.frame, pivot), "component", leaking)
     return components.withColumn("is_trap", F.expr("component_size > 1 AND leaks IS NULL")).drop("leaks")
 
 
@@ -150,13 +152,53 @@ def _finish_over_shortcuts(spread: Measured, edges: DataFrame) -> DataFrame:
     return spread.frame.drop("label").join(lowest.select("id", label="value").frame, "id")
 
 
+def _best_connected(graph: NumberedGraph) -> int | None:
+    return edge_counts(graph.edges.frame).selectExpr(BEST_CONNECTED).first()[0]
+
+
+def _merge_core(graph: NumberedGraph, pivot: int | None) -> NumberedGraph:
+    """Merge into `pivot` the pages that reach it and that it reaches, both in a few clicks.
+
+    That is most of a web graph. It is found by messages that carry nothing, and changes no component.
+    """
+    if pivot is None:
+        return graph
+    sides, edges = graph.ids.selectExpr("explode(array(id, ~id)) AS id"), with_mirror_image(graph.edges.frame)
+    near = _near(sides, edges, [pivot, ~pivot], 2 * graph.size, 2 * STEPS_PER_CHECKPOINT)
+    return _merge_into(graph, pivot, near.groupBy(F.expr("if(id < 0, ~id, id) AS id")).count().where("count = 2"))
+
+
+def _near(ids: DataFrame, edges: DataFrame, sources: list[int], rows: int, steps: int) -> DataFrame:
+    """The ids within so many steps of the sources."""
+    start = ids.where(F.col("id").isin(sources)).withColumn("active", F.lit(True))
+    is_new = F.expr("NOT bool_or(own) AS active")
+    with routed(with_loops(edges, ids), rows) as routes:
+        return until_quiet(start, lambda state: routes.relay(state).agg(is_new), steps).frame.select("id")
+
+
+def _merge_into(graph: NumberedGraph, pivot: int, merged: DataFrame) -> NumberedGraph:
+    """The graph, without names, in which `pivot` stands for all `merged` ids."""
+    pages = store(graph.ids.join(merged.where(f"id <> {pivot}L"), "id", "left_anti"))
+    ends = lookup_ends(graph.edges.frame, pages.select("id", kept="id"), how="left")
+    edges = ends.selectExpr(f"nvl(src_kept, {pivot}L) AS src", f"nvl(dst_kept, {pivot}L) AS dst")
+    return NumberedGraph(pages, store(edges.where("src <> dst").distinct()))
+
+
+def _unmerged(graph: NumberedGraph, labels: DataFrame, pivot: int | None) -> DataFrame:
+    """Add to (id, label) the pages that were merged into `pivot`, with its label."""
+    if pivot is None:
+        return labels
+    label = labels.where(f"id = {pivot}L").first().label
+    return store(graph.ids.join(labels, "id", "left").selectExpr("id", f"nvl(label, {label}L) AS label")).frame
+
+
 def _regions_around_core(graph: NumberedGraph) -> DataFrame:
     """Each `id` with its `region` if that is core, in or out.
 
     The best-connected page nearly always lies in the core. Any other strong component lies within
     one of its other regions, so their sizes usually prove it without finding all components.
     """
-    regions = _regions_around(graph, edge_counts(graph.edges.frame).selectExpr(BEST_CONNECTED).first()[0])
+    regions = _regions_around(graph, _best_connected(graph))
     if regions.totals["core"] > max(regions.totals[name] for name in ("leading_in", "leading_out", "others")):
         return regions.frame
     sizes = strong_labels(graph).groupBy("label").agg(F.min("id").alias("id"), F.count("*").alias("size"))

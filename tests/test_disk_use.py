@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
+from linkloom.operators import components
 from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.distances import distance_profile, harmonic_centrality
@@ -185,3 +186,11 @@ def test_sources_of_a_large_graph_are_weighed_without_sketches_of_its_core(spark
     for page in [*random.Random(0).sample(sorted(links), 20), "in0000", "out0000", "out0001"]:
         exact = sum(hops - 1 for hops in brute.distances(links, page).values() if hops)
         assert weights.get(page, 0) == pytest.approx(exact, rel=0.2)
+
+
+def test_strong_components_do_not_carry_the_core_along_a_tail(spark, shuffled):
+    edges = random_edges(PAGES, 10_000) | set(pairwise([PAGES[0], *names("tail", 20)]))
+    graph = graph_of(spark, edges)
+    shuffled()
+    assert_rows(components.strong_components(graph), brute.strong_components(ends_of(edges), edges))
+    assert shuffled()[0] < 130 * len(edges)
