@@ -30,13 +30,10 @@ def broken_link_repairs(page_list: DataFrame, raw_links: DataFrame) -> DataFrame
     spellings = pages.frame.groupBy(fold_name("page").alias("folded")).agg(
         F.min("page").alias("suggestion"), F.count("*").alias("candidates")
     )
-    targets = (
-        _broken_links(pages, raw_links)
-        .groupBy(F.expr("dst AS target"))
-        .agg(F.count_distinct("src").alias("referrers"))
-        .withColumn("folded", fold_name("target"))
-    )
-    return lookup(targets, spellings, "folded").select("target", "suggestion", "candidates", "referrers")
+    missing = _missing_targets(pages, raw_links).frame.withColumn("folded", fold_name("dst"))
+    repairs = store(lookup(missing, spellings, "folded").drop("folded"))
+    referrers = _links_to(repairs, pages, raw_links).groupBy("dst").agg(F.count_distinct("src").alias("referrers"))
+    return repairs.frame.join(referrers, "dst").selectExpr("dst AS target", "suggestion", "candidates", "referrers")
 
 
 def external_link_hosts(hrefs: DataFrame) -> DataFrame:
@@ -63,3 +60,16 @@ def _broken_links(pages: Measured, raw_links: DataFrame) -> DataFrame:
     """The link rows that lead from a page to a name that is none."""
     dead_ends = lookup(raw_links.select("src", "dst").dropna(), pages.select(dst="page"), "dst", "left_anti")
     return drop_missing_sources(dead_ends, pages)
+
+
+def _missing_targets(pages: Measured, raw_links: DataFrame) -> Measured:
+    """The distinct names (`dst`) that are linked but are no page. A task sends each name once, not each link."""
+    targets = raw_links.select("dst").dropna().selectExpr("dst", "false AS is_page")
+    names = targets.union(pages.frame.selectExpr("page", "true")).groupBy("dst").agg(F.expr("max(is_page) AS is_page"))
+    return store(names.where("NOT is_page").select("dst"))
+
+
+def _links_to(targets: Measured, pages: Measured, raw_links: DataFrame) -> DataFrame:
+    """The link rows that lead from a page to one of the distinct `targets`."""
+    links = store(lookup(raw_links.select("src", "dst").dropna(), targets.select("dst"), "dst", "left_semi"))
+    return drop_missing_sources(links.frame, pages)

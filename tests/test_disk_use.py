@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
-from linkloom.operators import components
+from linkloom.operators import components, link_reports
 from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.distances import distance_profile, harmonic_centrality
@@ -194,3 +194,16 @@ def test_strong_components_do_not_carry_the_core_along_a_tail(spark, shuffled):
     shuffled()
     assert_rows(components.strong_components(graph), brute.strong_components(ends_of(edges), edges))
     assert shuffled()[0] < 130 * len(edges)
+
+
+@pytest.fixture
+def mostly_sound_crawl(spark):
+    """A page list and 30,000 sound links, beside three from pages to a misspelt name and one from no page."""
+    slips = [(source, LONG_NAMES[0].upper()) for source in (LONG_NAMES[1], LONG_NAMES[1], LONG_NAMES[2], "gone")]
+    links = [*random_edges(LONG_NAMES[:400], 30_000), *slips]
+    return frame(spark, zip(LONG_NAMES[:400]), "page string"), frame(spark, links, LINKS)
+
+
+def test_repairs_shuffle_no_sound_links(mostly_sound_crawl, shuffled):
+    assert_rows(link_reports.broken_link_repairs(*mostly_sound_crawl), [(LONG_NAMES[0].upper(), LONG_NAMES[0], 1, 2)])
+    assert shuffled()[1] < 10_000
