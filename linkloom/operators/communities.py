@@ -7,12 +7,13 @@ degree, which keeps a hub from swallowing the graph.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph import NumberedGraph, both_ways, neighbour_pairs
+from linkloom.graph import NumberedGraph, neighbour_pairs
 from linkloom.operators.components import name_groups, relabel_edges
 from linkloom.plans.iteration import Routes, routed
 from linkloom.plans.scratch import Measured, checkpoint, store
@@ -32,7 +33,7 @@ def link_communities(
     Merging has converged when a level raises the modularity by less than the share `min_gain`.
     More `moves_per_level` take longer and find better groups.
     """
-    ties = store(both_ways(neighbour_pairs(graph.edges.frame)).withColumn("weight", F.lit(1.0)))
+    ties = _store_ties(neighbour_pairs(graph.edges.frame).withColumn("weight", F.lit(1.0)))
     labels, modularity, largest = _merge_levels(graph.ids, ties, moves_per_level, min_gain, prefer_large=True)
     if largest > ties.rows / 2:
         # Gathering around large nodes is fastest, but one of them has drawn in most of the graph.
@@ -53,8 +54,9 @@ def _merge_levels(
     seeds, failures, has_converged = count(), 0, False
     while ties.rows and not has_converged:
         groups = _group_nodes(nodes, ties, total_volume, list(islice(seeds, moves_per_level)), prefer_large)
-        crossing = relabel_edges(ties.frame, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        merged_ties = store(crossing, weight="nvl(sum(weight), 0D)")
+        crossing = relabel_edges(ties.frame.where("src < dst"), groups)
+        pairs = crossing.groupBy(F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst"))
+        merged_ties = _store_ties(pairs.agg(F.sum("weight").alias("weight")))
         merged_nodes = _measure_nodes(groups.frame.groupBy(F.expr("label AS id")).agg(F.sum("volume").alias("volume")))
         gain = _modularity(merged_nodes, merged_ties.totals["weight"], total_volume) - modularity
         failures += gain <= 0
@@ -66,6 +68,14 @@ def _merge_levels(
     return labels, modularity, nodes.totals["largest"]
 
 
+def _store_ties(pairs: DataFrame) -> Measured:
+    """Write each weighted pair once, and read and measure it in both directions."""
+    once = store(pairs, weight="2 * nvl(sum(weight), 0D)")
+    both = once.frame.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    sizes = {name: 2 * size for name, size in once.column_bytes.items()}
+    return replace(once, frame=both, rows=2 * once.rows, column_bytes=sizes)
+
+
 def _measure_nodes(nodes: DataFrame) -> Measured:
     return store(nodes, squares="sum(volume * volume)", largest="nvl(max(volume), 0D)")
 

@@ -6,7 +6,7 @@ import hashlib
 import random
 from collections.abc import Callable
 from functools import reduce
-from itertools import pairwise
+from itertools import combinations, pairwise
 from operator import or_
 from pathlib import Path
 from urllib.parse import urlparse
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
-from linkloom.operators import components, link_reports
+from linkloom.operators import communities, components, link_reports
 from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
-from linkloom.plans.scratch import shared_folder
+from linkloom.plans.scratch import shared_folder, store
 from linkloom.plans.skew import merge_between
 from linkloom.streaming.links import LiveRanking
 from tests import brute_force as brute
@@ -207,3 +207,16 @@ def mostly_sound_crawl(spark):
 def test_repairs_shuffle_no_sound_links(mostly_sound_crawl, shuffled):
     assert_rows(link_reports.broken_link_repairs(*mostly_sound_crawl), [(LONG_NAMES[0].upper(), LONG_NAMES[0], 1, 2)])
     assert shuffled()[1] < 10_000
+
+
+def test_communities_store_each_tie_once(spark, monkeypatch):
+    tables, edges = [], {*combinations(PAGES[:6], 2), *combinations(PAGES[6:12], 2), (PAGES[0], PAGES[6])}
+
+    def recording(rows, **totals):
+        tables.append(store(rows, **totals))
+        return tables[-1]
+
+    monkeypatch.setattr(communities, "store", recording)
+    found = communities.link_communities(graph_of(spark, edges))
+    assert_rows(found, [(page, PAGES[index // 6 * 6], 6) for index, page in enumerate(PAGES[:12])])
+    assert max(table.rows for table in tables) == len(edges)
