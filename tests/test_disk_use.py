@@ -220,3 +220,9 @@ def test_communities_store_each_tie_once(spark, monkeypatch):
     found = communities.link_communities(graph_of(spark, edges))
     assert_rows(found, [(page, PAGES[index // 6 * 6], 6) for index, page in enumerate(PAGES[:12])])
     assert max(table.rows for table in tables) == len(edges)
+
+
+def test_numbering_merges_repeated_links_in_its_first_shuffle(spark, shuffled):
+    edges = sorted(random_edges(LONG_NAMES[:400], 10_000))
+    assert graph_of(spark, edges * 3).edges.rows == len(edges)
+    assert shuffled()[1] < 5 * len(edges)
