@@ -62,6 +62,12 @@ def _broken_links(pages: Measured, raw_links: DataFrame) -> DataFrame:
     return drop_missing_sources(dead_ends, pages)
 
 
+def links_to_missing(pages: Measured, raw_links: DataFrame) -> DataFrame:
+    """The link rows that lead from one of the distinct `pages` to an article name that is none."""
+    to_articles = raw_links.where(is_page_name("dst"))
+    return _links_to(_missing_targets(pages, to_articles), pages, to_articles)
+
+
 def _missing_targets(pages: Measured, raw_links: DataFrame) -> Measured:
     """The distinct names (`dst`) that are linked but are no page. A task sends each name once, not each link."""
     targets = raw_links.select("dst").dropna().selectExpr("dst", "false AS is_page")

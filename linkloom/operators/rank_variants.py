@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph import NumberedGraph, number_graph
-from linkloom.operators.cleaning import add_missing_targets, distinct_pages, drop_missing_sources, drop_self_links
+from linkloom.graph import NumberedGraph, number_pages
+from linkloom.operators.cleaning import add_missing_targets, distinct_pages, drop_self_links
+from linkloom.operators.link_reports import links_to_missing
 from linkloom.operators.pagerank import STEPS, Surfer, rank_ids
 from linkloom.plans.iteration import STEPS_PER_CHECKPOINT, repeat, routed
 from linkloom.plans.lanes import score_per_key
 from linkloom.plans.scratch import checkpoint, store
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import merge_between
 
 
 def teleport_sweep(graph: NumberedGraph, percents: Sequence[int] = (5, 15, 30, 50), baseline: int = 15) -> DataFrame:
@@ -79,12 +80,13 @@ def missing_target_effect(page_list: DataFrame, raw_links: DataFrame) -> DataFra
     The open ranks are rescaled to sum to 1 over the real pages, so that the `ratio` is fair.
     """
     pages = store(distinct_pages(page_list))
-    links = drop_missing_sources(drop_self_links(raw_links.select("src", "dst")), pages)
-    graph = number_graph(add_missing_targets(pages.frame, links), links)
-    edges = store(lookup(graph.edges.frame, graph.pages.select("is_known", dst="id"), "dst"))
+    links = drop_self_links(raw_links.select("src", "dst"))
+    numbered = number_pages(add_missing_targets(pages.frame, links_to_missing(pages, links)))
+    ends = merge_between(links, numbered, "page", ["src_id", "dst_id", "src_is_known", "dst_is_known"])
+    edges = store(ends.where("src_is_known").selectExpr("src_id AS src", "dst_id AS dst", "dst_is_known AS is_known"))
     # One walk serves both: the closed surfer neither jumps nor follows links to a missing page.
     surfers = [Surfer("closed_rank", jumps_to="is_known", weight="int(is_known)"), Surfer("rank")]
-    ranks = graph.pages.frame.where("is_known").join(rank_ids(NumberedGraph(graph.pages, edges), surfers=surfers), "id")
+    ranks = numbered.frame.where("is_known").join(rank_ids(NumberedGraph(numbered, edges), surfers=surfers), "id")
     both = checkpoint(ranks.select("page", "closed_rank", "rank"), total="sum(rank)")
     scaled = both.frame.selectExpr("page", "closed_rank", f"rank / {both.totals['total'] or 1.0!r}D AS open_rank")
     return scaled.withColumn("ratio", F.expr("open_rank / closed_rank"))

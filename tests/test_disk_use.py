@@ -21,6 +21,7 @@ from linkloom.operators import communities, components, link_reports
 from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.distances import distance_profile, harmonic_centrality
+from linkloom.operators.rank_variants import missing_target_effect
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
 from linkloom.plans.scratch import shared_folder, store
@@ -226,3 +227,9 @@ def test_numbering_merges_repeated_links_in_its_first_shuffle(spark, shuffled):
     edges = sorted(random_edges(LONG_NAMES[:400], 10_000))
     assert graph_of(spark, edges * 3).edges.rows == len(edges)
     assert shuffled()[1] < 5 * len(edges)
+
+
+def test_the_effect_of_missing_targets_cleans_the_links_once(mostly_sound_crawl, shuffled):
+    totals = missing_target_effect(*mostly_sound_crawl).selectExpr("count(*)", "sum(closed_rank)", "sum(open_rank)")
+    assert_rows(totals, [(400, 1.0, 1.0)])
+    assert shuffled()[1] < 4.5 * 30_000
