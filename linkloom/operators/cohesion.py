@@ -21,15 +21,20 @@ def triangle_clustering(graph: NumberedGraph) -> DataFrame:
 
     Each pair is listed only under its less-connected page. Of M pairs no list then holds more than
     sqrt(2M), and a hub's is nearly empty. A triangle is found once, where two lists meet.
+    Lists are in that same order, so only the part after a page can meet that page's list.
     """
     pairs = store(neighbour_pairs(graph.edges.frame)).frame
     degrees = store(neighbour_counts(pairs))
     upward = lookup_ends(pairs, degrees.select("id", degree="neighbours")).selectExpr(
-        "if(src_degree <= dst_degree, src, dst) AS id", "if(src_degree <= dst_degree, dst, src) AS higher"
+        "if(src_degree <= dst_degree, src, dst) AS id",
+        f"{graph.narrowest_id_type()}(if(src_degree <= dst_degree, dst, src)) AS higher",
+        "greatest(src_degree, dst_degree) AS degree",
     )
-    lists = store(upward.groupBy("id").agg(F.collect_list("higher").alias("above")))
+    ordered = upward.repartition("id").groupBy("id").agg(F.expr("sort_array(collect_list((degree, higher))) AS pages"))
+    lists = store(ordered.selectExpr("id", "pages.higher AS above"))
 
-    wedges = lists.frame.where("size(above) > 1").selectExpr("id", "above", "explode(above) AS middle")
+    wedges = lists.frame.selectExpr("*", "posexplode(above) AS (place, middle)").where("place + 1 < size(above)")
+    wedges = wedges.selectExpr("id", "bigint(middle) AS middle", "slice(above, place + 2, size(above)) AS above")
     closed = lookup(wedges, lists.select(middle="id", above_middle="above"), "middle")
     triangles = closed.selectExpr("id", "middle", "explode(array_intersect(above, above_middle)) AS top")
     corners = triangles.selectExpr("explode(array(id, middle, top)) AS id")

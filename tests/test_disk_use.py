@@ -20,6 +20,7 @@ from linkloom.learning.diffusion import diffuse
 from linkloom.operators import communities, components, link_reports
 from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
+from linkloom.operators.cohesion import triangle_clustering
 from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.operators.rank_variants import missing_target_effect
 from linkloom.plans.frontier import spread
@@ -233,3 +234,14 @@ def test_the_effect_of_missing_targets_cleans_the_links_once(mostly_sound_crawl,
     totals = missing_target_effect(*mostly_sound_crawl).selectExpr("count(*)", "sum(closed_rank)", "sum(open_rank)")
     assert_rows(totals, [(400, 1.0, 1.0)])
     assert shuffled()[1] < 4.5 * 30_000
+
+
+def test_triangles_send_only_the_part_of_a_list_that_can_close_one(spark, shuffled):
+    edges = random_edges(PAGES, 40_000)
+    graph, near = graph_of(spark, edges), brute.grouped(edges | brute.flipped(edges))
+    near = {page: set(others) for page, others in near.items()}
+    exact = [(page, sum(len(others & near[other]) for other in others) // 2) for page, others in near.items()]
+    shuffled()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        assert_rows(triangle_clustering(graph).select("page", "triangles"), exact)
+    assert shuffled()[0] < 100 * len(edges)
