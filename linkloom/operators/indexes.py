@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import NumberedGraph
-from linkloom.plans.ordering import dense_numbering, with_row_number
-from linkloom.plans.skew import lookup
+from linkloom.plans.iteration import partitions_for
+from linkloom.plans.lists import with_block
+from linkloom.plans.ordering import dense_numbering
+from linkloom.plans.scratch import store
 
 BACKLINK_BLOCK_SIZE = 1000
 
@@ -15,17 +17,21 @@ BACKLINK_BLOCK_SIZE = 1000
 def backlink_index(graph: NumberedGraph, block_size: int = BACKLINK_BLOCK_SIZE) -> DataFrame:
     """The sorted `sources` linking to each `page`, cut into numbered blocks of `block_size`.
 
-    Edges are numbered in one range sort, so the in-links of a hub never meet in a single task.
+    The in-links of hubs are numbered in one range sort, so they never meet in a single task.
     """
-    edges = with_row_number(graph.edges.frame, ["dst", "src"], "number")
-    firsts = edges.groupBy("dst").agg(F.min("number").alias("first_number"))
-    placed = lookup(edges, firsts, "dst").selectExpr("src", "dst", f"(number - first_number) DIV {block_size} AS block")
+    edges = graph.edges.frame.select("src", "dst")
+    hubs = store(edges.groupBy("dst").count().where(f"count > {block_size}"))
+    sources = graph.with_names(with_block(edges, "dst", "src", block_size, hubs), source="src")
+    # A page's name joins each of its blocks as one more row, so the lists of names are shuffled only once.
+    headings = graph.pages.select("page", dst="id").frame.join(hubs.frame, "dst", "left")
+    headings = headings.selectExpr("dst", "page", f"explode(sequence(0L, nvl(count - 1, 0) DIV {block_size})) AS block")
     blocks = (
-        graph.with_names(placed, source="src")
+        sources.unionByName(headings, allowMissingColumns=True)
+        .repartition(partitions_for(edges.sparkSession, 2 * graph.size), "dst", "block")
         .groupBy("dst", "block")
-        .agg(F.sort_array(F.collect_list("source")).alias("sources"))
+        .agg(F.max("page").alias("page"), F.sort_array(F.collect_list("source")).alias("sources"))
     )
-    return graph.with_names(blocks, page="dst").select("page", "block", "sources")
+    return blocks.where("size(sources) > 0").select("page", "block", "sources")
 
 
 def densely_numbered(graph: NumberedGraph) -> tuple[DataFrame, DataFrame]:

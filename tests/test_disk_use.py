@@ -22,6 +22,7 @@ from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
 from linkloom.operators.cohesion import triangle_clustering
 from linkloom.operators.distances import distance_profile, harmonic_centrality
+from linkloom.operators.indexes import backlink_index
 from linkloom.operators.rank_variants import missing_target_effect
 from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
@@ -245,3 +246,12 @@ def test_triangles_send_only_the_part_of_a_list_that_can_close_one(spark, shuffl
     with session_settings(spark, {"spark.sql.shuffle.partitions": 32}):
         assert_rows(triangle_clustering(graph).select("page", "triangles"), exact)
     assert shuffled()[0] < 100 * len(edges)
+
+
+def test_the_backlink_index_shuffles_the_names_of_sources_once(spark, shuffled):
+    edges = random_edges(LONG_NAMES, 20_000)
+    graph, backlinks = graph_of(spark, edges), brute.grouped(sorted(brute.flipped(edges)))
+    cut = [(page, at // 15, rows[at : at + 15]) for page, rows in backlinks.items() for at in range(0, len(rows), 15)]
+    shuffled()
+    assert_rows(backlink_index(graph, block_size=15), cut)
+    assert shuffled()[0] < 1.8 * 128 * len(edges)
