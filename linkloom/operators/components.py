@@ -40,16 +40,17 @@ def bow_tie_regions(graph: NumberedGraph) -> DataFrame:
     The regions are core, in (reaches the core), out (reached from it), fringe (joined to it in some
     other way) and apart.
     """
-    regions = _regions_around_core(graph)
-    outside = store(regions.where("region IS NULL").select("id"))
+    regions, edges_left = _regions_around_core(graph)
+    outside = store(regions.frame.where("region IS NULL").select("id"))
     # Everything placed so far shrinks to the single id -1, so only a small graph is left to search.
-    ends = lookup_ends(graph.edges.frame, outside.select("id", kept="id"), how="left")
+    ends = lookup_ends(edges_left.frame, outside.select("id", kept="id"), how="left")
     edges = neighbour_pairs(ends.selectExpr("nvl(src_kept, -1) AS src", "nvl(dst_kept, -1) AS dst").where("src <> dst"))
     centre = graph.ids.sparkSession.range(-1, 0, numPartitions=1)
     labels = checkpoint(weak_labels(checkpoint(outside.frame.union(centre)), store(edges)), centre="min_by(label, id)")
-    placed = regions.join(labels.frame, "id", "left").join(rank_ids(graph), "id")
-    region = F.expr(f"nvl(region, if(label = {labels.totals['centre']}L, 'fringe', 'apart')) AS region")
-    return placed.groupBy(region).agg(F.count("*").alias("num_pages"), F.sum("rank").alias("total_rank"))
+    region = f"nvl(region, if(label = {labels.totals['centre']}L, 'fringe', 'apart')) AS region"
+    unmerged = regions.frame.join(labels.frame, "id", "left").selectExpr("id", region)
+    placed = rank_ids(graph).join(unmerged, "id", "left").fillna("core", "region")
+    return placed.groupBy("region").agg(F.count("*").alias("num_pages"), F.sum("rank").alias("total_rank"))
 
 
 def name_groups(graph: NumberedGraph, labels: DataFrame, name: str, facts: DataFrame | None = None) -> DataFrame:
@@ -192,30 +193,32 @@ def _unmerged(graph: NumberedGraph, labels: DataFrame, pivot: int | None) -> Dat
     return store(graph.ids.join(labels, "id", "left").selectExpr("id", f"nvl(label, {label}L) AS label")).frame
 
 
-def _regions_around_core(graph: NumberedGraph) -> DataFrame:
-    """Each `id` with its `region` if that is core, in or out.
+def _regions_around_core(graph: NumberedGraph) -> tuple[Measured, Measured]:
+    """With most of the core merged into one page: each `id` with its `region` if core, in or out, and the edges.
 
     The best-connected page nearly always lies in the core. Any other strong component lies within
     one of its other regions, so their sizes usually prove it without finding all components.
     """
-    regions = _regions_around(graph, _best_connected(graph))
+    regions, edges = _regions_around(graph, _best_connected(graph))
     if regions.totals["core"] > max(regions.totals[name] for name in ("leading_in", "leading_out", "others")):
-        return regions.frame
+        return regions, edges
     sizes = strong_labels(graph).groupBy("label").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    return _regions_around(graph, sizes.selectExpr("min_by(id, struct(-size, id))").first()[0]).frame
+    return _regions_around(graph, sizes.selectExpr("min_by(id, struct(-size, id))").first()[0])
 
 
-def _regions_around(graph: NumberedGraph, pivot: int | None) -> Measured:
-    sides = graph.ids.selectExpr("explode(array(id, ~id)) AS id")
+def _regions_around(graph: NumberedGraph, pivot: int | None) -> tuple[Measured, Measured]:
+    shrunk = _merge_core(graph, pivot)
+    sides = shrunk.ids.selectExpr("explode(array(id, ~id)) AS id")
     sources = sides.where(F.col("id").isin([] if pivot is None else [pivot, ~pivot]))
-    edges = with_mirror_image(graph.edges.frame)
-    reached = breadth_first(sides, edges, sources, 2 * graph.pages.rows, 2 * graph.edges.rows)
+    edges = with_mirror_image(shrunk.edges.frame)
+    reached = breadth_first(sides, edges, sources, 2 * shrunk.pages.rows, 2 * shrunk.edges.rows)
     region = "CASE WHEN count(*) = 2 THEN 'core' WHEN min(id) < 0 THEN 'in' ELSE 'out' END AS region"
     regions = reached.groupBy(F.expr("if(id < 0, ~id, id) AS id")).agg(F.expr(region))
-    return checkpoint(
-        graph.ids.join(regions, "id", "left"),
-        core="count_if(region = 'core')",
+    placed = checkpoint(
+        shrunk.ids.join(regions, "id", "left"),
+        core=f"count_if(region = 'core') + {graph.pages.rows - shrunk.pages.rows}",
         leading_in="count_if(region = 'in')",
         leading_out="count_if(region = 'out')",
         others="count_if(region IS NULL)",
     )
+    return placed, shrunk.edges

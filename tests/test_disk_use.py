@@ -255,3 +255,11 @@ def test_the_backlink_index_shuffles_the_names_of_sources_once(spark, shuffled):
     shuffled()
     assert_rows(backlink_index(graph, block_size=15), cut)
     assert shuffled()[0] < 1.8 * 128 * len(edges)
+
+
+def test_the_bow_tie_does_not_carry_the_core_along_a_tail(spark, shuffled):
+    edges = random_edges(PAGES, 10_000) | {*pairwise([PAGES[0], *names("tail", 20)]), ("side", "tail0005"), ("a", "b")}
+    graph = graph_of(spark, edges)
+    shuffled()
+    assert_rows(components.bow_tie_regions(graph), brute.bow_tie_regions(ends_of(edges), edges))
+    assert shuffled()[0] < 170 * len(edges)
