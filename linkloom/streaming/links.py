@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.names import is_page_name
 from linkloom.functions.times import utc_day
 from linkloom.graph import Graph, NumberedGraph, number_links, number_pages
-from linkloom.operators.cleaning import (
-    build_adjacency,
-    distinct_links,
-    distinct_pages,
-    drop_self_links,
-    links_between,
-    target_links,
-)
+from linkloom.operators.cleaning import build_adjacency, distinct_links, distinct_pages, drop_self_links, target_links
 from linkloom.operators.extraction import page_targets
 from linkloom.operators.pagerank import pagerank
 from linkloom.operators.records import page_records
@@ -73,6 +67,7 @@ class LinkRegistry(StreamJob):
     """Each edge between two listed pages, with its `sightings`, `first_seen` and `last_seen`."""
 
     SCHEMA = "src string, dst string, sightings bigint, first_seen timestamp, last_seen timestamp"
+    TOTALS = MappingProxyType({"sightings": "sum", "first_seen": "min", "last_seen": "max"})
 
     def __init__(self, spark: SparkSession, folder: str, page_list: DataFrame):
         super().__init__(spark, folder)
@@ -80,20 +75,16 @@ class LinkRegistry(StreamJob):
         self._edges = UpsertTable(spark, f"{folder}/edges", self.SCHEMA, self._merge)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        links = links_between(rows, self._pages)
+        links = drop_self_links(rows)
         sightings = links.selectExpr("src", "dst", "1L AS sightings", "seen_at AS first_seen", "seen_at AS last_seen")
-        self._edges.upsert(self._merge(sightings), batch)
+        self._edges.upsert(merge_between(sightings, self._pages, "page", ["src", "dst"], **self.TOTALS), batch)
 
     def read(self) -> DataFrame:
         return self._edges.read()
 
-    @staticmethod
-    def _merge(edges: DataFrame) -> DataFrame:
-        return edges.groupBy("src", "dst").agg(
-            F.sum("sightings").alias("sightings"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+    def _merge(self, edges: DataFrame) -> DataFrame:
+        totals = (F.expr(f"{function}({name}) AS {name}") for name, function in self.TOTALS.items())
+        return edges.groupBy("src", "dst").agg(*totals)
 
 
 class TrendingTargets(StreamJob):

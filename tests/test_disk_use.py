@@ -28,7 +28,7 @@ from linkloom.plans.frontier import spread
 from linkloom.plans.iteration import session_settings
 from linkloom.plans.scratch import shared_folder, store
 from linkloom.plans.skew import merge_between
-from linkloom.streaming.links import LiveRanking
+from linkloom.streaming.links import LinkRegistry, LiveRanking
 from tests import brute_force as brute
 from tests.support import assert_rows, ends_of, frame, graph_of, names, random_edges, rows_of
 
@@ -263,3 +263,11 @@ def test_the_bow_tie_does_not_carry_the_core_along_a_tail(spark, shuffled):
     shuffled()
     assert_rows(components.bow_tie_regions(graph), brute.bow_tie_regions(ends_of(edges), edges))
     assert shuffled()[0] < 170 * len(edges)
+
+
+def test_the_registry_merges_sightings_while_it_cleans_them(spark, tmp_path, shuffled):
+    edges = sorted(random_edges(LONG_NAMES[:400], 10_000))
+    job = LinkRegistry(spark, str(tmp_path), frame(spark, zip(LONG_NAMES[:400]), "page string"))
+    job.apply(frame(spark, [(*edge, None) for edge in edges * 3], f"{LINKS}, seen_at timestamp"), 0)
+    assert shuffled()[1] < 5 * len(edges)
+    assert_rows(job.read(), [(*edge, 3, None, None) for edge in edges])
