@@ -17,7 +17,7 @@ XML_WHITE_SPACE = r"[ \t\r\n]+"
 
 def wanted_pages(page_list: DataFrame, raw_links: DataFrame) -> DataFrame:
     """Each article name (`target`) that pages link to but that does not exist, and who asks for it."""
-    broken = _broken_links(store(distinct_pages(page_list)), raw_links.where(is_page_name("dst")))
+    broken = links_to_missing(store(distinct_pages(page_list)), raw_links)
     pairs = broken.groupBy(F.expr("dst AS target"), "src").count()
     return pairs.groupBy("target").agg(
         F.count("*").alias("referrers"), F.sum("count").alias("mentions"), F.min("src").alias("first_referrer")
@@ -56,12 +56,6 @@ def anchor_text_index(records: DataFrame) -> DataFrame:
     )
 
 
-def _broken_links(pages: Measured, raw_links: DataFrame) -> DataFrame:
-    """The link rows that lead from a page to a name that is none."""
-    dead_ends = lookup(raw_links.select("src", "dst").dropna(), pages.select(dst="page"), "dst", "left_anti")
-    return drop_missing_sources(dead_ends, pages)
-
-
 def links_to_missing(pages: Measured, raw_links: DataFrame) -> DataFrame:
     """The link rows that lead from one of the distinct `pages` to an article name that is none."""
     to_articles = raw_links.where(is_page_name("dst"))

@@ -271,3 +271,8 @@ def test_the_registry_merges_sightings_while_it_cleans_them(spark, tmp_path, shu
     job.apply(frame(spark, [(*edge, None) for edge in edges * 3], f"{LINKS}, seen_at timestamp"), 0)
     assert shuffled()[1] < 5 * len(edges)
     assert_rows(job.read(), [(*edge, 3, None, None) for edge in edges])
+
+
+def test_wanted_pages_shuffle_no_sound_links(mostly_sound_crawl, shuffled):
+    assert_rows(link_reports.wanted_pages(*mostly_sound_crawl), [(LONG_NAMES[0].upper(), 2, 3, min(LONG_NAMES[1:3]))])
+    assert shuffled()[1] < 10_000
