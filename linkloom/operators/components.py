@@ -17,11 +17,18 @@ from linkloom.plans.skew import lookup, lookup_ends
 
 BEST_CONNECTED = "max_by(id, double(in_degree) * out_degree)"
 LOWEST_PRIORITY = "shiftleft(1L, 63)"
+# Pages this near the best-connected one are merged into it first. Heeding direction takes twice as many steps.
+NEAR_STEPS = STEPS_PER_CHECKPOINT
 
 
 def weak_components(graph: NumberedGraph) -> DataFrame:
     """Each page's `component` (its smallest name) and `component_size`, ignoring direction."""
-    return name_groups(graph, weak_labels(graph.pages, graph.edges), "component")
+    shrunk, pivot = graph, _best_connected(graph)
+    if pivot is not None:
+        rows = graph.size + graph.edges.rows
+        shrunk = _merge_into(graph, pivot, _near(graph.ids, both_ways(graph.edges.frame), [pivot], rows, NEAR_STEPS))
+    labels = store(weak_labels(shrunk.pages, shrunk.edges)).frame
+    return name_groups(graph, _unmerged(graph, labels, pivot), "component")
 
 
 def strong_components(graph: NumberedGraph) -> DataFrame:
@@ -165,7 +172,7 @@ def _merge_core(graph: NumberedGraph, pivot: int | None) -> NumberedGraph:
     if pivot is None:
         return graph
     sides, edges = graph.ids.selectExpr("explode(array(id, ~id)) AS id"), with_mirror_image(graph.edges.frame)
-    near = _near(sides, edges, [pivot, ~pivot], 2 * graph.size, 2 * STEPS_PER_CHECKPOINT)
+    near = _near(sides, edges, [pivot, ~pivot], 2 * graph.size, 2 * NEAR_STEPS)
     return _merge_into(graph, pivot, near.groupBy(F.expr("if(id < 0, ~id, id) AS id")).count().where("count = 2"))
 
 

@@ -276,3 +276,11 @@ def test_the_registry_merges_sightings_while_it_cleans_them(spark, tmp_path, shu
 def test_wanted_pages_shuffle_no_sound_links(mostly_sound_crawl, shuffled):
     assert_rows(link_reports.wanted_pages(*mostly_sound_crawl), [(LONG_NAMES[0].upper(), 2, 3, min(LONG_NAMES[1:3]))])
     assert shuffled()[1] < 10_000
+
+
+def test_weak_components_send_no_labels_through_the_core(spark, shuffled):
+    edges = random_edges(PAGES, 10_000) | {("a", "b")}
+    graph = graph_of(spark, edges, ["alone"])
+    shuffled()
+    assert_rows(components.weak_components(graph), brute.weak_components(ends_of(edges) | {"alone"}, edges))
+    assert shuffled()[0] < 42 * len(edges)
