@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.draws import uniform
 from linkloom.graph import NumberedGraph, reversed_edges
-from linkloom.operators.balls import MIN_PAGES_TO_SAMPLE, MIN_SAMPLED_SHARE, grow_balls, sample_balls, without_large_balls
+from linkloom.operators.balls import (
+    MIN_PAGES_TO_SAMPLE,
+    MIN_SAMPLED_SHARE,
+    grow_balls,
+    sample_balls,
+    without_large_balls,
+)
 from linkloom.operators.bit_search import Bitmap, search_levels
 from linkloom.plans.frontier import Send, sending
 from linkloom.plans.ordering import with_row_number
