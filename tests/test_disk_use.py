@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import suggestions
 from linkloom.learning.diffusion import diffuse
+from linkloom.learning.topics import classify_topics
 from linkloom.operators import communities, components, link_reports
 from linkloom.operators.betweenness import _sources_in_drawing_order
 from linkloom.operators.cocitation import co_cited_pages
@@ -25,9 +26,9 @@ from linkloom.operators.distances import distance_profile, harmonic_centrality
 from linkloom.operators.indexes import backlink_index
 from linkloom.operators.rank_variants import missing_target_effect
 from linkloom.plans.frontier import spread
-from linkloom.plans.iteration import session_settings
+from linkloom.plans.iteration import repeat, routed, session_settings
 from linkloom.plans.scratch import shared_folder, store
-from linkloom.plans.skew import merge_between
+from linkloom.plans.skew import HOT_KEY_ROWS_SETTING, merge_between
 from linkloom.streaming.links import LinkRegistry, LiveRanking
 from tests import brute_force as brute
 from tests.support import assert_rows, ends_of, frame, graph_of, names, random_edges, rows_of
@@ -74,6 +75,16 @@ def files_added(folders: list[Path], pattern: str, work: Callable[[], object]) -
     return {path for folder in folders for path in folder.rglob(pattern)} - before
 
 
+def diffused(ends: np.ndarray, values: np.ndarray, steps: int) -> np.ndarray:
+    """The rows of `values` after diffusion over edges that are given as pairs of row numbers."""
+    senders, receivers = np.concatenate([ends, ends[:, ::-1]]).T
+    for _ in range(steps):
+        sums = np.zeros_like(values)
+        np.add.at(sums, receivers, values[senders])
+        values = (values + sums / np.bincount(receivers)[:, None]) / 2
+    return values
+
+
 def test_a_search_keeps_only_its_last_wave(spark):
     def search():
         edges, start = spark.range(6).selectExpr("id src", "id + 1 dst"), spark.range(1).selectExpr("*", "0 AS hop")
@@ -116,6 +127,50 @@ def test_diffusion_of_many_columns_leaves_no_messages_on_disk(spark):
     assert sum(path.stat().st_size for path in left if path.exists()) < 5 * expected.nbytes
 
 
+def test_topics_spread_over_a_large_graph_in_few_bytes(spark, large_web, shuffled):
+    pages, topics, draw = sorted(ends_of(large_web)), names("topic", 8), random.Random(0)
+    given = {page: draw.choice(topics) for page in pages[::3]}
+    graph = graph_of(spark, large_web)
+    shuffled()
+    predicted, _ = classify_topics(graph, frame(spark, given.items(), "page string, topic string"))
+    size, _ = shuffled()
+
+    known = {page: topic for page, topic in given.items() if hashlib.md5(page.encode()).hexdigest() >= "4"}
+    seeds = np.array([[float(known.get(page) == topic) for topic in topics] for page in pages])
+    scores = diffused(np.searchsorted(pages, list(large_web)), seeds, 5).astype(np.float32)
+    assert_rows(predicted.select("page", "predicted_topic"), zip(pages, (topics[best] for best in scores.argmax(1))))
+    assert size < 130 * len(large_web)
+
+
+@pytest.mark.parametrize("steps", [1, 7])
+def test_diffusion_keeps_double_precision_around_hubs_and_islands(spark, steps):
+    hub = {("hub", page) for page in PAGES[:200]} | {(page, "hub") for page in PAGES[150:300]}
+    edges = random_edges(PAGES[:300], 400) | hub | {("island", "islet")}
+    graph = graph_of(spark, edges, names("lonely", 5))
+    columns = {"dense": "sin(id)", "sparse": "if(id % 9 = 0, 1e-200, 0D)", "zero": "0D"}
+    values = graph.ids.selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    found = np.array(sorted(rows_of(diffuse(graph, values, list(columns), steps).frame)))
+
+    ends = np.array(rows_of(graph.edges.frame))
+    start = np.array([row for row in sorted(rows_of(values)) if row[0] in ends])
+    expected = diffused(np.searchsorted(start[:, 0], ends), start[:, 1:], steps)
+    assert list(found[:, 0]) == list(start[:, 0])
+    assert (abs(found[:, 1:] - expected) <= 1e-14 * abs(expected).max(axis=0)).all()
+
+
+def test_a_loop_with_a_hot_sender_shuffles_its_edges_once(spark, shuffled):
+    edges = store(spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id % 101) AS src", "id DIV 2 % 101 AS dst"))
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: 100}), routed(edges.frame, edges.rows) as routes:
+
+        def step(state):
+            return routes.send(state).groupBy(F.expr("dst AS id")).agg(F.expr("max(hops) + 1 AS hops"))
+
+        assert routes.hot_senders
+        reached = repeat(spark.range(101).selectExpr("id", "0 AS hops"), step, 4)
+    assert_rows(reached.frame, [(page, 4) for page in range(101)])
+    assert shuffled()[1] < 1.5 * edges.rows
+
+
 def test_the_distance_profile_of_a_large_graph_needs_no_bands_of_bitmaps(spark, large_web, shuffled):
     # Few as they are, the pages that link to the site map hold most pairs at two clicks.
     pages = sorted(ends_of(large_web))
